@@ -39,7 +39,7 @@ def speeding_episodes(reports: DataFrame, limit: int = SPEED_LIMIT) -> DataFrame
         ["vid"],
         TIME_ORDER,
         measures,
-        lambda before, after: wide(after["time1"]) - before["time2"] <= REPORT_GAP_S,
+        lambda before, after: wide(after("time1")) - before("time2") <= REPORT_GAP_S,
         member=is_speeding(limit),
     )
     offence_id, *details = measures

@@ -27,15 +27,15 @@ def trips(reports: DataFrame, gap_s: int = TRIP_GAP_S) -> DataFrame:
     }
 
     def step_ft(before: Neighbour, after: Neighbour) -> Column:
-        same_road = before["to_xway"] == after["from_xway"]
-        return F.when(same_road, distance(before["to_pos"], after["from_pos"])).otherwise(0)
+        same_road = before("to_xway") == after("from_xway")
+        return F.when(same_road, distance(before("to_pos"), after("from_pos"))).otherwise(0)
 
     return runs(
         reports,
         ["vid"],
         TIME_ORDER,
         measures,
-        lambda before, after: wide(after["time1"]) - before["time2"] <= gap_s,
+        lambda before, after: wide(after("time1")) - before("time2") <= gap_s,
         step_totals={"distance_ft": step_ft},
     ).select("vid", "time1", "time2", *ENDS, "n_reports", "n_fines", mean_speed(), "distance_ft")
 

@@ -43,7 +43,7 @@ def stop_runs(reports: DataFrame, min_reports: int, extra: M.Measures) -> DataFr
         ["vid"],
         TIME_ORDER,
         measures,
-        lambda before, after: before["pos"] == after["pos"],
+        lambda before, after: before("pos") == after("pos"),
         min_rows=min_reports,
     )
     episode_id, *details = measures

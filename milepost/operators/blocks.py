@@ -5,6 +5,7 @@ Blocks spread it while keeping neighbours together, so that only the seams need
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,17 +16,25 @@ BLOCK = "_block"
 # Overrides the number of rows that a block should hold.
 BLOCK_ROWS_SETTING = "spark.milepost.blockRows"
 
-_MIN_BLOCK_ROWS = 20_000
-_MAX_BLOCK_ROWS = 4_000_000
+# A single task gets through this many rows sooner than they could be sampled and cut.
+_NOT_WORTH_CUTTING = 250_000
 _USUAL_BLOCKS = 64
+_MAX_BLOCK_ROWS = 4_000_000
 _MAX_BLOCKS = 50_000
 _SAMPLES_PER_BLOCK = 32
 
 
-def with_blocks(
+class Blocks(NamedTuple):
+    """Rows with a `BLOCK` column, and whether any key was cut and so has seams."""
+
+    rows: DataFrame
+    has_seams: bool
+
+
+def cut_hot_keys(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], min_rows: int = 1
-) -> DataFrame:
-    """Add the `BLOCK` column: 0 for keys that fit one task, consecutive numbers for the others.
+) -> Blocks:
+    """Number the blocks: 0 for keys that fit one task, consecutive numbers for the others.
 
     Every block of a key but its last holds at least `min_rows` rows. The `keys` and `order`
     columns must not be null and must together identify a row. `rows` is counted and sampled here,
@@ -34,41 +43,43 @@ def with_blocks(
     n_rows = rows.count()
     block_rows = max(_block_rows(rows, n_rows), min_rows)
     if n_rows <= block_rows:
-        return rows.withColumn(BLOCK, F.lit(0))
+        return Blocks(rows.withColumn(BLOCK, F.lit(0)), has_seams=False)
 
     # Every `stride`-th sampled row of a key ends a block. Rare keys never get that far.
     stride = max(min(_SAMPLES_PER_BLOCK, block_rows), min_rows)
     sample = rows.select(*keys, *order).sample(stride / block_rows, seed=0)
     place = F.struct(*keys, *order)
     key_hash = F.xxhash64(*keys) if keys else F.lit(0)
-    found = (
+    block_ends = (
         sample.withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
         .where(F.col("_rank") % stride == 0)
-        .agg(
-            F.count("*").alias("n_ends"),
-            F.to_json(F.sort_array(F.collect_list(place))).alias("ends"),
-            F.collect_set(key_hash).alias("hot_keys"),
-        )
-        .first()
+        .select(F.to_json(place).alias("place"), key_hash.alias("key_hash"))
+        .collect()
     )
-    if not found.n_ends:
-        return rows.withColumn(BLOCK, F.lit(0))
+    if not block_ends:
+        return Blocks(rows.withColumn(BLOCK, F.lit(0)), has_seams=False)
 
-    ends = F.from_json(F.lit(found.ends), ArrayType(sample.schema))
-    block = _count_below(ends, found.n_ends, place) + 1
-    return rows.withColumn(BLOCK, F.when(key_hash.isin(found.hot_keys), block).otherwise(0))
+    listed = F.lit(f"[{','.join(end.place for end in block_ends)}]")
+    ends = F.sort_array(F.from_json(listed, ArrayType(sample.schema)))
+    is_hot = key_hash.isin(sorted({end.key_hash for end in block_ends}))
+    block = F.when(is_hot, _count_below(ends, len(block_ends), place) + 1).otherwise(0)
+    return Blocks(rows.withColumn(BLOCK, block), has_seams=True)
 
 
 def is_split() -> Column:
-    """Whether a row belongs to a key that `with_blocks` has cut."""
+    """Whether a row belongs to a key that `cut_hot_keys` has cut."""
     return F.col(BLOCK) > 0
 
 
 def _block_rows(rows: DataFrame, n_rows: int) -> int:
-    """The block size. It keeps the list of block ends, which goes into the plan, bounded."""
-    setting = rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, None)
-    usual = min(max(n_rows // _USUAL_BLOCKS, _MIN_BLOCK_ROWS), _MAX_BLOCK_ROWS)
-    return max(int(setting or usual), n_rows // _MAX_BLOCKS)
+    """The block size. It bounds the block ends, which are collected, at about `_MAX_BLOCKS`."""
+    if setting := rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, None):
+        wanted = int(setting)
+    elif n_rows <= _NOT_WORTH_CUTTING:
+        wanted = n_rows
+    else:
+        wanted = min(n_rows // _USUAL_BLOCKS, _MAX_BLOCK_ROWS)
+    return max(wanted, n_rows // _MAX_BLOCKS)
 
 
 def _count_below(ascending: Column, length: int, value: Column) -> Column:

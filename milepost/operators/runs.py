@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from milepost.functions.numbers import ColumnOrName, column
 from milepost.operators import measures as M
-from milepost.operators.blocks import BLOCK, is_split, with_blocks
+from milepost.operators.blocks import BLOCK, cut_hot_keys, is_split
 from milepost.operators.measures import Measure, Measures
 
 _POSITION = "_position"
 
-# An expression over two neighbours, each given as its measures by name. A neighbour is a single
-# row or a longer piece of a run, so it should compare the end of one with the start of the next.
-Neighbour = Mapping[str, Column]
+# A neighbour gives its measures by name. It is a single row or a longer piece of a run, so an
+# expression between two neighbours should compare the end of one with the start of the next.
+Neighbour = Callable[[str], Column]
 Between = Callable[[Neighbour, Neighbour], Column]
 
 
@@ -40,8 +40,8 @@ def runs(
     """One row per run of at least `min_rows` rows, with the keys, `n_rows` and the measures.
 
     Rows that fail `member` end a run and belong to none. Each of `step_totals` is summed over the
-    neighbouring rows of a run. Runs are found within blocks (see `blocks.with_blocks`) and then
-    joined across the seams, which moves two pieces per block.
+    neighbouring rows of a run. Runs are found within blocks (see `blocks.cut_hot_keys`) and then
+    joined across the seams, where a key has two pieces per block at most.
     """
     step_totals = step_totals or {}
     measures = {
@@ -49,14 +49,12 @@ def runs(
         **{name: M.total(F.lit(0)) for name in step_totals},
         "n_rows": M.count(),
     }
-    edges = {"_opens": first("_opens"), "_closes": last("_closes")}
-    at_seam = is_split() & (F.col("_opens") | F.col("_closes"))
-    long_enough = F.col("n_rows") >= min_rows
+    blocked, has_seams = cut_hot_keys(rows, keys, order)
 
     in_block = Window.partitionBy(*keys, BLOCK).orderBy(*order)
     before, here, after = (_neighbour(measures, in_block, offset) for offset in (-1, 0, 1))
     member = F.col(order[0]).isNotNull() if member is None else member
-    marked = with_blocks(rows, keys, order).withColumns(
+    marked = blocked.withColumns(
         {
             "_opens": F.lag(order[0]).over(in_block).isNull(),
             "_closes": F.lead(order[0]).over(in_block).isNull(),
@@ -65,14 +63,32 @@ def runs(
             **{f"_step_{name}": step(before, here) for name, step in step_totals.items()},
         }
     )
-    # Most rows of a moving vehicle are runs of one; drop them before they are aggregated.
-    may_count = F.lit(min_rows <= 1) | F.col("_joins") | F.col("_joined") | at_seam
-    pieces = _fold(
+    # Runs of one row are often the bulk; if they are too short, drop them before aggregating.
+    may_count = F.lit(min_rows <= 1) | F.col("_joins") | F.col("_joined") | _at_seam()
+    edges = {"_opens": first("_opens"), "_closes": last("_closes")}
+    found = _fold(
         marked.where(member & may_count), [*keys, BLOCK], in_block, measures | edges, step_totals
-    ).where(long_enough | at_seam)
+    )
+
+    long_enough = F.col("n_rows") >= min_rows
+    if has_seams:
+        pieces = found.where(long_enough | _at_seam())
+        found = _join_seams(pieces, keys, M.of_pieces(measures), continues, step_totals)
+    return found.where(long_enough).select(*keys, *measures)
+
 
-    # Pieces at the seams of a key meet in one group; the others stay apart in their blocks.
-    measures = M.of_pieces(measures)
+def _at_seam() -> Column:
+    return is_split() & (F.col("_opens") | F.col("_closes"))
+
+
+def _join_seams(
+    pieces: DataFrame,
+    keys: Sequence[str],
+    measures: Measures,
+    continues: Between,
+    step_totals: Mapping[str, Between],
+) -> DataFrame:
+    """Pieces at the seams of a key meet in one group; the others stay apart in their blocks."""
     across = Window.partitionBy(*keys, "_group").orderBy(BLOCK, "_run")
     before, here = (_neighbour(measures, across, offset) for offset in (-1, 0))
     touches = (
@@ -80,22 +96,20 @@ def runs(
         & F.lag("_closes").over(across)
         & (F.lag(BLOCK).over(across) == F.col(BLOCK) - 1)
     )
-    marked = pieces.withColumn("_group", F.when(~at_seam, F.col(BLOCK))).withColumns(
+    marked = pieces.withColumn("_group", F.when(~_at_seam(), F.col(BLOCK))).withColumns(
         {
             "_joins": touches & continues(before, here),
             **{f"_step_{name}": step(before, here) for name, step in step_totals.items()},
         }
     )
-    joined = _fold(marked, [*keys, "_group"], across, measures, step_totals)
-    return joined.where(long_enough).select(*keys, *measures)
+    return _fold(marked, [*keys, "_group"], across, measures, step_totals)
 
 
 def _neighbour(measures: Measures, window: WindowSpec, offset: int) -> Neighbour:
     """The measures of the row that lies `offset` rows further on."""
     if offset == 0:
-        return {name: measure.value for name, measure in measures.items()}
-    shift = F.lag if offset < 0 else F.lead
-    return {name: shift(measure.value).over(window) for name, measure in measures.items()}
+        return lambda name: measures[name].value
+    return lambda name: F.lead(measures[name].value, offset).over(window)
 
 
 def _fold(

@@ -1,8 +1,9 @@
 """Window functions over ordered keys that never put a whole hot key into one task.
 
-Unless stated otherwise, the inputs must meet the conditions of `blocks.with_blocks`.
+Unless stated otherwise, the inputs must meet the conditions of `blocks.cut_hot_keys`.
 """
 
+import functools
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from milepost.functions.clock import HOUR_S
 from milepost.functions.numbers import floor_div, wide
-from milepost.operators.blocks import BLOCK, is_split, with_blocks
+from milepost.operators.blocks import BLOCK, cut_hot_keys, is_split
 from milepost.operators.ranking import top_rows
 from milepost.sources.scratch import materialize
 
@@ -38,6 +39,7 @@ def count_windows(
         raise ValueError("a window holds at least one row")
     window = Window.partitionBy(*keys, BLOCK).orderBy(*order)
 
+    @functools.cache
     def values(name: str) -> list[Column]:
         return [F.lag(name, n).over(window) for n in range(size - 1, 0, -1)] + [F.col(name)]
 
@@ -99,25 +101,24 @@ def with_running(
     `aggregate` must be able to combine its own results, as `sum`, `min` and `max` can. Without
     `keys` the whole table is one sequence.
     """
-    blocked = with_blocks(rows, keys, order).withColumn(name, value)
-
-    # Each block gets one extra row that stands for all earlier blocks. Its null order sorts first.
-    earlier_blocks = Window.partitionBy(*keys).orderBy(BLOCK)
-    carried = (
-        blocked.where(is_split())
-        .groupBy(*keys, BLOCK)
-        .agg(aggregate(name).alias(name))
-        .withColumn(name, aggregate(name).over(earlier_blocks))
-        .withColumn(BLOCK, F.col(BLOCK) + 1)
-    )
+    blocked, has_seams = cut_hot_keys(rows.withColumn(name, value), keys, order)
+    if has_seams:
+        # Each block gets an extra row that stands for all earlier ones. Its null order sorts first.
+        carried = (
+            blocked.where(is_split())
+            .groupBy(*keys, BLOCK)
+            .agg(aggregate(name).alias(name))
+            .withColumn(name, aggregate(name).over(Window.partitionBy(*keys).orderBy(BLOCK)))
+            .withColumn(BLOCK, F.col(BLOCK) + 1)
+        )
+        blocked = blocked.unionByName(carried, allowMissingColumns=True)
     so_far = (
         Window.partitionBy(*keys, BLOCK)
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        blocked.unionByName(carried, allowMissingColumns=True)
-        .withColumn(name, aggregate(name).over(so_far))
+        blocked.withColumn(name, aggregate(name).over(so_far))
         .where(F.col(order[0]).isNotNull())
         .drop(BLOCK)
     )
@@ -158,7 +159,9 @@ def _with_lead_in(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], depth: int
 ) -> DataFrame:
     """Cut hot keys into blocks and lend each block the last `depth` rows of the one before."""
-    blocked = with_blocks(rows, keys, order, min_rows=depth).withColumn(_BORROWED, F.lit(False))
+    blocked, has_seams = cut_hot_keys(rows.withColumn(_BORROWED, F.lit(False)), keys, order, depth)
+    if not has_seams:
+        return blocked
     newest_first = [F.desc(name) for name in order]
     tails = top_rows(blocked.where(is_split()), [*keys, BLOCK], newest_first, depth)
     return blocked.unionByName(tails.withColumns({BLOCK: F.col(BLOCK) + 1, _BORROWED: F.lit(True)}))

@@ -11,6 +11,9 @@ LOCAL_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Lets several cores share a file of a few megabytes.
     "spark.sql.files.openCostInBytes": str(1 << 20),
+    # Let restarted streams and later micro-batches reuse the code compiled for earlier ones.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
