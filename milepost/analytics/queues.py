@@ -37,7 +37,7 @@ def queue_tail_tracking(reports: DataFrame, below_mph: int = 35) -> DataFrame:
         .agg(*M.aggregates(M.of_pieces(_jam_measures())))
     )
     queue = Window.partitionBy("queue_id").orderBy("from_s")
-    tail_ft_per_s = F.regr_slope("tail", "from_s").over(queue.rangeBetween(-_TREND_S, _TREND_S))
+    around = queue.rangeBetween(-_TREND_S, _TREND_S)
     return minutes.select(
         "queue_id",
         *CARRIAGEWAY,
@@ -48,7 +48,7 @@ def queue_tail_tracking(reports: DataFrame, below_mph: int = 35) -> DataFrame:
         (F.col("head") - F.col("tail")).alias("length_ft"),
         "n_reports",
         mean_speed(),
-        mph(-tail_ft_per_s).alias("tail_upstream_mph"),
+        mph(F.regr_slope(-F.col("tail"), "from_s").over(around)).alias("tail_upstream_mph"),
     )
 
 

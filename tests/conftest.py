@@ -8,8 +8,7 @@ from pyspark.sql import SparkSession
 from milepost.operators.blocks import BLOCK_ROWS_SETTING
 from milepost.session import local_session
 from milepost.sources.scratch import CHECKPOINT_SETTING
-
-pytest.register_assert_rewrite("tests.support")
+from tests.support import session_settings
 
 
 @pytest.fixture(scope="session")
@@ -37,6 +36,5 @@ def data_root() -> Path:
 @pytest.fixture
 def small_blocks(spark: SparkSession) -> Iterator[None]:
     """Treat every key with more than a handful of rows as hot, so that seams are everywhere."""
-    spark.conf.set(BLOCK_ROWS_SETTING, "5")
-    yield
-    spark.conf.unset(BLOCK_ROWS_SETTING)
+    with session_settings(spark, {BLOCK_ROWS_SETTING: "5"}):
+        yield

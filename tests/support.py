@@ -1,7 +1,8 @@
 """Builders and comparisons that the tests share."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -11,7 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from milepost.sources.tables import SCHEMAS
 
-_ARROW_TYPES = {"INT": pa.int32(), "BIGINT": pa.int64(), "STRING": pa.string(), "BOOLEAN": pa.bool_()}
+_ARROW_TYPES = {
+    "INT": pa.int32(),
+    "BIGINT": pa.int64(),
+    "STRING": pa.string(),
+    "BOOLEAN": pa.bool_(),
+}
 
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
@@ -62,6 +68,18 @@ def write_tables(folder: Path, tables: dict[str, list]) -> Path:
     return folder
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply settings that the test session leaves at their defaults."""
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+
+
 def duck(data_dir: Path) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in SCHEMAS:
