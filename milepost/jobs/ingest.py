@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from milepost.analytics.parsing import accepted, rejected
+from milepost.sources.parallel import in_parallel
 
 
 def run_ingest_job(parsed: DataFrame, output_folder: str) -> DataFrame:
@@ -10,7 +11,10 @@ def run_ingest_job(parsed: DataFrame, output_folder: str) -> DataFrame:
 
     `parsed` comes from `parse_lines`. Every line ends up in exactly one of the two tables.
     """
-    reports, path = accepted(parsed), f"{output_folder}/reports"
-    rejected(parsed).write.parquet(f"{output_folder}/quarantine", mode="overwrite")
-    reports.write.parquet(path, mode="overwrite")
-    return parsed.sparkSession.read.schema(reports.schema).parquet(path)
+    spark, reports, path = parsed.sparkSession, accepted(parsed), f"{output_folder}/reports"
+    in_parallel(
+        spark,
+        lambda: reports.write.parquet(path, mode="overwrite"),
+        lambda: rejected(parsed).write.parquet(f"{output_folder}/quarantine", mode="overwrite"),
+    )
+    return spark.read.schema(reports.schema).parquet(path)

@@ -1,10 +1,13 @@
 """Run the detectors on every input file by itself. One invalid line fails its whole file."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.analytics.parsing import as_reports
-from milepost.jobs.outputs import ACCIDENTS, AVERAGE_SPEEDS, SPEED_FINES
+from milepost.jobs.outputs import ACCIDENTS, AVERAGE_SPEEDS, SPEED_FINES, Output
+from milepost.sources.parallel import in_parallel
 from milepost.sources.scratch import materialize
 
 _COUNTED = {"n_fines": SPEED_FINES, "n_accidents": ACCIDENTS, "n_average_speeds": AVERAGE_SPEEDS}
@@ -17,6 +20,7 @@ def run_strict_file_job(parsed: DataFrame, output_folder: str) -> DataFrame:
     part of every key. Each output has a `file_name=` folder per file, and `outcomes` holds the
     returned table. A rerun replaces them all, so a file that now fails is withdrawn.
     """
+    spark = parsed.sparkSession
     is_bad = F.col("reason").isNotNull()
     passed = F.col("first_bad_line_no").isNull()
     files = materialize(
@@ -27,9 +31,7 @@ def run_strict_file_job(parsed: DataFrame, output_folder: str) -> DataFrame:
     )
     reports = materialize(as_reports(parsed).join(files.where(passed), "file_name", "semi"))
 
-    status = F.when(passed, "ok").otherwise("failed").alias("status")
-    outcomes = files.select("file_name", status, "n_lines", "first_bad_line_no")
-    for count_name, output in _COUNTED.items():
+    def publish(output: Output) -> DataFrame:
         findings = materialize(output.detector(reports, within=["file_name"]))
         (
             findings.hint("rebalance", "file_name")
@@ -37,12 +39,18 @@ def run_strict_file_job(parsed: DataFrame, output_folder: str) -> DataFrame:
             .partitionBy("file_name")
             .csv(output.path(output_folder), mode="overwrite")
         )
+        return findings.groupBy("file_name").count()
+
+    published = in_parallel(spark, *[partial(publish, output) for output in _COUNTED.values()])
+    status = F.when(passed, "ok").otherwise("failed").alias("status")
+    outcomes = files.select("file_name", status, "n_lines", "first_bad_line_no")
+    for count_name, counts in zip(_COUNTED, published):
         outcomes = (
-            outcomes.join(findings.groupBy("file_name").count(), "file_name", "left")
+            outcomes.join(counts, "file_name", "left")
             .withColumn(count_name, F.when(passed, F.zeroifnull("count")))
             .drop("count")
         )
 
     path = f"{output_folder}/outcomes"
     outcomes.write.parquet(path, mode="overwrite")
-    return parsed.sparkSession.read.schema(outcomes.schema).parquet(path)
+    return spark.read.schema(outcomes.schema).parquet(path)

@@ -1,5 +1,7 @@
 """Run all three detectors on raw report files, once or continuously."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost.analytics.detectors import speed_fines
@@ -10,8 +12,10 @@ from milepost.jobs.outputs import (
     OUTPUTS,
     REJECTS,
     SPEED_FINES,
+    Output,
     read_outputs,
 )
+from milepost.sources.parallel import in_parallel
 from milepost.sources.stored import AppendTable, Ledger
 from milepost.sources.text_files import number_lines, read_lines
 from milepost.streaming.accidents import Accidents
@@ -37,9 +41,14 @@ def run_traffic_job(
             f"input line {bad.line_no}, in {bad.file_name}, is {bad.reason}: {bad.line!r}"
         )
 
-    rejected(parsed).write.parquet(f"{output_folder}/{REJECTS}", mode="overwrite")
-    for output in OUTPUTS:
+    def publish(output: Output) -> None:
         output.detector(as_reports(parsed)).write.csv(output.path(output_folder), mode="overwrite")
+
+    in_parallel(
+        spark,
+        lambda: rejected(parsed).write.parquet(f"{output_folder}/{REJECTS}", mode="overwrite"),
+        *[partial(publish, output) for output in OUTPUTS],
+    )
     return read_outputs(spark, output_folder)
 
 
@@ -63,20 +72,17 @@ class TrafficStream(BatchwiseJob):
     def process(self, rows: DataFrame, batch: MicroBatch) -> None:
         seen = self._lines_seen.get(batch.number - 1).get("lines", 0)
         parsed = number_lines(parse_lines(rows), after=seen, keep=batch.keep)
-        self._lines_seen.put(batch.number, {"lines": seen + parsed.count()})
-
         reports = as_reports(parsed)
-        self._rejects.append(rejected(parsed), batch.number)
-        self._fines.append(speed_fines(reports), batch.number)
-        for detector in self._stateful:
-            detector.process(detector.narrow(reports), batch)
+        batch.in_parallel(
+            *[partial(job.process, job.narrow(reports), batch) for job in self._stateful],
+            lambda: self._fines.append(speed_fines(reports), batch.number),
+            lambda: self._rejects.append(rejected(parsed), batch.number),
+            lambda: self._lines_seen.put(batch.number, {"lines": seen + parsed.count()}),
+        )
 
     def finish(self) -> None:
-        for detector in self._stateful:
-            detector.finish()
+        for job in self._stateful:
+            job.finish()
 
     def result(self) -> DataFrame:
         return read_outputs(self.spark, self.folder)
-
-    def rejects(self) -> DataFrame:
-        return self._rejects.read()

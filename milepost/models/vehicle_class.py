@@ -11,6 +11,7 @@ from milepost.functions.text import label
 from milepost.models.training import classify
 from milepost.operators.windows import with_recent_previous
 from milepost.rules import REPORT_GAP_S, TOP_SPEED
+from milepost.sources.parallel import in_parallel
 from milepost.sources.scratch import materialize
 
 CLASSES = ("car", "van", "truck", "bus", "motorcycle")
@@ -29,8 +30,9 @@ def vehicle_class_model(reports: DataFrame, registrations: DataFrame, folds: int
     features = [name for name in habits.columns if name != "vid"]
     vehicles = materialize(habits.join(_registered_classes(registrations), "vid", "left"))
     fold = F.pmod(F.xxhash64("vid"), F.lit(folds))
-    predictions = [
-        classify(
+
+    def classify_fold(number: int) -> DataFrame:
+        return classify(
             LogisticRegression(regParam=1e-3, maxIter=20),
             vehicles.where(fold != number),
             vehicles.where(fold == number),
@@ -39,8 +41,10 @@ def vehicle_class_model(reports: DataFrame, registrations: DataFrame, folds: int
             CLASSES,
             "predicted_class",
         )
-        for number in range(folds)
-    ]
+
+    predictions = in_parallel(
+        reports.sparkSession, *[functools.partial(classify_fold, n) for n in range(folds)]
+    )
     return functools.reduce(DataFrame.union, predictions).select(
         "vid", "registered_class", "predicted_class"
     )

@@ -9,8 +9,10 @@ LOCAL_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.driver.memory": "8g",
     "spark.sql.session.timeZone": "UTC",
-    # Lets several cores share a file of a few megabytes.
-    "spark.sql.files.openCostInBytes": str(1 << 20),
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+    # Let several cores share a file or a shuffle of a few megabytes.
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Let restarted streams and later micro-batches reuse the code compiled for earlier ones.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",

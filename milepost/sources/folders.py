@@ -35,14 +35,17 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Create a file that readers see either whole or not at all."""
-        draft = self._hadoop_path(f"_{name}.draft")
-        stream = self._fs.create(draft, True)
+        draft = f"_{name}.draft"
+        stream = self._fs.create(self._hadoop_path(draft), True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._fs.rename(draft, self._hadoop_path(name)):
-            raise OSError(f"could not create {self.child(name)}")
+        self.rename(draft, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        if not self._fs.rename(self._hadoop_path(name), self._hadoop_path(new_name)):
+            raise OSError(f"could not rename {self.child(name)} to {new_name}")
 
     def create_temporary(self, name: str) -> str:
         """Make a new folder in this one that is removed when the application ends."""

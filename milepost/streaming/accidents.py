@@ -33,11 +33,12 @@ class RecentReports:
         """
         vehicles = reports.select("vid").distinct()
         remembered = self._table.read(batch.number - 1, matching=vehicles).drop("age")
-        extended = reports.select(*_REPORT_COLUMNS).unionByName(batch.keep(remembered))
+        return reports.select(*_REPORT_COLUMNS).unionByName(batch.keep(remembered))
+
+    def remember(self, extended: DataFrame, batch: MicroBatch) -> None:
         newest_first = [F.desc(name) for name in self._order]
         newest = top_rows(extended, ["vid"], newest_first, self._depth, "age")
         self._table.upsert(newest, batch.number)
-        return extended
 
 
 class Accidents(BatchwiseJob):
@@ -59,7 +60,11 @@ class Accidents(BatchwiseJob):
         return stream.select(*_REPORT_COLUMNS)
 
     def process(self, rows: DataFrame, batch: MicroBatch) -> None:
-        self._output.append(accidents(self._recent.extend(rows, batch), self._size), batch.number)
+        extended = self._recent.extend(rows, batch)
+        batch.in_parallel(
+            lambda: self._output.append(accidents(extended, self._size), batch.number),
+            lambda: self._recent.remember(extended, batch),
+        )
 
     def result(self) -> DataFrame:
         return self._output.read()
@@ -87,16 +92,20 @@ class AccidentWarnings(BatchwiseJob):
         return stream.select(*_REPORT_COLUMNS)
 
     def process(self, rows: DataFrame, batch: MicroBatch) -> None:
+        extended = self._recent.extend(rows, batch)
         alarms = batch.keep(
-            _alarms(self._recent.extend(rows, batch))
+            _alarms(extended)
             .unionByName(self._alarms.read(batch.number - 1))
             .groupBy(*PLACE, "time_s")
             .agg(F.min("least_vid").alias("least_vid"), F.max("greatest_vid").alias("greatest_vid"))
         )
         newest_s = alarms.agg(F.max("time_s")).scalar()
         still_fresh = alarms.where(wide("time_s") + self._fresh_s >= newest_s)
-        self._alarms.replace(still_fresh, batch.number)
-        self._output.append(self._warnings(rows, alarms), batch.number)
+        batch.in_parallel(
+            lambda: self._output.append(self._warnings(rows, alarms), batch.number),
+            lambda: self._alarms.replace(still_fresh, batch.number),
+            lambda: self._recent.remember(extended, batch),
+        )
 
     def result(self) -> DataFrame:
         return self._output.read()

@@ -95,8 +95,11 @@ class AverageSpeeds(BatchwiseJob):
 
         oldest_to_come_s = self._clock.after(batch.number) - gap_s
         is_open = wide("time2") + gap_s >= oldest_to_come_s
-        self._output.append(speeds_of_visits(visits.where(~is_open), self._corridor), batch.number)
-        self._open.replace(visits.where(is_open), batch.number)
+        closed = speeds_of_visits(visits.where(~is_open), self._corridor)
+        batch.in_parallel(
+            lambda: self._output.append(closed, batch.number),
+            lambda: self._open.replace(visits.where(is_open), batch.number),
+        )
 
     def finish(self) -> None:
         """Emit the open visits. Should reports arrive after all, they begin new visits."""

@@ -1,12 +1,13 @@
 """What all streaming jobs share: one folder, a way to run and a result to read back."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from milepost.sources.parallel import in_parallel
 from milepost.sources.stored import KeyedTable
 
 # Used for a job's queries unless the session sets them itself.
@@ -110,16 +111,21 @@ class LiveTableJob(StreamJob):
 
 
 class MicroBatch:
-    """The number of the batch in progress, and a cache that lasts as long as it does."""
+    """The batch in progress."""
 
-    def __init__(self, number: int, cleanup: ExitStack):
+    def __init__(self, spark: SparkSession, number: int, cleanup: ExitStack):
         self.number = number
+        self._spark = spark
         self._cleanup = cleanup
 
     def keep(self, rows: DataFrame) -> DataFrame:
+        """Cache rows until the batch ends."""
         self._cleanup.callback(rows.unpersist)
         return rows.persist()
 
+    def in_parallel(self, *actions: Callable[[], None]) -> None:
+        in_parallel(self._spark, *actions)
+
 
 class BatchwiseJob(StreamJob):
     """Runs table operators on each micro-batch, for logic that depends on the order of arrival.
@@ -143,7 +149,7 @@ class BatchwiseJob(StreamJob):
 
     def _run_batch(self, rows: DataFrame, batch_id: int) -> None:
         with ExitStack() as cleanup:
-            self.process(rows, MicroBatch(batch_id, cleanup))
+            self.process(rows, MicroBatch(rows.sparkSession, batch_id, cleanup))
 
 
 def parquet_writer(stream: DataFrame, path: str) -> DataStreamWriter:

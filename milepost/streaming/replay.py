@@ -1,33 +1,44 @@
 """Feed a stored archive through a streaming job, to backfill it or to rehearse a change."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from milepost.sources.folders import Folder
+from milepost.sources.parallel import in_parallel
 from milepost.sources.scratch import scratch_path
 from milepost.sources.text_files import stream_lines, write_lines
 from milepost.streaming.job import StreamJob
 
 
-def replay_rows(job: StreamJob, arrivals: Iterable[DataFrame]) -> DataFrame:
-    """Deliver each arrival as Parquet files and return the job's final result.
-
-    The job is restarted from its checkpoint for every arrival. That keeps the arrivals in order,
-    however many files each has.
-    """
-    inbox = scratch_path(job.spark, "inbox")
-    for rows in arrivals:
-        rows.write.mode("append").parquet(inbox)
-        job.drain(job.spark.readStream.schema(rows.schema).parquet(inbox))
-    job.finish()
-    return job.result()
+def replay_rows(job: StreamJob, arrivals: Sequence[DataFrame]) -> DataFrame:
+    """Deliver each arrival as Parquet files and return the job's final result."""
+    reader = job.spark.readStream.schema(arrivals[0].schema).option("recursiveFileLookup", True)
+    return _replay(job, arrivals, lambda rows, path: rows.write.parquet(path), reader.parquet)
 
 
-def replay_lines(job: StreamJob, arrivals: Iterable[DataFrame]) -> DataFrame:
+def replay_lines(job: StreamJob, arrivals: Sequence[DataFrame]) -> DataFrame:
     """Like `replay_rows`, but deliver stored lines as the text files that they came from."""
-    inbox = scratch_path(job.spark, "inbox")
-    for number, lines in enumerate(arrivals):
-        write_lines(lines, f"{inbox}/{number}")
-        job.drain(stream_lines(job.spark, inbox))
+    return _replay(job, arrivals, write_lines, partial(stream_lines, job.spark))
+
+
+def _replay(
+    job: StreamJob,
+    arrivals: Sequence[DataFrame],
+    write: Callable[[DataFrame, str], None],
+    watch: Callable[[str], DataFrame],
+) -> DataFrame:
+    """Write all arrivals under hidden names, then reveal them one by one.
+
+    The job is restarted from its checkpoint for each. That keeps the arrivals in order, however
+    many files they have.
+    """
+    inbox = Folder(job.spark, scratch_path(job.spark, "inbox"))
+    writes = [partial(write, rows, inbox.child(f"_{n}")) for n, rows in enumerate(arrivals)]
+    in_parallel(job.spark, *writes)
+    for n in range(len(arrivals)):
+        inbox.rename(f"_{n}", f"{n}")
+        job.drain(watch(inbox.path))
     job.finish()
     return job.result()

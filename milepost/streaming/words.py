@@ -38,8 +38,11 @@ class RunningWordCounts(BatchwiseJob):
             )
         )
         first, last = F.col("total") - F.col("added") + 1, F.col("total")
-        self._output.append(explode_range(totals, "count", first, last, spread=True), batch.number)
-        self._totals.upsert(totals.withColumnRenamed("total", "count"), batch.number)
+        counts = explode_range(totals, "count", first, last, spread=True)
+        batch.in_parallel(
+            lambda: self._output.append(counts, batch.number),
+            lambda: self._totals.upsert(totals.withColumnRenamed("total", "count"), batch.number),
+        )
 
     def result(self) -> DataFrame:
         return self._output.read()
