@@ -1,7 +1,7 @@
 """How stops relate to each other: collisions, whole incidents and chains of secondary stops.
 
 Every function takes the stored result of `stops.accident_episodes`. Stops that stand at the same
-time meet on the tiles of `operators.ranges`, where they are reduced before they are compared.
+time meet on the tiles of `operators.tiles`, where they are reduced before they are compared.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from milepost.functions.numbers import distance, floor_div, wide
 from milepost.functions.road import CARRIAGEWAY, along
 from milepost.operators.graph import forest_roots, with_component
-from milepost.operators.ranges import TILE, join_on_tiles, point_tiles, range_tiles
 from milepost.operators.ranking import top_rows
+from milepost.operators.tiles import TILE, join_on_tiles, tiled
 from milepost.rules import SEGMENT_FT
 from milepost.sources.scratch import materialize
 
@@ -82,19 +82,19 @@ def _incident_links(episodes: DataFrame, reach_ft: int) -> DataFrame:
     stops = episodes.withColumn("stretch", floor_div("pos", reach_ft + 1))
     cell = [*CARRIAGEWAY, "stretch", *TILE]
     partner = F.struct("pos", "episode_id")
+    # A stretch's offers to the stretch below it, to itself and to the one above.
     offers = F.array(
         F.min(partner), F.min_by(partner, F.struct("time1", "episode_id")), F.max(partner)
     )
-    standing = (
-        range_tiles(stops, "time1", "time2")
-        .groupBy(*cell)
+    arrivals, standing = tiled(stops, stops, "time1", "time1", "time2")
+    partners = (
+        standing.groupBy(*cell)
         .agg(offers.alias("offers"))
         .select(*cell, F.posexplode("offers").alias("index", "partner"))
         .withColumn("stretch", F.col("stretch") + F.col("index") - 1)
     )
     return (
-        point_tiles(stops, "time1")
-        .join(standing, cell)
+        arrivals.join(partners.hint("merge"), cell)
         .where(distance("pos", "partner.pos") <= reach_ft)
         .select(F.col("episode_id").alias("a"), F.col("partner.episode_id").alias("b"))
     )
@@ -111,13 +111,12 @@ def _parents(episodes: DataFrame, reach_ft: int) -> DataFrame:
     spot = [*CARRIAGEWAY, *TILE, "along"]
     stretch = floor_div("along", reach_ft)
 
-    standing = top_rows(range_tiles(stops, wide("time1") + 1, "time2"), spot, ["episode_id"], 2)
-    candidates = standing.select(
+    arrivals, standing = tiled(stops, stops, "time1", wide("time1") + 1, "time2")
+    candidates = top_rows(standing, spot, ["episode_id"], 2).select(
         *spot,
         F.explode(F.array(stretch, stretch - 1)).alias("stretch"),
         F.struct("along", "episode_id", "vid").alias("candidate"),
     )
-    arrivals = point_tiles(stops, "time1")
     probes = arrivals.select(*spot, stretch.alias("stretch")).distinct()
 
     passed = (
@@ -134,7 +133,7 @@ def _parents(episodes: DataFrame, reach_ft: int) -> DataFrame:
     )
     parent = F.when(F.col("nearest.vid") != F.col("vid"), F.col("nearest"))
     return (
-        arrivals.join(answers, spot)
+        arrivals.join(answers.hint("merge"), spot)
         .withColumn("parent", F.coalesce(parent, "second"))
         .where(F.col("parent.along") - F.col("along") <= reach_ft)
         .groupBy("episode_id")

@@ -102,7 +102,7 @@ def _continuations(jams: DataFrame) -> DataFrame:
     overlap_ft = F.least(new["head"], old["head"]) - F.greatest(new["tail"], old["tail"])
     return (
         by_mile(0, "new")
-        .join(earlier_jams, [*CARRIAGEWAY, "from_s", "mile"])
+        .join(earlier_jams.hint("merge"), [*CARRIAGEWAY, "from_s", "mile"])
         .where(overlap_ft >= -_HOLE_FT)
         .groupBy(new.jam_id.alias("node"))
         .agg(F.max_by(old.jam_id, F.struct(old.from_s, overlap_ft, old.jam_id)).alias("parent"))

@@ -4,12 +4,21 @@ Reports are first sorted into tracks of one physical vehicle each. Each track th
 own doubtful values from the sound ones around them.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from milepost.functions.clock import HOUR_S
 from milepost.functions.numbers import distance, floor_div, wide
-from milepost.functions.road import CARRIAGEWAY, along, has_plausible_speed, heading, is_on_road, mph
+from milepost.functions.road import (
+    CARRIAGEWAY,
+    along,
+    has_plausible_speed,
+    heading,
+    is_on_road,
+    mph,
+)
 from milepost.operators.graph import forest_roots
 from milepost.operators.ranking import top_rows
 from milepost.rules import ROAD_FT, SEGMENT_FT, TRIP_GAP_S
@@ -140,7 +149,7 @@ def _possible_successors(sightings: DataFrame) -> DataFrame:
     miss_ft = F.abs(along("pos") - due_at - ft_per_s * late_s)
     cost = miss_ft + F.abs(late_s) * _FT_PER_JITTER_S + (periods - 1) * _GATE_FT
     return (
-        located.join(guesses, ["vid", *CARRIAGEWAY, "time_cell", "road_cell"])
+        located.join(guesses.hint("merge"), ["vid", *CARRIAGEWAY, "time_cell", "road_cell"])
         .where((F.abs(late_s) <= jitter_s) & (miss_ft <= periods * _GATE_FT))
         .select("parent", F.col("seq").alias("node"), cost.alias("cost"))
     )
@@ -152,7 +161,7 @@ def _without_faults(tracks: DataFrame) -> DataFrame:
     def outvoted(name: str) -> Column:
         return F.when(_before(name) == _after(name), _before(name)).otherwise(F.col(name))
 
-    def too_fast(a, b) -> Column:
+    def too_fast(a: Callable[[str], Column], b: Callable[[str], Column]) -> Column:
         reach_ft = _ft_per_s(F.lit(_FASTEST_MPH)) * distance(a("time_s"), b("time_s"))
         return distance(a("pos"), b("pos")) > reach_ft
 
@@ -175,7 +184,8 @@ def _fill_positions(tracks: DataFrame) -> DataFrame:
     """
     driven_ft = _ft_per_s(F.coalesce(_before("spd"), "spd")) * distance("time_s", _before("time_s"))
     fix = F.when(F.col("pos").isNotNull(), F.struct("odometer", "pos", *CARRIAGEWAY))
-    backwards = Window.partitionBy("track_id").orderBy(F.desc("time_s"), F.desc("seq"))
+    forwards = _track().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    backwards = forwards.orderBy(F.desc("time_s"), F.desc("seq"))
 
     def on_course(name: str) -> Column:
         other = F.col(name)
@@ -190,8 +200,8 @@ def _fill_positions(tracks: DataFrame) -> DataFrame:
     on_road = F.when(estimate.between(0, ROAD_FT - 1), F.round(estimate).cast("int"))
     return (
         tracks.withColumn("driven_ft", F.zeroifnull(driven_ft))
-        .withColumn("odometer", F.sum("driven_ft").over(_track()))
-        .withColumn("last_fix", F.last(fix, True).over(_track()))
+        .withColumn("odometer", F.sum("driven_ft").over(forwards))
+        .withColumn("last_fix", F.last(fix, True).over(forwards))
         .withColumn("next_fix", F.last(fix, True).over(backwards))
         .withColumn("pos", F.coalesce("pos", on_road))
     )
@@ -212,7 +222,7 @@ def _reconcile_motion(tracks: DataFrame) -> DataFrame:
     )
 
 
-def _track():
+def _track() -> WindowSpec:
     return Window.partitionBy("track_id").orderBy("time_s", "seq")
 
 

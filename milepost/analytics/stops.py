@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from milepost.analytics.corridor import duration
 from milepost.analytics.steps import TIME_ORDER
 from milepost.functions.numbers import floor_div, wide
-from milepost.functions.road import PLACE, heading, is_speeding
+from milepost.functions.road import CARRIAGEWAY, PLACE, heading, is_speeding
 from milepost.functions.text import label
 from milepost.operators import measures as M
-from milepost.operators.ranges import join_on_grid, join_on_tiles
+from milepost.operators.ranges import CELL, Grid, broadcast_if_small, join_on_grid
 from milepost.operators.runs import first, last, runs
+from milepost.operators.tiles import join_on_tiles, totals_in_ranges
 from milepost.rules import STOP_REPORTS
 from milepost.sources.scratch import materialize
 
@@ -100,37 +101,55 @@ def speeding_before_accidents(
 
 
 def accident_slowdowns(reports: DataFrame, episodes: DataFrame, segs_behind: int = 2) -> DataFrame:
-    """Other vehicles' speed in and behind each stop's segment while it lasted, and the usual."""
-    stretches = episodes.select(
-        "episode_id",
-        F.col("vid").alias("stopped_vid"),
-        "time1",
-        "time2",
-        "xway",
-        "dir",
-        F.explode(F.sequence(wide("seg"), wide("seg") - segs_behind * heading())).alias("seg"),
+    """Other vehicles' speed in and behind each stop's segment while it lasted, and the usual.
+
+    In a pile-up every report concerns every stop, so the two are not paired. All traffic is
+    totalled per stretch and period, and the stopped vehicle's own share is then taken off.
+    """
+    stretch, period = [*CARRIAGEWAY, "stop_seg"], ["time1", "time2"]
+    stops = episodes.withColumnRenamed("seg", "stop_seg")
+    segments = F.explode(F.sequence(wide("stop_seg"), wide("stop_seg") - segs_behind * heading()))
+    totals = [F.count("*").alias("n"), F.sum("spd").alias("spd_sum")]
+
+    grid = Grid(stops.withColumn("seg", segments), *period)
+    watched = grid.cells.select(*PLACE, CELL, "stop_seg").distinct()
+    seconds = materialize(
+        reports.withColumn(CELL, grid.cell_of("time_s"))
+        .join(broadcast_if_small(watched, grid.most_rows), [*PLACE, CELL])
+        .groupBy(*stretch, "vid", "time_s")
+        .agg(*totals)
     )
-    affected = (
-        join_on_grid(reports, stretches, PLACE, "time_s", "time1", "time2")
-        .where(F.col("vid") != F.col("stopped_vid"))
-        .groupBy("episode_id")
-        .agg(
-            F.count("*").alias("n_reports"),
-            F.count_distinct("vid").alias("n_vehicles"),
-            F.avg("spd").alias("avg_spd"),
-        )
+    everyone = totals_in_ranges(seconds, stops, stretch, "time_s", *period, ["n", "spd_sum"], "vid")
+
+    own_stop = [*stretch, "vid", *period]
+    own_periods = stops.select(*own_stop).distinct()
+    own = (
+        join_on_grid(seconds, own_periods, [*stretch, "vid"], "time_s", *period)
+        .groupBy(*own_stop)
+        .agg(F.sum("n").alias("own_n"), F.sum("spd_sum").alias("own_spd_sum"))
     )
-    places = reports.groupBy(*PLACE).agg(F.count("*").alias("n"), F.sum("spd").alias("spd_sum"))
     usual = (
-        stretches.join(places, PLACE)
-        .groupBy("episode_id")
+        stops.select(*stretch)
+        .distinct()
+        .withColumn("seg", segments)
+        .join(reports.groupBy(*PLACE).agg(*totals), PLACE)
+        .groupBy(*stretch)
         .agg((F.sum("spd_sum") / F.sum("n")).alias("usual_spd"))
     )
+    n_others = F.col("n") - F.col("own_n")
     return (
-        episodes.select("episode_id", *PLACE)
-        .join(affected, "episode_id", "left")
-        .join(usual, "episode_id", "left")
-        .fillna(0, ["n_reports", "n_vehicles"])
+        stops.join(everyone, [*stretch, *period])
+        .join(own, own_stop)
+        .join(usual, stretch)
+        .select(
+            "episode_id",
+            *CARRIAGEWAY,
+            F.col("stop_seg").alias("seg"),
+            n_others.alias("n_reports"),
+            (F.col("n_members") - 1).alias("n_vehicles"),
+            F.try_divide(F.col("spd_sum") - F.col("own_spd_sum"), n_others).alias("avg_spd"),
+            "usual_spd",
+        )
     )
 
 

@@ -9,8 +9,8 @@ from milepost.analytics.stops import speeding_before_accidents, stop_runs
 from milepost.functions.text import label
 from milepost.models.training import CUTOFF_S, classify
 from milepost.operators import measures as M
-from milepost.operators.ranges import join_on_tiles
 from milepost.operators.ranking import latest_rows
+from milepost.operators.tiles import join_on_tiles
 from milepost.rules import EXIT_LANE, STOP_REPORTS
 from milepost.sources.scratch import materialize
 

@@ -4,28 +4,31 @@ Salting spreads a hot key at random, which ordered work such as windows and runs
 Blocks spread it while keeping neighbours together, so that only the seams need extra care.
 """
 
+import json
 from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
+# The columns that `cut_hot_keys` adds: the row's block, and whether its key was cut.
 BLOCK = "_block"
+IS_CUT = "_is_cut"
 
 # Overrides the number of rows that a block should hold.
 BLOCK_ROWS_SETTING = "spark.milepost.blockRows"
 
 # A single task gets through this many rows sooner than they could be sampled and cut.
 _NOT_WORTH_CUTTING = 250_000
-_USUAL_BLOCKS = 64
+_USUAL_BLOCKS = 100
 _MAX_BLOCK_ROWS = 4_000_000
 _MAX_BLOCKS = 50_000
 _SAMPLES_PER_BLOCK = 32
 
 
 class Blocks(NamedTuple):
-    """Rows with a `BLOCK` column, and whether any key was cut and so has seams."""
+    """The rows with their blocks, and whether any key was cut and so has seams."""
 
     rows: DataFrame
     has_seams: bool
@@ -34,16 +37,17 @@ class Blocks(NamedTuple):
 def cut_hot_keys(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], min_rows: int = 1
 ) -> Blocks:
-    """Number the blocks: 0 for keys that fit one task, consecutive numbers for the others.
+    """Give a key that fits one task a single block, and any other consecutively numbered ones.
 
     Every block of a key but its last holds at least `min_rows` rows. The `keys` and `order`
-    columns must not be null and must together identify a row. `rows` is counted and sampled here,
-    so it should be a stored table or a cheap view of one.
+    columns must be integers, booleans or strings, never null, and must together identify a row.
+    `rows` is counted and sampled here, so it should be a stored table or a cheap view of one.
     """
+    uncut = Blocks(rows.withColumns({BLOCK: F.lit(0), IS_CUT: F.lit(False)}), has_seams=False)
     n_rows = rows.count()
     block_rows = max(_block_rows(rows, n_rows), min_rows)
     if n_rows <= block_rows:
-        return Blocks(rows.withColumn(BLOCK, F.lit(0)), has_seams=False)
+        return uncut
 
     # Every `stride`-th sampled row of a key ends a block. Rare keys never get that far.
     stride = max(min(_SAMPLES_PER_BLOCK, block_rows), min_rows)
@@ -53,22 +57,16 @@ def cut_hot_keys(
     block_ends = (
         sample.withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
         .where(F.col("_rank") % stride == 0)
-        .select(F.to_json(place).alias("place"), key_hash.alias("key_hash"))
+        .select(place.alias("place"), key_hash.alias("key_hash"))
         .collect()
     )
     if not block_ends:
-        return Blocks(rows.withColumn(BLOCK, F.lit(0)), has_seams=False)
+        return uncut
 
-    listed = F.lit(f"[{','.join(end.place for end in block_ends)}]")
-    ends = F.sort_array(F.from_json(listed, ArrayType(sample.schema)))
-    is_hot = key_hash.isin(sorted({end.key_hash for end in block_ends}))
-    block = F.when(is_hot, _count_below(ends, len(block_ends), place) + 1).otherwise(0)
-    return Blocks(rows.withColumn(BLOCK, block), has_seams=True)
-
-
-def is_split() -> Column:
-    """Whether a row belongs to a key that `cut_hot_keys` has cut."""
-    return F.col(BLOCK) > 0
+    marked = rows.withColumn(IS_CUT, key_hash.isin(sorted({end.key_hash for end in block_ends})))
+    ends = [end.place.asDict() for end in sorted(block_ends)]
+    blocked = _with_ends_below(marked, F.when(F.col(IS_CUT), place), ends, sample.schema)
+    return Blocks(blocked, has_seams=True)
 
 
 def _block_rows(rows: DataFrame, n_rows: int) -> int:
@@ -82,11 +80,19 @@ def _block_rows(rows: DataFrame, n_rows: int) -> int:
     return max(wanted, n_rows // _MAX_BLOCKS)
 
 
-def _count_below(ascending: Column, length: int, value: Column) -> Column:
-    """How many elements of a sorted array are less than `value`, by binary search."""
-    steps = F.lit([1 << bit for bit in reversed(range(length.bit_length()))])
-    return F.aggregate(
-        steps,
-        F.lit(0),
-        lambda n, step: F.when(F.get(ascending, n + step - 1) < value, n + step).otherwise(n),
-    )
+def _with_ends_below(
+    rows: DataFrame, place: Column, ends: list[dict], place_type: StructType
+) -> DataFrame:
+    """Set `BLOCK` to the number of the sorted `ends` that are less than `place`.
+
+    This is a binary search with one projection per level, because a lambda function would keep
+    Spark from compiling the stage. Filter on `IS_CUT` rather than on `BLOCK`: a filter that is
+    pushed down inlines each level twice into the next.
+    """
+    rows = rows.withColumns({"_place": place, BLOCK: F.lit(0)})
+    for height in reversed(range(len(ends).bit_length())):
+        level = ends[2**height - 1 :: 2 ** (height + 1)]
+        middle = F.get(F.from_json(F.lit(json.dumps(level)), ArrayType(place_type)), BLOCK)
+        goes_right = F.when(middle < F.col("_place"), 1).otherwise(0)
+        rows = rows.withColumn(BLOCK, 2 * F.col(BLOCK) + goes_right)
+    return rows.drop("_place")

@@ -1,4 +1,7 @@
-"""Join points to the integer ranges that hold them, as equi-joins on cells of the number line."""
+"""Join a large table of points to the integer ranges that hold them, as an equi-join on a grid.
+
+Ranges include both their ends. For ranges that pile up on each other, see `tiles`.
+"""
 
 import math
 from collections.abc import Sequence
@@ -6,23 +9,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.functions.numbers import ColumnOrName, ceil_div, floor_div, wide
+from milepost.functions.numbers import ColumnOrName, floor_div, wide
 
 # The most rows of a narrow table that are sent to every executor.
 BROADCAST_ROWS = 1_000_000
 
-# The columns that name a tile: it covers `size` numbers, starting at `size * no`.
-TILE = ["_tile_size", "_tile_no"]
+CELL = "_cell"
 
-_FANOUT = 4
-_TILE_SIZES = [_FANOUT**level for level in range(17)]
 _CELLS_PER_RANGE = 8
 _CHUNK = 10_000
 
 
 def broadcast_if_small(rows: DataFrame, most_rows: int) -> DataFrame:
-    """Hint a broadcast when a proven bound on the row count allows it; else leave a shuffle."""
-    return F.broadcast(rows) if most_rows <= BROADCAST_ROWS else rows
+    """Hint a broadcast join if a proven bound on the row count allows it, else a shuffle join.
+
+    Spark's own choice is unsafe for exploded rows, whose size it takes to be that of their source.
+    """
+    return rows.hint("broadcast" if most_rows <= BROADCAST_ROWS else "merge")
 
 
 def explode_range(
@@ -42,6 +45,24 @@ def explode_range(
     return chunks.withColumn(name, F.explode(numbers)).drop("_chunk")
 
 
+class Grid:
+    """Cells fitted to some ranges, which are measured here.
+
+    The width follows their mean length. So `cells`, which repeats each range for every `CELL`
+    that it touches, has at most `most_rows` rows, ten per range, however long some ranges are.
+    """
+
+    def __init__(self, ranges: DataFrame, first: str, last: str):
+        ranges = ranges.where(F.col(first) <= F.col(last))
+        n_ranges, mean = ranges.agg(F.count("*"), F.avg(wide(last) - wide(first) + 1)).first()
+        self._width = math.ceil((mean or 1) / _CELLS_PER_RANGE)
+        self.most_rows = n_ranges * (_CELLS_PER_RANGE + 2)
+        self.cells = explode_range(ranges, CELL, self.cell_of(first), self.cell_of(last))
+
+    def cell_of(self, at: ColumnOrName) -> Column:
+        return floor_div(at, self._width)
+
+
 def join_on_grid(
     points: DataFrame,
     ranges: DataFrame,
@@ -51,69 +72,17 @@ def join_on_grid(
     last: str,
     how: str = "inner",
 ) -> DataFrame:
-    """Join a large table of points to the ranges `first` to `last`, both included, of their key.
+    """Join each point to the ranges of its key that hold it.
 
-    Each point looks into one cell of a grid, so the large side is never multiplied. The cell
-    width follows the mean length of the ranges, which bounds their copies at ten per range on
-    average. `ranges` is read twice. The two sides may share no column names but `keys`.
+    A point looks into one cell, so the large side is never multiplied, and it is not shuffled
+    either while the ranges are few. The two sides may share no column names but `keys`.
     """
-    ranges = ranges.where(F.col(first) <= F.col(last))
-    n_ranges, mean_length = ranges.agg(F.count("*"), F.avg(wide(last) - wide(first) + 1)).first()
-    width = math.ceil((mean_length or 1) / _CELLS_PER_RANGE)
-
-    cells = explode_range(ranges, "_cell", floor_div(first, width), floor_div(last, width))
+    grid = Grid(ranges, first, last)
     range_keys = {name: f"_range_{name}" for name in keys}
-    cells = broadcast_if_small(
-        cells.withColumnsRenamed(range_keys), n_ranges * (_CELLS_PER_RANGE + 2)
-    )
+    cells = broadcast_if_small(grid.cells.withColumnsRenamed(range_keys), grid.most_rows)
     conditions = [
         *(F.col(name) == F.col(range_key) for name, range_key in range_keys.items()),
-        floor_div(at, width) == F.col("_cell"),
+        grid.cell_of(at) == F.col(CELL),
         wide(at).between(F.col(first), F.col(last)),
     ]
-    return points.join(cells, conditions, how).drop("_cell", *range_keys.values())
-
-
-def join_on_tiles(
-    points: DataFrame, ranges: DataFrame, keys: Sequence[str], at: str, first: str, last: str
-) -> DataFrame:
-    """Like an inner `join_on_grid`, but no pair is formed unless it is part of the result.
-
-    This suits ranges that pile up or differ widely in length. It copies each point 17 times, so
-    it is for events rather than raw reports.
-    """
-    tiled = point_tiles(points, at).join(range_tiles(ranges, first, last), [*keys, *TILE])
-    return tiled.drop(*TILE)
-
-
-def point_tiles(points: DataFrame, at: ColumnOrName) -> DataFrame:
-    """Repeat each point for the tile of every size that holds it."""
-    size, no = TILE
-    return _with_tile_sizes(points).withColumn(no, floor_div(at, F.col(size)))
-
-
-def range_tiles(ranges: DataFrame, first: ColumnOrName, last: ColumnOrName) -> DataFrame:
-    """Cover each 32-bit range exactly with the fewest tiles, at most six of each size.
-
-    These are its nodes in a segment tree: a point lies in a range if and only if they share a
-    tile, and they never share two. So ranges can be aggregated per tile before meeting points.
-    """
-    size, no = (F.col(name) for name in TILE)
-    start, stop = wide(first), wide(last) + 1
-    lowest, highest = ceil_div(start, size), floor_div(stop, size) - 1
-    near_ends = F.array_union(
-        F.sequence(lowest, F.least(lowest + _FANOUT - 2, highest)),
-        F.sequence(F.greatest(highest - _FANOUT + 2, lowest), highest),
-    )
-    parent_start = floor_div(no, _FANOUT) * _FANOUT * size
-    parent_fits = (parent_start >= start) & (parent_start + _FANOUT * size <= stop)
-    return (
-        _with_tile_sizes(ranges)
-        .where(lowest <= highest)
-        .withColumn(TILE[1], F.explode(near_ends))
-        .where(~parent_fits)
-    )
-
-
-def _with_tile_sizes(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(TILE[0], F.explode(F.lit(_TILE_SIZES)))
+    return points.join(cells, conditions, how).drop(CELL, *range_keys.values())

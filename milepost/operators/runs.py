@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from milepost.functions.numbers import ColumnOrName, column
 from milepost.operators import measures as M
-from milepost.operators.blocks import BLOCK, cut_hot_keys, is_split
+from milepost.operators.blocks import BLOCK, IS_CUT, cut_hot_keys
 from milepost.operators.measures import Measure, Measures
 
 _POSITION = "_position"
@@ -56,8 +56,8 @@ def runs(
     member = F.col(order[0]).isNotNull() if member is None else member
     marked = blocked.withColumns(
         {
-            "_opens": F.lag(order[0]).over(in_block).isNull(),
-            "_closes": F.lead(order[0]).over(in_block).isNull(),
+            "_opens": F.col(IS_CUT) & F.lag(order[0]).over(in_block).isNull(),
+            "_closes": F.col(IS_CUT) & F.lead(order[0]).over(in_block).isNull(),
             "_joins": F.lag(member).over(in_block) & continues(before, here),
             "_joined": continues(here, after),
             **{f"_step_{name}": step(before, here) for name, step in step_totals.items()},
@@ -78,7 +78,7 @@ def runs(
 
 
 def _at_seam() -> Column:
-    return is_split() & (F.col("_opens") | F.col("_closes"))
+    return F.col("_opens") | F.col("_closes")
 
 
 def _join_seams(

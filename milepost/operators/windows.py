@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from milepost.functions.clock import HOUR_S
 from milepost.functions.numbers import floor_div, wide
-from milepost.operators.blocks import BLOCK, cut_hot_keys, is_split
+from milepost.operators.blocks import BLOCK, IS_CUT, cut_hot_keys
 from milepost.operators.ranking import top_rows
 from milepost.sources.scratch import materialize
 
@@ -62,7 +62,7 @@ def with_previous(
         _with_lead_in(rows, keys, order, 1)
         .withColumns({f"prev_{name}": F.lag(name).over(window) for name in columns})
         .where(~F.col(_BORROWED))
-        .drop(BLOCK, _BORROWED)
+        .drop(BLOCK, IS_CUT, _BORROWED)
     )
 
 
@@ -105,7 +105,7 @@ def with_running(
     if has_seams:
         # Each block gets an extra row that stands for all earlier ones. Its null order sorts first.
         carried = (
-            blocked.where(is_split())
+            blocked.where(IS_CUT)
             .groupBy(*keys, BLOCK)
             .agg(aggregate(name).alias(name))
             .withColumn(name, aggregate(name).over(Window.partitionBy(*keys).orderBy(BLOCK)))
@@ -120,7 +120,7 @@ def with_running(
     return (
         blocked.withColumn(name, aggregate(name).over(so_far))
         .where(F.col(order[0]).isNotNull())
-        .drop(BLOCK)
+        .drop(BLOCK, IS_CUT)
     )
 
 
@@ -163,5 +163,5 @@ def _with_lead_in(
     if not has_seams:
         return blocked
     newest_first = [F.desc(name) for name in order]
-    tails = top_rows(blocked.where(is_split()), [*keys, BLOCK], newest_first, depth)
+    tails = top_rows(blocked.where(IS_CUT), [*keys, BLOCK], newest_first, depth)
     return blocked.unionByName(tails.withColumns({BLOCK: F.col(BLOCK) + 1, _BORROWED: F.lit(True)}))

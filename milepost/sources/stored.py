@@ -62,18 +62,18 @@ class KeyedTable:
 
     A version writes only the rows that it changes, into a folder of its own, and counts once its
     note is in the ledger. So a write that is stopped midway is never seen, and a version that
-    exists is never applied twice. Readers take each key from its newest folder. To keep that
-    cheap, the whole table is written out afresh when there are `max_parts` folders.
+    exists is never applied twice. Readers take each key from its newest folder. To keep the folders
+    few, every `fanout` versions are folded into one, every `fanout` of those again, and so on.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: list[str], max_parts: int = 12
+        self, spark: SparkSession, path: str, schema: str, keys: list[str], fanout: int = 8
     ):
         self._folder = Folder(spark, path)
         self._columns = StructType.fromDDL(schema).names
         self._stored_schema = StructType.fromDDL(f"{schema}, _removed BOOLEAN, _version BIGINT")
         self._keys = keys
-        self._max_parts = max_parts
+        self._fanout = fanout
         self._written: set[int] = set()
         self.ledger = Ledger(spark, self._folder.child("ledger"))
 
@@ -98,12 +98,15 @@ class KeyedTable:
         changes = self._stamped(rows, version)
         if removed is not None:
             changes = changes.union(self._stamped(removed, version, removed=True))
+
+        folded_versions = 1
+        while (version + 1) % (folded_versions * self._fanout) == 0:
+            folded_versions *= self._fanout
         parts = self._parts(version - 1)
-        if len(parts) < self._max_parts:
-            self._commit(changes, version, parts, note)
-        else:
-            whole = self._newest(self._scan(parts).union(changes)).where(~F.col("_removed"))
-            self._commit(whole, version, [], note)
+        older = [part for part in parts if part <= version - folded_versions]
+        if folded := parts[len(older) :]:
+            changes = self._newest(self._scan(folded).union(changes))
+        self._commit(changes, version, older, note)
 
     def replace(self, rows: DataFrame, version: int, **note) -> None:
         """Make the next version hold exactly `rows`."""

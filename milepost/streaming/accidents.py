@@ -7,6 +7,7 @@ from milepost.analytics.detectors import ACCIDENT_SCHEMA, accidents
 from milepost.analytics.steps import TIME_ORDER
 from milepost.functions.numbers import floor_div, wide
 from milepost.functions.road import PLACE, along, heading
+from milepost.operators.ranges import broadcast_if_small
 from milepost.operators.ranking import top_rows
 from milepost.operators.windows import WindowValues, count_windows
 from milepost.rules import STOP_REPORTS
@@ -99,10 +100,10 @@ class AccidentWarnings(BatchwiseJob):
             .groupBy(*PLACE, "time_s")
             .agg(F.min("least_vid").alias("least_vid"), F.max("greatest_vid").alias("greatest_vid"))
         )
-        newest_s = alarms.agg(F.max("time_s")).scalar()
-        still_fresh = alarms.where(wide("time_s") + self._fresh_s >= newest_s)
+        n_alarms, newest_s = alarms.agg(F.count("*"), F.max("time_s")).first()
+        still_fresh = alarms.where(wide("time_s") + self._fresh_s >= F.lit(newest_s))
         batch.in_parallel(
-            lambda: self._output.append(self._warnings(rows, alarms), batch.number),
+            lambda: self._output.append(self._warnings(rows, alarms, n_alarms), batch.number),
             lambda: self._alarms.replace(still_fresh, batch.number),
             lambda: self._recent.remember(extended, batch),
         )
@@ -110,7 +111,7 @@ class AccidentWarnings(BatchwiseJob):
     def result(self) -> DataFrame:
         return self._output.read()
 
-    def _warnings(self, reports: DataFrame, alarms: DataFrame) -> DataFrame:
+    def _warnings(self, reports: DataFrame, alarms: DataFrame, n_alarms: int) -> DataFrame:
         from_s, to_s = wide("alarm_s") + 1, wide("alarm_s") + self._fresh_s
         cells = F.sequence(floor_div(from_s, self._fresh_s), floor_div(to_s, self._fresh_s))
         accident_seg = wide("accident_seg")
@@ -120,10 +121,11 @@ class AccidentWarnings(BatchwiseJob):
             .withColumn("seg", F.explode(behind))
             .withColumn("cell", F.explode(cells))
         )
+        most_zones = n_alarms * (self._reach_segs + 1) * 2
         is_other = (F.col("least_vid") != F.col("vid")) | (F.col("greatest_vid") != F.col("vid"))
         return (
             reports.withColumn("cell", floor_div("time_s", self._fresh_s))
-            .join(zones, [*PLACE, "cell"])
+            .join(broadcast_if_small(zones, most_zones), [*PLACE, "cell"])
             .where(F.col("time_s").between(from_s, to_s) & is_other)
             .groupBy("seq", "vid", "time_s", *PLACE)
             .agg(F.min_by("accident_seg", along("accident_seg")).alias("accident_seg"))

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from milepost.operators import measures as M
 from milepost.operators import ranges
-from milepost.operators.blocks import BLOCK, cut_hot_keys
+from milepost.operators.blocks import BLOCK, IS_CUT, cut_hot_keys
 from milepost.operators.graph import forest_roots, with_component
-from milepost.operators.ranges import explode_range, join_on_grid, join_on_tiles
+from milepost.operators.ranges import explode_range, join_on_grid
 from milepost.operators.runs import first, last, runs
 from milepost.operators.sessions import sessions
+from milepost.operators.tiles import join_on_tiles, totals_in_ranges
 from milepost.operators.windows import (
     count_windows,
     join_as_of,
@@ -57,8 +58,8 @@ def test_a_hot_key_is_cut_evenly_even_if_all_its_rows_share_one_second(spark):
         (n * n).alias("seq"),
     )
     blocked, has_seams = cut_hot_keys(rows, ["key"], ["time_s", "seq"])
-    blocks = blocked.groupBy("key", BLOCK).agg(F.min("seq"), F.max("seq"), F.count("*"))
-    hot = rows_of(blocks.where(F.col(BLOCK) > 0))
+    blocks = blocked.where(IS_CUT).groupBy("key", BLOCK)
+    hot = rows_of(blocks.agg(F.min("seq"), F.max("seq"), F.count("*")))
 
     assert has_seams
     assert {key for key, *_ in hot} == {0}
@@ -196,6 +197,31 @@ def test_range_joins(spark, join, extremes):
     assert_same_rows(joined, expected)
 
 
+def test_totals_and_distinct_members_in_piled_up_ranges(spark):
+    rng = random.Random(8)
+    numbers = [*range(-150, 150), INT_MIN, INT_MAX]
+    visits = {(rng.randrange(2), rng.randrange(25), rng.choice(numbers)) for _ in range(600)}
+    points = [(*visit, rng.randrange(100)) for visit in visits]
+    spans = [(rng.randrange(3), *sorted(rng.choices(numbers, k=2))) for _ in range(300)]
+    spans += [(0, INT_MIN, INT_MAX), (0, 5, 5)] * 2
+    totals = totals_in_ranges(
+        frame(spark, "key INT, who INT, at INT, value INT", points),
+        frame(spark, "key INT, low INT, high INT", spans),
+        ["key"],
+        "at",
+        "low",
+        "high",
+        ["value"],
+        "who",
+    )
+
+    def expected(key, low, high):
+        inside = [point for point in points if point[0] == key and low <= point[2] <= high]
+        return (key, low, high, sum(p[3] for p in inside), len({p[1] for p in inside}))
+
+    assert_same_rows(totals, {expected(*span) for span in spans})
+
+
 def test_grid_join_keeps_unmatched_points_without_a_broadcast(spark, monkeypatch):
     monkeypatch.setattr(ranges, "BROADCAST_ROWS", 0)
     points, spans = frame(spark, "at INT", [(1,), (9,)]), frame(spark, "a INT, b INT", [(0, 4)])

@@ -89,12 +89,20 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     assert_same_rows(table.read(), rows)
 
 
-def test_compaction_keeps_the_rows_and_removes_only_this_runs_folders(spark, tmp_path):
+def test_folding_keeps_the_rows_and_removes_only_this_runs_folders(spark, tmp_path):
     KeyedTable(spark, tmp_path, PAIRS, ["key"]).upsert(frame(spark, PAIRS, [("old", 0)]), 0)
-    table = KeyedTable(spark, tmp_path, PAIRS, ["key"], max_parts=3)
-    for version in range(1, 8):
+    table = KeyedTable(spark, tmp_path, PAIRS, ["key"], fanout=2)
+    for version in range(1, 7):
         table.upsert(frame(spark, PAIRS, [("ab"[version % 2], version)]), version)
         assert table.read(version - 1).count() == min(version, 3)
 
-    assert_same_rows(table.read(), [("old", 0), ("a", 6), ("b", 7)])
-    assert sorted(path.name for path in tmp_path.glob("part-*")) == ["part-0", "part-6", "part-7"]
+    assert_same_rows(table.read(), [("old", 0), ("a", 6), ("b", 5)])
+    assert {path.name for path in tmp_path.glob("part-*")} == {f"part-{n}" for n in (0, 3, 5, 6)}
+
+
+def test_a_removal_outlasts_the_folding_of_its_version(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, PAIRS, ["key"], fanout=2)
+    for version in range(6):
+        removed = frame(spark, PAIRS, [("0", 0)]) if version == 4 else None
+        table.upsert(frame(spark, PAIRS, [(str(version), version)]), version, removed)
+    assert_same_rows(table.read(), [(str(n), n) for n in range(1, 6)])
