@@ -41,7 +41,8 @@ def _traffic(args: argparse.Namespace) -> None:
 def _traffic_stream(args: argparse.Namespace) -> None:
     """Run the three detectors on report files as they arrive in a folder."""
     spark = job_session()
-    _follow(TrafficStream(spark, args.output), stream_lines(spark, args.input, args.max_files), args)
+    lines = stream_lines(spark, args.input, args.max_files)
+    _follow(TrafficStream(spark, args.output), lines, args)
 
 
 def _traffic_per_file(args: argparse.Namespace) -> None:

@@ -17,6 +17,7 @@ from milepost.sources.scratch import materialize
 _USUAL_MPH = 60
 _CRAWL_MPH = 30
 _RECENT_MINUTES = 2
+_OUTLIER_FACTOR = 1.5
 _FEATURES = ["log_entry_spd", "log_traffic_spd", "crawl_share", "stop_share", "enters_slowly"]
 
 
@@ -49,8 +50,10 @@ def corridor_time_model(
     first_guess_s = len(corridor.segments) * HOUR_S / F.exp("log_entry_spd")
     log_factor = F.log(F.greatest(duration(), F.lit(1)) / first_guess_s)
     training = visits.where(F.col("time2") < cutoff_s - corridor.gap_s)
-    # A vehicle's own long stop cannot be foreseen, and would only drag every prediction up.
-    foreseeable = training.where(F.abs(log_factor - fit_linear(training, _FEATURES, log_factor)) < 0.4)
+    # A vehicle's own long stop cannot be foreseen and would only drag every prediction up, so a
+    # first fit serves to find such outliers.
+    residual = log_factor - fit_linear(training, _FEATURES, log_factor)
+    foreseeable = training.where(F.exp(F.abs(residual)) < _OUTLIER_FACTOR)
     predicted_s = first_guess_s * F.exp(fit_linear(foreseeable, _FEATURES, log_factor))
     return visits.where(F.col("time1") >= cutoff_s).select(
         "vid", "time1", duration().alias("actual_s"), predicted_s.alias("predicted_s")

@@ -70,11 +70,9 @@ def _use_all(centres: list[Centre], points: DataFrame, styles: int) -> list[Cent
 
 def _nearest(centres: list[Centre]) -> Column:
     """The number of the nearest centre and the squared distance to it."""
-    options = [
-        F.struct(
-            sum((F.col(name) - float(at)) ** 2 for name, at in zip(_SCALED, centre)).alias("misfit"),
-            F.lit(number).alias("style_no"),
-        )
-        for number, centre in enumerate(centres)
-    ]
-    return F.array_min(F.array(*options))
+
+    def option(number: int, centre: Centre) -> Column:
+        misfit = sum((F.col(name) - float(at)) ** 2 for name, at in zip(_SCALED, centre))
+        return F.struct(misfit.alias("misfit"), F.lit(number).alias("style_no"))
+
+    return F.array_min(F.array(*[option(number, centre) for number, centre in enumerate(centres)]))

@@ -47,7 +47,8 @@ def segment_speed_forecast(reports: DataFrame, cutoff_s: int = CUTOFF_S) -> Data
         .fillna(overall, ["usual_spd"])
         .withColumns({name: F.zeroifnull(value) for name, value in features.items()})
     )
-    change = fit_linear(examples.where(is_training), list(features), F.col("actual_spd") - usual_spd)
+    actual_change = F.col("actual_spd") - usual_spd
+    change = fit_linear(examples.where(is_training), list(features), actual_change)
     predicted = F.least(F.greatest(usual_spd + change, F.lit(0.0)), F.lit(float(TOP_SPEED)))
     return examples.where(~is_training).select(
         *_SLOT, "actual_spd", predicted.alias("predicted_spd")

@@ -49,7 +49,7 @@ def _proper_edges(edges: DataFrame) -> DataFrame:
 
 def _to_root(rows: DataFrame, name: str, roots: DataFrame) -> DataFrame:
     return (
-        rows.join(roots.select(F.col("node").alias(name), F.col("root").alias("_root")), name, "left")
+        rows.join(roots.toDF(name, "_root"), name, "left")
         .withColumn(name, F.coalesce("_root", name))
         .select(*rows.columns)
     )

@@ -14,11 +14,18 @@ class Folder:
     def child(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def uri(self) -> str:
+        """The full address, as Spark spells it in `_metadata.file_path`."""
+        return self._fs.makeQualified(self._hadoop_path()).toUri().toString().replace(":///", ":/")
+
+    def exists(self) -> bool:
+        return self._fs.exists(self._hadoop_path())
+
     def has(self, name: str) -> bool:
         return self._fs.exists(self._hadoop_path(name))
 
     def names(self) -> list[str]:
-        if not self.has(""):
+        if not self.exists():
             return []
         return [entry.getPath().getName() for entry in self._fs.listStatus(self._hadoop_path())]
 
@@ -56,7 +63,7 @@ class Folder:
         return self.child(name)
 
     def remove(self, name: str) -> None:
-        """Remove a subfolder. Only for folders that the caller has written in this run."""
+        """Remove a file or subfolder. Only for those that the caller has made in this run."""
         self._fs.delete(self._hadoop_path(name), True)
 
     def _hadoop_path(self, name: str = ""):

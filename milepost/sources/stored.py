@@ -1,6 +1,13 @@
-"""Result folders that are written in numbered steps, each of which can safely be done again."""
+"""Result folders that are written in numbered steps, each of which can safely be done again.
+
+Superseded files are removed only by the object that wrote them. What an earlier run left behind
+is never touched.
+"""
 
 import json
+import uuid
+from collections import deque
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,17 +16,17 @@ from pyspark.sql.types import StructType
 from milepost.operators.ranking import top_rows
 from milepost.sources.folders import Folder
 
-
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(0).select(*nulls).limit(0)
+# How many steps before the latest stay readable, for slow readers and for a batch that is redone.
+HISTORY = 10
 
 
 class Ledger:
     """One small note per finished step, numbered from 0. Step -1 is the empty start."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, history: int = HISTORY):
         self._folder = Folder(spark, path)
+        self._history = history
+        self._written: deque[int] = deque()
 
     def has(self, step: int) -> bool:
         return self._folder.has(f"{step}.json")
@@ -33,55 +40,77 @@ class Ledger:
 
     def put(self, step: int, note: dict) -> None:
         """Record a step. The first note stands, as a step that is done again repeats itself."""
-        if not self.has(step):
-            self._folder.write_text(f"{step}.json", json.dumps(note))
+        if self.has(step):
+            return
+        self._folder.write_text(f"{step}.json", json.dumps(note))
+        self._written.append(step)
+        while self._written[0] < step - self._history:
+            self._folder.remove(f"{self._written.popleft()}.json")
 
 
 class AppendTable:
-    """Rows in one `batch=<name>` folder per batch. Appending a batch again replaces it."""
+    """Rows in one `batch=<name>` folder per batch. A complete batch is never written again."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, file_format: str = "parquet"):
         self._folder = Folder(spark, path)
         self._schema = StructType.fromDDL(schema)
         self._format = file_format
 
+    def has(self, batch: int | str) -> bool:
+        return self._folder.has(f"batch={batch}/_SUCCESS")
+
     def append(self, rows: DataFrame, batch: int | str) -> None:
-        writer = rows.select(*self._schema.names).write.mode("overwrite").format(self._format)
-        writer.save(self._folder.child(f"batch={batch}"))
+        if not self.has(batch):
+            path = self._folder.child(f"batch={batch}")
+            rows.select(*self._schema.names).write.save(path, self._format, mode="overwrite")
 
     def read(self) -> DataFrame:
         spark = self._folder.spark
-        if not self._folder.has(""):
-            return no_rows(spark, self._schema)
-        reader = spark.read.schema(self._schema).format(self._format)
-        return reader.load(self._folder.path).select(*self._schema.names)
+        if not self._folder.exists():
+            return _no_rows(spark, self._schema)
+        rows = spark.read.load(self._folder.path, self._format, self._schema)
+        return rows.select(*self._schema.names)
+
+
+class _Part(NamedTuple):
+    version: int
+    folder: str
 
 
 class KeyedTable:
     """A Parquet table with one row per key, changed in versions numbered from 0.
 
-    A version writes only the rows that it changes, into a folder of its own, and counts once its
-    note is in the ledger. So a write that is stopped midway is never seen, and a version that
-    exists is never applied twice. Readers take each key from its newest folder. To keep the folders
-    few, every `fanout` versions are folded into one, every `fanout` of those again, and so on.
+    A version writes only the rows that it changes, into a new folder, and counts once its note is
+    in the ledger. So a write that is stopped midway is never seen, and a version that exists is
+    never applied twice. Readers take each key from its newest folder. To keep the folders few,
+    every `fanout` versions are folded into one, every `fanout` of those again, and so on.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: list[str], fanout: int = 8
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: list[str],
+        fanout: int = 8,
+        history: int = HISTORY,
     ):
+        if fanout < 2 or history < 1:
+            raise ValueError("fanout must be at least 2 and history at least 1")
         self._folder = Folder(spark, path)
-        self._columns = StructType.fromDDL(schema).names
         self._stored_schema = StructType.fromDDL(f"{schema}, _removed BOOLEAN, _version BIGINT")
+        self._columns = self._stored_schema.names[:-2]
         self._keys = keys
         self._fanout = fanout
-        self._written: set[int] = set()
-        self.ledger = Ledger(spark, self._folder.child("ledger"))
+        self._history = history
+        self._written: set[_Part] = set()
+        self.ledger = Ledger(spark, self._folder.child("ledger"), history)
 
     def read(self, version: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The table as of a version, by default the latest.
 
         `matching` holds values of some key columns. It selects the rows with those values before
-        anything is shuffled.
+        their versions are compared.
         """
         parts = self._parts(self.ledger.latest() if version is None else version)
         rows = self._scan(parts)
@@ -94,7 +123,7 @@ class KeyedTable:
     def upsert(
         self, rows: DataFrame, version: int, removed: DataFrame | None = None, **note
     ) -> None:
-        """Make the next version: take out the keys of `removed`, then insert or replace `rows`."""
+        """Make the next version: take out the rows `removed`, then insert or replace `rows`."""
         changes = self._stamped(rows, version)
         if removed is not None:
             changes = changes.union(self._stamped(removed, version, removed=True))
@@ -103,7 +132,7 @@ class KeyedTable:
         while (version + 1) % (folded_versions * self._fanout) == 0:
             folded_versions *= self._fanout
         parts = self._parts(version - 1)
-        older = [part for part in parts if part <= version - folded_versions]
+        older = [part for part in parts if part.version <= version - folded_versions]
         if folded := parts[len(older) :]:
             changes = self._newest(self._scan(folded).union(changes))
         self._commit(changes, version, older, note)
@@ -112,27 +141,28 @@ class KeyedTable:
         """Make the next version hold exactly `rows`."""
         self._commit(self._stamped(rows, version), version, [], note)
 
-    def _commit(self, rows: DataFrame, version: int, on_top_of: list[int], note: dict) -> None:
+    def _commit(self, rows: DataFrame, version: int, on_top_of: list[_Part], note: dict) -> None:
         if self.ledger.has(version):
             return
-        previous_parts = self._parts(version - 1)
-        rows.write.mode("overwrite").parquet(self._folder.child(f"part-{version}"))
-        self.ledger.put(version, {**note, "parts": [*on_top_of, version]})
+        part = _Part(version, f"version-{version}-{uuid.uuid4().hex[:8]}")
+        rows.write.parquet(self._folder.child(part.folder))
+        self.ledger.put(version, {**note, "parts": [*on_top_of, part]})
+        self._written.add(part)
 
-        # The version before stays readable, since a stream may have to redo its last batch.
-        # Folders that earlier runs wrote are left alone.
-        for part in self._written.difference(previous_parts):
-            self._folder.remove(f"part-{part}")
-        self._written = self._written.intersection(previous_parts) | {version}
+        oldest_readable = version - self._history
+        if old := {part for part in self._written if part.version < oldest_readable}:
+            for unused in old.difference(self._parts(oldest_readable)):
+                self._folder.remove(unused.folder)
+                self._written.remove(unused)
 
-    def _parts(self, version: int) -> list[int]:
-        return self.ledger.get(version).get("parts", [])
+    def _parts(self, version: int) -> list[_Part]:
+        return [_Part(*part) for part in self.ledger.get(version).get("parts", [])]
 
-    def _scan(self, parts: list[int]) -> DataFrame:
+    def _scan(self, parts: list[_Part]) -> DataFrame:
         spark = self._folder.spark
         if not parts:
-            return no_rows(spark, self._stored_schema)
-        paths = [self._folder.child(f"part-{part}") for part in parts]
+            return _no_rows(spark, self._stored_schema)
+        paths = [self._folder.child(part.folder) for part in parts]
         return spark.read.schema(self._stored_schema).parquet(*paths)
 
     def _stamped(self, rows: DataFrame, version: int, removed: bool = False) -> DataFrame:
@@ -144,3 +174,8 @@ class KeyedTable:
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return top_rows(rows, self._keys, [F.desc("_version"), "_removed"], 1)
+
+
+def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(0).select(*nulls).limit(0)

@@ -6,14 +6,19 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from milepost.operators.ranges import broadcast_if_small
+from milepost.sources.folders import Folder
 from milepost.sources.scratch import materialize
 
 _SPLIT = ["file_name", "split_start"]
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a file, or of all files below a folder: `file_name`, `split_start`, `line`."""
-    return _with_origin(spark.read.text(path, recursiveFileLookup=True))
+    """Each `line` of a file, or of all files below a folder, with where it came from.
+
+    `file_name` is relative to the folder, and `split_start` is the offset of the piece of the file
+    that one task reads.
+    """
+    return _with_origin(spark.read.text(path, recursiveFileLookup=True), path)
 
 
 def stream_lines(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
@@ -21,7 +26,7 @@ def stream_lines(spark: SparkSession, folder: str, max_files: int | None = None)
     reader = spark.readStream.option("recursiveFileLookup", True)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return _with_origin(reader.text(folder))
+    return _with_origin(reader.text(folder), folder)
 
 
 def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
@@ -41,6 +46,7 @@ def number_lines(
     have been changed but not its rows. `keep` stores it, so that the text is read only once. No
     line is shuffled: only the line counts of the splits, one row per task, are put in order.
     """
+    # A task that is retried reads the same splits in the same order, and so gives the same ids.
     lines = keep(lines.withColumn("_row", F.monotonically_increasing_id()))
     so_far = Window.partitionBy(*(["file_name"] if per_file else [])).orderBy(
         _natural_order(F.col("file_name")), *_SPLIT
@@ -66,9 +72,15 @@ def write_lines(lines: DataFrame, folder: str) -> None:
     lines.orderBy("line_no").select("line").write.text(folder)
 
 
-def _with_origin(text: DataFrame) -> DataFrame:
+def _with_origin(text: DataFrame, path: str) -> DataFrame:
+    root, file_path = Folder(text.sparkSession, path).uri(), F.col("_metadata.file_path")
+    file_name = (
+        F.when(file_path.startswith(f"{root}/"), F.substr(file_path, F.lit(len(root) + 2)))
+        .when(file_path == root, F.col("_metadata.file_name"))
+        .otherwise(file_path)
+    )
     return text.select(
-        F.col("_metadata.file_path").alias("file_name"),
+        file_name.alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").alias("line"),
     )

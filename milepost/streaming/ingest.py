@@ -1,13 +1,13 @@
 """Continuous ingest of raw report lines."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from milepost.analytics.parsing import REJECT_SCHEMA, accepted, parse_lines, rejected
 from milepost.functions.report_line import FIELD_TYPES, FIELDS
 from milepost.sources.stored import AppendTable
-from milepost.streaming.job import StreamJob, parquet_writer
+from milepost.streaming.job import StreamJob, parquet_writer, update_writer
 
 _SCHEMA = ", ".join(["line_no BIGINT", *(f"{name} {kind}" for name, kind in FIELD_TYPES.items())])
 
@@ -19,6 +19,11 @@ class ReportIngest(StreamJob):
     so the state store grows with the number of distinct reports.
     """
 
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self._reports = AppendTable(spark, f"{folder}/reports", _SCHEMA)
+        self._quarantine = f"{folder}/quarantine"
+
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         parsed = parse_lines(stream)
         # Unlike dropDuplicates, an aggregation thins copies before the shuffle and keeps the
@@ -34,17 +39,12 @@ class ReportIngest(StreamJob):
             .where("is_new")
         )
         return {
-            "reports": first_copies.writeStream.outputMode("update").foreachBatch(
-                self._reports().append
-            ),
-            "quarantine": parquet_writer(rejected(parsed), f"{self.folder}/quarantine"),
+            "reports": update_writer(first_copies, self._reports.append, self._reports.has),
+            "quarantine": parquet_writer(rejected(parsed), self._quarantine),
         }
 
     def result(self) -> DataFrame:
-        return self._reports().read()
+        return self._reports.read()
 
     def quarantine(self) -> DataFrame:
-        return self.spark.read.schema(REJECT_SCHEMA).parquet(f"{self.folder}/quarantine")
-
-    def _reports(self) -> AppendTable:
-        return AppendTable(self.spark, f"{self.folder}/reports", _SCHEMA)
+        return self.spark.read.schema(REJECT_SCHEMA).parquet(self._quarantine)

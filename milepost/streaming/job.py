@@ -1,5 +1,6 @@
 """What all streaming jobs share: one folder, a way to run and a result to read back."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
@@ -20,6 +21,7 @@ _STREAM_DEFAULTS = {
     # Shrinks a hot key to a few sessions per task before the shuffle.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+_STARTING = threading.Lock()
 
 
 class StreamJob(ABC):
@@ -46,7 +48,7 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, **trigger) -> list[StreamingQuery]:
         """Run in the background, with the arguments of `DataStreamWriter.trigger` if any."""
         queries = []
-        with _default_settings(stream.sparkSession, _STREAM_DEFAULTS):
+        with _STARTING, _default_settings(stream.sparkSession, _STREAM_DEFAULTS):
             for name, writer in self.writers(stream).items():
                 writer = writer.option("checkpointLocation", self.work_path(f"checkpoint-{name}"))
                 queries.append((writer.trigger(**trigger) if trigger else writer).start())
@@ -96,19 +98,12 @@ class LiveTableJob(StreamJob):
         """The aggregation, for Spark's update mode."""
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        changes = self.transform(stream).writeStream.outputMode("update")
-        return {"changes": changes.foreachBatch(self._store)}
+        changes = self.transform(stream)
+        return {"changes": update_writer(changes, self._table.upsert, self._table.ledger.has)}
 
     def result(self) -> DataFrame:
         return self._table.read()
 
-    def _store(self, changes: DataFrame, batch_id: int) -> None:
-        if self._table.ledger.has(batch_id):
-            # Spark saves the aggregation's state only when the batch is computed.
-            changes.write.format("noop").mode("append").save()
-        else:
-            self._table.upsert(changes, batch_id)
-
 
 class MicroBatch:
     """The batch in progress."""
@@ -156,6 +151,23 @@ def parquet_writer(stream: DataFrame, path: str) -> DataStreamWriter:
     return stream.writeStream.format("parquet").option("path", path)
 
 
+def update_writer(
+    aggregation: DataFrame,
+    write: Callable[[DataFrame, int], None],
+    is_written: Callable[[int], bool],
+) -> DataStreamWriter:
+    """Hand the changed rows of each batch, with its number, to `write` exactly once."""
+
+    def sink(changes: DataFrame, batch_id: int) -> None:
+        if is_written(batch_id):
+            # Spark saves the aggregation's state only when the batch is computed.
+            changes.write.format("noop").mode("append").save()
+        else:
+            write(changes, batch_id)
+
+    return aggregation.writeStream.outputMode("update").foreachBatch(sink)
+
+
 @contextmanager
 def _default_settings(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
     """Apply settings that the session lacks. A query that is started meanwhile keeps them."""

@@ -17,7 +17,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list]:
             for n, text in enumerate(texts)
         ],
         "documents": list(enumerate(texts)),
-        "vehicle_registrations": _with_copies(rng, [_registration(rng, n, feed) for n in range(90)]),
+        "vehicle_registrations": _with_copies(rng, [_change(rng, n, feed) for n in range(90)]),
         "patrol_logs": _with_copies(rng, [_log_entry(rng, n, feed) for n in range(150)]),
         "control_zones": _ZONES,
         "speed_limits": [_sign(rng, n, feed) for n in range(200)],
@@ -27,7 +27,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list]:
 _FEEDS = ["north", "North", "", None]
 _WORDS = ["stop", "stop", "STOP", "Lane_2", "it's", "Größe", "İki", "\u212am", "42", "🚗", "x" * 300]
 _LABELS = [None, "", "  ", " Car", "VAN ", "truck", "collision", " Breakdown ", "pause"]
-_BAD_FIELDS = ["", " 5", "5 ", '"5"', "5.0", "1e3", "+-5", "-", "٥", "5\u2028", "2147483648", "9" * 40]
+_BAD_FIELDS = ["", " 5", "5 ", '"5"', "5.0", "1e3", "+-5", "-", "٥", "5\u2028", 2**31, "9" * 40]
 _ZONES = [
     (1, None, 52, 56, None),
     (2, 0, 53, 55, 60),
@@ -51,8 +51,8 @@ def _feed(rng: random.Random) -> list[tuple]:
         rows += [(row[0] + delay, vid, *row[2:]) for row in leader]
     for n in range(30):
         pos = 280_000 + rng.choice([0, 0, 1, 5280, 5281, 10560, 10561, 15000, 25000])
-        start_s = 172_500 + 30 * rng.randrange(20)
-        rows += standstill(start_s, 30 + n % 22, n=rng.randint(4, 9), pos=pos, dir=rng.choice([0, 1]))
+        start_s, vid = 172_500 + 30 * rng.randrange(20), 30 + n % 22
+        rows += standstill(start_s, vid, n=rng.randint(4, 9), pos=pos, dir=rng.choice([0, 1]))
     rows += standstill(INT_MIN, 60, pos=INT_MIN, seg=INT_MIN) + passage(INT_MIN, 61, spd=INT_MAX)
     rows += standstill(INT_MIN + 5, 62, pos=INT_MAX, seg=INT_MAX, dir=1, spd=INT_MIN)
 
@@ -88,20 +88,21 @@ def _lines(rng: random.Random, feed: list[tuple]) -> list[tuple]:
         lines.append((f"gate {n // 400 % 4}/é=%.csv", as_line(fields) + extra))
         if n // 400 % 4 == 1 and rng.random() < 0.2:
             fields[rng.randrange(8)] = rng.choice(_BAD_FIELDS)
-            bad = rng.choice([as_line(fields) + extra] * 4 + [None, "", ",,,,,,,,", as_line(row[:7])])
-            lines.append((lines[-1][0], bad))
+            short = [None, "", ",,,,,,,,", as_line(row[:7])]
+            lines.append((lines[-1][0], rng.choice([as_line(fields) + extra] * 4 + short)))
     return [(5 * n - 40, *line) for n, line in enumerate(lines + [("", as_line(feed[0]))])]
 
 
 def _text(rng: random.Random) -> str | None:
-    words = [rng.choice([*_WORDS, f"w{rng.randrange(30)}"] + ["w1"]) for _ in range(rng.randrange(9))]
+    words = [rng.choice([*_WORDS, f"w{rng.randrange(30)}", "w1"]) for _ in range(rng.randrange(9))]
     return None if rng.random() < 0.1 else rng.choice([" ", "\t", "--", "\u00a0"]).join(words)
 
 
-def _registration(rng: random.Random, change_id: int, feed: list[tuple]) -> tuple:
+def _change(rng: random.Random, change_id: int, feed: list[tuple]) -> tuple:
     time_s, vid, *_ = rng.choice([row for row in feed if row[2] > 90][::25])
     owner = rng.choice([None, 1, 2, 3])
-    return (change_id, vid, time_s + rng.randint(0, 1), rng.random() < 0.2, owner, rng.choice(_LABELS))
+    valid_from_s = time_s + rng.randint(0, 1)
+    return (change_id, vid, valid_from_s, rng.random() < 0.2, owner, rng.choice(_LABELS))
 
 
 def _log_entry(rng: random.Random, log_id: int, feed: list[tuple]) -> tuple:

@@ -1,60 +1,64 @@
-"""Every exact query against the independent statement of its result in SQL."""
+"""Every named query on three sets of tables, against the statement of its result in SQL."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from milepost.operators.blocks import BLOCK_ROWS_SETTING
 from milepost.plans import catalog, expected_sql
 from tests.awkward_tables import awkward_tables
-from tests.support import assert_same_rows, duck, write_tables
+from tests.support import assert_same_rows, duck, rows_of, session_settings, write_tables
 
-EXACT = [name for name in catalog() if expected_sql(name)]
-OPEN = [name for name in catalog() if not expected_sql(name)]
-SPARK_TYPES = {"integer": "int", "varchar": "string"}
+SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string"}
 
 
-@pytest.fixture(scope="module")
-def awkward_dir(tmp_path_factory) -> Path:
-    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def kind(request) -> str:
+    return request.param
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory) -> Path:
-    return write_tables(tmp_path_factory.mktemp("empty"), {})
-
+def data_dir(kind, data_root, tmp_path_factory) -> Path:
+    if kind == "sample":
+        return data_root / "sf0.001"
+    tables = awkward_tables() if kind == "awkward" else {}
+    return write_tables(tmp_path_factory.mktemp(kind), tables)
 
-def check(spark, name: str, data_dir: Path) -> int:
-    """Compare columns, types and rows, and return the number of rows."""
-    result = catalog()[name](spark, str(data_dir))
-    with duck(data_dir) as connection:
-        expected = connection.sql(expected_sql(name))
-        types = [str(kind).lower() for kind in expected.types]
-        assert result.columns == expected.columns
-        assert [kind for _, kind in result.dtypes] == [SPARK_TYPES.get(t, t) for t in types]
-        expected_rows = expected.fetchall()
-    assert_same_rows(result, expected_rows)
-    return len(expected_rows)
 
+@pytest.fixture(scope="module")
+def results(request, spark, kind, data_dir) -> Iterator[dict[str, Future]]:
+    """The column types and rows of the selected queries, computed several at a time.
 
-@pytest.mark.parametrize("name", EXACT)
-def test_sample_tables(spark, data_root, name):
-    check(spark, name, data_root / "sf0.001")
+    On the awkward tables, every key with more than a handful of rows is cut into blocks.
+    """
 
+    def run(name: str) -> tuple[list, list]:
+        result = catalog()[name](spark, str(data_dir))
+        return result.dtypes, rows_of(result)
 
-@pytest.mark.parametrize("name", EXACT)
-def test_awkward_tables_with_every_key_cut(spark, small_blocks, awkward_dir, name):
-    assert check(spark, name, awkward_dir) > 0
+    cases = [test.callspec.params for test in request.session.items if test.path == request.path]
+    names = [case["name"] for case in cases if case["kind"] == kind]
+    settings = {BLOCK_ROWS_SETTING: "5"} if kind == "awkward" else {}
+    with session_settings(spark, settings), ThreadPoolExecutor(5) as pool:
+        yield {name: pool.submit(run, name) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", EXACT)
-def test_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+@pytest.mark.parametrize("name", [name for name in catalog() if expected_sql(name)])
+def test_exact_query(results, kind, data_dir, name):
+    dtypes, rows = results[name].result()
+    with duck(data_dir) as connection:
+        expected = connection.sql(expected_sql(name))
+        types = [SPARK_TYPES.get(text, text.lower()) for text in map(str, expected.types)]
+        assert dtypes == list(zip(expected.columns, types))
+        assert_same_rows(rows, expected.fetchall())
+    if kind == "awkward":
+        assert rows
 
 
-@pytest.mark.parametrize("name", OPEN)
-def test_other_queries_cope_with_awkward_and_empty_tables(spark, awkward_dir, empty_dir, name):
-    awkward = catalog()[name](spark, str(awkward_dir))
-    empty = catalog()[name](spark, str(empty_dir))
-    awkward.collect()
-    assert empty.collect() == []
-    assert awkward.dtypes == empty.dtypes
+@pytest.mark.parametrize("name", [name for name in catalog() if not expected_sql(name)])
+def test_other_query_gives_rows_unless_the_tables_are_empty(results, kind, name):
+    _, rows = results[name].result()
+    assert bool(rows) == (kind != "empty")

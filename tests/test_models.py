@@ -60,7 +60,8 @@ def test_speed_forecasts_beat_the_usual_speed(small):
     assert_same_rows(scored.values[:, :5], slots[slots.from_s >= CUTOFF_S].values)
 
     training = slots[slots.from_s < CUTOFF_S]
-    usual = scored.join(training.groupby(place).spd.mean(), on=place).spd.fillna(training.spd.mean())
+    by_place = training.groupby(place).spd.mean()
+    usual = scored.join(by_place, on=place).spd.fillna(training.spd.mean())
     error = (scored.predicted_spd - scored.actual_spd).abs().mean()
     assert scored.predicted_spd.between(0, 100).all()
     assert error < 0.8 * (usual - scored.actual_spd).abs().mean()
@@ -110,7 +111,11 @@ def test_vehicle_classes_are_mostly_right(spark, data_root, small):
 
 
 def test_a_register_entry_does_not_confirm_itself(spark):
-    register = [(1, 1, 50, True, None, " BUS"), (2, 1, 10, False, 7, "van"), (3, 1, 90, False, 7, "")]
+    register = [
+        (1, 1, 50, True, None, " BUS"),
+        (2, 1, 10, False, 7, "van"),
+        (3, 1, 90, False, 7, ""),
+    ]
     feed = reports(spark, [report(0, vid) for vid in range(1, 20)])
     scored = vehicle_class_model(feed, frame(spark, "vehicle_registrations", register))
     assert_same_rows(scored.where("vid = 1"), [(1, "bus", "car")])

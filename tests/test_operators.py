@@ -92,7 +92,9 @@ def test_count_windows(spark, small_blocks, series, size):
 
 def test_with_previous(spark, small_blocks, series):
     expected = [
-        (*row, rows[i - 1][1] if i else None) for rows in by_key(series) for i, row in enumerate(rows)
+        (*row, rows[i - 1][1] if i else None)
+        for rows in by_key(series)
+        for i, row in enumerate(rows)
     ]
     assert_same_rows(with_previous(frame(spark, SERIES, series), ["key"], ["n"], ["n"]), expected)
 
@@ -163,7 +165,9 @@ def test_recent_previous_reaches_across_clock_blocks(spark):
 def test_join_as_of(spark, small_blocks):
     rng = random.Random(2)
     rows = [(rng.choice([0, 0, 0, 1, 2]), rng.randrange(40), n) for n in range(150)]
-    changes = [(rng.choice([0, 0, 1]), rng.randrange(5, 40), n, rng.choice([None, n])) for n in range(60)]
+    changes = [
+        (rng.choice([0, 0, 1]), rng.randrange(5, 40), n, rng.choice([None, n])) for n in range(60)
+    ]
     joined = join_as_of(
         frame(spark, "key INT, at INT, id INT", rows),
         frame(spark, "key INT, since INT, change INT, value INT", changes),
@@ -193,7 +197,12 @@ def test_range_joins(spark, join, extremes):
         "low",
         "high",
     )
-    expected = [(k, at, lo, hi) for k, at in points for j, lo, hi in spans if j == k and lo <= at <= hi]
+    expected = [
+        (key, at, low, high)
+        for key, at in points
+        for span_key, low, high in spans
+        if span_key == key and low <= at <= high
+    ]
     assert_same_rows(joined, expected)
 
 

@@ -70,6 +70,8 @@ def test_range_conditions_run_as_equi_joins(spark, data_root, name):
     assert not re.search("CartesianProduct|NestedLoopJoin", plan_of(spark, data_root, name))
 
 
-@pytest.mark.parametrize("name", ["accidents", "trips", "shared_vehicle_ids", "running_word_counts"])
+@pytest.mark.parametrize(
+    "name", ["accidents", "trips", "shared_vehicle_ids", "running_word_counts"]
+)
 def test_windows_on_hot_keys_are_partitioned_by_block(spark, small_blocks, data_root, name):
     assert re.search(r"hashpartitioning\((vid|word)#\w+, _block", plan_of(spark, data_root, name))

@@ -29,7 +29,18 @@ def test_lines_are_numbered_across_splits_and_files(spark, tmp_path):
         numbered = number_lines(lines).select("line_no", "line")
         by_file = number_lines(lines, per_file=True)
     assert_same_rows(numbered, [(n, str(n)) for n in range(1, 3010)])
-    assert_same_rows(by_file.where("line_no = 2").select("line"), [("2",), ("5",), ("3005",)])
+    assert_same_rows(
+        by_file.where("line_no = 2").select("file_name", "line"),
+        [("day08.txt.gz", "2"), ("day9.txt", "5"), ("day10.txt", "3005")],
+    )
+
+
+def test_file_names_are_relative_to_the_input(spark, tmp_path):
+    folder = tmp_path / "two words"
+    (folder / "gate").mkdir(parents=True)
+    (folder / "gate" / "a.txt").write_text("x")
+    assert read_lines(spark, f"{folder}/").first().file_name == "gate/a.txt"
+    assert read_lines(spark, f"{folder}/gate/a.txt").first().file_name == "a.txt"
 
 
 def test_restored_lines_read_back_in_order(spark, tmp_path):
@@ -91,13 +102,14 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
 
 def test_folding_keeps_the_rows_and_removes_only_this_runs_folders(spark, tmp_path):
     KeyedTable(spark, tmp_path, PAIRS, ["key"]).upsert(frame(spark, PAIRS, [("old", 0)]), 0)
-    table = KeyedTable(spark, tmp_path, PAIRS, ["key"], fanout=2)
+    table = KeyedTable(spark, tmp_path, PAIRS, ["key"], fanout=2, history=1)
     for version in range(1, 7):
         table.upsert(frame(spark, PAIRS, [("ab"[version % 2], version)]), version)
         assert table.read(version - 1).count() == min(version, 3)
 
     assert_same_rows(table.read(), [("old", 0), ("a", 6), ("b", 5)])
-    assert {path.name for path in tmp_path.glob("part-*")} == {f"part-{n}" for n in (0, 3, 5, 6)}
+    assert sorted(path.name.split("-")[1] for path in tmp_path.glob("version-*")) == list("0356")
+    assert sorted(path.stem for path in tmp_path.glob("ledger/*.json")) == list("056")
 
 
 def test_a_removal_outlasts_the_folding_of_its_version(spark, tmp_path):

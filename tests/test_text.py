@@ -1,76 +1,76 @@
-"""Report\u2028lines\u2028and\u2028words.\u2028All\u2028lines\u2028are\u2028made\u2028up\u2028for\u2028the\u2028tests,\u2028many\u2028deliberately\u2028corrupt."""
+"""Report lines and words. All lines are made up for the tests, many deliberately corrupt."""
 
-from\u2028milepost.analytics.parsing\u2028import\u2028accepted,\u2028parse_lines,\u2028rejected
-from\u2028milepost.analytics.words\u2028import\u2028running_word_counts,\u2028tokenize,\u2028word_counts
-from\u2028tests.support\u2028import\u2028INT_MAX,\u2028INT_MIN,\u2028assert_same_rows,\u2028frame
+from milepost.analytics.parsing import accepted, parse_lines, rejected
+from milepost.analytics.words import running_word_counts, tokenize, word_counts
+from tests.support import INT_MAX, INT_MIN, assert_same_rows, frame
 
-LINES\u2028=\u2028"line_no\u2028BIGINT,\u2028line\u2028STRING"
+LINES = "line_no BIGINT, line STRING"
 
-VALID\u2028=\u2028{
-\u2028\u2028\u2028\u2028"0,1,95,0,1,0,10,52800":\u2028(0,\u20281,\u202895,\u20280,\u20281,\u20280,\u202810,\u202852800),
-\u2028\u2028\u2028\u2028'0,1,95,0,1,0,10,52800,junk,"':\u2028(0,\u20281,\u202895,\u20280,\u20281,\u20280,\u202810,\u202852800),
-\u2028\u2028\u2028\u2028"0,1,95,0,1,0,10,52800,,,":\u2028(0,\u20281,\u202895,\u20280,\u20281,\u20280,\u202810,\u202852800),
-\u2028\u2028\u2028\u2028"-0,+1,095,0,1,0,10,-5":\u2028(0,\u20281,\u202895,\u20280,\u20281,\u20280,\u202810,\u2028-5),
-\u2028\u2028\u2028\u2028f"{INT_MIN},{'0'\u2028*\u20289000}7,0,0,0,0,0,{INT_MAX}":\u2028(INT_MIN,\u20287,\u20280,\u20280,\u20280,\u20280,\u20280,\u2028INT_MAX),
+VALID = {
+    "0,1,95,0,1,0,10,52800": (0, 1, 95, 0, 1, 0, 10, 52800),
+    '0,1,95,0,1,0,10,52800,junk,"': (0, 1, 95, 0, 1, 0, 10, 52800),
+    "0,1,95,0,1,0,10,52800,,,": (0, 1, 95, 0, 1, 0, 10, 52800),
+    "-0,+1,095,0,1,0,10,-5": (0, 1, 95, 0, 1, 0, 10, -5),
+    f"{INT_MIN},{'0' * 9000}7,0,0,0,0,0,{INT_MAX}": (INT_MIN, 7, 0, 0, 0, 0, 0, INT_MAX),
 }
-INVALID\u2028=\u2028{
-\u2028\u2028\u2028\u2028None:\u2028("short",\u2028None),
-\u2028\u2028\u2028\u2028"":\u2028("short",\u2028None),
-\u2028\u2028\u2028\u2028"x,1,95,0,1,0,10":\u2028("short",\u2028None),
-\u2028\u2028\u2028\u2028"0,1,95,0,1,0,10,,,":\u2028("short",\u2028None),
-\u2028\u2028\u2028\u2028"0;1;95;0;1;0;10;52800":\u2028("short",\u2028None),
-\u2028\u2028\u2028\u2028"0,1,95,0,1,0,10,,x":\u2028("not_integer",\u20288),
-\u2028\u2028\u2028\u2028"0,1,,0,1,0,10,52800":\u2028("not_integer",\u20283),
-\u2028\u2028\u2028\u2028"0,1,\u202895,0,1,0,10,52800":\u2028("not_integer",\u20283),
-\u2028\u2028\u2028\u2028'0,1,"95",0,1,0,10,52800':\u2028("not_integer",\u20283),
-\u2028\u2028\u2028\u2028"0,1,95.0,0,1,0,10,52800":\u2028("not_integer",\u20283),
-\u2028\u2028\u2028\u2028"0,1,٩٥,0,1,0,10,52800":\u2028("not_integer",\u20283),
-\u2028\u2028\u2028\u2028"0,1,95,0,x,0,10,99999999999":\u2028("not_integer",\u20285),
-\u2028\u2028\u2028\u2028"0,1,95,0,1,0,10,52800 ":\u2028("not_integer",\u20288),
-\u2028\u2028\u2028\u2028"time_s,vid,spd,xway,lane,dir,seg,pos":\u2028("not_integer",\u20281),
-\u2028\u2028\u2028\u2028f"0,{INT_MAX\u2028+\u20281},x,0,1,0,10,52800":\u2028("out_of_range",\u20282),
-\u2028\u2028\u2028\u2028f"0,1,95,0,1,0,10,{INT_MIN\u2028-\u20281}":\u2028("out_of_range",\u20288),
+INVALID = {
+    None: ("short", None),
+    "": ("short", None),
+    "x,1,95,0,1,0,10": ("short", None),
+    "0,1,95,0,1,0,10,,,": ("short", None),
+    "0;1;95;0;1;0;10;52800": ("short", None),
+    "0,1,95,0,1,0,10,,x": ("not_integer", 8),
+    "0,1,,0,1,0,10,52800": ("not_integer", 3),
+    "0,1, 95,0,1,0,10,52800": ("not_integer", 3),
+    '0,1,"95",0,1,0,10,52800': ("not_integer", 3),
+    "0,1,95.0,0,1,0,10,52800": ("not_integer", 3),
+    "0,1,٩٥,0,1,0,10,52800": ("not_integer", 3),
+    "0,1,95,0,x,0,10,99999999999": ("not_integer", 5),
+    "0,1,95,0,1,0,10,52800\N{LINE SEPARATOR}": ("not_integer", 8),
+    "time_s,vid,spd,xway,lane,dir,seg,pos": ("not_integer", 1),
+    f"0,{INT_MAX + 1},x,0,1,0,10,52800": ("out_of_range", 2),
+    f"0,1,95,0,1,0,10,{INT_MIN - 1}": ("out_of_range", 8),
 }
-WORDS\u2028=\u2028{
-\u2028\u2028\u2028\u2028None:\u2028[],
-\u2028\u2028\u2028\u2028"?!":\u2028[],
-\u2028\u2028\u2028\u2028"--Stop,\u2028STOP!":\u2028["stop",\u2028"stop"],
-\u2028\u2028\u2028\u2028"it's\tLANE_2":\u2028["it",\u2028"s",\u2028"lane_2"],
-\u2028\u2028\u2028\u2028"Größe\u2028año_2":\u2028["gr",\u2028"e",\u2028"a",\u2028"o_2"],
-\u2028\u2028\u2028\u2028"İKI\u20285\N{KELVIN\u2028SIGN}":\u2028["i",\u2028"ki",\u2028"5k"],
-\u2028\u2028\u2028\u2028"a"\u2028*\u202850_000:\u2028["a"\u2028*\u202850_000],
+WORDS = {
+    None: [],
+    "?!": [],
+    "--Stop, STOP!": ["stop", "stop"],
+    "it's\tLANE_2": ["it", "s", "lane_2"],
+    "Größe año_2": ["gr", "e", "a", "o_2"],
+    "İKI 5\N{KELVIN SIGN}": ["i", "ki", "5k"],
+    "a" * 50_000: ["a" * 50_000],
 }
 
 
-def\u2028test_every_line_is_either_accepted_or_rejected(spark):
-\u2028\u2028\u2028\u2028lines\u2028=\u2028list(enumerate([*VALID,\u2028*INVALID]))
-\u2028\u2028\u2028\u2028parsed\u2028=\u2028parse_lines(frame(spark,\u2028LINES,\u2028lines).repartition(2))
-\u2028\u2028\u2028\u2028assert_same_rows(accepted(parsed),\u2028[(n,\u2028*VALID[line])\u2028for\u2028n,\u2028line\u2028in\u2028lines\u2028if\u2028line\u2028in\u2028VALID])
-\u2028\u2028\u2028\u2028assert_same_rows(
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028rejected(parsed),\u2028[(n,\u2028line,\u2028*INVALID[line])\u2028for\u2028n,\u2028line\u2028in\u2028lines\u2028if\u2028line\u2028in\u2028INVALID]
-\u2028\u2028\u2028\u2028)
+def test_every_line_is_either_accepted_or_rejected(spark):
+    lines = list(enumerate([*VALID, *INVALID]))
+    parsed = parse_lines(frame(spark, LINES, lines).repartition(2))
+    assert_same_rows(accepted(parsed), [(n, *VALID[line]) for n, line in lines if line in VALID])
+    assert_same_rows(
+        rejected(parsed), [(n, line, *INVALID[line]) for n, line in lines if line in INVALID]
+    )
 
 
-def\u2028test_words_are_lower_case_ascii_runs(spark):
-\u2028\u2028\u2028\u2028expected\u2028=\u2028[
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028(line_no,\u2028word_no,\u2028word)
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028for\u2028line_no,\u2028words\u2028in\u2028enumerate(WORDS.values())
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028for\u2028word_no,\u2028word\u2028in\u2028enumerate(words,\u20281)
-\u2028\u2028\u2028\u2028]
-\u2028\u2028\u2028\u2028assert_same_rows(tokenize(frame(spark,\u2028LINES,\u2028enumerate(WORDS)).repartition(2)),\u2028expected)
+def test_words_are_lower_case_ascii_runs(spark):
+    expected = [
+        (line_no, word_no, word)
+        for line_no, words in enumerate(WORDS.values())
+        for word_no, word in enumerate(words, 1)
+    ]
+    assert_same_rows(tokenize(frame(spark, LINES, enumerate(WORDS)).repartition(2)), expected)
 
 
-def\u2028test_words_do_not_depend_on_the_locale(spark):
-\u2028\u2028\u2028\u2028locale\u2028=\u2028spark._jvm.java.util.Locale
-\u2028\u2028\u2028\u2028original\u2028=\u2028locale.getDefault()
-\u2028\u2028\u2028\u2028locale.setDefault(locale.forLanguageTag("tr"))
-\u2028\u2028\u2028\u2028try:
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028counts\u2028=\u2028word_counts(frame(spark,\u2028LINES,\u2028[(1,\u2028"EXIT\u2028é"),\u2028(2,\u2028"EXIT")]))
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028assert_same_rows(counts,\u2028[("exit",\u20282)])
-\u2028\u2028\u2028\u2028finally:
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028locale.setDefault(original)
+def test_words_do_not_depend_on_the_locale(spark):
+    locale = spark._jvm.java.util.Locale
+    original = locale.getDefault()
+    locale.setDefault(locale.forLanguageTag("tr"))
+    try:
+        counts = word_counts(frame(spark, LINES, [(1, "EXIT é"), (2, "EXIT")]))
+        assert_same_rows(counts, [("exit", 2)])
+    finally:
+        locale.setDefault(original)
 
 
-def\u2028test_running_counts_follow_the_line_numbers(spark):
-\u2028\u2028\u2028\u2028counts\u2028=\u2028running_word_counts(frame(spark,\u2028LINES,\u2028[(9,\u2028"A"),\u2028(2,\u2028"a\u2028b\u2028a")]))
-\u2028\u2028\u2028\u2028assert_same_rows(counts,\u2028[(2,\u20281,\u2028"a",\u20281),\u2028(2,\u20282,\u2028"b",\u20281),\u2028(2,\u20283,\u2028"a",\u20282),\u2028(9,\u20281,\u2028"a",\u20283)])
+def test_running_counts_follow_the_line_numbers(spark):
+    counts = running_word_counts(frame(spark, LINES, [(9, "A"), (2, "a b a")]))
+    assert_same_rows(counts, [(2, 1, "a", 1), (2, 2, "b", 1), (2, 3, "a", 2), (9, 1, "a", 3)])

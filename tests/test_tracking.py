@@ -26,7 +26,9 @@ from tests.support import (
 
 def cruise(start_s, vid, pos, spd, n=30, dir=0):
     step_ft = spd * 44 * (1 - 2 * dir)
-    return [report(start_s + 30 * i, vid, spd=spd, dir=dir, pos=pos + i * step_ft) for i in range(n)]
+    return [
+        report(start_s + 30 * i, vid, spd=spd, dir=dir, pos=pos + i * step_ft) for i in range(n)
+    ]
 
 
 def thinned(points):
@@ -46,12 +48,14 @@ def test_simplification_is_the_same_inside_and_across_tasks(spark, task_points):
     extreme = [(30 * n, [INT_MIN, INT_MAX][n % 2]) for n in range(9)]
     tracks = dict(enumerate([winding, straight, extreme]))
     feed = [report(time, vid, pos=pos) for vid, track in tracks.items() for time, pos in track]
-
+    expected = [
+        (vid, time, 0, 0, pos, track[0][0])
+        for vid, track in tracks.items()
+        for time, pos in thinned(track)
+    ]
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "64"}):
-        assert_same_rows(
-            track_simplification(reports(spark, feed), task_points=task_points),
-            [(v, t, 0, 0, p, track[0][0]) for v, track in tracks.items() for t, p in thinned(track)],
-        )
+        kept = track_simplification(reports(spark, feed), task_points=task_points)
+        assert_same_rows(kept, expected)
 
 
 @pytest.mark.parametrize("crowd", [0, 6])
@@ -83,7 +87,8 @@ def test_a_growing_queue_is_followed_upstream(spark, direction):
     assert len({minute.queue_id for minute in minutes}) == 1
     assert [minute.age_s for minute in minutes] == list(range(0, 1200, 60))
     for n, minute in enumerate(minutes):
-        assert (minute.head_pos, minute.tail_pos) == (200_000, 200_000 + upstream * 440 * (2 * n + 1))
+        assert minute.head_pos == 200_000
+        assert minute.tail_pos == 200_000 + upstream * 440 * (2 * n + 1)
         assert minute.tail_upstream_mph == pytest.approx(10)
 
 
