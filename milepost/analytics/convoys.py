@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from milepost.functions.clock import day_no
 from milepost.functions.numbers import distance, floor_div, wide
 from milepost.functions.road import PLACE
+from milepost.operators import measures as M
 from milepost.operators.graph import with_component
+from milepost.operators.groups import with_group_totals
 from milepost.operators.ranking import top_rows
 from milepost.sources.scratch import materialize
 
@@ -29,39 +31,48 @@ def convoy_groups(
         )
     )
     twins = materialize(_twins(entries, min_places))
-    leaders = twins.where(F.col("vid") == F.col("leader"))
+    leaders = twins.where(F.col("vid") == F.col("leader")).drop("leader")
     leading_entries = entries.join(leaders, _VEHICLE_DAY, "semi")
     links = materialize(_links(leading_entries, within_s, min_places, crowd))
 
+    sizes = {"convoy_size": M.total("n_twins")}
+    convoys = with_group_totals(_convoys(leaders, links), ["day_no", "convoy_id"], sizes, "vid")
+    return twins.join(convoys.withColumnRenamed("vid", "leader"), ["day_no", "leader"]).select(
+        *_VEHICLE_DAY, "convoy_id", "convoy_size", "n_partners"
+    )
+
+
+def _convoys(leaders: DataFrame, links: DataFrame) -> DataFrame:
+    """The leaders that have a twin or a link, with their `n_partners` and `convoy_id`."""
+
     def node(vid: str) -> Column:
         return F.struct("day_no", F.col(vid).alias("vid"))
 
-    both_ways = links.toDF("day_no", "leader", "vid").union(links.select("day_no", "b", "a"))
-    partners = (
-        both_ways.join(leaders.drop("leader"), _VEHICLE_DAY)
-        .groupBy("day_no", "leader")
+    both_ways = links.toDF("day_no", "own", "vid").union(links.select("day_no", "b", "a"))
+    linked = (
+        both_ways.join(leaders, _VEHICLE_DAY)
+        .groupBy("day_no", F.col("own").alias("vid"))
         .agg(F.sum("n_twins").alias("n_linked"))
     )
     members = (
-        twins.join(partners, ["day_no", "leader"], "left")
+        leaders.join(linked, _VEHICLE_DAY, "left")
         .withColumn("n_partners", F.col("n_twins") - 1 + F.zeroifnull("n_linked"))
         .where(F.col("n_partners") > 0)
-        .withColumn("node", node("leader"))
+        .withColumn("node", node("vid"))
     )
     edges = links.select(node("a").alias("a"), node("b").alias("b"))
-    members = materialize(
+    return materialize(
         with_component(members, "node", edges, "convoy").select(
-            *_VEHICLE_DAY, F.col("convoy.vid").alias("convoy_id"), "n_partners"
+            *_VEHICLE_DAY, "n_twins", "n_partners", F.col("convoy.vid").alias("convoy_id")
         )
     )
-    sizes = members.groupBy("day_no", "convoy_id").agg(F.count("*").alias("convoy_size"))
-    return members.join(sizes, ["day_no", "convoy_id"]).select(
-        *_VEHICLE_DAY, "convoy_id", "convoy_size", "n_partners"
-    )
 
 
 def _twins(entries: DataFrame, min_places: int) -> DataFrame:
-    """The vehicles with enough entries, each with the least vehicle that has the very same ones."""
+    """The vehicles with enough entries, each with its `leader`: the least one with the same.
+
+    Sets of entries are compared by a 128-bit fingerprint.
+    """
     fingerprint = F.array(
         *[F.bit_xor(F.xxhash64(F.lit(seed), *PLACE, "time_s")) for seed in range(2)]
     )
@@ -70,11 +81,9 @@ def _twins(entries: DataFrame, min_places: int) -> DataFrame:
         .agg(F.count("*").alias("n_places"), fingerprint.alias("fingerprint"))
         .where(F.col("n_places") >= min_places)
     )
+    totals = {"leader": M.least("vid"), "n_twins": M.count()}
     itinerary = ["day_no", "n_places", "fingerprint"]
-    groups = itineraries.groupBy(*itinerary).agg(
-        F.min("vid").alias("leader"), F.count("*").alias("n_twins")
-    )
-    return itineraries.join(groups, itinerary).select(*_VEHICLE_DAY, "leader", "n_twins")
+    return with_group_totals(itineraries, itinerary, totals, "vid").select(*_VEHICLE_DAY, *totals)
 
 
 def _links(entries: DataFrame, within_s: int, min_places: int, crowd: int) -> DataFrame:

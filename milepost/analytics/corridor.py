@@ -54,8 +54,9 @@ def visits(
     return sessions(inside, [*within, "vid"], corridor.gap_s, visit_measures(corridor))
 
 
-def only_complete(all_visits: DataFrame, corridor: Corridor = CORRIDOR) -> DataFrame:
-    return all_visits.where(_is_complete(corridor))
+def is_complete(corridor: Corridor = CORRIDOR) -> Column:
+    """Whether a visit has a report from every segment."""
+    return F.bit_count("seen_segs") == len(corridor.segments)
 
 
 def corridor_visits(reports: DataFrame, corridor: Corridor = CORRIDOR) -> DataFrame:
@@ -73,7 +74,7 @@ def corridor_visits(reports: DataFrame, corridor: Corridor = CORRIDOR) -> DataFr
         "n_reports",
         mean_speed(),
         F.concat_ws(",", *missing).alias("missing_segs"),
-        _is_complete(corridor).alias("complete"),
+        is_complete(corridor).alias("complete"),
     )
 
 
@@ -85,7 +86,8 @@ def corridor_travel_times(reports: DataFrame, corridor: Corridor = CORRIDOR) ->
         for name, share in (("p50_s", 0.5), ("p95_s", 0.95))
     ]
     return (
-        only_complete(visits(reports, corridor), corridor)
+        visits(reports, corridor)
+        .where(is_complete(corridor))
         .withColumn("duration_s", duration())
         .groupBy(*CARRIAGEWAY, hour_of_day("time1").alias("hour_of_day"))
         .agg(F.count("*").alias("n_visits"), F.avg("duration_s").alias("mean_s"), *percentiles)
@@ -124,7 +126,3 @@ def corridor_peak_occupancy(reports: DataFrame, corridor: Corridor = CORRIDOR) -
         F.min_by("time_s", F.struct(-F.col("inside"), "time_s")).cast("int").alias("peak_time_s"),
         F.sum(F.when(F.col("inside") > 0, F.col("lasts_s"))).alias("occupied_s"),
     )
-
-
-def _is_complete(corridor: Corridor) -> Column:
-    return F.bit_count("seen_segs") == len(corridor.segments)

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.analytics.corridor import mean_speed, only_complete, visits
+from milepost.analytics.corridor import is_complete, mean_speed, visits
 from milepost.functions.numbers import wide
 from milepost.functions.road import is_speeding
 from milepost.operators.windows import WindowValues, count_windows
@@ -59,7 +59,7 @@ def speeds_of_visits(
     all_visits: DataFrame, corridor: Corridor = CORRIDOR, within: Sequence[str] = ()
 ) -> DataFrame:
     """The output of average-speed control for visits that are already summarised."""
-    return only_complete(all_visits, corridor).select(
+    return all_visits.where(is_complete(corridor)).select(
         *within, "time1", "time2", "vid", "xway", "dir", mean_speed()
     )
 

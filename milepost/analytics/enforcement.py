@@ -5,20 +5,27 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from milepost.analytics.corridor import mean_speed, speed_measures
+from milepost.analytics.corridor import (
+    duration,
+    in_corridor,
+    is_complete,
+    mean_speed,
+    speed_measures,
+    visit_measures,
+)
 from milepost.analytics.detectors import average_speeds
 from milepost.analytics.steps import TIME_ORDER
-from milepost.functions.clock import day_no
-from milepost.functions.numbers import wide
+from milepost.functions.clock import HOUR_S, day_no
+from milepost.functions.numbers import distance, floor_div, wide
 from milepost.functions.report_line import FIELDS
-from milepost.functions.road import PLACE, is_speeding
+from milepost.functions.road import CARRIAGEWAY, PLACE, is_speeding, mph
 from milepost.operators import measures as M
 from milepost.operators.ranges import join_on_grid
 from milepost.operators.ranking import top_rows
 from milepost.operators.runs import first, last, runs
 from milepost.operators.sessions import sessions
 from milepost.operators.windows import join_as_of
-from milepost.rules import REPORT_GAP_S, SPEED_LIMIT
+from milepost.rules import CORRIDOR, REPORT_GAP_S, SEGMENT_FT, SPEED_LIMIT, Corridor
 
 
 def speeding_episodes(reports: DataFrame, limit: int = SPEED_LIMIT) -> DataFrame:
@@ -71,6 +78,42 @@ def zone_average_speeds(reports: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
+def section_speed_fines(
+    reports: DataFrame, limit: int = SPEED_LIMIT, corridor: Corridor = CORRIDOR
+) -> DataFrame:
+    """Passages of the corridor whose distance over time is above the limit.
+
+    This does not trust the reported speed, so it also catches devices that read low. Reports whose
+    position lies outside their segment are no evidence. Before fining an id, check that it is not
+    among `quality.shared_vehicle_ids`.
+    """
+    credible = in_corridor(reports, corridor).where(F.col("seg") == floor_div("pos", SEGMENT_FT))
+    fix = F.struct(*TIME_ORDER, "pos")
+    measures = {
+        **visit_measures(corridor),
+        "entry": M.least(fix),
+        "exit": M.greatest(fix),
+        "max_spd": M.greatest("spd"),
+    }
+    measures = {name: measure for name, measure in measures.items() if name not in CARRIAGEWAY}
+    distance_ft = distance("exit.pos", "entry.pos")
+    return (
+        sessions(credible, ["vid", *CARRIAGEWAY], corridor.gap_s, measures)
+        .where(is_complete(corridor) & (duration() > 0))
+        .where(distance_ft * HOUR_S > duration() * limit * SEGMENT_FT)
+        .select(
+            "time1",
+            "time2",
+            "vid",
+            *CARRIAGEWAY,
+            distance_ft.alias("distance_ft"),
+            mph(distance_ft / duration()).alias("section_spd"),
+            mean_speed(),
+            (F.col("max_spd") <= limit).alias("escaped_spot_fines"),
+        )
+    )
+
+
 def posted_limit_fines(
     reports: DataFrame, signs: DataFrame, default_limit: int = SPEED_LIMIT
 ) -> DataFrame:

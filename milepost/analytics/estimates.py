@@ -5,20 +5,21 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from milepost.analytics.lateness import with_event_clock
 from milepost.functions.clock import day_no
-from milepost.functions.numbers import wide
 from milepost.functions.road import PLACE
-from milepost.operators.windows import with_running
 
-# 2^14 registers: at most 8 KB per sketch, with a standard error of 0.8%.
+# 2^14 registers: a few kilobytes per sketch, with a standard error of 0.8%.
 _SKETCH_BITS = 14
 
 
-def vehicle_sketches(reports: DataFrame) -> DataFrame:
-    """One HyperLogLog sketch of the vehicles per road and day, meant to be stored."""
-    return reports.groupBy("xway", day_no().alias("day_no")).agg(
+def store_vehicle_sketches(reports: DataFrame, path: str) -> DataFrame:
+    """Store one HyperLogLog sketch of the vehicles per road and day in a new table; return it."""
+    sketches = reports.groupBy("xway", day_no().alias("day_no")).agg(
         F.count("*").alias("n_reports"), F.hll_sketch_agg("vid", _SKETCH_BITS).alias("vehicles")
     )
+    sketches.write.parquet(path)
+    return reports.sparkSession.read.schema(sketches.schema).parquet(path)
 
 
 def distinct_vehicles(sketches: DataFrame) -> DataFrame:
@@ -47,11 +48,10 @@ def speed_percentiles(reports: DataFrame) -> DataFrame:
 
 def feed_lag(reports: DataFrame) -> DataFrame:
     """How far each road's reports are behind the newest time seen on any road when they arrive."""
-    arrivals = reports.select("seq", "time_s", "xway")
-    lag = wide("clock_s") - F.col("time_s")
+    lag = F.col("behind_s")
     shares = {"p50_s": 0.5, "p90_s": 0.9, "p99_s": 0.99}
     return (
-        with_running(arrivals, [], ["seq"], "clock_s", F.max, F.col("time_s"))
+        with_event_clock(reports)
         .groupBy("xway")
         .agg(
             F.count("*").alias("n_reports"),

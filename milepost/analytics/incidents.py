@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from milepost.functions.numbers import distance, floor_div, wide
 from milepost.functions.road import CARRIAGEWAY, along
+from milepost.operators import measures as M
 from milepost.operators.graph import forest_roots, with_component
+from milepost.operators.groups import with_group_totals
 from milepost.operators.ranking import top_rows
 from milepost.operators.tiles import TILE, join_on_tiles, tiled
 from milepost.rules import SEGMENT_FT
@@ -48,12 +50,10 @@ def incident_clusters(episodes: DataFrame, reach_ft: int = SEGMENT_FT) -> DataFr
     members = materialize(
         with_component(episodes, "episode_id", _incident_links(episodes, reach_ft), "incident_id")
     )
-    incidents = members.groupBy("incident_id").agg(
-        F.count("*").alias("n_episodes"),
-        F.min("time1").alias("from_s"),
-        F.max("time2").alias("to_s"),
+    totals = {"n_episodes": M.count(), "from_s": M.least("time1"), "to_s": M.greatest("time2")}
+    return with_group_totals(members, ["incident_id"], totals, "episode_id").select(
+        "episode_id", "vid", "incident_id", *totals
     )
-    return members.join(incidents, "incident_id").select("episode_id", "vid", *incidents.columns)
 
 
 def secondary_accident_chains(episodes: DataFrame, reach_ft: int = 2 * SEGMENT_FT) -> DataFrame:

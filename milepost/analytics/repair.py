@@ -111,47 +111,61 @@ def _followed_vehicles(sightings: DataFrame) -> DataFrame:
     )
 
 
-def _possible_successors(sightings: DataFrame) -> DataFrame:
-    """Pairs (parent, node, cost) in which the node turns up about where the parent points.
+def _guesses(sightings: DataFrame) -> DataFrame:
+    """For each second in which a sighting's vehicle may report next, where it would then be.
 
-    A vehicle either keeps its speed, perhaps missing one report, or repeats its position. Each
-    guess looks at a few seconds and a few hundred feet, which hold a bounded number of sightings.
+    A vehicle either keeps its speed, perhaps missing one report, or repeats its position.
     """
-    cell_s, cell_ft = 4 * _JITTER_S, 4 * _GATE_FT
 
-    def guess(periods: int, ft_per_s: Column) -> Column:
+    def motion(periods: int, ft_per_s: Column) -> Column:
         return F.struct(F.lit(periods).alias("periods"), ft_per_s.alias("ft_per_s"))
 
-    def cells(centre: Column, margin: Column, width: int) -> Column:
-        first, last = floor_div(centre - margin, width), floor_div(centre + margin, width)
-        return F.explode(F.sequence(first, last))
-
-    periods, ft_per_s = F.col("periods"), F.col("ft_per_s")
-    speed = F.coalesce(_ft_per_s(F.when(has_plausible_speed(), F.col("spd"))), F.lit(0.0))
-    due_s, jitter_s = F.col("from_s") + periods * _PERIOD_S, periods * _JITTER_S
-    due_at = F.col("from_along") + ft_per_s * periods * _PERIOD_S
-    guesses = (
+    speed = F.zeroifnull(_ft_per_s(F.when(has_plausible_speed(), F.col("spd"))))
+    periods, late_s = F.col("periods"), F.col("late_s")
+    elapsed_s = periods * _PERIOD_S + late_s
+    return (
         sightings.select(
+            "*", F.inline(F.array(motion(1, speed), motion(2, speed), motion(1, F.lit(0.0))))
+        )
+        .withColumn("late_s", F.explode(F.sequence(-periods * _JITTER_S, periods * _JITTER_S)))
+        .select(
             "vid",
             *CARRIAGEWAY,
+            (wide("time_s") + elapsed_s).alias("time_s"),
+            (along("pos") + F.col("ft_per_s") * elapsed_s).alias("along"),
             F.col("seq").alias("parent"),
-            wide("time_s").alias("from_s"),
-            along("pos").alias("from_along"),
-            F.inline(F.array(guess(1, speed), guess(2, speed), guess(1, F.lit(0.0)))),
+            periods,
+            late_s,
         )
-        .withColumn("time_cell", cells(due_s, jitter_s, cell_s))
-        .withColumn("road_cell", cells(due_at, periods * _GATE_FT + ft_per_s * jitter_s, cell_ft))
-    )
-    located = sightings.withColumns(
-        {"time_cell": floor_div("time_s", cell_s), "road_cell": floor_div(along("pos"), cell_ft)}
     )
-    late_s = F.col("time_s") - due_s
-    miss_ft = F.abs(along("pos") - due_at - ft_per_s * late_s)
-    cost = miss_ft + F.abs(late_s) * _FT_PER_JITTER_S + (periods - 1) * _GATE_FT
+
+
+def _possible_successors(sightings: DataFrame) -> DataFrame:
+    """Rows (parent, node, cost): for each guess, the nearest sighting if it is near enough.
+
+    Guesses and sightings of one second are sorted along the road rather than paired, so the work
+    stays linear however many vehicles share the id.
+    """
+    moment = ["vid", *CARRIAGEWAY, "time_s"]
+    located = sightings.select(*moment, along("pos").alias("along"), "seq")
+    sighting = F.when(F.col("seq").isNotNull(), F.struct("along", "seq"))
+
+    def last_passed(direction: Column) -> Column:
+        sweep = Window.partitionBy(*moment).orderBy(direction, F.asc_nulls_last("seq"))
+        return F.last(sighting, True).over(sweep.rowsBetween(Window.unboundedPreceding, 0))
+
+    def match(side: str) -> Column:
+        miss_ft = F.abs(F.col(side).along - F.col("along"))
+        found = F.struct(miss_ft.alias("miss_ft"), F.col(side).seq.alias("seq"))
+        return F.when(miss_ft <= F.col("periods") * _GATE_FT, found)
+
+    nearest = F.least(match("behind"), match("ahead"))
+    penalty = F.abs("late_s") * _FT_PER_JITTER_S + (F.col("periods") - 1) * _GATE_FT
     return (
-        located.join(guesses.hint("merge"), ["vid", *CARRIAGEWAY, "time_cell", "road_cell"])
-        .where((F.abs(late_s) <= jitter_s) & (miss_ft <= periods * _GATE_FT))
-        .select("parent", F.col("seq").alias("node"), cost.alias("cost"))
+        located.unionByName(_guesses(sightings), allowMissingColumns=True)
+        .withColumns({"behind": last_passed(F.asc("along")), "ahead": last_passed(F.desc("along"))})
+        .where(nearest.isNotNull())
+        .select("parent", nearest.seq.alias("node"), (nearest.miss_ft + penalty).alias("cost"))
     )
 
 

@@ -11,7 +11,7 @@ from milepost.functions.numbers import floor_div, wide
 from milepost.functions.road import CARRIAGEWAY, PLACE, heading, is_speeding
 from milepost.functions.text import label
 from milepost.operators import measures as M
-from milepost.operators.ranges import CELL, Grid, broadcast_if_small, join_on_grid
+from milepost.operators.ranges import BROADCAST_ROWS, CELL, Grid, broadcast_if_small, join_on_grid
 from milepost.operators.runs import first, last, runs
 from milepost.operators.tiles import join_on_tiles, totals_in_ranges
 from milepost.rules import STOP_REPORTS
@@ -69,11 +69,13 @@ def speeding_before_accidents(
             "cell", F.explode(F.sequence(floor_div(lead_from, lead_s), floor_div(lead_to, lead_s)))
         )
     )
+    reports = reports.withColumn("cell", floor_div("time_s", lead_s))
+    if 2 * episodes.count() <= BROADCAST_ROWS:
+        reports = reports.join(F.broadcast(lead_cells), ["vid", "cell"], "semi")
+
     # At one row per second, a lead-up is small even for an id that thousands of devices share.
     seconds = (
-        reports.withColumn("cell", floor_div("time_s", lead_s))
-        .join(lead_cells, ["vid", "cell"], "semi")
-        .groupBy("vid", "cell", "time_s")
+        reports.groupBy("vid", "cell", "time_s")
         .agg(
             F.count("*").alias("n_reports"),
             F.count_if(is_speeding()).alias("n_fines"),

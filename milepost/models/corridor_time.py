@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.analytics.corridor import duration, in_corridor, only_complete, visit_measures
+from milepost.analytics.corridor import duration, in_corridor, is_complete, visit_measures
 from milepost.analytics.steps import TIME_ORDER
 from milepost.functions.clock import HOUR_S, MINUTE_S
 from milepost.functions.numbers import floor_div
@@ -34,7 +34,8 @@ def corridor_time_model(
     measures = {**visit_measures(corridor), "entry": entry}
     entry_spd = F.when(F.col("spd").between(1, TOP_SPEED), F.col("spd")).otherwise(_USUAL_MPH)
     visits = materialize(
-        only_complete(sessions(inside, ["vid"], corridor.gap_s, measures), corridor)
+        sessions(inside, ["vid"], corridor.gap_s, measures)
+        .where(is_complete(corridor))
         .select("vid", "time1", "time2", "entry.*", floor_div("time1", MINUTE_S).alias("minute"))
         .join(_recent_traffic(inside), [*CARRIAGEWAY, "minute"], "left")
         .fillna(0, ["crawl_share", "stop_share"])

@@ -17,6 +17,11 @@ def zone_average_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
     return enforcement.zone_average_speeds(read_reports(spark, data_dir), zones)
 
 
+def section_speed_fines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of the corridor that were too fast by distance over time."""
+    return enforcement.section_speed_fines(read_reports(spark, data_dir))
+
+
 def posted_limit_fines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reports above the limit posted at their place and time."""
     signs = read_table(spark, data_dir, "speed_limits")

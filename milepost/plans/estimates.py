@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost.analytics import estimates
-from milepost.sources.scratch import materialize
+from milepost.sources.scratch import scratch_path
 from milepost.sources.tables import read_reports
 
 
 def approx_distinct_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct vehicles per road and day, per road and overall, from stored daily sketches."""
-    sketches = materialize(estimates.vehicle_sketches(read_reports(spark, data_dir)))
+    reports = read_reports(spark, data_dir)
+    sketches = estimates.store_vehicle_sketches(reports, scratch_path(spark, "sketches"))
     return estimates.distinct_vehicles(sketches)
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from milepost.analytics import quality, repair
+from milepost.analytics import lateness, quality, repair
 from milepost.sources.tables import read_reports
 
 
@@ -21,6 +21,11 @@ def reception_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.reception_gaps(read_reports(spark, data_dir))
 
 
+def lateness_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The complete visits that live control would keep at each allowed lateness."""
+    return lateness.lateness_sweep(read_reports(spark, data_dir))
+
+
 def speedometer_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle's reported speed against the speed that its positions imply."""
     return quality.speedometer_mismatch(read_reports(spark, data_dir))

@@ -9,6 +9,9 @@ CORRIDOR_FIRST_SEG = 52
 CORRIDOR_LAST_SEG = 56
 REPORT_GAP_S = 31
 
+# Live average-speed control drops a report that is further behind than this.
+LATENESS_S = 31
+
 # A longer silence ends a journey.
 TRIP_GAP_S = 300
 

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from milepost.analytics.corridor import VISIT_SCHEMA, in_corridor, visit_measures
 from milepost.analytics.detectors import AVERAGE_SPEED_SCHEMA, average_speeds, speeds_of_visits
+from milepost.analytics.lateness import with_event_clock
 from milepost.functions.clock import FIRST_SECOND
 from milepost.functions.numbers import wide
 from milepost.operators.sessions import merge_spans, session_pieces
-from milepost.operators.windows import with_running
-from milepost.rules import CORRIDOR, Corridor
+from milepost.rules import CORRIDOR, LATENESS_S, Corridor
 from milepost.sources.archive import DELIVERIES, deliveries
 from milepost.sources.stored import AppendTable, KeyedTable, Ledger
 from milepost.streaming.job import AppendJob, BatchwiseJob, MicroBatch
@@ -17,10 +17,7 @@ from milepost.streaming.replay import replay_rows
 
 
 class EventClock:
-    """The newest `time_s` that has arrived, advanced report by report in `seq` order.
-
-    Unlike a watermark, it gives the same verdict on a report wherever the stream is cut.
-    """
+    """Carries the clock of `lateness.with_event_clock` from batch to batch."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._ledger = Ledger(spark, path)
@@ -29,14 +26,11 @@ class EventClock:
         return self._ledger.get(batch_number).get("clock_s", FIRST_SECOND)
 
     def stamp(self, reports: DataFrame, batch: MicroBatch) -> DataFrame:
-        """Advance the clock. Adds its reading at each arrival and how far behind the report is."""
-        reading = F.greatest("time_s", F.lit(self.after(batch.number - 1)))
-        (newest_s,) = reports.agg(F.max(reading)).first()
-        clock_s = self.after(batch.number - 1) if newest_s is None else newest_s
-        self._ledger.put(batch.number, {"clock_s": clock_s})
-        return with_running(reports, [], ["seq"], "clock_s", F.max, reading).withColumn(
-            "behind_s", wide("clock_s") - F.col("time_s")
-        )
+        """Advance the clock, and give the reports their `clock_s` and `behind_s`."""
+        before_s = self.after(batch.number - 1)
+        (after_s,) = reports.agg(F.greatest(F.max("time_s"), F.lit(before_s))).first()
+        self._ledger.put(batch.number, {"clock_s": after_s})
+        return with_event_clock(reports, before_s)
 
 
 class LateReports(BatchwiseJob):
@@ -44,9 +38,16 @@ class LateReports(BatchwiseJob):
 
     _SCHEMA = "seq BIGINT, vid BIGINT, time_s INT, seg INT, clock_s INT, behind_s BIGINT"
 
-    def __init__(self, spark: SparkSession, folder: str, corridor: Corridor = CORRIDOR):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        corridor: Corridor = CORRIDOR,
+        lateness_s: int = LATENESS_S,
+    ):
         super().__init__(spark, folder)
         self._corridor = corridor
+        self._lateness_s = lateness_s
         self._clock = EventClock(spark, self.work_path("clock"))
         self._output = AppendTable(spark, folder, self._SCHEMA)
 
@@ -54,7 +55,7 @@ class LateReports(BatchwiseJob):
         return in_corridor(stream, self._corridor).select("seq", "vid", "time_s", "seg")
 
     def process(self, rows: DataFrame, batch: MicroBatch) -> None:
-        late = self._clock.stamp(rows, batch).where(F.col("behind_s") > self._corridor.gap_s)
+        late = self._clock.stamp(rows, batch).where(F.col("behind_s") > self._lateness_s)
         self._output.append(late, batch.number)
 
     def result(self) -> DataFrame:
@@ -64,8 +65,8 @@ class LateReports(BatchwiseJob):
 class AverageSpeeds(BatchwiseJob):
     """Appends each complete visit once, when no report can change it any more.
 
-    Reports arrive in `seq` order. One that is further behind the clock than the corridor's gap is
-    dropped. The only state is the clock and one row per open visit.
+    Reports arrive in `seq` order. One that is more than `lateness_s` behind the clock is dropped.
+    The only state is the clock and one row per open visit.
     """
 
     def __init__(
@@ -73,10 +74,12 @@ class AverageSpeeds(BatchwiseJob):
         spark: SparkSession,
         folder: str,
         corridor: Corridor = CORRIDOR,
+        lateness_s: int = LATENESS_S,
         file_format: str = "parquet",
     ):
         super().__init__(spark, folder)
         self._corridor = corridor
+        self._lateness_s = lateness_s
         self._clock = EventClock(spark, self.work_path("clock"))
         self._open = KeyedTable(spark, self.work_path("open"), VISIT_SCHEMA, ["vid", "time1"])
         self._finished = Ledger(spark, self.work_path("finished"))
@@ -87,13 +90,13 @@ class AverageSpeeds(BatchwiseJob):
 
     def process(self, rows: DataFrame, batch: MicroBatch) -> None:
         gap_s, measures = self._corridor.gap_s, visit_measures(self._corridor)
-        on_time = self._clock.stamp(rows, batch).where(F.col("behind_s") <= gap_s)
+        on_time = self._clock.stamp(rows, batch).where(F.col("behind_s") <= self._lateness_s)
         pieces = session_pieces(on_time, ["vid"], gap_s, measures)
         if not self._finished.has(batch.number - 1):
             pieces = pieces.unionByName(self._open.read(batch.number - 1))
         visits = batch.keep(merge_spans(pieces, ["vid"], gap_s, measures))
 
-        oldest_to_come_s = self._clock.after(batch.number) - gap_s
+        oldest_to_come_s = self._clock.after(batch.number) - self._lateness_s
         is_open = wide("time2") + gap_s >= oldest_to_come_s
         closed = speeds_of_visits(visits.where(~is_open), self._corridor)
         batch.in_parallel(

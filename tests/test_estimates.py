@@ -49,9 +49,9 @@ def test_distinct_vehicles_at_every_level(spark, data_root):
         assert row.approx_vehicles == pytest.approx(len(set(vids[row[:3]])), rel=0.03)
 
 
-def test_sketches_stay_small_and_accurate_for_many_vehicles(spark):
+def test_sketches_stay_small_and_accurate_for_many_vehicles(spark, tmp_path):
     many = spark.range(900_000).selectExpr("id % 2 AS xway", "id AS time_s", "id % 200001 AS vid")
-    sketches = estimates.vehicle_sketches(many)
+    sketches = estimates.store_vehicle_sketches(many, str(tmp_path / "sketches"))
     assert sketches.agg(F.max(F.length("vehicles"))).first()[0] < 17_000
     overall = estimates.distinct_vehicles(sketches).where("grain = 'all'").first()
     assert overall.approx_vehicles == pytest.approx(200_001, rel=0.03)

@@ -12,6 +12,7 @@ from milepost.operators import measures as M
 from milepost.operators import ranges
 from milepost.operators.blocks import BLOCK, IS_CUT, cut_hot_keys
 from milepost.operators.graph import forest_roots, with_component
+from milepost.operators.groups import with_group_totals
 from milepost.operators.ranges import explode_range, join_on_grid
 from milepost.operators.runs import first, last, runs
 from milepost.operators.sessions import sessions
@@ -111,6 +112,13 @@ def test_running_total(spark, small_blocks, series, keys):
     assert_same_rows(totals, expected)
 
 
+def test_group_totals(spark, series):
+    measures = {"size": M.count(), "last_n": M.greatest("n")}
+    expected = [(*row, len(rows), rows[-1][1]) for rows in by_key(series) for row in rows]
+    totalled = with_group_totals(frame(spark, SERIES, series), ["key"], measures, "n")
+    assert_same_rows(totalled, expected)
+
+
 @pytest.mark.parametrize("min_rows", [1, 2, 12])
 def test_runs_of_equal_values(spark, small_blocks, series, min_rows):
     found = runs(

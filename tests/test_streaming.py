@@ -104,6 +104,12 @@ def test_a_visit_is_emitted_only_when_no_report_can_join_it(spark, tmp_path):
     assert feed.send(report(214, vid=2, seg=52)) == [(0, 151, 1, 0, 0, 60.0)]
 
 
+def test_more_allowed_lateness_keeps_a_visit_open_for_longer(spark, tmp_path):
+    feed = Feed(spark, tmp_path, AverageSpeeds, lateness_s=600)
+    assert feed.send(*passage(0, segs=range(52, 56)), report(720, vid=2, seg=52)) == []
+    assert feed.send(report(120, seg=56), report(752, vid=2, seg=52)) == [(0, 120, 1, 0, 0, 50.0)]
+
+
 def test_finishing_emits_each_open_visit_once(spark, tmp_path):
     feed = Feed(spark, tmp_path, AverageSpeeds)
     assert feed.finish() == []
