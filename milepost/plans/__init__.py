@@ -1,10 +1,12 @@
 """Named queries: functions of (spark, data_dir) that apply the library to the stored tables.
 
 Queries that write outputs or keep state do so in scratch space and return what they read back.
-The folder `sql` states the result of each exact query independently, in DuckDB's SQL.
+The folder `sql` states the result of each exact query independently, in DuckDB's SQL. There,
+`$name` stands for the statement in another file.
 """
 
 import inspect
+import re
 from collections.abc import Callable
 from importlib import resources
 
@@ -64,4 +66,7 @@ def catalog() -> dict[str, Query]:
 def expected_sql(name: str) -> str | None:
     """DuckDB SQL for a query's result over views named like the tables; None if it has none."""
     path = resources.files(__name__) / "sql" / f"{_SAME_RESULT.get(name, name)}.sql"
-    return path.read_text(encoding="utf-8") if path.is_file() else None
+    if not path.is_file():
+        return None
+    text = path.read_text(encoding="utf-8")
+    return re.sub(r"\$(\w+)", lambda other: expected_sql(other[1]), text)

@@ -1,17 +1,2 @@
 -- Mean speed of the visits that cover the corridor.
-WITH breaks AS (
-  SELECT *, time_s::BIGINT - lag(time_s) OVER w > 31 AS is_break
-  FROM position_reports WHERE seg BETWEEN 52 AND 56
-  WINDOW w AS (PARTITION BY vid ORDER BY time_s, seq)
-), visits AS (
-  SELECT vid, min(time_s) AS time1, max(time_s) AS time2,
-         arg_max(xway, seq) AS xway, arg_max(dir, seq) AS dir,
-         avg(spd) AS avg_spd, count(DISTINCT seg) AS n_segs
-  FROM (
-    SELECT *, count(*) FILTER (is_break) OVER w AS visit_no
-    FROM breaks
-    WINDOW w AS (PARTITION BY vid ORDER BY time_s, seq)
-  )
-  GROUP BY vid, visit_no
-)
-SELECT time1, time2, vid, xway, dir, avg_spd FROM visits WHERE n_segs = 5
+SELECT time1, time2, vid, xway, dir, avg_spd FROM ($corridor_visits) WHERE complete

@@ -1,20 +1,6 @@
 -- Stops of different vehicles that share a spot and a second.
-WITH moves AS (
-  SELECT *, pos <> lag(pos) OVER (PARTITION BY vid ORDER BY time_s, seq) AS moved
-  FROM position_reports
-), episodes AS (
-  SELECT start.seq AS episode_id, vid, start.time_s AS time1, time2,
-         start.xway, start.dir, start.seg, start.pos, n_reports, n_moving
-  FROM (
-    SELECT vid, min(struct_pack(time_s, seq, xway, dir, seg, pos)) AS start,
-           max(time_s) AS time2, count(*) AS n_reports, count(*) FILTER (spd > 0) AS n_moving
-    FROM (
-      SELECT *, count(*) FILTER (moved) OVER (PARTITION BY vid ORDER BY time_s, seq) AS run_no
-      FROM moves
-    )
-    GROUP BY vid, run_no
-  )
-  WHERE n_reports >= 4
+WITH episodes AS (
+  $accident_episodes
 )
 SELECT a.episode_id AS episode_a, b.episode_id AS episode_b, a.vid AS vid_a, b.vid AS vid_b,
        xway, dir, pos, greatest(a.time1, b.time1) AS from_s, least(a.time2, b.time2) AS to_s

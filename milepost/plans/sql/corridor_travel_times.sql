@@ -1,23 +1,11 @@
 -- Durations of complete visits per carriageway and hour of day.
-WITH breaks AS (
-  SELECT *, time_s::BIGINT - lag(time_s) OVER w > 31 AS is_break
-  FROM position_reports WHERE seg BETWEEN 52 AND 56
-  WINDOW w AS (PARTITION BY vid ORDER BY time_s, seq)
-), visits AS (
-  SELECT vid, min(time_s) AS time1, max(time_s) AS time2,
-         arg_max(xway, seq) AS xway, arg_max(dir, seq) AS dir,
-         avg(spd) AS avg_spd, count(DISTINCT seg) AS n_segs
-  FROM (
-    SELECT *, count(*) FILTER (is_break) OVER w AS visit_no
-    FROM breaks
-    WINDOW w AS (PARTITION BY vid ORDER BY time_s, seq)
-  )
-  GROUP BY vid, visit_no
+WITH visits AS (
+  $average_speeds
 ), ranked AS (
   SELECT xway, dir, (floor(time1 / 3600)::INT % 24 + 24) % 24 AS hour_of_day,
          time2::BIGINT - time1 AS seconds,
          100 * count(*) OVER (w ORDER BY seconds) // count(*) OVER w AS percent
-  FROM visits WHERE n_segs = 5
+  FROM visits
   WINDOW w AS (PARTITION BY xway, dir, hour_of_day)
 )
 SELECT xway, dir, hour_of_day, count(*) AS n_visits, avg(seconds) AS mean_s,

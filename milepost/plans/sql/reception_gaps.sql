@@ -1,10 +1,6 @@
 -- Steps and gaps by the place where they begin.
-WITH corrected AS (
-  SELECT * FROM position_reports QUALIFY seq = max(seq) OVER (PARTITION BY vid, time_s)
-), steps AS (
-  SELECT *, time_s::BIGINT - prev.time_s AS step_s, pos::BIGINT - prev.pos AS step_ft,
-         xway = prev.xway AND dir = prev.dir AS on_course
-  FROM (SELECT *, lag(c) OVER (PARTITION BY vid ORDER BY time_s) AS prev FROM corrected c)
+WITH steps AS (
+  $steps
 )
 SELECT prev.xway, prev.dir, prev.seg, count(*) AS n_steps, count(*) FILTER (step_s > 31) AS n_gaps,
        n_gaps / n_steps AS gap_share, (max(step_s) FILTER (step_s > 31))::INT AS longest_gap_s

@@ -1,10 +1,6 @@
 -- Each occurrence's rank among those of its word.
 WITH tokens AS (
-  SELECT line_no, time_s, feed, generate_subscripts(words, 1)::INT AS word_no, unnest(words) AS word
-  FROM (
-    SELECT *, regexp_extract_all(lower(replace(line, 'İ', 'i ')), '[a-z0-9_]+') AS words
-    FROM text_lines
-  )
+  $words
 )
 SELECT line_no, word_no, word,
        row_number() OVER (PARTITION BY word ORDER BY line_no, word_no) AS count

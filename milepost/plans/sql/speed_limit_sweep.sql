@@ -1,18 +1,6 @@
 -- Fines per road for the limits 50 to 100.
-WITH breaks AS (
-  SELECT *, time_s::BIGINT - lag(time_s) OVER w > 31 AS is_break
-  FROM position_reports WHERE seg BETWEEN 52 AND 56
-  WINDOW w AS (PARTITION BY vid ORDER BY time_s, seq)
-), visits AS (
-  SELECT vid, min(time_s) AS time1, max(time_s) AS time2,
-         arg_max(xway, seq) AS xway, arg_max(dir, seq) AS dir,
-         avg(spd) AS avg_spd, count(DISTINCT seg) AS n_segs
-  FROM (
-    SELECT *, count(*) FILTER (is_break) OVER w AS visit_no
-    FROM breaks
-    WINDOW w AS (PARTITION BY vid ORDER BY time_s, seq)
-  )
-  GROUP BY vid, visit_no
+WITH visits AS (
+  $average_speeds
 ), spot AS (
   SELECT xway, limit_mph, count(*) FILTER (spd > limit_mph) AS n_fines,
          count(DISTINCT vid) FILTER (spd > limit_mph) AS n_vehicles
@@ -20,6 +8,6 @@ WITH breaks AS (
   GROUP BY ALL
 )
 SELECT *, (
-  SELECT count(*) FROM visits v WHERE v.xway = spot.xway AND n_segs = 5 AND avg_spd > limit_mph
+  SELECT count(*) FROM visits v WHERE v.xway = spot.xway AND avg_spd > limit_mph
 ) AS n_average_fines
 FROM spot

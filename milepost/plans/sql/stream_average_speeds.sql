@@ -1,21 +1,5 @@
 -- Mean speed of the visits that cover the corridor, without late reports.
-WITH clocked AS (
-  SELECT *, max(time_s) OVER earlier AS clock_s, clock_s::BIGINT - time_s AS behind_s
-  FROM position_reports WHERE seg BETWEEN 52 AND 56
-  WINDOW earlier AS (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
-), breaks AS (
-  SELECT *, time_s::BIGINT - lag(time_s) OVER w > 31 AS is_break
-  FROM clocked WHERE coalesce(behind_s, 0) <= 31
-  WINDOW w AS (PARTITION BY vid ORDER BY time_s, seq)
-), visits AS (
-  SELECT vid, min(time_s) AS time1, max(time_s) AS time2,
-         arg_max(xway, seq) AS xway, arg_max(dir, seq) AS dir,
-         avg(spd) AS avg_spd, count(DISTINCT seg) AS n_segs
-  FROM (
-    SELECT *, count(*) FILTER (is_break) OVER w AS visit_no
-    FROM breaks
-    WINDOW w AS (PARTITION BY vid ORDER BY time_s, seq)
-  )
-  GROUP BY vid, visit_no
+WITH on_time AS (
+  SELECT * FROM position_reports ANTI JOIN ($stream_late_reports) USING (seq)
 )
-SELECT time1, time2, vid, xway, dir, avg_spd FROM visits WHERE n_segs = 5
+SELECT * FROM (WITH position_reports AS (FROM on_time) FROM ($average_speeds))

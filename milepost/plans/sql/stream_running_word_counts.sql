@@ -1,9 +1,5 @@
 -- The counts 1 to n for a word that occurs n times.
 WITH tokens AS (
-  SELECT line_no, time_s, feed, generate_subscripts(words, 1)::INT AS word_no, unnest(words) AS word
-  FROM (
-    SELECT *, regexp_extract_all(lower(replace(line, 'İ', 'i ')), '[a-z0-9_]+') AS words
-    FROM text_lines
-  )
+  $words
 )
 SELECT word, row_number() OVER (PARTITION BY word) AS count FROM tokens

@@ -1,9 +1,5 @@
 -- Occurrences per feed and word.
 WITH tokens AS (
-  SELECT line_no, time_s, feed, generate_subscripts(words, 1)::INT AS word_no, unnest(words) AS word
-  FROM (
-    SELECT *, regexp_extract_all(lower(replace(line, 'İ', 'i ')), '[a-z0-9_]+') AS words
-    FROM text_lines
-  )
+  $words
 )
 SELECT feed, word, count(*) AS count, max(line_no) AS last_line_no FROM tokens GROUP BY ALL

@@ -1,16 +1,12 @@
 -- Reports on a full minute, and the minutes strictly inside short steps.
-WITH corrected AS (
-  SELECT * FROM position_reports QUALIFY seq = max(seq) OVER (PARTITION BY vid, time_s)
-), steps AS (
-  SELECT *, time_s::BIGINT - prev.time_s AS step_s, pos::BIGINT - prev.pos AS step_ft,
-         xway = prev.xway AND dir = prev.dir AS on_course
-  FROM (SELECT *, lag(c) OVER (PARTITION BY vid ORDER BY time_s) AS prev FROM corrected c)
+WITH steps AS (
+  $steps
 ), ticks AS (
   SELECT *, unnest(range(floor(prev.time_s / 60)::BIGINT * 60 + 60, time_s, 60)) AS tick_s
   FROM steps WHERE step_s <= 300 AND on_course
 )
 SELECT vid, time_s AS tick_s, xway, dir, pos::DOUBLE AS pos, spd::DOUBLE AS spd
-FROM corrected WHERE time_s % 60 = 0
+FROM steps WHERE time_s % 60 = 0
 UNION ALL
 SELECT vid, tick_s::INT, xway, dir, prev.pos + step_ft * (tick_s - prev.time_s) / step_s,
        prev.spd + (spd::BIGINT - prev.spd) * (tick_s - prev.time_s) / step_s

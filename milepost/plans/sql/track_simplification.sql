@@ -1,10 +1,6 @@
 -- The ends of all spans that splitting at the worst point produces.
-WITH RECURSIVE corrected AS (
-  SELECT * FROM position_reports QUALIFY seq = max(seq) OVER (PARTITION BY vid, time_s)
-), steps AS (
-  SELECT *, time_s::BIGINT - prev.time_s AS step_s, pos::BIGINT - prev.pos AS step_ft,
-         xway = prev.xway AND dir = prev.dir AS on_course
-  FROM (SELECT *, lag(c) OVER (PARTITION BY vid ORDER BY time_s) AS prev FROM corrected c)
+WITH RECURSIVE steps AS (
+  $steps
 ), points AS (
   SELECT vid, time_s, xway, dir, pos,
          max(if(step_s <= 300 AND on_course, NULL, time_s)) OVER w AS track_start_s

@@ -1,42 +1,12 @@
 -- The findings of all three detectors in the valid lines.
-WITH judged AS (
-  SELECT *, coalesce(len(f) >= 8 AND list_bool_and([
-           regexp_full_match(x, '[+-]?[0-9]+') AND try_cast(x AS INT) IS NOT NULL FOR x IN f[1:8]
-         ]), false) AS valid
-  FROM (SELECT *, string_split(line, ',') AS f FROM report_lines)
-), reports AS (
-  SELECT line_no AS seq, file_name, try_cast(f[1] AS INT) AS time_s,
-         try_cast(f[2] AS BIGINT) AS vid, try_cast(f[3] AS INT) AS spd,
-         try_cast(f[4] AS BIGINT) AS xway, try_cast(f[5] AS INT) AS lane,
-         try_cast(f[6] AS INT) AS dir, try_cast(f[7] AS INT) AS seg, try_cast(f[8] AS INT) AS pos
-  FROM judged WHERE valid
-), accidents AS (
-  SELECT min(time_s) OVER w AS time1, max(time_s) OVER w AS time2, vid,
-         first(xway) OVER w AS xway, first(seg) OVER w AS seg, first(dir) OVER w AS dir, pos
-  FROM reports
-  WINDOW w AS (PARTITION BY vid ORDER BY seq ROWS 3 PRECEDING)
-  QUALIFY count(*) OVER w = 4 AND min(pos) OVER w = max(pos) OVER w
-), breaks AS (
-  SELECT *, time_s::BIGINT - lag(time_s) OVER w > 31 AS is_break
-  FROM reports WHERE seg BETWEEN 52 AND 56
-  WINDOW w AS (PARTITION BY vid ORDER BY time_s, seq)
-), visits AS (
-  SELECT vid, min(time_s) AS time1, max(time_s) AS time2,
-         arg_max(xway, seq) AS xway, arg_max(dir, seq) AS dir,
-         avg(spd) AS avg_spd, count(DISTINCT seg) AS n_segs
-  FROM (
-    SELECT *, count(*) FILTER (is_break) OVER w AS visit_no
-    FROM breaks
-    WINDOW w AS (PARTITION BY vid ORDER BY time_s, seq)
-  )
-  GROUP BY vid, visit_no
+WITH position_reports AS (
+  SELECT line_no AS seq, * FROM ($report_ingest)
 )
 SELECT detector, time1, time2, vid, xway, seg, dir, pos, spd, avg_spd
 FROM (
-  SELECT 'speedfines' AS detector, time_s AS time1, vid, xway, seg, dir, spd
-  FROM reports WHERE spd > 90
+  SELECT 'speedfines' AS detector, time_s AS time1, * FROM ($speed_fines)
   UNION ALL BY NAME
-  SELECT 'accidents' AS detector, * FROM accidents
+  SELECT 'accidents' AS detector, * FROM ($accidents)
   UNION ALL BY NAME
-  SELECT 'avgspeedfines' AS detector, * FROM visits WHERE n_segs = 5
+  SELECT 'avgspeedfines' AS detector, * FROM ($average_speeds)
 )

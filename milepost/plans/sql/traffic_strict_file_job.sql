@@ -1,45 +1,17 @@
--- Each file's first invalid line, or else the number of its findings.
-WITH judged AS (
-  SELECT *, coalesce(len(f) >= 8 AND list_bool_and([
-           regexp_full_match(x, '[+-]?[0-9]+') AND try_cast(x AS INT) IS NOT NULL FOR x IN f[1:8]
-         ]), false) AS valid
-  FROM (SELECT *, string_split(line, ',') AS f FROM report_lines)
-), reports AS (
-  SELECT line_no AS seq, file_name, try_cast(f[1] AS INT) AS time_s,
-         try_cast(f[2] AS BIGINT) AS vid, try_cast(f[3] AS INT) AS spd,
-         try_cast(f[4] AS BIGINT) AS xway, try_cast(f[5] AS INT) AS lane,
-         try_cast(f[6] AS INT) AS dir, try_cast(f[7] AS INT) AS seg, try_cast(f[8] AS INT) AS pos
-  FROM judged WHERE valid
-), accidents AS (
-  SELECT min(time_s) OVER w AS time1, max(time_s) OVER w AS time2, file_name, vid,
-         first(xway) OVER w AS xway, first(seg) OVER w AS seg, first(dir) OVER w AS dir, pos
-  FROM reports
-  WINDOW w AS (PARTITION BY file_name, vid ORDER BY seq ROWS 3 PRECEDING)
-  QUALIFY count(*) OVER w = 4 AND min(pos) OVER w = max(pos) OVER w
-), breaks AS (
-  SELECT *, time_s::BIGINT - lag(time_s) OVER w > 31 AS is_break
-  FROM reports WHERE seg BETWEEN 52 AND 56
-  WINDOW w AS (PARTITION BY file_name, vid ORDER BY time_s, seq)
-), visits AS (
-  SELECT file_name, vid, min(time_s) AS time1, max(time_s) AS time2,
-         arg_max(xway, seq) AS xway, arg_max(dir, seq) AS dir,
-         avg(spd) AS avg_spd, count(DISTINCT seg) AS n_segs
-  FROM (
-    SELECT *, count(*) FILTER (is_break) OVER w AS visit_no
-    FROM breaks
-    WINDOW w AS (PARTITION BY file_name, vid ORDER BY time_s, seq)
-  )
-  GROUP BY file_name, vid, visit_no
+-- Each file's first invalid line, or else its findings. The file is made part of the vehicle id.
+WITH position_reports AS (
+  SELECT line_no AS seq, * REPLACE (struct_pack(file_name, vid) AS vid) FROM ($report_ingest)
 ), files AS (
-  SELECT file_name, count(*) AS n_lines, min(line_no) FILTER (NOT valid) AS first_bad_line_no,
-         bool_and(valid) AS ok
-  FROM judged GROUP BY file_name
+  SELECT l.file_name, count(*) AS n_lines, min(line_no) FILTER (seq IS NULL) AS first_bad_line_no,
+         first_bad_line_no IS NULL AS ok
+  FROM report_lines l LEFT JOIN position_reports USING (line_no)
+  GROUP BY l.file_name
 )
 SELECT file_name, if(ok, 'ok', 'failed') AS status, n_lines, first_bad_line_no,
        if(ok, coalesce(f.n, 0), NULL) AS n_fines,
        if(ok, coalesce(a.n, 0), NULL) AS n_accidents,
        if(ok, coalesce(v.n, 0), NULL) AS n_average_speeds
 FROM files
-LEFT JOIN (SELECT file_name, count(*) AS n FROM reports WHERE spd > 90 GROUP BY 1) f USING (file_name)
-LEFT JOIN (SELECT file_name, count(*) AS n FROM accidents GROUP BY 1) a USING (file_name)
-LEFT JOIN (SELECT file_name, count(*) AS n FROM visits WHERE n_segs = 5 GROUP BY 1) v USING (file_name)
+LEFT JOIN (SELECT vid.file_name, count(*) AS n FROM ($speed_fines) GROUP BY 1) f USING (file_name)
+LEFT JOIN (SELECT vid.file_name, count(*) AS n FROM ($accidents) GROUP BY 1) a USING (file_name)
+LEFT JOIN (SELECT vid.file_name, count(*) AS n FROM ($average_speeds) GROUP BY 1) v USING (file_name)

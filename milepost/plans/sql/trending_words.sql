@@ -1,10 +1,6 @@
 -- The ten greatest rises of each day.
 WITH tokens AS (
-  SELECT line_no, time_s, feed, generate_subscripts(words, 1)::INT AS word_no, unnest(words) AS word
-  FROM (
-    SELECT *, regexp_extract_all(lower(replace(line, 'İ', 'i ')), '[a-z0-9_]+') AS words
-    FROM text_lines
-  )
+  $words
 ), daily AS (
   SELECT floor(time_s / 86400)::INT AS day_no, word, count(*) AS count
   FROM tokens WHERE time_s IS NOT NULL GROUP BY ALL

@@ -1,27 +1,11 @@
 -- The three detectors' findings per vehicle.
 WITH accidents AS (
-  SELECT min(time_s) OVER w AS time1, max(time_s) OVER w AS time2, vid,
-         first(xway) OVER w AS xway, first(seg) OVER w AS seg, first(dir) OVER w AS dir, pos
-  FROM position_reports
-  WINDOW w AS (PARTITION BY vid ORDER BY seq ROWS 3 PRECEDING)
-  QUALIFY count(*) OVER w = 4 AND min(pos) OVER w = max(pos) OVER w
-), breaks AS (
-  SELECT *, time_s::BIGINT - lag(time_s) OVER w > 31 AS is_break
-  FROM position_reports WHERE seg BETWEEN 52 AND 56
-  WINDOW w AS (PARTITION BY vid ORDER BY time_s, seq)
+  $accidents
 ), visits AS (
-  SELECT vid, min(time_s) AS time1, max(time_s) AS time2,
-         arg_max(xway, seq) AS xway, arg_max(dir, seq) AS dir,
-         avg(spd) AS avg_spd, count(DISTINCT seg) AS n_segs
-  FROM (
-    SELECT *, count(*) FILTER (is_break) OVER w AS visit_no
-    FROM breaks
-    WINDOW w AS (PARTITION BY vid ORDER BY time_s, seq)
-  )
-  GROUP BY vid, visit_no
+  $average_speeds
 )
 SELECT vid, count(*) AS n_reports, count(*) FILTER (spd > 90) AS n_fines,
        (SELECT count(*) FROM accidents a WHERE a.vid = r.vid) AS n_accidents,
-       (SELECT count(*) FROM visits v WHERE v.vid = r.vid AND n_segs = 5) AS n_passages,
-       (SELECT max(avg_spd) FROM visits v WHERE v.vid = r.vid AND n_segs = 5) AS max_avg_spd
+       (SELECT count(*) FROM visits v WHERE v.vid = r.vid) AS n_passages,
+       (SELECT max(avg_spd) FROM visits v WHERE v.vid = r.vid) AS max_avg_spd
 FROM position_reports r GROUP BY vid

@@ -1,10 +1,6 @@
 -- Runs of steps against the reported direction.
-WITH corrected AS (
-  SELECT * FROM position_reports QUALIFY seq = max(seq) OVER (PARTITION BY vid, time_s)
-), steps AS (
-  SELECT *, time_s::BIGINT - prev.time_s AS step_s, pos::BIGINT - prev.pos AS step_ft,
-         xway = prev.xway AND dir = prev.dir AS on_course
-  FROM (SELECT *, lag(c) OVER (PARTITION BY vid ORDER BY time_s) AS prev FROM corrected c)
+WITH steps AS (
+  $steps
 ), marked AS (
   SELECT *, coalesce(
            step_s <= 31 AND on_course AND (dir = 0 AND step_ft < 0 OR dir = 1 AND step_ft > 0), false
