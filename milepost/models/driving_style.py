@@ -1,5 +1,8 @@
 """Sort vehicles into driving styles by their speed, its variation and how often they speed."""
 
+import math
+from collections.abc import Sequence
+
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +15,10 @@ from milepost.sources.scratch import materialize
 _TRAITS = ["avg_spd", "sd_spd", "fine_share"]
 _SCALED = [f"scaled_{name}" for name in _TRAITS]
 
-Centre = tuple[float, ...]
+# The clusters are final once no centre moves further than this, in standard deviations.
+_TOLERANCE = 0.01
+
+Centre = Sequence[float]
 
 
 def driving_style_clusters(reports: DataFrame, styles: int = 4, seed: int = 0) -> DataFrame:
@@ -22,9 +28,10 @@ def driving_style_clusters(reports: DataFrame, styles: int = 4, seed: int = 0) -
         return vehicles.withColumn("style_no", F.lit(0))
 
     points = _standardised(vehicles)
-    model = KMeans(k=styles, seed=seed, maxIter=100, tol=1e-2).fit(with_vector(points, _SCALED))
-    centres = _use_all([tuple(centre) for centre in model.clusterCenters()], points, styles)
-    return points.select(*vehicles.columns, _nearest(sorted(centres)).style_no.alias("style_no"))
+    # The block solver fails when there are fewer distinct points than clusters.
+    kmeans = KMeans(k=styles, seed=seed, maxIter=100, tol=_TOLERANCE, solver="row")
+    centres = _settle(kmeans.fit(with_vector(points, _SCALED)).clusterCenters(), points, styles)
+    return points.select(*vehicles.columns, _nearest(centres).style_no.alias("style_no"))
 
 
 def _traits(reports: DataFrame) -> DataFrame:
@@ -55,17 +62,30 @@ def _standardised(vehicles: DataFrame) -> DataFrame:
     )
 
 
-def _use_all(centres: list[Centre], points: DataFrame, styles: int) -> list[Centre]:
-    """K-means can leave a cluster empty; give the worst-fitting vehicles a centre instead."""
+def _settle(centres: list[Centre], points: DataFrame, styles: int) -> list[Centre]:
+    """The centres, ordered by their members' mean speed and with no cluster left empty.
+
+    One pass usually confirms the result of k-means. If that left a cluster empty, the vehicle
+    that fits worst starts a new one and the iteration goes on.
+    """
     while True:
         nearest = _nearest(centres)
-        used, (misfit, *worst) = points.agg(
-            F.collect_set(nearest.style_no), F.max(F.struct(nearest.misfit, *_SCALED))
-        ).first()
-        centres = [centres[number] for number in used]
-        if len(centres) == styles or misfit < 1e-24:
-            return centres
-        centres.append(tuple(worst))
+        clusters = sorted(
+            points.groupBy(nearest.style_no.alias("number"))
+            .agg(
+                F.array(*map(F.avg, _SCALED)).alias("mean"),
+                F.max(F.array(nearest.misfit, *_SCALED)).alias("worst"),
+            )
+            .collect(),
+            key=lambda cluster: cluster.mean,
+        )
+        used = [centres[cluster.number] for cluster in clusters]
+        centres = [cluster.mean for cluster in clusters]
+        misfit, *worst = max(cluster.worst for cluster in clusters)
+        if len(used) < styles and misfit > 1e-18:
+            centres.append(worst)
+        elif max(map(math.dist, used, centres)) < _TOLERANCE:
+            return used
 
 
 def _nearest(centres: list[Centre]) -> Column:

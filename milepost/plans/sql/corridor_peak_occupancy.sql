@@ -7,7 +7,7 @@ WITH breaks AS (
   SELECT vid, xway, dir, min(time_s) AS time1, max(time_s) AS time2,
          avg(spd) AS avg_spd, count(DISTINCT seg) AS n_segs
   FROM (
-    SELECT *, count(*) FILTER (is_break) OVER w AS visit_no
+    SELECT *, count_if(is_break IS TRUE) OVER w AS visit_no
     FROM breaks
     WINDOW w AS (PARTITION BY vid, xway, dir ORDER BY time_s, seq)
   )

@@ -9,7 +9,7 @@ WITH breaks AS (
          avg(spd) AS avg_spd, count(DISTINCT seg) AS n_segs,
          count(*) AS n_reports, list(DISTINCT seg) AS segs
   FROM (
-    SELECT *, count(*) FILTER (is_break) OVER w AS visit_no
+    SELECT *, count_if(is_break IS TRUE) OVER w AS visit_no
     FROM breaks
     WINDOW w AS (PARTITION BY vid ORDER BY time_s, seq)
   )

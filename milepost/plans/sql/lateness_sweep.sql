@@ -10,7 +10,7 @@ WITH clocked AS (
 ), visits AS (
   SELECT lateness_s, count(*) AS n, count(DISTINCT seg) AS n_segs
   FROM (
-    SELECT *, count(*) FILTER (is_break) OVER w AS visit_no
+    SELECT *, count_if(is_break IS TRUE) OVER w AS visit_no
     FROM breaks
     WINDOW w AS (PARTITION BY lateness_s, vid ORDER BY time_s, seq)
   )

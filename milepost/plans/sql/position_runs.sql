@@ -6,7 +6,7 @@ WITH moves AS (
   SELECT vid, min(struct_pack(time_s, seq, xway, dir, seg, pos)) AS start,
          max(time_s) AS time2, count(*) AS n_reports, count(*) FILTER (spd > 0) AS n_moving
   FROM (
-    SELECT *, count(*) FILTER (moved) OVER (PARTITION BY vid ORDER BY time_s, seq) AS run_no
+    SELECT *, count_if(moved IS TRUE) OVER (PARTITION BY vid ORDER BY time_s, seq) AS run_no
     FROM moves
   )
   GROUP BY vid, run_no

@@ -8,7 +8,7 @@ WITH breaks AS (
          abs(last(pos::BIGINT ORDER BY time_s, seq) - first(pos ORDER BY time_s, seq)) AS distance_ft,
          avg(spd) AS avg_spd, max(spd) AS max_spd
   FROM (
-    SELECT *, count(*) FILTER (is_break) OVER w AS visit_no
+    SELECT *, count_if(is_break IS TRUE) OVER w AS visit_no
     FROM breaks
     WINDOW w AS (PARTITION BY vid, xway, dir ORDER BY time_s, seq)
   )

@@ -5,7 +5,7 @@ WITH marked AS (
   WINDOW w AS (PARTITION BY vid ORDER BY time_s, seq)
   QUALIFY spd > 90
 ), numbered AS (
-  SELECT *, count(*) FILTER (continues IS NOT TRUE) OVER w AS run_no, row_number() OVER w AS n
+  SELECT *, count_if(continues IS NOT TRUE) OVER w AS run_no, row_number() OVER w AS n
   FROM marked
   WINDOW w AS (PARTITION BY vid ORDER BY time_s, seq)
 )

@@ -11,6 +11,6 @@ SELECT vid, min(time_s) AS time1, max(time_s) AS time2, any_value(xway) AS xway,
        any_value(dir) AS dir, arg_min(pos, time_s) AS first_pos, arg_max(pos, time_s) AS last_pos,
        count(*) AS n_reports
 FROM (
-  SELECT *, count(*) FILTER (NOT wrong) OVER (PARTITION BY vid ORDER BY time_s) AS run_no FROM marked
+  SELECT *, count_if(NOT wrong) OVER (PARTITION BY vid ORDER BY time_s) AS run_no FROM marked
 )
 GROUP BY vid, run_no HAVING n_reports >= 4

@@ -12,7 +12,7 @@ WITH in_zone AS (
          arg_max(xway, seq) AS xway, arg_max(dir, seq) AS dir,
          avg(spd) AS avg_spd, count(DISTINCT seg) AS n_segs
   FROM (
-    SELECT *, count(*) FILTER (is_break) OVER w AS visit_no
+    SELECT *, count_if(is_break IS TRUE) OVER w AS visit_no
     FROM breaks
     WINDOW w AS (PARTITION BY zone_id, vid ORDER BY time_s, seq)
   )

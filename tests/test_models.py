@@ -137,7 +137,8 @@ def test_driving_styles_are_tight_and_ordered(small):
 
 
 @pytest.mark.parametrize("speeds", [[50], [50, 60], [20, 50, 51, 95]])
-def test_few_distinct_drivers_each_get_a_style(spark, speeds):
-    feed = [report(0, vid, spd=spd) for vid, spd in enumerate(speeds + speeds[:1] * 500)]
+@pytest.mark.parametrize("copies", [0, 500])
+def test_few_distinct_habits_each_get_a_style(spark, speeds, copies):
+    feed = [report(0, vid, spd=spd) for vid, spd in enumerate(speeds + speeds[:1] * copies)]
     styles = driving_style_clusters(reports(spark, feed)).select("style_no", "avg_spd").distinct()
     assert_same_rows(styles, enumerate(map(float, speeds)))
