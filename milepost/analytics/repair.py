@@ -4,8 +4,6 @@ Reports are first sorted into tracks of one physical vehicle each. Each track th
 own doubtful values from the sound ones around them.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -37,6 +35,9 @@ _FT_PER_JITTER_S = 50
 _FASTEST_MPH = 150
 _SPEED_TOLERANCE_MPH = 5
 
+_REPAIRED = [*CARRIAGEWAY, "pos", "spd"]
+_STATE = ["time_s", *_REPAIRED]
+
 
 def track_repair(reports: DataFrame) -> DataFrame:
     """One row per distinct report, with its track and the estimated true place and speed.
@@ -56,10 +57,9 @@ def track_repair(reports: DataFrame) -> DataFrame:
         _followed_vehicles(sightings.join(shared_ids, "vid", "semi"))
     )
 
-    fields = [*CARRIAGEWAY, "pos", "spd"]
-    tracks = tracks.withColumns({f"reported_{name}": F.col(name) for name in fields})
+    tracks = tracks.withColumns({f"reported_{name}": F.col(name) for name in _REPAIRED})
     changed = [
-        F.when(~F.col(name).eqNullSafe(F.col(f"reported_{name}")), name) for name in fields
+        F.when(~F.col(name).eqNullSafe(F.col(f"reported_{name}")), name) for name in _REPAIRED
     ]
     return (
         tracks.transform(_without_faults)
@@ -70,7 +70,7 @@ def track_repair(reports: DataFrame) -> DataFrame:
             "vid",
             "track_id",
             "time_s",
-            *fields,
+            *_REPAIRED,
             "reported_pos",
             "reported_spd",
             F.concat_ws(",", *changed).alias("repairs"),
@@ -171,21 +171,22 @@ def _possible_successors(sightings: DataFrame) -> DataFrame:
 
 def _without_faults(tracks: DataFrame) -> DataFrame:
     """Outvote a stray road or direction, and blank impossible or frozen positions and speeds."""
+    before, here, after = F.col("before"), F.struct(*_STATE), F.col("after")
 
     def outvoted(name: str) -> Column:
-        return F.when(_before(name) == _after(name), _before(name)).otherwise(F.col(name))
+        return F.when(before[name] == after[name], before[name]).otherwise(here[name])
 
-    def too_fast(a: Callable[[str], Column], b: Callable[[str], Column]) -> Column:
-        reach_ft = _ft_per_s(F.lit(_FASTEST_MPH)) * distance(a("time_s"), b("time_s"))
-        return distance(a("pos"), b("pos")) > reach_ft
+    def too_fast(a: Column, b: Column) -> Column:
+        reach_ft = _ft_per_s(F.lit(_FASTEST_MPH)) * distance(a.time_s, b.time_s)
+        return distance(a.pos, b.pos) > reach_ft
 
-    is_spike = too_fast(_before, F.col) & too_fast(F.col, _after) & ~too_fast(_before, _after)
-    is_frozen = (F.col("pos") == _before("pos")) & (F.least("spd", _before("spd")) > 0)
-    return tracks.withColumns(
+    is_spike = too_fast(before, here) & too_fast(here, after) & ~too_fast(before, after)
+    is_frozen = (here.pos == before.pos) & (here.spd > 0) & (before.spd > 0)
+    return _with_neighbours(tracks).withColumns(
         {
             **{name: outvoted(name) for name in CARRIAGEWAY},
-            "pos": F.when(~is_on_road() | is_spike | is_frozen, None).otherwise(F.col("pos")),
-            "spd": F.when(has_plausible_speed(), F.col("spd")),
+            "pos": F.when(~is_on_road() | is_spike | is_frozen, None).otherwise(here.pos),
+            "spd": F.when(has_plausible_speed(), here.spd),
         }
     )
 
@@ -196,7 +197,8 @@ def _fill_positions(tracks: DataFrame) -> DataFrame:
     Between two sound positions on one carriageway, that distance is scaled to fit them. With a
     sound position on one side only, it is laid off from there.
     """
-    driven_ft = _ft_per_s(F.coalesce(_before("spd"), "spd")) * distance("time_s", _before("time_s"))
+    speed = F.coalesce(F.lag("spd").over(_track()), "spd")
+    driven_ft = _ft_per_s(speed) * distance("time_s", F.lag("time_s").over(_track()))
     fix = F.when(F.col("pos").isNotNull(), F.struct("odometer", "pos", *CARRIAGEWAY))
     forwards = _track().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     backwards = forwards.orderBy(F.desc("time_s"), F.desc("seq"))
@@ -211,28 +213,32 @@ def _fill_positions(tracks: DataFrame) -> DataFrame:
         last.pos + share * (following.pos - last.pos),
         *[end.pos + heading() * (F.col("odometer") - end.odometer) for end in (last, following)],
     )
-    on_road = F.when(estimate.between(0, ROAD_FT - 1), F.round(estimate).cast("int"))
+    on_road = F.when(F.col("estimate").between(0, ROAD_FT - 1), F.round("estimate").cast("int"))
     return (
         tracks.withColumn("driven_ft", F.zeroifnull(driven_ft))
         .withColumn("odometer", F.sum("driven_ft").over(forwards))
         .withColumn("last_fix", F.last(fix, True).over(forwards))
         .withColumn("next_fix", F.last(fix, True).over(backwards))
+        .withColumn("estimate", F.when(F.col("pos").isNull(), estimate))
         .withColumn("pos", F.coalesce("pos", on_road))
     )
 
 
 def _reconcile_motion(tracks: DataFrame) -> DataFrame:
     """Let the positions overrule a direction or a speed that contradicts them."""
-    step_in, step_out = wide("pos") - _before("pos"), wide(_after("pos")) - F.col("pos")
-    implied = mph(F.try_divide(F.abs(step_out), distance(_after("time_s"), "time_s")))
-    implied = F.when((_after("xway") == F.col("xway")) & (implied <= _FASTEST_MPH), implied)
-    is_off = F.col("spd").isNull() | (F.abs(implied - F.col("spd")) > _SPEED_TOLERANCE_MPH)
+    before, here, after = F.col("before"), F.struct(*_STATE), F.col("after")
+    step_in, step_out = wide(here.pos) - before.pos, wide(after.pos) - here.pos
+    speed = mph(F.try_divide(F.abs(step_out), distance(after.time_s, here.time_s)))
+    is_credible = (after.xway == here.xway) & (speed <= _FASTEST_MPH)
+
+    implied = F.col("implied_spd")
+    is_off = here.spd.isNull() | (F.abs(implied - here.spd) > _SPEED_TOLERANCE_MPH)
     is_steady = implied.isNotNull() & (step_in * step_out > 0)
-    return tracks.withColumns(
-        {
-            "dir": F.when(is_steady, (step_out < 0).cast("int")).otherwise(F.col("dir")),
-            "spd": F.when(is_off, F.round(implied).cast("int")).otherwise(F.col("spd")),
-        }
+    return (
+        _with_neighbours(tracks)
+        .withColumn("implied_spd", F.when(is_credible, speed))
+        .withColumn("dir", F.when(is_steady, (step_out < 0).cast("int")).otherwise(here.dir))
+        .withColumn("spd", F.when(is_off, F.round(implied).cast("int")).otherwise(here.spd))
     )
 
 
@@ -240,12 +246,11 @@ def _track() -> WindowSpec:
     return Window.partitionBy("track_id").orderBy("time_s", "seq")
 
 
-def _before(name: str) -> Column:
-    return F.lag(name).over(_track())
-
-
-def _after(name: str) -> Column:
-    return F.lead(name).over(_track())
+def _with_neighbours(tracks: DataFrame) -> DataFrame:
+    state = F.struct(*_STATE)
+    return tracks.withColumns(
+        {"before": F.lag(state).over(_track()), "after": F.lead(state).over(_track())}
+    )
 
 
 def _ft_per_s(speed_mph: Column) -> Column:

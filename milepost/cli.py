@@ -2,25 +2,53 @@
 
 import argparse
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.analytics.parsing import parse_lines
+from milepost.incremental.average_speeds import StoredAverageSpeeds
+from milepost.incremental.corrections import CorrectedReports
+from milepost.incremental.registrations import RegistrationHistory
 from milepost.jobs.ingest import run_ingest_job
 from milepost.jobs.strict_files import run_strict_file_job
 from milepost.jobs.traffic import InvalidLineError, TrafficStream, run_traffic_job
 from milepost.jobs.words import run_word_count_job
 from milepost.plans import catalog
 from milepost.session import job_session
+from milepost.sources.tables import SCHEMAS, stream_rows
 from milepost.sources.text_files import number_lines, read_lines, socket_lines, stream_lines
+from milepost.streaming.accidents import Accidents, AccidentWarnings
+from milepost.streaming.corridor import AverageSpeeds, LateReports
+from milepost.streaming.ingest import ReportIngest
 from milepost.streaming.job import StreamJob
-from milepost.streaming.words import RunningWordCounts
+from milepost.streaming.reports import LastPositions, SegmentSpeeds, SilentVehicles, SpeedFines
+from milepost.streaming.words import FrequentWords, RunningWordCounts, WordTotals
 
 LineSource = Callable[[SparkSession, int | None], DataFrame]
 
+# The jobs and tables that take typed rows, each with the table whose schema those rows have.
+STREAMS = {
+    "speed-fines": (SpeedFines, "position_reports"),
+    "accidents": (Accidents, "position_reports"),
+    "average-speeds": (AverageSpeeds, "position_reports"),
+    "late-reports": (LateReports, "position_reports"),
+    "accident-warnings": (AccidentWarnings, "position_reports"),
+    "silent-vehicles": (SilentVehicles, "position_reports"),
+    "last-positions": (LastPositions, "position_reports"),
+    "segment-speeds": (SegmentSpeeds, "position_reports"),
+    "ingest": (ReportIngest, "report_lines"),
+    "word-totals": (WordTotals, "text_lines"),
+    "frequent-words": (FrequentWords, "text_lines"),
+}
+LOADED_TABLES = {
+    "corrected-reports": (CorrectedReports, "position_reports"),
+    "average-speeds": (StoredAverageSpeeds, "position_reports"),
+    "registration-history": (RegistrationHistory, "vehicle_registrations"),
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The status is 1 if it refused some input, and 2 for wrong arguments."""
@@ -73,6 +101,19 @@ def _running_word_count(args: argparse.Namespace) -> None:
     _follow(RunningWordCounts(spark, args.output, "csv"), args.input(spark, args.max_files), args)
 
 
+def _stream(args: argparse.Namespace) -> None:
+    """Run one live job on Parquet files as they arrive in a folder."""
+    spark, (job_class, table) = job_session(), STREAMS[args.name]
+    rows = stream_rows(spark, args.input, SCHEMAS[table], args.max_files)
+    _follow(job_class(spark, args.output), rows, args)
+
+
+def _load(args: argparse.Namespace) -> None:
+    """Apply one load, a Parquet file or folder, to an incremental table."""
+    spark, (table_class, table) = job_session(), LOADED_TABLES[args.name]
+    table_class(spark, args.output).apply(spark.read.schema(SCHEMAS[table]).parquet(args.input))
+
+
 def _query(args: argparse.Namespace) -> None:
     """Run a named query on a folder of stored tables."""
     result = catalog()[args.name](job_session(), args.data_dir)
@@ -89,11 +130,11 @@ def _list(args: argparse.Namespace) -> None:
 
 
 def _follow(job: StreamJob, stream: DataFrame, args: argparse.Namespace) -> None:
-    if not (args.drain or args.finish):
-        for query in job.start(stream):
-            query.awaitTermination()
-        return
-    job.drain(stream)
+    if args.drain or args.finish:
+        job.drain(stream)
+    else:
+        job.start(stream, processingTime=f"{args.every} seconds")
+        job.spark.streams.awaitAnyTermination()
     if args.finish:
         job.finish()
 
@@ -111,31 +152,34 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="milepost", description=__doc__)
     commands = parser.add_subparsers(metavar="COMMAND", required=True)
 
-    def command(name: str, run: Callable) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable, names: Collection[str] = ()) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
+        if names:
+            added.add_argument("name", choices=names, metavar="name", help=", ".join(names))
         return added
 
-    def job(name: str, run: Callable, input_type: Callable = str) -> argparse.ArgumentParser:
-        added = command(name, run)
-        added.add_argument("input", type=input_type, help="where the lines come from")
+    def with_paths(added: argparse.ArgumentParser, input_type: Callable = str) -> None:
+        added.add_argument("input", type=input_type, help="where the input comes from")
         added.add_argument("output", help="folder for the outputs")
-        return added
 
-    def streaming_job(name: str, run: Callable, input_type: Callable = str) -> None:
-        added = job(name, run, input_type)
+    def with_stream(added: argparse.ArgumentParser, input_type: Callable = str) -> None:
+        with_paths(added, input_type)
         added.add_argument("--max-files", type=int, help="the most files in one micro-batch")
+        added.add_argument("--every", type=int, default=1, help="seconds between micro-batches")
         added.add_argument("--drain", action="store_true", help="stop when all input is processed")
         added.add_argument("--finish", action="store_true", help="drain, then emit open results")
 
-    job("traffic", _traffic).add_argument(
-        "--strict", action="store_true", help="fail on an invalid line instead of setting it aside"
-    )
-    streaming_job("traffic-stream", _traffic_stream)
-    job("traffic-per-file", _traffic_per_file)
-    job("ingest", _ingest)
-    job("word-count", _word_count)
-    streaming_job("running-word-count", _running_word_count, _line_source)
+    traffic = command("traffic", _traffic)
+    traffic.add_argument("--strict", action="store_true", help="fail on the first invalid line")
+    with_paths(traffic)
+    with_stream(command("traffic-stream", _traffic_stream))
+    with_paths(command("traffic-per-file", _traffic_per_file))
+    with_paths(command("ingest", _ingest))
+    with_paths(command("word-count", _word_count))
+    with_stream(command("running-word-count", _running_word_count), _line_source)
+    with_stream(command("stream", _stream, STREAMS))
+    with_paths(command("load", _load, LOADED_TABLES))
 
     query = command("query", _query)
     query.add_argument("name", choices=catalog(), metavar="name", help="see the list command")

@@ -20,6 +20,7 @@ class Output:
         return f"{folder}/{self.name}.csv"
 
 
+# The file names that consumers of the results expect.
 SPEED_FINES = Output("speedfines", detectors.SPEED_FINE_SCHEMA, detectors.speed_fines)
 ACCIDENTS = Output("accidents", detectors.ACCIDENT_SCHEMA, detectors.accidents)
 AVERAGE_SPEEDS = Output("avgspeedfines", detectors.AVERAGE_SPEED_SCHEMA, detectors.average_speeds)

@@ -3,7 +3,6 @@
 Unless stated otherwise, the inputs must meet the conditions of `blocks.cut_hot_keys`.
 """
 
-import functools
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -38,19 +37,17 @@ def count_windows(
     if size < 1:
         raise ValueError("a window holds at least one row")
     window = Window.partitionBy(*keys, BLOCK).orderBy(*order)
+    lags: dict[str, Column] = {}
 
-    @functools.cache
     def values(name: str) -> list[Column]:
-        return [F.lag(name, n).over(window) for n in range(size - 1, 0, -1)] + [F.col(name)]
+        earlier = {f"_{name}_{n}": F.lag(name, n).over(window) for n in range(size - 1, 0, -1)}
+        lags.update(earlier)
+        return [F.col(column) for column in (*earlier, name)]
 
     # Borrowed rows come first in their block, so none of them ends a full window.
-    is_full = values(order[0])[0].isNotNull()
-    return (
-        _with_lead_in(rows, keys, order, size - 1)
-        .select(*summarize(values), is_full.alias("_full"))
-        .where("_full")
-        .drop("_full")
-    )
+    is_full, summary = values(order[0])[0].isNotNull(), summarize(values)
+    lent = _with_lead_in(rows, keys, order, size - 1)
+    return lent.withColumns(lags).where(is_full).select(*summary)
 
 
 def with_previous(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from milepost.operators.ranges import broadcast_if_small
 from milepost.sources.folders import Folder
 from milepost.sources.scratch import materialize
+from milepost.sources.tables import arriving_files
 
 _SPLIT = ["file_name", "split_start"]
 
@@ -23,10 +24,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_lines(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """Like `read_lines`, for files as they appear, at most `max_files` per micro-batch."""
-    reader = spark.readStream.option("recursiveFileLookup", True)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return _with_origin(reader.text(folder), folder)
+    return _with_origin(arriving_files(spark, max_files).text(folder), folder)
 
 
 def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:

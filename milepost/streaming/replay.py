@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame
 from milepost.sources.folders import Folder
 from milepost.sources.parallel import in_parallel
 from milepost.sources.scratch import scratch_path
+from milepost.sources.tables import stream_rows
 from milepost.sources.text_files import stream_lines, write_lines
 from milepost.streaming.job import StreamJob
 
 
 def replay_rows(job: StreamJob, arrivals: Sequence[DataFrame]) -> DataFrame:
     """Deliver each arrival as Parquet files and return the job's final result."""
-    reader = job.spark.readStream.schema(arrivals[0].schema).option("recursiveFileLookup", True)
-    return _replay(job, arrivals, lambda rows, path: rows.write.parquet(path), reader.parquet)
+    watch = partial(stream_rows, job.spark, schema=arrivals[0].schema)
+    return _replay(job, arrivals, lambda rows, path: rows.write.parquet(path), watch)
 
 
 def replay_lines(job: StreamJob, arrivals: Sequence[DataFrame]) -> DataFrame:

@@ -98,7 +98,7 @@ def assert_same_rows(actual, expected) -> None:
     """Compare as multisets, allowing for rounding in floating-point columns."""
     actual, expected = rows_of(actual), rows_of(expected)
     for got, wanted in zip(actual, expected):
-        if not all(map(_same_value, got, wanted)):
+        if len(got) != len(wanted) or not all(map(_same_value, got, wanted)):
             assert got == wanted
     assert len(actual) == len(expected)
 

@@ -5,9 +5,10 @@ from pathlib import Path
 import pytest
 
 from milepost.cli import main
+from milepost.incremental.corrections import CorrectedReports
 from milepost.plans import catalog
 from milepost.sources.text_files import socket_lines
-from tests.support import as_line, assert_same_rows, passage, report, standstill
+from tests.support import as_line, assert_same_rows, passage, report, reports, standstill
 
 FEED = [as_line(row) for row in [*standstill(0, 2), report(0, 3, spd=95, seg=7), *passage(0)]]
 FINDINGS = {
@@ -112,6 +113,19 @@ def test_running_word_count_resumes(inbox, output):
     assert lines_in(output) == ["a,1", "a,2", "a,3", "b,1"]
 
 
+def test_a_single_live_job_on_typed_rows(spark, inbox, output):
+    reports(spark, passage(0)).write.parquet(str(inbox / "delivery"))
+    assert run("stream", "average-speeds", "--finish", inbox, output) == 0
+    assert_same_rows(spark.read.parquet(str(output)).drop("batch"), [(0, 120, 1, 0, 0, 50.0)])
+
+
+def test_a_load_given_twice_counts_once(spark, inbox, output):
+    reports(spark, passage(0)).write.parquet(str(inbox / "load"))
+    for _ in range(2):
+        assert run("load", "corrected-reports", inbox / "load", output) == 0
+    assert_same_rows(CorrectedReports(spark, output).read().select("n_received"), [(1,)] * 5)
+
+
 def test_a_socket_is_a_stream_of_lines(spark):
     lines = socket_lines(spark, "localhost", 9999)
     assert lines.isStreaming and lines.columns == ["line"]
