@@ -21,18 +21,25 @@ from milepost.sources.scratch import materialize
 def collision_pairs(episodes: DataFrame) -> DataFrame:
     """Pairs of vehicles that stood at one spot at the same time.
 
-    Two periods overlap exactly if one begins within the other, so no other pair is ever formed.
+    Two periods overlap exactly if one begins within the other. A vehicle's identical periods are
+    looked up once, so the work follows the size of the result.
     """
     spot = [*CARRIAGEWAY, "pos"]
-    stop = F.struct("episode_id", "vid", "time1", "time2")
-    arrivals = episodes.select(*spot, stop.alias("later"))
-    standing = episodes.select(*spot, stop.alias("earlier"))
+    stops = episodes.select(*spot, F.struct("time1", "time2", "vid").alias("stay"), "episode_id")
+    stays = stops.drop("episode_id").distinct()
+    arrivals, standing = stays.toDF(*spot, "later"), stays.toDF(*spot, "earlier")
+
     later, earlier = F.col("later"), F.col("earlier")
-    a, b = F.least(later, earlier), F.greatest(later, earlier)
+    parties = [
+        F.struct(F.col(f"{side}_id").alias("episode_id"), f"{side}.vid")
+        for side in ("earlier", "later")
+    ]
+    a, b = F.least(*parties), F.greatest(*parties)
     return (
         join_on_tiles(arrivals, standing, spot, "later.time1", "earlier.time1", "earlier.time2")
-        .where(earlier.vid != later.vid)
-        .where((earlier.time1 < later.time1) | (earlier.episode_id < later.episode_id))
+        .where((earlier < later) & (earlier.vid != later.vid))
+        .join(stops.toDF(*spot, "earlier", "earlier_id"), [*spot, "earlier"])
+        .join(stops.toDF(*spot, "later", "later_id"), [*spot, "later"])
         .select(
             a.episode_id.alias("episode_a"),
             b.episode_id.alias("episode_b"),

@@ -17,8 +17,10 @@ _CELL_FT = SEGMENT_FT // 4
 # Not every vehicle reports, so a queue may show holes of this length and duration.
 _HOLE_FT = SEGMENT_FT // 2
 _HOLE_S = MINUTE_S
+# Free-flowing traffic at most this far behind a jam shows that the jam really ends there.
+_SIGHT_FT = SEGMENT_FT
 # The tail's speed is fitted over this much time before and after each minute.
-_TREND_S = 2 * MINUTE_S
+_TREND_S = 4 * MINUTE_S
 
 
 def queue_tail_tracking(reports: DataFrame, below_mph: int = 35) -> DataFrame:
@@ -26,8 +28,12 @@ def queue_tail_tracking(reports: DataFrame, below_mph: int = 35) -> DataFrame:
 
     A jam is a stretch on which at least two vehicles average under `below_mph` in one minute. It
     continues the latest earlier jam that it overlaps most, and such a chain is a queue, named by
-    the least `seq` in its first jam. `tail_upstream_mph` is negative while the queue clears from
-    behind or rolls forward, and null if it was seen in one minute only.
+    the least `seq` in its first jam.
+
+    The last slow report marks the tail only if faster traffic is seen close behind it
+    (`tail_seen`). Otherwise that vehicle may just be rolling on through the queue, so the tail is
+    taken to be at least as far back as when it was last seen. `tail_upstream_mph` is fitted to the
+    sightings alone. It is negative while the queue shrinks, and null with fewer than two of them.
     """
     jams = materialize(_jams(reports, below_mph))
     origins = forest_roots(_continuations(jams)).withColumnRenamed("node", "jam_id")
@@ -37,8 +43,9 @@ def queue_tail_tracking(reports: DataFrame, below_mph: int = 35) -> DataFrame:
         .agg(*M.aggregates(M.of_pieces(_jam_measures())))
     )
     queue = Window.partitionBy("queue_id").orderBy("from_s")
-    around = queue.rangeBetween(-_TREND_S, _TREND_S)
-    return minutes.select(
+    sighting = F.when(F.col("tail_seen"), F.col("tail"))
+    upstream = F.regr_slope(-sighting, "from_s").over(queue.rangeBetween(-_TREND_S, _TREND_S))
+    return minutes.withColumn("tail", F.least("tail", F.last(sighting, True).over(queue))).select(
         "queue_id",
         *CARRIAGEWAY,
         "from_s",
@@ -48,11 +55,12 @@ def queue_tail_tracking(reports: DataFrame, below_mph: int = 35) -> DataFrame:
         (F.col("head") - F.col("tail")).alias("length_ft"),
         "n_reports",
         mean_speed(),
-        mph(F.regr_slope(-F.col("tail"), "from_s").over(around)).alias("tail_upstream_mph"),
+        "tail_seen",
+        mph(upstream).alias("tail_upstream_mph"),
     )
 
 
-def _jam_measures() -> M.Measures:
+def _cell_measures() -> M.Measures:
     return {
         "jam_id": M.least("seq"),
         "tail": M.least(along("pos")),
@@ -64,21 +72,29 @@ def _jam_measures() -> M.Measures:
     }
 
 
+def _jam_measures() -> M.Measures:
+    at_tail = M.Measure(F.col("tail_seen"), lambda seen: F.min_by(seen, "tail"))
+    return {**_cell_measures(), "tail_seen": at_tail}
+
+
 def _jams(reports: DataFrame, below_mph: int) -> DataFrame:
     """Slow quarter miles of each minute, merged along the road. A road has 400 of them."""
+    snapshot = [*CARRIAGEWAY, "from_s"]
     in_traffic = F.col("dir").isin(0, 1) & (F.col("lane") != EXIT_LANE)
-    measures = _jam_measures()
+    is_slow = mean_speed() < below_mph
+    free_until = F.lag(F.when(~is_slow, F.col("head")))
+    free_behind_ft = F.col("tail") - free_until.over(Window.partitionBy(*snapshot).orderBy("tail"))
     slow_cells = (
         reports.where(in_traffic & is_on_road() & has_plausible_speed())
-        .groupBy(
-            *CARRIAGEWAY, slot_start(length_s=MINUTE_S).alias("from_s"), floor_div("pos", _CELL_FT)
-        )
-        .agg(*M.aggregates(measures))
-        .where(mean_speed() < below_mph)
+        .withColumn("from_s", slot_start(length_s=MINUTE_S))
+        .groupBy(*snapshot, floor_div("pos", _CELL_FT))
+        .agg(*M.aggregates(_cell_measures()))
+        .withColumn("tail_seen", F.coalesce(free_behind_ft <= _SIGHT_FT, F.lit(False)))
+        .where(is_slow)
     )
     ends = ("tail", "head")
-    others = {name: measure for name, measure in measures.items() if name not in ends}
-    return merge_spans(slow_cells, [*CARRIAGEWAY, "from_s"], _HOLE_FT, others, ends).where(
+    others = {name: measure for name, measure in _jam_measures().items() if name not in ends}
+    return merge_spans(slow_cells, snapshot, _HOLE_FT, others, ends).where(
         F.col("least_vid") < F.col("greatest_vid")
     )
 

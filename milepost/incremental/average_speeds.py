@@ -16,7 +16,7 @@ class StoredAverageSpeeds(LoadedTable):
     """Stores the totals of all visits, incomplete ones too, so no old report is ever read again."""
 
     schema = VISIT_SCHEMA
-    keys = ["vid", "time1"]
+    keys = ["time1", "vid"]
     arrival = "seq"
 
     def __init__(self, spark: SparkSession, folder: str, corridor: Corridor = CORRIDOR):
@@ -33,8 +33,11 @@ class StoredAverageSpeeds(LoadedTable):
             (F.min(wide("time1")) - gap_s).alias("from_s"),
             (F.max(wide("time2")) + gap_s).alias("to_s"),
         )
+        # A visit only ever grows, so its older versions cannot pass where the newest does not.
+        (earliest_s,) = reach.agg(F.min("from_s")).first()
+        recent = F.col("time2") >= F.lit(earliest_s)
         touched = (
-            self.table.read(matching=reach.select("vid"))
+            self.table.read(matching=reach.select("vid"), where=recent)
             .join(reach, "vid")
             .where((F.col("time2") >= F.col("from_s")) & (F.col("time1") <= F.col("to_s")))
             .drop("from_s", "to_s")

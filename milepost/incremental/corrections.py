@@ -13,14 +13,14 @@ class CorrectedReports(LoadedTable):
         "vid BIGINT, time_s INT, seq BIGINT, spd INT, xway BIGINT, lane INT, dir INT, seg INT,"
         " pos INT, first_seq BIGINT, n_received BIGINT"
     )
-    keys = ["vid", "time_s"]
+    keys = ["time_s", "vid"]
     arrival = "seq"
 
     def changes(self, load: DataFrame) -> tuple[DataFrame, None]:
         # The time range lets Parquet skip the history that the load cannot touch.
         from_s, to_s = load.agg(F.min("time_s"), F.max("time_s")).first()
-        stored = self.table.read(matching=load.select(*self.keys).distinct()).where(
-            F.col("time_s").between(from_s, to_s)
+        stored = self.table.read(
+            matching=load.select(*self.keys).distinct(), where=F.col("time_s").between(from_s, to_s)
         )
         arrived = load.withColumns({"first_seq": F.col("seq"), "n_received": F.lit(1)})
         values = ["spd", "xway", "lane", "dir", "seg", "pos"]

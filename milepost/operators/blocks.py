@@ -43,6 +43,8 @@ def cut_hot_keys(
     columns must be integers, booleans or strings, never null, and must together identify a row.
     `rows` is counted and sampled here, so it should be a stored table or a cheap view of one.
     """
+    if rows.isStreaming:
+        raise ValueError("this needs a table; for a stream, use a job from milepost.streaming")
     uncut = Blocks(rows.withColumns({BLOCK: F.lit(0), IS_CUT: F.lit(False)}), has_seams=False)
     n_rows = rows.count()
     block_rows = max(_block_rows(rows, n_rows), min_rows)

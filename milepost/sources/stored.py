@@ -9,7 +9,7 @@ import uuid
 from collections import deque
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -84,6 +84,7 @@ class KeyedTable:
     in the ledger. So a write that is stopped midway is never seen, and a version that exists is
     never applied twice. Readers take each key from its newest folder. To keep the folders few,
     every `fanout` versions are folded into one, every `fanout` of those again, and so on.
+    Folded files are sorted by `keys`, so a range filter on the first key skips most of them.
     """
 
     def __init__(
@@ -106,14 +107,21 @@ class KeyedTable:
         self._written: set[_Part] = set()
         self.ledger = Ledger(spark, self._folder.child("ledger"), history)
 
-    def read(self, version: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def read(
+        self,
+        version: int | None = None,
+        matching: DataFrame | None = None,
+        where: Column | None = None,
+    ) -> DataFrame:
         """The table as of a version, by default the latest.
 
-        `matching` holds values of some key columns. It selects the rows with those values before
-        their versions are compared.
+        `matching`, with values of some key columns, and `where` select rows before their versions
+        are compared. So if a row meets `where`, all its later versions must meet it too.
         """
         parts = self._parts(self.ledger.latest() if version is None else version)
         rows = self._scan(parts)
+        if where is not None:
+            rows = rows.where(where)
         if matching is not None:
             rows = rows.join(matching, matching.columns, "semi")
         if len(parts) > 1:
@@ -135,6 +143,7 @@ class KeyedTable:
         older = [part for part in parts if part.version <= version - folded_versions]
         if folded := parts[len(older) :]:
             changes = self._newest(self._scan(folded).union(changes))
+            changes = changes.sortWithinPartitions(*self._keys)
         self._commit(changes, version, older, note)
 
     def replace(self, rows: DataFrame, version: int, **note) -> None:

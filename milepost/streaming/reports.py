@@ -82,7 +82,7 @@ class SegmentSpeeds(LiveTableJob):
         "xway BIGINT, dir INT, seg INT, from_s BIGINT, n_reports BIGINT, n_fines BIGINT,"
         " avg_spd DOUBLE, min_spd INT"
     )
-    keys = [*PLACE, "from_s"]
+    keys = ["from_s", *PLACE]
 
     def transform(self, stream: DataFrame) -> DataFrame:
         window = F.window(event_time(), f"{SLOT_S} seconds", f"{MINUTE_S} seconds")

@@ -79,8 +79,9 @@ def test_a_growing_queue_is_followed_upstream(spark, direction):
     # Every 30 s one more vehicle stops 440 ft behind the last, so the tail moves back at 10 mph.
     upstream = 2 * direction - 1
     feed = standstill(0, 99, n=40, pos=100_000, dir=direction) + cruise(0, 98, 300_000, 60)
-    for vid in range(40):
+    for vid in range(42):
         pos = 200_000 + upstream * 440 * vid
+        feed.append(report(30 * vid - 30, vid, spd=60, pos=pos + upstream * 2640, dir=direction))
         feed += standstill(30 * vid, vid, n=40 - vid, pos=pos, dir=direction)
 
     minutes = queue_tail_tracking(reports(spark, feed)).orderBy("from_s").collect()
@@ -92,6 +93,16 @@ def test_a_growing_queue_is_followed_upstream(spark, direction):
         assert minute.tail_upstream_mph == pytest.approx(10)
 
 
+def test_an_unseen_tail_does_not_roll_on_with_the_last_vehicles(spark):
+    feed = cruise(0, 1, 100_000, 20, n=8) + cruise(0, 2, 100_500, 20, n=8)
+    feed.append(report(0, 3, spd=70, pos=97_000))
+    tails = queue_tail_tracking(reports(spark, feed))
+    assert_same_rows(
+        tails.select("from_s", "tail_pos", "tail_seen", "tail_upstream_mph"),
+        [(from_s, 100_000, from_s == 0, None) for from_s in range(0, 240, 60)],
+    )
+
+
 def test_queues_apart_in_place_or_time_stay_apart(spark):
     sites = [(0, 10_000), (0, 50_000), (3600, 10_000)]
     feed = [
