@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from milepost.analytics.corridor import is_complete, mean_speed, visits
 from milepost.functions.numbers import wide
 from milepost.functions.road import is_speeding
+from milepost.operators.combine import stacked
 from milepost.operators.windows import WindowValues, count_windows
 from milepost.rules import CORRIDOR, SPEED_LIMIT, STOP_REPORTS, Corridor
 
@@ -83,10 +84,10 @@ def report_count_windows(reports: DataFrame, size: int = STOP_REPORTS) -> DataFr
 
 def vehicle_scorecard(reports: DataFrame) -> DataFrame:
     """What the three detectors found for each vehicle."""
-    findings = (
-        reports.select("vid", is_speeding().alias("fined"))
-        .unionByName(accidents(reports).select("vid", "pos"), allowMissingColumns=True)
-        .unionByName(average_speeds(reports).select("vid", "avg_spd"), allowMissingColumns=True)
+    findings = stacked(
+        reports.select("vid", is_speeding().alias("fined")),
+        accidents(reports).select("vid", "pos"),
+        average_speeds(reports).select("vid", "avg_spd"),
     )
     return findings.groupBy("vid").agg(
         F.count("fined").alias("n_reports"),

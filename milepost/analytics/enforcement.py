@@ -20,6 +20,7 @@ from milepost.functions.numbers import distance, floor_div, wide
 from milepost.functions.report_line import FIELDS
 from milepost.functions.road import CARRIAGEWAY, PLACE, is_speeding, mph
 from milepost.operators import measures as M
+from milepost.operators.combine import stacked
 from milepost.operators.ranges import join_on_grid
 from milepost.operators.ranking import top_rows
 from milepost.operators.runs import first, last, runs
@@ -229,7 +230,7 @@ def speed_limit_sweep(reports: DataFrame, limits: Sequence[int] = range(50, 101,
         )
 
     return (
-        per_vehicle.unionByName(passages, allowMissingColumns=True)
+        stacked(per_vehicle, passages)
         .groupBy("xway")
         .agg(F.array(*map(outcome, limits)).alias("outcomes"))
         .select("xway", F.inline("outcomes"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from milepost.functions.numbers import distance, floor_div, wide
 from milepost.functions.road import CARRIAGEWAY, along
 from milepost.operators import measures as M
+from milepost.operators.combine import stacked
 from milepost.operators.graph import forest_roots, with_component
 from milepost.operators.groups import with_group_totals
 from milepost.operators.ranking import top_rows
@@ -133,7 +134,7 @@ def _parents(episodes: DataFrame, reach_ft: int) -> DataFrame:
     )
     is_probe = F.col("candidate").isNull()
     answers = (
-        candidates.unionByName(probes, allowMissingColumns=True)
+        stacked(candidates, probes)
         .withColumn("nearest", F.last("candidate", True).over(passed))
         .withColumn("second", F.last(F.when(~is_probe, F.col("nearest")), True).over(passed))
         .where(is_probe & F.col("nearest").isNotNull())

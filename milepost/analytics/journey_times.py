@@ -1,4 +1,4 @@
-"""End-to-end travel times, from the speeds that a driver would meet on the way."""
+"""End-to-end travel times, from the speeds that a vehicle would meet on the way."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

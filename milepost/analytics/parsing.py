@@ -9,7 +9,7 @@ REJECT_SCHEMA = "line_no BIGINT, file_name STRING, line STRING, reason STRING, f
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Judge the `line` of every row, keeping all rows and other columns.
+    """Check the `line` of every row, keeping all rows and other columns.
 
     A valid line is replaced by its eight fields. An invalid one keeps its text and gets a `reason`
     ('short', 'not_integer' or 'out_of_range') and the `field_no` at fault.

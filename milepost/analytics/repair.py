@@ -17,7 +17,9 @@ from milepost.functions.road import (
     is_on_road,
     mph,
 )
+from milepost.operators.combine import stacked
 from milepost.operators.graph import forest_roots
+from milepost.operators.ranges import broadcast_if_small
 from milepost.operators.ranking import top_rows
 from milepost.rules import ROAD_FT, SEGMENT_FT, TRIP_GAP_S
 from milepost.sources.scratch import materialize
@@ -53,6 +55,7 @@ def track_repair(reports: DataFrame) -> DataFrame:
         )
     )
     shared_ids = materialize(_shared_ids(sightings))
+    shared_ids = broadcast_if_small(shared_ids, shared_ids.count())
     tracks = _journeys(sightings.join(shared_ids, "vid", "anti")).unionByName(
         _followed_vehicles(sightings.join(shared_ids, "vid", "semi"))
     )
@@ -162,7 +165,7 @@ def _possible_successors(sightings: DataFrame) -> DataFrame:
     nearest = F.least(match("behind"), match("ahead"))
     penalty = F.abs("late_s") * _FT_PER_JITTER_S + (F.col("periods") - 1) * _GATE_FT
     return (
-        located.unionByName(_guesses(sightings), allowMissingColumns=True)
+        stacked(located, _guesses(sightings))
         .withColumns({"behind": last_passed(F.asc("along")), "ahead": last_passed(F.desc("along"))})
         .where(nearest.isNotNull())
         .select("parent", nearest.seq.alias("node"), (nearest.miss_ft + penalty).alias("cost"))

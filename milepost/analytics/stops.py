@@ -11,6 +11,7 @@ from milepost.functions.numbers import floor_div, wide
 from milepost.functions.road import CARRIAGEWAY, PLACE, heading, is_speeding
 from milepost.functions.text import label
 from milepost.operators import measures as M
+from milepost.operators.combine import stacked
 from milepost.operators.ranges import BROADCAST_ROWS, CELL, Grid, broadcast_if_small, join_on_grid
 from milepost.operators.runs import first, last, runs
 from milepost.operators.tiles import join_on_tiles, totals_in_ranges
@@ -183,34 +184,32 @@ def accident_detector_recall(
         stop_runs(reports, min(lengths), {})
         .withColumn("length", F.least("n_reports", F.lit(max(lengths))))
         .groupBy(*stop)
-        .agg(F.count("*").alias("stops"))
+        .agg(F.count("*").alias("n_stops"))
     )
     entries = (
         patrol_logs.where(label("cause").isin(*EMERGENCIES))
         .groupBy(*entry)
-        .agg(F.count_distinct("log_id").alias("entries"))
+        .agg(F.count_distinct("log_id").alias("n_logged"))
     )
     matches = materialize(join_on_tiles(entries, stops, ["vid"], "time_s", "time1", "time2"))
-    tallies = {
-        "n_stops": stops.select("length", "stops"),
-        "n_confirmed": matches.dropDuplicates(stop).select("length", "stops"),
-        "n_logged": entries.select(F.lit(max(lengths)), "entries"),
-        "n_found": matches.groupBy(*entry).agg(F.max("length"), F.max("entries")).drop(*entry),
-    }
-    tallied = None
-    for name, tally in tallies.items():
-        tagged = tally.toDF("length", "n").withColumn("tally", F.lit(name))
-        tallied = tagged if tallied is None else tallied.union(tagged)
+    tallies = stacked(
+        stops,
+        entries.withColumn("length", F.lit(max(lengths))),
+        matches.groupBy(*stop).agg(F.max("n_stops").alias("n_confirmed")),
+        matches.groupBy(*entry).agg(
+            F.max("length").alias("length"), F.max("n_logged").alias("n_found")
+        ),
+    )
 
     def outcome(length: int) -> Column:
-        def total(name: str) -> Column:
-            counts = (F.col("tally") == name) & (F.col("length") >= length)
-            return F.zeroifnull(F.sum(F.when(counts, F.col("n")))).alias(name)
-
-        return F.struct(F.lit(length).alias("min_reports"), *map(total, tallies))
+        totals = [
+            F.zeroifnull(F.sum(F.when(F.col("length") >= length, F.col(name)))).alias(name)
+            for name in ("n_stops", "n_confirmed", "n_logged", "n_found")
+        ]
+        return F.struct(F.lit(length).alias("min_reports"), *totals)
 
     return (
-        tallied.agg(F.array(*map(outcome, lengths)).alias("outcomes"))
+        tallies.agg(F.array(*map(outcome, lengths)).alias("outcomes"))
         .select(F.inline("outcomes"))
         .withColumns(
             {

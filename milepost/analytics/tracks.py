@@ -1,7 +1,5 @@
 """Vehicle tracks on a common clock, and thinned for the archive."""
 
-import functools
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +7,7 @@ from milepost.analytics.steps import keeps_course, with_steps
 from milepost.functions.clock import MINUTE_S
 from milepost.functions.kernels import simplify_spans
 from milepost.functions.numbers import ceil_div, floor_div, wide
+from milepost.operators.combine import stacked
 from milepost.operators.windows import CLOCK_BLOCK
 from milepost.rules import TRIP_GAP_S
 from milepost.sources.scratch import materialize
@@ -101,7 +100,7 @@ def _short_spans(points: DataFrame, tolerance_ft: int, task_points: int) -> Data
             .where(F.col("n_points") > task_points)
         )
         if long_spans.isEmpty():
-            return functools.reduce(DataFrame.unionByName, short, points)
+            return stacked(points, *short)
         short.append(points.join(long_spans, _SPAN, "anti"))
         split = _split_at_worst(points.join(long_spans, _SPAN), tolerance_ft)
         points = materialize(split.select(*points.columns))

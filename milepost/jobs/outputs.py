@@ -1,6 +1,5 @@
 """The published form of the three detectors' results: headerless CSV under fixed names."""
 
-import functools
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -8,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.analytics import detectors
+from milepost.operators.combine import stacked
 
 
 @dataclass(frozen=True)
@@ -38,7 +38,6 @@ def read_outputs(spark: SparkSession, folder: str) -> DataFrame:
         .withColumn("detector", F.lit(output.name))
         for output in OUTPUTS
     ]
-    combined = functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
-    return combined.select(
+    return stacked(*tables).select(
         "detector", "time1", "time2", "vid", "xway", "seg", "dir", "pos", "spd", "avg_spd"
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from milepost.analytics.steps import corrected
 from milepost.functions.text import label
 from milepost.models.training import classify
+from milepost.operators.combine import stacked
 from milepost.operators.windows import with_recent_previous
 from milepost.rules import REPORT_GAP_S, TOP_SPEED
 from milepost.sources.parallel import in_parallel
@@ -45,9 +46,7 @@ def vehicle_class_model(reports: DataFrame, registrations: DataFrame, folds: int
     predictions = in_parallel(
         reports.sparkSession, *[functools.partial(classify_fold, n) for n in range(folds)]
     )
-    return functools.reduce(DataFrame.union, predictions).select(
-        "vid", "registered_class", "predicted_class"
-    )
+    return stacked(*predictions).select("vid", "registered_class", "predicted_class")
 
 
 def _registered_classes(registrations: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from milepost.functions.numbers import ColumnOrName, ceil_div, floor_div, wide
+from milepost.operators.combine import stacked
 
 # The columns that name a tile: it covers `size` numbers, starting at `size * no`.
 TILE = ["_tile_size", "_tile_no"]
@@ -85,8 +86,7 @@ def totals_in_ranges(
     questions = range_tiles.withColumn("_seen", wide(first) - 1)
     whole_tile = Window.partitionBy(*tile)
     answers = (
-        point_tiles.withColumn("_seen", F.least("_seen", tile_start))
-        .unionByName(questions, allowMissingColumns=True)
+        stacked(point_tiles.withColumn("_seen", F.least("_seen", tile_start)), questions)
         .groupBy(*tile, "_seen")
         .agg(
             F.count(first).alias("n_questions"),

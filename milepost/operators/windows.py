@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from milepost.functions.clock import HOUR_S
 from milepost.functions.numbers import floor_div, wide
 from milepost.operators.blocks import BLOCK, IS_CUT, cut_hot_keys
+from milepost.operators.combine import stacked
 from milepost.operators.ranking import top_rows
 from milepost.sources.scratch import materialize
 
@@ -108,7 +109,7 @@ def with_running(
             .withColumn(name, aggregate(name).over(Window.partitionBy(*keys).orderBy(BLOCK)))
             .withColumn(BLOCK, F.col(BLOCK) + 1)
         )
-        blocked = blocked.unionByName(carried, allowMissingColumns=True)
+        blocked = stacked(blocked, carried)
     so_far = (
         Window.partitionBy(*keys, BLOCK)
         .orderBy(*order)
@@ -142,8 +143,9 @@ def join_as_of(
         return [value.alias(name) for value, name in zip(values, order)]
 
     change = F.struct(*change_order, *others).alias("_change")
-    timeline = rows.select("*", *place(*row_order, True)).unionByName(
-        changes.select(*keys, *place(*change_order, False), change), allowMissingColumns=True
+    timeline = stacked(
+        rows.select("*", *place(*row_order, is_row=True)),
+        changes.select(*keys, *place(*change_order, is_row=False), change),
     )
     return (
         with_running(materialize(timeline), keys, order, "_change", F.max, F.col("_change"))

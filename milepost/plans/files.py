@@ -7,7 +7,7 @@ from milepost.jobs.ingest import run_ingest_job
 from milepost.jobs.strict_files import run_strict_file_job
 from milepost.jobs.traffic import TrafficStream, run_traffic_job
 from milepost.sources.archive import deliveries
-from milepost.sources.scratch import materialize, scratch_path
+from milepost.sources.scratch import materialize, scratch_folder, scratch_path
 from milepost.sources.tables import read_table, read_text_table
 from milepost.sources.text_files import write_lines
 from milepost.streaming.replay import replay_lines
@@ -15,9 +15,9 @@ from milepost.streaming.replay import replay_lines
 
 def traffic_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the archive to text files, run the three detectors and read their CSV outputs."""
-    inbox = scratch_path(spark, "inbox")
-    write_lines(read_table(spark, data_dir, "report_lines"), inbox)
-    return run_traffic_job(spark, inbox, scratch_path(spark, "traffic"))
+    with scratch_folder(spark, "inbox") as inbox:
+        write_lines(read_table(spark, data_dir, "report_lines"), inbox.child("archive"))
+        return run_traffic_job(spark, inbox.path, scratch_path(spark, "traffic"))
 
 
 def traffic_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ WITH slots AS (
 SELECT xway, dir, seg, min(slot) * 300 AS from_s, max(slot + 1) * 300 AS to_s,
        sum(n)::BIGINT AS n_reports, sum(spd_sum) / sum(n) AS avg_spd, max(vehicles) AS peak_vehicles
 FROM (
-  SELECT *, slot - row_number() OVER (PARTITION BY xway, dir, seg ORDER BY slot) AS island FROM slots
+  SELECT *, slot - row_number() OVER (PARTITION BY xway, dir, seg ORDER BY slot) AS island
+  FROM slots
 )
 GROUP BY xway, dir, seg, island

@@ -16,6 +16,7 @@ WITH breaks AS (
   GROUP BY vid, visit_no
 )
 SELECT vid, time1, time2, xway, dir, n_reports, avg_spd,
-       coalesce(array_to_string([s FOR s IN range(52, 57) IF s NOT IN segs], ','), '') AS missing_segs,
+       coalesce(array_to_string([s FOR s IN range(52, 57) IF s NOT IN segs], ','), '')
+         AS missing_segs,
        n_segs = 5 AS complete
 FROM visits

@@ -1,6 +1,7 @@
 -- Broken rules, copies and conflicts per day and road.
 WITH marked AS (
-  SELECT *, seq > min(seq) OVER (PARTITION BY time_s, vid, spd, xway, lane, dir, seg, pos) AS resent,
+  SELECT *,
+         seq > min(seq) OVER (PARTITION BY time_s, vid, spd, xway, lane, dir, seg, pos) AS resent,
          seq > min(seq) OVER (PARTITION BY time_s, vid, xway) AS repeated
   FROM position_reports
 )

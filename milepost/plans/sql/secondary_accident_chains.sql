@@ -11,7 +11,8 @@ WITH RECURSIVE episodes AS (
    AND (p.pos::BIGINT - c.pos) * if(c.dir = 0, 1, -1) BETWEEN 1 AND 10560
   GROUP BY ALL
 ), chains AS (
-  SELECT episode_id, parent_id, episode_id AS root_id, 0 AS depth FROM parents WHERE parent_id IS NULL
+  SELECT episode_id, parent_id, episode_id AS root_id, 0 AS depth
+  FROM parents WHERE parent_id IS NULL
   UNION ALL
   SELECT p.episode_id, p.parent_id, root_id, depth + 1
   FROM parents p JOIN chains ON chains.episode_id = p.parent_id

@@ -5,7 +5,8 @@ WITH breaks AS (
   WINDOW w AS (PARTITION BY vid, xway, dir ORDER BY time_s, seq)
 ), passages AS (
   SELECT min(time_s) AS time1, max(time_s) AS time2, vid, xway, dir,
-         abs(last(pos::BIGINT ORDER BY time_s, seq) - first(pos ORDER BY time_s, seq)) AS distance_ft,
+         abs(last(pos::BIGINT ORDER BY time_s, seq) - first(pos ORDER BY time_s, seq))
+           AS distance_ft,
          avg(spd) AS avg_spd, max(spd) AS max_spd
   FROM (
     SELECT *, count_if(is_break IS TRUE) OVER w AS visit_no

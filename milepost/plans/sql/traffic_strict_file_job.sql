@@ -12,6 +12,9 @@ SELECT file_name, if(ok, 'ok', 'failed') AS status, n_lines, first_bad_line_no,
        if(ok, coalesce(a.n, 0), NULL) AS n_accidents,
        if(ok, coalesce(v.n, 0), NULL) AS n_average_speeds
 FROM files
-LEFT JOIN (SELECT vid.file_name, count(*) AS n FROM ($speed_fines) GROUP BY 1) f USING (file_name)
-LEFT JOIN (SELECT vid.file_name, count(*) AS n FROM ($accidents) GROUP BY 1) a USING (file_name)
-LEFT JOIN (SELECT vid.file_name, count(*) AS n FROM ($average_speeds) GROUP BY 1) v USING (file_name)
+LEFT JOIN (SELECT vid.file_name, count(*) AS n FROM ($speed_fines) GROUP BY 1) f
+  USING (file_name)
+LEFT JOIN (SELECT vid.file_name, count(*) AS n FROM ($accidents) GROUP BY 1) a
+  USING (file_name)
+LEFT JOIN (SELECT vid.file_name, count(*) AS n FROM ($average_speeds) GROUP BY 1) v
+  USING (file_name)

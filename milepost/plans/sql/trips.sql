@@ -10,7 +10,10 @@ WITH steps AS (
          arg_max(xway, n) AS to_xway, arg_max(seg, n) AS to_seg,
          count(*) AS n_reports, count(*) FILTER (spd > 90) AS n_fines, avg(spd) AS avg_spd,
          sum(feet)::BIGINT AS distance_ft
-  FROM (SELECT *, count_if(is_break IS TRUE) OVER (PARTITION BY vid ORDER BY n) AS trip_no FROM steps)
+  FROM (
+    SELECT *, count_if(is_break IS TRUE) OVER (PARTITION BY vid ORDER BY n) AS trip_no
+    FROM steps
+  )
   GROUP BY vid, trip_no
 )
 SELECT * FROM trips

@@ -3,7 +3,8 @@ WITH steps AS (
   $steps
 ), marked AS (
   SELECT *, coalesce(
-           step_s <= 31 AND on_course AND (dir = 0 AND step_ft < 0 OR dir = 1 AND step_ft > 0), false
+           step_s <= 31 AND on_course AND (dir = 0 AND step_ft < 0 OR dir = 1 AND step_ft > 0),
+           false
          ) AS wrong
   FROM steps
 )

@@ -3,6 +3,8 @@
 import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +15,18 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path that every executor can reach. It lasts until the application ends."""
-    return f"{_run_folder(spark, _shared_root(spark))}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_run_folder(spark, _shared_root(spark))}/{_unique(purpose)}"
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[Folder]:
+    """A new folder that every executor can reach, removed again on leaving the block."""
+    run, name = Folder(spark, _run_folder(spark, _shared_root(spark))), _unique(purpose)
+    folder = Folder(spark, run.create_temporary(name))
+    try:
+        yield folder
+    finally:
+        run.remove(name)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -38,4 +51,8 @@ def _shared_root(spark: SparkSession) -> str:
 
 @functools.cache
 def _run_folder(spark: SparkSession, root: str) -> str:
-    return Folder(spark, root).create_temporary(f"milepost-{uuid.uuid4().hex}")
+    return Folder(spark, root).create_temporary(_unique("milepost"))
+
+
+def _unique(prefix: str) -> str:
+    return f"{prefix}-{uuid.uuid4().hex}"

@@ -5,9 +5,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from milepost.sources.folders import Folder
 from milepost.sources.parallel import in_parallel
-from milepost.sources.scratch import scratch_path
+from milepost.sources.scratch import scratch_folder
 from milepost.sources.tables import stream_rows
 from milepost.sources.text_files import stream_lines, write_lines
 from milepost.streaming.job import StreamJob
@@ -35,11 +34,11 @@ def _replay(
     The job is restarted from its checkpoint for each. That keeps the arrivals in order, however
     many files they have.
     """
-    inbox = Folder(job.spark, scratch_path(job.spark, "inbox"))
-    writes = [partial(write, rows, inbox.child(f"_{n}")) for n, rows in enumerate(arrivals)]
-    in_parallel(job.spark, *writes)
-    for n in range(len(arrivals)):
-        inbox.rename(f"_{n}", f"{n}")
-        job.drain(watch(inbox.path))
+    with scratch_folder(job.spark, "inbox") as inbox:
+        writes = [partial(write, rows, inbox.child(f"_{n}")) for n, rows in enumerate(arrivals)]
+        in_parallel(job.spark, *writes)
+        for n in range(len(arrivals)):
+            inbox.rename(f"_{n}", f"{n}")
+            job.drain(watch(inbox.path))
     job.finish()
     return job.result()

@@ -80,7 +80,7 @@ def test_traffic_stream_resumes_and_finishes(spark, inbox, output):
     assert_same_rows(rejects, [(11, "noise")])
 
 
-def test_files_are_judged_apart_and_a_failed_one_is_withdrawn(inbox, output, capsys):
+def test_files_are_handled_apart_and_a_failed_one_is_withdrawn(inbox, output, capsys):
     write(inbox / "a.csv", FEED)
     write(inbox / "b.csv", FEED[1:])
     assert run("traffic-per-file", inbox, output) == 0

@@ -8,10 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from milepost.analytics import estimates
+from milepost.plans import expected_sql
 from milepost.plans.estimates import approx_distinct_vehicles
+from milepost.plans.streams import stream_frequent_words
 from milepost.sources.tables import read_reports
 from tests.awkward_tables import awkward_tables
-from tests.support import frame
+from tests.support import duck, frame
 
 
 @pytest.fixture(scope="module")
@@ -86,6 +88,19 @@ def test_feed_lag(feed, rows):
             assert row[4:] == (None, None, None)
 
 
+def test_frequent_words_in_the_control_room_text(spark, data_root):
+    with duck(data_root / "sf0.01") as connection:
+        words = Counter(word for *_, word in connection.sql(expected_sql("tokenize")).fetchall())
+    total = words.total()
+
+    found = stream_frequent_words(spark, data_root / "sf0.01").collect()
+    assert {row.word for row in found} >= {word for word, n in words.items() if n >= 0.002 * total}
+    for row in found:
+        assert row.total_words == total
+        assert words[row.word] >= 0.0015 * total
+        assert 0 <= row.approx_count - words[row.word] <= 0.0005 * total
+
+
 def test_the_sample_holds_whole_vehicles_whatever_else_is_in_the_table(feed, rows):
     sample = estimates.vehicle_sample(feed).collect()
     chosen = {row.vid for row in sample}

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from milepost.sources.archive import deliveries
-from milepost.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_path
+from milepost.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder, scratch_path
 from milepost.sources.stored import AppendTable, KeyedTable
 from milepost.sources.text_files import number_lines, read_lines, write_lines
 from tests.support import assert_same_rows, frame, rows_of, session_settings
@@ -61,6 +61,14 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert files and all(spark.conf.get(CHECKPOINT_SETTING) in name for name in files)
 
 
+def test_a_scratch_folder_takes_only_its_own_files_with_it(spark):
+    table = materialize(spark.range(3))
+    with scratch_folder(spark, "work") as folder:
+        folder.write_text("note", "text")
+    assert not folder.exists()
+    assert table.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
