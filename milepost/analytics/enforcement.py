@@ -170,6 +170,21 @@ def fine_notices(
     )
 
 
+def fleet_fines(notices: DataFrame) -> DataFrame:
+    """The addressed fines of `fine_notices` per keeper, so that a fleet gets one statement."""
+    return (
+        notices.where(F.col("status") == "addressed")
+        .groupBy("owner_id")
+        .agg(
+            F.count("*").alias("n_fines"),
+            F.count_distinct("vid").alias("n_vehicles"),
+            F.max("spd").alias("max_spd"),
+            F.min("time_s").alias("first_fine_s"),
+            F.max("time_s").alias("last_fine_s"),
+        )
+    )
+
+
 def repeat_offenders(reports: DataFrame, min_days: int = 3, within_days: int = 7) -> DataFrame:
     """Offence days on which a vehicle has been fined on `min_days` of the last `within_days`."""
     week = Window.partitionBy("vid").orderBy("day_no").rangeBetween(1 - within_days, 0)

@@ -1,14 +1,16 @@
-"""Traffic conditions per road segment and five-minute slot."""
+"""Traffic conditions per road segment."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from milepost.analytics.corridor import mean_speed
+from milepost.analytics.steps import keeps_course, with_steps
 from milepost.functions.clock import SLOT_S, slot_start
 from milepost.functions.numbers import distance, wide
-from milepost.functions.road import PLACE
+from milepost.functions.road import PLACE, has_plausible_speed
 from milepost.operators import measures as M
 from milepost.operators.sessions import merge_spans
+from milepost.rules import REPORT_GAP_S
 
 
 def congestion_spells(reports: DataFrame, below_mph: int = 40, min_vehicles: int = 3) -> DataFrame:
@@ -51,5 +53,27 @@ def speed_anomalies(reports: DataFrame, min_mph: int = 10, spreads: int = 5) ->
     )
 
 
+def harsh_braking_spots(reports: DataFrame, min_drop_mph: int = 25) -> DataFrame:
+    """Segments in which vehicles lose `min_drop_mph` from one report to the next.
+
+    Sudden braking is far more common than accidents, so it points out dangerous places sooner.
+    """
+    drop_mph = wide("prev_spd") - F.col("spd")
+    is_harsh = drop_mph >= min_drop_mph
+    return (
+        with_steps(reports, REPORT_GAP_S)
+        .where(keeps_course() & has_plausible_speed() & has_plausible_speed("prev_spd"))
+        .groupBy(*PLACE)
+        .agg(
+            F.count("*").alias("n_steps"),
+            F.count_if(is_harsh).alias("n_harsh"),
+            F.count_distinct(F.when(is_harsh, F.col("vid"))).alias("n_vehicles"),
+            F.max(drop_mph).alias("max_drop_mph"),
+        )
+        .where(F.col("n_harsh") > 0)
+        .withColumn("harsh_share", F.col("n_harsh") / F.col("n_steps"))
+    )
+
+
 def _lower_median(name: str) -> Column:
     return F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {name})")

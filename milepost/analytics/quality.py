@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from milepost.analytics.parsing import accepted
 from milepost.analytics.steps import TIME_ORDER, keeps_course, with_steps
 from milepost.functions.clock import HOUR_S, day_no
 from milepost.functions.numbers import distance, floor_div, wide
-from milepost.functions.report_line import FIELDS
+from milepost.functions.report_line import FIELDS, REASONS
 from milepost.functions.road import PLACE, along, has_plausible_speed, is_on_road, mph
 from milepost.operators import measures as M
 from milepost.operators.sessions import merge_spans
@@ -14,6 +15,34 @@ from milepost.operators.windows import CLOCK_BLOCK, with_previous
 from milepost.rules import EXIT_LANE, REPORT_GAP_S, SEGMENT_FT, SEGMENTS, TRIP_GAP_S
 
 
+def report_file_health(parsed: DataFrame) -> DataFrame:
+    """Per raw file, the invalid and the resent lines, to find gateways that garble or repeat.
+
+    `parsed` comes from `parse_lines`. A line is resent if an earlier one, in any file, holds the
+    same report.
+    """
+    originals = (
+        accepted(parsed)
+        .groupBy(*FIELDS)
+        .agg(F.min_by("file_name", "line_no").alias("file_name"))
+        .groupBy("file_name")
+        .agg(F.count("*").alias("n_originals"))
+    )
+    faults = {f"n_{reason}": F.count_if(F.col("reason") == reason) for reason in REASONS}
+    valid_time = F.when(F.col("reason").isNull(), F.col("time_s"))
+    files = parsed.groupBy("file_name").agg(
+        F.count("*").alias("n_lines"),
+        *[count.alias(name) for name, count in faults.items()],
+        F.count(valid_time).alias("n_valid"),
+        F.min(valid_time).alias("first_time_s"),
+        F.max(valid_time).alias("last_time_s"),
+    )
+    n_resent = (F.col("n_valid") - F.zeroifnull("n_originals")).alias("n_resent")
+    return files.join(originals, "file_name", "left").select(
+        "file_name", "n_lines", *faults, n_resent, "first_time_s", "last_time_s"
+    )
+
+
 def report_domain_audit(reports: DataFrame) -> DataFrame:
     """Per day and road, the reports that are implausible, resent or in conflict."""
     broken_rules = {

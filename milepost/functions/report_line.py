@@ -16,6 +16,9 @@ FIELD_TYPES = {
 }
 FIELDS = list(FIELD_TYPES)
 
+# Why a line can be invalid.
+REASONS = SHORT, NOT_INTEGER, OUT_OF_RANGE = "short", "not_integer", "out_of_range"
+
 _INTEGER = r"\A[+-]?[0-9]++\z"
 # Empty fields at the end of a line do not count, so some text must follow the seventh comma.
 _ENOUGH_FIELDS = r"\A(?:[^,]*+,){7},*+[^,]"
@@ -35,13 +38,13 @@ def line_fault(line: Column) -> Column:
         return F.struct(F.lit(reason).alias("reason"), field_no.cast("int").alias("field_no"))
 
     def field_fault(text: Column, index: Column) -> Column:
-        return F.when(~text.rlike(_INTEGER), fault("not_integer", index + 1)).when(
-            text.try_cast("int").isNull(), fault("out_of_range", index + 1)
+        return F.when(~text.rlike(_INTEGER), fault(NOT_INTEGER, index + 1)).when(
+            text.try_cast("int").isNull(), fault(OUT_OF_RANGE, index + 1)
         )
 
     field_faults = F.transform(F.slice(field_texts(line), 1, len(FIELDS)), field_fault)
     return (
         F.when(line.rlike(_PLAINLY_VALID), None)
         .when(line.rlike(_ENOUGH_FIELDS), F.get(F.array_compact(field_faults), 0))
-        .otherwise(fault("short", F.lit(None)))
+        .otherwise(fault(SHORT, F.lit(None)))
     )

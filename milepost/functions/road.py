@@ -29,8 +29,8 @@ def is_speeding(limit: int = SPEED_LIMIT) -> Column:
     return F.col("spd") > limit
 
 
-def has_plausible_speed() -> Column:
-    return F.col("spd").between(0, TOP_SPEED)
+def has_plausible_speed(name: str = "spd") -> Column:
+    return F.col(name).between(0, TOP_SPEED)
 
 
 def is_on_road() -> Column:

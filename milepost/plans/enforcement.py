@@ -34,6 +34,11 @@ def fine_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     return enforcement.fine_notices(read_reports(spark, data_dir), registrations)
 
 
+def fleet_fines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fines and fined vehicles of each keeper."""
+    return enforcement.fleet_fines(fine_notices(spark, data_dir))
+
+
 def repeat_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vehicles fined on three or more days within seven."""
     return enforcement.repeat_offenders(read_reports(spark, data_dir))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from milepost.analytics import quality
 from milepost.analytics.parsing import parse_lines, rejected
 from milepost.jobs.ingest import run_ingest_job
 from milepost.jobs.strict_files import run_strict_file_job
@@ -41,3 +42,8 @@ def report_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every invalid line, with the reason and the field at fault."""
     return rejected(parse_lines(read_table(spark, data_dir, "report_lines")))
+
+
+def report_file_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each archived file's invalid and resent lines, and the times that it covers."""
+    return quality.report_file_health(parse_lines(read_text_table(spark, data_dir, "report_lines")))

@@ -26,6 +26,11 @@ def speed_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return flow.speed_anomalies(read_reports(spark, data_dir))
 
 
+def harsh_braking_spots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The segments in which vehicles brake hard, and how often."""
+    return flow.harsh_braking_spots(read_reports(spark, data_dir))
+
+
 def queue_tail_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each queue minute by minute: where its tail is and how fast that moves upstream."""
     return queues.queue_tail_tracking(read_reports(spark, data_dir))
