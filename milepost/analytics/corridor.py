@@ -34,11 +34,13 @@ def speed_measures() -> M.Measures:
 
 
 def visit_measures(corridor: Corridor = CORRIDOR) -> M.Measures:
+    """`speed_measures`, and in `seen_segs` one bit for each segment that has a report."""
     segment_bit = F.call_function("shiftleft", wide(F.lit(1)), F.col("seg") - corridor.first_seg)
     return {**speed_measures(), "seen_segs": M.Measure(segment_bit, F.bit_or)}
 
 
 def mean_speed() -> Column:
+    """From exact totals, so it does not depend on how the reports were divided into pieces."""
     return (F.col("spd_sum") / F.col("n_reports")).alias("avg_spd")
 
 

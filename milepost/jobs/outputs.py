@@ -12,6 +12,8 @@ from milepost.operators.combine import stacked
 
 @dataclass(frozen=True)
 class Output:
+    """A detector with the name and columns under which its findings are published."""
+
     name: str
     schema: str
     detector: Callable[..., DataFrame]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from milepost.analytics.parsing import as_reports
 from milepost.jobs.outputs import ACCIDENTS, AVERAGE_SPEEDS, SPEED_FINES, Output
+from milepost.operators.ranges import BROADCAST_ROWS
 from milepost.sources.parallel import in_parallel
 from milepost.sources.scratch import materialize
 
@@ -29,7 +30,7 @@ def run_strict_file_job(parsed: DataFrame, output_folder: str) -> DataFrame:
             F.min(F.when(is_bad, F.col("line_no"))).alias("first_bad_line_no"),
         )
     )
-    reports = materialize(as_reports(parsed).join(files.where(passed), "file_name", "semi"))
+    reports = _of_files(as_reports(parsed), files.where(passed))
 
     def publish(output: Output) -> DataFrame:
         findings = materialize(output.detector(reports, within=["file_name"]))
@@ -54,3 +55,10 @@ def run_strict_file_job(parsed: DataFrame, output_folder: str) -> DataFrame:
     path = f"{output_folder}/outcomes"
     outcomes.write.parquet(path, mode="overwrite")
     return spark.read.schema(outcomes.schema).parquet(path)
+
+
+def _of_files(reports: DataFrame, files: DataFrame) -> DataFrame:
+    if files.count() <= BROADCAST_ROWS:
+        return reports.join(F.broadcast(files), "file_name", "semi")
+    # Stored, or the detectors would inherit the join's partitioning and get each file in one task.
+    return materialize(reports.join(files, "file_name", "semi"))

@@ -7,7 +7,7 @@ from milepost.sources.text_files import read_lines
 
 
 def run_word_count_job(spark: SparkSession, input_path: str, output_folder: str) -> DataFrame:
-    """Replace `wordcounts.csv` by the counts of a text file or folder, and return them."""
-    counts, path = word_counts(read_lines(spark, input_path)), f"{output_folder}/wordcounts.csv"
-    counts.write.csv(path, mode="overwrite")
-    return spark.read.csv(path, counts.schema)
+    """Write the counts of a text file or folder as CSV into a new folder, and return them."""
+    counts = word_counts(read_lines(spark, input_path))
+    counts.write.csv(output_folder)
+    return spark.read.csv(output_folder, counts.schema)

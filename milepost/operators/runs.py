@@ -19,10 +19,12 @@ Between = Callable[[Neighbour, Neighbour], Column]
 
 
 def first(value: ColumnOrName) -> Measure:
+    """The value in a run's first row."""
     return Measure(column(value), lambda values: F.min_by(values, _POSITION))
 
 
 def last(value: ColumnOrName) -> Measure:
+    """The value in a run's last row."""
     return Measure(column(value), lambda values: F.max_by(values, _POSITION))
 
 
@@ -54,6 +56,7 @@ def runs(
     in_block = Window.partitionBy(*keys, BLOCK).orderBy(*order)
     before, here, after = (_neighbour(measures, in_block, offset) for offset in (-1, 0, 1))
     member = F.col(order[0]).isNotNull() if member is None else member
+    # A row opens or closes a block of a cut key, joins the row before, or is joined by the next.
     marked = blocked.withColumns(
         {
             "_opens": F.col(IS_CUT) & F.lag(order[0]).over(in_block).isNull(),

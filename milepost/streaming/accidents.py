@@ -37,6 +37,7 @@ class RecentReports:
         return reports.select(*_REPORT_COLUMNS).unionByName(batch.keep(remembered))
 
     def remember(self, extended: DataFrame, batch: MicroBatch) -> None:
+        """Store the newest reports of the vehicles in the result of `extend`."""
         newest_first = [F.desc(name) for name in self._order]
         newest = top_rows(extended, ["vid"], newest_first, self._depth, "age")
         self._table.upsert(newest, batch.number)
@@ -112,6 +113,7 @@ class AccidentWarnings(BatchwiseJob):
         return self._output.read()
 
     def _warnings(self, reports: DataFrame, alarms: DataFrame, n_alarms: int) -> DataFrame:
+        """Copy each alarm to the segments and time cells that it reaches, then join on those."""
         from_s, to_s = wide("alarm_s") + 1, wide("alarm_s") + self._fresh_s
         cells = F.sequence(floor_div(from_s, self._fresh_s), floor_div(to_s, self._fresh_s))
         accident_seg = wide("accident_seg")

@@ -148,6 +148,7 @@ class BatchwiseJob(StreamJob):
 
 
 def parquet_writer(stream: DataFrame, path: str) -> DataStreamWriter:
+    """Spark's file sink, whose own log makes each batch count once."""
     return stream.writeStream.format("parquet").option("path", path)
 
 

@@ -80,12 +80,13 @@ def test_traffic_stream_resumes_and_finishes(spark, inbox, output):
     assert_same_rows(rejects, [(11, "noise")])
 
 
-def test_files_are_handled_apart_and_a_failed_one_is_withdrawn(inbox, output, capsys):
+def test_files_are_handled_apart_and_a_failed_one_is_withdrawn(inbox, output, capsys, monkeypatch):
     write(inbox / "a.csv", FEED)
     write(inbox / "b.csv", FEED[1:])
     assert run("traffic-per-file", inbox, output) == 0
     assert [len(lines) for lines in findings(output).values()] == [2, 1, 2]
 
+    monkeypatch.setattr("milepost.jobs.strict_files.BROADCAST_ROWS", 0)
     write(inbox / "b.csv", [*FEED[:2], "", *FEED[2:]])
     assert run("traffic-per-file", inbox, output) == 1
     assert "b.csv at line 3" in capsys.readouterr().err
