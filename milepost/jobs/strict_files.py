@@ -18,8 +18,8 @@ def run_strict_file_job(parsed: DataFrame, output_folder: str) -> DataFrame:
     """Publish the findings of the valid files and return every file's outcome.
 
     `parsed` is a stored result of `parse_lines`. All files run in one pass, with the file name as
-    part of every key. Each output has a `file_name=` folder per file, and `outcomes` holds the
-    returned table. A rerun replaces them all, so a file that now fails is withdrawn.
+    part of every key, and share the three outputs. The folder `outcomes` holds the returned table.
+    A rerun replaces them all, so a file that now fails is withdrawn.
     """
     spark = parsed.sparkSession
     is_bad = F.col("reason").isNotNull()
@@ -34,12 +34,7 @@ def run_strict_file_job(parsed: DataFrame, output_folder: str) -> DataFrame:
 
     def publish(output: Output) -> DataFrame:
         findings = materialize(output.detector(reports, within=["file_name"]))
-        (
-            findings.hint("rebalance", "file_name")
-            .write.option("partitionOverwriteMode", "static")
-            .partitionBy("file_name")
-            .csv(output.path(output_folder), mode="overwrite")
-        )
+        findings.drop("file_name").write.csv(output.path(output_folder), mode="overwrite")
         return findings.groupBy("file_name").count()
 
     published = in_parallel(spark, *[partial(publish, output) for output in _COUNTED.values()])

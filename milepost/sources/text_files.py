@@ -11,6 +11,7 @@ from milepost.sources.scratch import materialize
 from milepost.sources.tables import arriving_files
 
 _SPLIT = ["file_name", "split_start"]
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -65,9 +66,12 @@ def number_lines(
 def write_lines(lines: DataFrame, folder: str) -> None:
     """Restore stored lines to new text files that read back in `line_no` order.
 
-    A text file has no nulls, so a null line becomes a blank one.
+    Two kinds of invalid line cannot be kept as they are, but stay invalid. A null line becomes a
+    blank one. A leading byte order mark is doubled, as readers drop one at the start of a file.
     """
-    lines.orderBy("line_no").select("line").write.text(folder)
+    line = F.col("line")
+    guarded = F.when(line.startswith(_BYTE_ORDER_MARK), F.concat(F.lit(_BYTE_ORDER_MARK), line))
+    lines.orderBy("line_no").select(guarded.otherwise(line)).write.text(folder)
 
 
 def _with_origin(text: DataFrame, path: str) -> DataFrame:

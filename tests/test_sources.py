@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from milepost.analytics.parsing import parse_lines, rejected
 from milepost.sources.archive import deliveries
 from milepost.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder, scratch_path
 from milepost.sources.stored import AppendTable, KeyedTable
@@ -50,6 +51,13 @@ def test_restored_lines_read_back_in_order(spark, tmp_path):
     assert_same_rows(restored, [(1, "a"), (2, ""), (3, ' "c" ')])
 
 
+def test_a_byte_order_mark_keeps_a_restored_line_invalid(spark, tmp_path):
+    # A made-up report, deliberately corrupted.
+    line = "\N{BYTE ORDER MARK}0,1,95,0,1,0,10,52800"
+    write_lines(frame(spark, "line_no BIGINT, line STRING", [(1, line)]), str(tmp_path / "files"))
+    assert rejected(parse_lines(read_lines(spark, str(tmp_path / "files")))).count() == 1
+
+
 @pytest.mark.parametrize("numbers", [[5], [1, 2], [-(2**63), -1, 0, 0, 7, 2**63 - 1]])
 def test_deliveries_hold_every_row_once_and_in_order(spark, numbers):
     parts = deliveries(frame(spark, "n BIGINT", zip(numbers)), "n")
