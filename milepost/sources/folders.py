@@ -29,7 +29,7 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._fs.listStatus(self._hadoop_path())]
 
-    def size(self, name: str) -> int:
+    def size(self, name: str = "") -> int:
         """Bytes in a file, or in all files below a folder."""
         return self._fs.getContentSummary(self._hadoop_path(name)).getLength()
 

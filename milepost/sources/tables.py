@@ -25,7 +25,7 @@ SCHEMAS = {
     ),
 }
 
-_ROW_GROUP_BYTES = 128 << 20
+_SMALL_TABLE_BYTES = 24 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -38,18 +38,19 @@ def read_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table whose rows are costly to process, dealt out to all cores if it is small.
+    """A table whose rows are costly to process."""
+    return spread_if_small(read_table(spark, data_dir, name), f"{data_dir}/{name}.parquet")
+
+
+def spread_if_small(rows: DataFrame, path: str) -> DataFrame:
+    """The rows stored at `path`, dealt out to all cores if their files are small.
 
     A small file is usually one row group, which a single task would have to work through. Larger
     tables are read in place.
     """
-    rows = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    is_small = (
-        len(rows.inputFiles()) < cores
-        and Folder(spark, data_dir).size(f"{name}.parquet") < _ROW_GROUP_BYTES
-    )
-    return rows.repartition(cores) if is_small else rows
+    spark = rows.sparkSession
+    is_small = Folder(spark, path).size() < _SMALL_TABLE_BYTES
+    return rows.repartition(spark.sparkContext.defaultParallelism) if is_small else rows
 
 
 def stream_rows(
