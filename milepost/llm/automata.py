@@ -13,7 +13,6 @@ import numpy as np
 MOST_PATTERNS = 63
 MOST_STATES = 100_000
 
-_ONE_BYTE = (_parser.LITERAL, _parser.NOT_LITERAL, _parser.IN, _parser.ANY)
 _LANE_BYTES = 512
 
 
@@ -126,7 +125,7 @@ class _Positions:
         return result
 
     def _item(self, kind, argument, flags: int) -> _Fragment:
-        if kind in _ONE_BYTE:
+        if kind in (_parser.LITERAL, _parser.NOT_LITERAL, _parser.IN, _parser.ANY):
             return self._byte(kind, argument, flags)
         if kind is _parser.SUBPATTERN:
             _, added, removed, items = argument
