@@ -22,7 +22,8 @@ from milepost.llm.text_arrays import bounds_of
 BLOCK_IDS = 1 << 16
 
 _MAGIC = b"MPTOKEN1"
-_FOOTER = struct.Struct("<8s5q")
+_FOOTER = "<8s5q"
+_FOOTER_BYTES = struct.calcsize(_FOOTER)
 
 
 def bits_for(vocabulary_size: int) -> int:
@@ -76,7 +77,7 @@ class PackedWriter:
         for table in (bounds_of(self._block_sizes), bounds_of(self._doc_sizes), doc_ids):
             self._sink.write(np.asarray(table, "<i8").tobytes())
         counts = len(self._block_sizes), len(doc_ids), self.doc_ids.count(None)
-        self._sink.write(_FOOTER.pack(_MAGIC, self._bits, self._block_ids, *counts))
+        self._sink.write(struct.pack(_FOOTER, _MAGIC, self._bits, self._block_ids, *counts))
 
     def _write_block(self) -> None:
         block, self._pending = np.split(self._pending, [self._block_ids])
@@ -88,11 +89,11 @@ class PackedReader:
 
     def __init__(self, source: pa.NativeFile):
         self._source = source
-        footer_at = max(source.size() - _FOOTER.size, 0)
-        footer = source.read_at(_FOOTER.size, footer_at)
-        if len(footer) < _FOOTER.size or not footer.startswith(_MAGIC):
+        footer_at = max(source.size() - _FOOTER_BYTES, 0)
+        footer = source.read_at(_FOOTER_BYTES, footer_at)
+        if len(footer) < _FOOTER_BYTES or not footer.startswith(_MAGIC):
             raise ValueError("not a complete file of packed token ids")
-        _, self.bits, self._block_ids, n_blocks, n_docs, n_unnamed = _FOOTER.unpack(footer)
+        _, self.bits, self._block_ids, n_blocks, n_docs, n_unnamed = struct.unpack(_FOOTER, footer)
         index_size = 8 * (n_blocks + 2 * n_docs + 2)
         index = np.frombuffer(source.read_at(index_size, footer_at - index_size), "<i8")
         self._offsets, self.starts, doc_ids = np.split(index, [n_blocks + 1, n_blocks + n_docs + 2])
