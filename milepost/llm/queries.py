@@ -3,17 +3,32 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.llm import secret_scan, sentence_pieces
+from milepost.llm import language, neighbours, quality, secret_scan, sentence_pieces, toxicity
+from milepost.llm.jaccard_join import JaccardJoin
+from milepost.llm.mixing import Recipe, mix_sources, word_count
 from milepost.llm.pieces import tokenizer_file
 from milepost.llm.token_counts import count_tokens
 from milepost.llm.token_files import read_token_files, write_token_files
-from milepost.sources.scratch import scratch_path
+from milepost.operators.ranges import broadcast_if_small
+from milepost.sources.scratch import materialize, scratch_path
 from milepost.sources.tables import spread_if_small
 
 BYTE_BPE_FILE = "byte_bpe_50k.json"
 SENTENCE_PIECE_FILE = "piece_bpe_32k.model"
 TOKEN_LIMIT = 1024
 END_ID = 0
+TOXIC_SCORE = 0.7
+QUERY_EVERY, NEIGHBOURS, PRUNING_FACTOR = 20, 20, 3.0
+
+_SOURCE_NUMBERS = {"web": range(8), "news": range(8, 14), "books": range(14, 18), "wiki": (18, 19)}
+RECIPE = Recipe(
+    domain_of_source={f"src{n}": name for name, group in _SOURCE_NUMBERS.items() for n in group},
+    domain_weights={"web": 8, "news": 5, "books": 4, "wiki": 3},
+    language_weights={"en": 3},
+    source_weights={"src0": 4},
+    corpus_share=0.8,
+    max_epochs=2,
+)
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,6 +37,53 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_if_small(spark.read.parquet(path), path)
 
 
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth vector, the twenty others with the greatest inner product."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    asking = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
+    index = neighbours.build_index(vectors)
+    return neighbours.search_index(index, asking, NEIGHBOURS, PRUNING_FACTOR)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that the training mix reads, once for each epoch, with words as tokens."""
+    n_tokens = F.zeroifnull(word_count(F.col("text"))).cast("long").alias("n_tokens")
+    sized = materialize(read_documents(spark, data_dir).select("doc_id", "lang", "source", n_tokens))
+    return mix_sources(sized, RECIPE, F.col("n_tokens"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, learned without the labels of a held-out third."""
+    docs, held_out = read_documents(spark, data_dir), _in_fold(1, of=3)
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out)
+    model = toxicity.fit_toxicity(docs, labels)
+    predicted = (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
+    scored = toxicity.score_toxicity(docs, model, keep=["doc_id"])
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, "log_ratio")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's statistics and verdict. Those labelled as good are the trusted texts."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    good = spark.read.parquet(f"{data_dir}/labels.parquet").where("quality = 1").select("doc_id")
+    trusted = docs.join(broadcast_if_small(good, good.count()), "doc_id", "semi")
+    judged = quality.judge_quality(docs, quality.fit_quality(docs, trusted))
+    return judged.select(*judged.drop("text", "log_ratio").columns, "log_ratio")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, learned without a held-out fifth."""
+    docs, held_out = read_documents(spark, data_dir), _in_fold(0, of=5)
+    model = language.fit_languages(docs.where(~held_out))
+    found = language.identify_language(docs, model, keep=["doc_id"])
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of exact and near copies, named by its least id."""
+    return JaccardJoin(read_documents(spark, data_dir)).components()
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and how many of its characters fit the token limit."""
     docs = read_documents(spark, data_dir)
@@ -74,3 +136,8 @@ def packed_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     write_token_files(docs, folder, tokenizer_file(BYTE_BPE_FILE), END_ID)
     stored = read_token_files(spark, folder, as_bytes=True)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """Whether the checksum of `doc_id` puts a row in this fold. A null id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % of).eqNullSafe(fold)

@@ -48,7 +48,9 @@ def annotate(
     return inputs.mapInArrow(run, result).toDF(*kept, *added.names)
 
 
-def summarize(rows: DataFrame, compute: Callable[..., Sequence], schema: str) -> DataFrame:
+def summarize(
+    rows: DataFrame, compute: Callable[..., Sequence], schema: str, slice_size: int = SLICE_SIZE
+) -> DataFrame:
     """Any number of rows from each slice of `rows`, whose first column holds strings or lists.
 
     `compute` gets the slice's columns and returns those of `schema`.
@@ -56,7 +58,7 @@ def summarize(rows: DataFrame, compute: Callable[..., Sequence], schema: str) ->
     make_table = table_maker(schema)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded_slices(batches):
+        for batch in bounded_slices(batches, slice_size):
             yield from make_table(*compute(*batch.columns)).to_batches()
 
     return rows.mapInArrow(run, schema)
@@ -68,12 +70,14 @@ def table_maker(schema: str) -> Callable[..., pa.Table]:
     return lambda *columns: pa.table(list(map(_as_array, columns, fields.types)), schema=fields)
 
 
-def bounded_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows, so that the first column of each has about `SLICE_SIZE` items."""
+def bounded_slices(
+    batches: Iterable[pa.RecordBatch], size: int = SLICE_SIZE
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches between rows, so that the first column of each has about `size` items."""
     for batch in batches:
         first = batch.column(0)
         measure = pc.list_value_length if pa.types.is_list(first.type) else pc.binary_length
-        for start, end in bounded_ranges(measure(first).fill_null(0).to_numpy(), SLICE_SIZE):
+        for start, end in bounded_ranges(measure(first).fill_null(0).to_numpy(), size):
             yield batch.slice(start, end - start)
 
 
