@@ -27,6 +27,7 @@ _BUCKETS = 1 << _BUCKET_BITS
 _LONGEST_NGRAM = 3
 _ODD = np.uint32(0x9E3779B1)
 _CLUSTERING_PASSES = 10
+_STANDARD_ERRORS = 2
 # A smaller cluster is a heap of odd texts, and its centroid would let their like pass.
 _LEAST_CLUSTER_SHARE = 0.05
 
@@ -87,8 +88,8 @@ def identify_language(
 ) -> DataFrame:
     """Add the nearest centroid's `lang_pred`, the cosine to it as `score`, and `rejected`.
 
-    A text is rejected if its cosine is below `min_fit` times the one that is typical of its length.
-    If it is null or has no letter, or if no language was learned, it is `und`, scores 0 and is
+    A text is rejected if its cosine is below `min_fit` times the one that is typical of its length,
+    by more than chance explains. If it is null or has no letter, or if no language was learned, it is `und`, scores 0 and is
     rejected. Ties go to the first language in the alphabet. Every input row gives one output row,
     with the columns `keep`, by default all; new columns replace those of the same name.
     """
@@ -150,7 +151,8 @@ class _Classifier:
         nearest = cosines.argmax()
         cosine = min(float(cosines[nearest]), 1.0)
         typical = (1 + model.scatters[nearest] / n_ngrams) ** -0.5
-        return model.languages[nearest], cosine, bool(cosine < self._min_fit * typical)
+        least = self._min_fit * typical - _STANDARD_ERRORS * n_ngrams**-0.5
+        return model.languages[nearest], cosine, bool(cosine < least)
 
 
 def _letter_number(character: str) -> int:
