@@ -11,7 +11,7 @@ The folder must be on a file system that both Spark and PyArrow reach from every
 import uuid
 from collections.abc import Iterable, Iterator
 from itertools import chain
-from urllib.parse import urlparse
+from urllib.parse import quote, urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -118,5 +118,5 @@ def read_token_files(spark: SparkSession, folder: str, as_bytes: bool = False) -
 
 def _address(folder: Folder) -> str:
     """The folder's full address as PyArrow spells it."""
-    uri = folder.uri()
+    uri = quote(folder.uri(), safe=":/@%")
     return uri if urlparse(uri).netloc else uri.replace(":/", ":///", 1)
