@@ -1,9 +1,12 @@
 """Follow links of any length in a number of passes that grows with the logarithm of the length."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milepost.sources.scratch import materialize
+from milepost.sources.parallel import in_parallel
+from milepost.sources.scratch import ScratchTable, scratch_scope
 
 
 def forest_roots(links: DataFrame) -> DataFrame:
@@ -11,12 +14,13 @@ def forest_roots(links: DataFrame) -> DataFrame:
 
     Every pass replaces a node's ancestor by that ancestor's own, doubling the distance covered.
     """
-    hops = materialize(links.select("node", F.col("parent").alias("root"), F.lit(1).alias("depth")))
+    table = ScratchTable()
+    hops = table.store(links.select("node", F.col("parent").alias("root"), F.lit(1).alias("depth")))
     while True:
         onward = hops.toDF("root", "next_root", "next_depth")
         if hops.join(onward, "root", "semi").isEmpty():
             return hops
-        hops = materialize(
+        hops = table.store(
             hops.join(onward, "root", "left").select(
                 "node",
                 F.coalesce("next_root", "root").alias("root"),
@@ -32,19 +36,27 @@ def with_component(rows: DataFrame, node: str, edges: DataFrame, name: str) -> D
     contracts the resulting trees, so the graph shrinks and no component is ever gathered.
     """
     rows = rows.withColumn(name, F.col(node))
-    merged = None
-    while not (edges := _proper_edges(edges)).isEmpty():
-        hooks = edges.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("parent"))
-        roots = forest_roots(hooks).select("node", "root")
-        edges = _to_root(_to_root(edges, "a", roots), "b", roots)
-        merged = roots if merged is None else _to_root(merged, "root", roots).unionByName(roots)
+    merged, stored_merged, stored_edges = None, ScratchTable(), ScratchTable()
+    edges = stored_edges.store(_proper_edges(edges))
+    while not edges.isEmpty():
+        with scratch_scope():
+            hooks = edges.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("parent"))
+            roots = forest_roots(hooks).select("node", "root")
+            contracted = _to_root(_to_root(edges, "a", roots), "b", roots)
+            hooked = roots if merged is None else _to_root(merged, "root", roots).union(roots)
+            edges, merged = in_parallel(
+                rows.sparkSession,
+                partial(stored_edges.store, _proper_edges(contracted)),
+                partial(stored_merged.store, hooked),
+            )
+    stored_edges.free()
     return rows if merged is None else _to_root(rows, name, merged)
 
 
 def _proper_edges(edges: DataFrame) -> DataFrame:
     """Each edge once, with a < b."""
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(ordered.where(F.col("a") != F.col("b")).distinct())
+    return ordered.where(F.col("a") != F.col("b")).distinct()
 
 
 def _to_root(rows: DataFrame, name: str, roots: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@ import functools
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,8 @@ from milepost.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path that every executor can reach. It lasts until the application ends."""
@@ -29,15 +32,41 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[Folder]:
         run.remove(name)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the tables that this thread materializes inside the block when it leaves the block."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_SCOPE.reset, _SCOPE.set(cleanup))
+        yield
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into a scratch table.
+    """Compute rows once into a scratch table, which lasts as long as the scope or the application.
 
     Unlike a cache, the table outlives lost executors, cuts the lineage of iterative jobs and
     tells the planner its true size.
     """
-    path = scratch_path(rows.sparkSession, "rows")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return ScratchTable().store(rows)
+
+
+class ScratchTable:
+    """The table that a loop works on. Each pass stores its result and so frees the one before."""
+
+    def __init__(self):
+        self._stored = ExitStack()
+        if scope := _SCOPE.get():
+            scope.callback(self.free)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        spark, name = rows.sparkSession, _unique("rows")
+        run = Folder(spark, _run_folder(spark, _shared_root(spark)))
+        rows.write.parquet(run.child(name))
+        self.free()
+        self._stored.callback(run.remove, name)
+        return spark.read.schema(rows.schema).parquet(run.child(name))
+
+    def free(self) -> None:
+        self._stored.close()
 
 
 def _shared_root(spark: SparkSession) -> str:
