@@ -13,17 +13,15 @@ from milepost.functions.clock import DAY_S
 # By default the models learn from the first three weeks and score what follows.
 CUTOFF_S = 21 * DAY_S
 
-# Below this many examples per feature, a regression is not trusted over a constant.
-_EXAMPLES_PER_FEATURE = 5
-
 
 def fit_linear(examples: DataFrame, features: Sequence[str], target: Column) -> Column:
-    """Fit a ridge regression in one pass and return its prediction as a plain expression."""
+    """Fit a ridge regression in one pass and return its prediction as a plain expression.
+
+    The prediction is a constant only if the target is one, or 0 if there is no example.
+    """
     examples = examples.withColumn("label", target)
-    n_examples, mean, spread = examples.agg(
-        F.count("*"), F.avg("label"), F.stddev_pop("label")
-    ).first()
-    if n_examples < _EXAMPLES_PER_FEATURE * len(features) or spread < 1e-6:
+    mean, spread = examples.agg(F.avg("label"), F.stddev_pop("label")).first()
+    if mean is None or spread < 1e-6:
         return F.lit(mean or 0.0)
     model = LinearRegression(solver="normal", regParam=1e-3).fit(with_vector(examples, features))
     terms = [F.col(name) * float(weight) for name, weight in zip(features, model.coefficients)]

@@ -9,7 +9,7 @@ from milepost.models.corridor_time import corridor_time_model
 from milepost.models.driving_style import driving_style_clusters
 from milepost.models.speed_forecast import segment_speed_forecast
 from milepost.models.stop_cause import CAUSES, stop_cause_classifier
-from milepost.models.training import CUTOFF_S
+from milepost.models.training import CUTOFF_S, fit_linear
 from milepost.models.vehicle_class import CLASSES, vehicle_class_model
 from milepost.sources.tables import read_reports, read_table
 from tests.support import assert_same_rows, frame, report, reports, standstill
@@ -142,3 +142,11 @@ def test_few_distinct_habits_each_get_a_style(spark, speeds, copies):
     feed = [report(0, vid, spd=spd) for vid, spd in enumerate(speeds + speeds[:1] * copies)]
     styles = driving_style_clusters(reports(spark, feed)).select("style_no", "avg_spd").distinct()
     assert_same_rows(styles, enumerate(map(float, speeds)))
+
+
+@pytest.mark.parametrize("n_rows", [2, 10])
+def test_a_regression_fits_a_few_rows(spark, n_rows):
+    examples = spark.range(n_rows).selectExpr("id a", "id * id b", "id % 3 c", "1 d", "-id e")
+    target = 3.0 * F.col("a") + 5
+    error = F.abs(fit_linear(examples, examples.columns, target) - target)
+    assert examples.agg(F.max(error)).first()[0] < 0.1
