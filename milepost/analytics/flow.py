@@ -5,12 +5,15 @@ from pyspark.sql import functions as F
 
 from milepost.analytics.corridor import mean_speed
 from milepost.analytics.steps import keeps_course, with_steps
-from milepost.functions.clock import SLOT_S, slot_start
+from milepost.functions.clock import HOUR_S, SLOT_S, slot_start
 from milepost.functions.numbers import distance, wide
-from milepost.functions.road import PLACE, has_plausible_speed
+from milepost.functions.road import PLACE, along, has_plausible_speed
 from milepost.operators import measures as M
 from milepost.operators.sessions import merge_spans
-from milepost.rules import REPORT_GAP_S
+from milepost.rules import REPORT_GAP_S, SEGMENT_FT
+
+# How far the pace of a step may lie outside the two speeds reported at its ends.
+_PACE_SLACK_MPH = 10
 
 
 def congestion_spells(reports: DataFrame, below_mph: int = 40, min_vehicles: int = 3) -> DataFrame:
@@ -57,12 +60,18 @@ def harsh_braking_spots(reports: DataFrame, min_drop_mph: int = 25) -> DataFrame
     """Segments in which vehicles lose `min_drop_mph` from one report to the next.
 
     Sudden braking is far more common than accidents, so it points out dangerous places sooner.
+    A step counts only if its distance fits its two speeds. Otherwise its ends are not the motion of
+    one vehicle, as when two share an id.
     """
+    slowest = F.least("spd", "prev_spd").cast("long") - _PACE_SLACK_MPH
+    fastest = F.greatest("spd", "prev_spd").cast("long") + _PACE_SLACK_MPH
+    per_mph = F.col("step_s") * SEGMENT_FT
+    fits = (along("step_ft") * HOUR_S).between(slowest * per_mph, fastest * per_mph)
     drop_mph = wide("prev_spd") - F.col("spd")
     is_harsh = drop_mph >= min_drop_mph
     return (
         with_steps(reports, REPORT_GAP_S)
-        .where(keeps_course() & has_plausible_speed() & has_plausible_speed("prev_spd"))
+        .where(keeps_course() & has_plausible_speed() & has_plausible_speed("prev_spd") & fits)
         .groupBy(*PLACE)
         .agg(
             F.count("*").alias("n_steps"),

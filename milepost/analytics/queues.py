@@ -9,6 +9,7 @@ from milepost.functions.numbers import floor_div
 from milepost.functions.road import CARRIAGEWAY, along, has_plausible_speed, is_on_road, mph
 from milepost.operators import measures as M
 from milepost.operators.graph import forest_roots
+from milepost.operators.ranking import top_rows
 from milepost.operators.sessions import merge_spans
 from milepost.rules import EXIT_LANE, SEGMENT_FT
 from milepost.sources.scratch import materialize
@@ -19,8 +20,11 @@ _HOLE_FT = SEGMENT_FT // 2
 _HOLE_S = MINUTE_S
 # Free-flowing traffic at most this far behind a jam shows that the jam really ends there.
 _SIGHT_FT = SEGMENT_FT
+# A sighting of the tail says nothing about where it is after this time.
+_MEMORY_S = 3 * MINUTE_S
 # The tail's speed is fitted over this much time before and after each minute.
 _TREND_S = 4 * MINUTE_S
+_TREND_SIGHTINGS = 3
 
 
 def queue_tail_tracking(reports: DataFrame, below_mph: int = 35) -> DataFrame:
@@ -31,21 +35,24 @@ def queue_tail_tracking(reports: DataFrame, below_mph: int = 35) -> DataFrame:
     the least `seq` in its first jam.
 
     The last slow report marks the tail only if faster traffic is seen close behind it
-    (`tail_seen`). Otherwise that vehicle may just be rolling on through the queue, so the tail is
-    taken to be at least as far back as when it was last seen. `tail_upstream_mph` is fitted to the
-    sightings alone. It is negative while the queue shrinks, and null with fewer than two of them.
+    (`tail_seen`). Otherwise that vehicle may just be rolling on through the queue, so for three
+    minutes the tail is taken to be as far back as when it was last seen. After that the queue is
+    only what slow reports show. Where a queue breaks up, the row describes its rearmost jam, which
+    drivers meet first; the free road between its jams is never counted as queue.
+
+    `tail_upstream_mph` is fitted to the sightings alone, and is negative while the queue shrinks. It
+    is null with fewer than three of them, or if they move faster than `below_mph`, as no tail does.
     """
     jams = materialize(_jams(reports, below_mph))
     origins = forest_roots(_continuations(jams)).withColumnRenamed("node", "jam_id")
-    minutes = (
-        jams.join(origins, "jam_id", "left")
-        .groupBy(F.coalesce("root", "jam_id").alias("queue_id"), *CARRIAGEWAY, "from_s")
-        .agg(*M.aggregates(M.of_pieces(_jam_measures())))
-    )
+    named = jams.join(origins, "jam_id", "left").withColumn("queue_id", F.coalesce("root", "jam_id"))
+    minutes = top_rows(named, ["queue_id", "from_s"], ["tail"], 1)
     queue = Window.partitionBy("queue_id").orderBy("from_s")
-    sighting = F.when(F.col("tail_seen"), F.col("tail"))
-    upstream = F.regr_slope(-sighting, "from_s").over(queue.rangeBetween(-_TREND_S, _TREND_S))
-    return minutes.withColumn("tail", F.least("tail", F.last(sighting, True).over(queue))).select(
+    sighting, trend = F.when(F.col("tail_seen"), F.col("tail")), queue.rangeBetween(-_TREND_S, _TREND_S)
+    upstream_mph = mph(F.regr_slope(-sighting, "from_s").over(trend))
+    is_sound = (F.count(sighting).over(trend) >= _TREND_SIGHTINGS) & (F.abs(upstream_mph) < below_mph)
+    last_seen = F.last(sighting, True).over(queue.rangeBetween(-_MEMORY_S, 0))
+    return minutes.withColumn("tail", F.least("tail", last_seen)).select(
         "queue_id",
         *CARRIAGEWAY,
         "from_s",
@@ -56,7 +63,7 @@ def queue_tail_tracking(reports: DataFrame, below_mph: int = 35) -> DataFrame:
         "n_reports",
         mean_speed(),
         "tail_seen",
-        mph(upstream).alias("tail_upstream_mph"),
+        F.when(is_sound, upstream_mph).alias("tail_upstream_mph"),
     )
 
 
