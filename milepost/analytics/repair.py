@@ -7,11 +7,11 @@ own doubtful values from the sound ones around them.
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from milepost.functions.clock import HOUR_S
 from milepost.functions.numbers import distance, floor_div, wide
 from milepost.functions.road import (
     CARRIAGEWAY,
     along,
+    ft_per_s,
     has_plausible_speed,
     heading,
     is_on_road,
@@ -19,9 +19,8 @@ from milepost.functions.road import (
 )
 from milepost.operators.combine import stacked
 from milepost.operators.graph import forest_roots
-from milepost.operators.ranges import broadcast_if_small
 from milepost.operators.ranking import top_rows
-from milepost.rules import ROAD_FT, SEGMENT_FT, TRIP_GAP_S
+from milepost.rules import ROAD_FT, TRIP_GAP_S
 from milepost.sources.scratch import materialize
 
 # A device reports about every 30 seconds, and never twice within 25.
@@ -29,6 +28,10 @@ _PERIOD_S = 30
 _JITTER_S = 2
 _SHORTEST_PERIOD_S = 25
 
+# Several devices are at work if, of some consecutive periods with reports, so many hold more than
+# one, or so many begin with a jump. A single corrupt report makes one of the first or two jumps.
+_WATCHED_PERIODS, _CROWDED_PERIODS, _JUMPING_PERIODS = 6, 3, 5
+
 # How far a report may lie from where the one before it points, per period between them.
 _GATE_FT = 600
 # Each second off the reporting rhythm counts against a match like this many feet.
@@ -42,23 +45,22 @@ _STATE = ["time_s", *_REPAIRED]
 
 
 def track_repair(reports: DataFrame) -> DataFrame:
-    """One row per distinct report, with its track and the estimated true place and speed.
+    """One row per track and second, with the estimated true place and speed.
 
     `track_id` is the `seq` of the track's first report. `repairs` lists the fields among xway,
     dir, pos and spd that were changed, and `pos` or `spd` is null where nothing supports an
-    estimate. An id used by one device has a track per journey. Under a shared id a track also
-    ends where its vehicle cannot be followed, as after a change of road or a long freeze.
+    estimate. A journey of one device is one track, which takes the best fitting of conflicting
+    reports. In a journey that several devices share, a track also ends where its vehicle cannot be
+    followed, as after a change of road or a long freeze.
     """
-    sightings = materialize(
-        reports.groupBy("vid", "time_s", *CARRIAGEWAY, "pos").agg(
-            F.min("seq").alias("seq"), F.max_by("spd", "seq").alias("spd")
-        )
+    distinct = reports.groupBy("vid", "time_s", *CARRIAGEWAY, "pos").agg(
+        F.min("seq").alias("seq"), F.max_by("spd", "seq").alias("spd")
     )
-    shared_ids = materialize(_shared_ids(sightings))
-    shared_ids = broadcast_if_small(shared_ids, shared_ids.count())
-    tracks = _journeys(sightings.join(shared_ids, "vid", "anti")).unionByName(
-        _followed_vehicles(sightings.join(shared_ids, "vid", "semi"))
+    sightings = materialize(_with_journeys(materialize(distinct)))
+    single, shared = (
+        sightings.where(F.col("is_shared") == wanted).drop("is_shared") for wanted in (False, True)
     )
+    tracks = _without_conflicts(single.unionByName(_followed_vehicles(shared.drop("track_id"))))
 
     tracks = tracks.withColumns({f"reported_{name}": F.col(name) for name in _REPAIRED})
     changed = [
@@ -81,26 +83,51 @@ def track_repair(reports: DataFrame) -> DataFrame:
     )
 
 
-def _shared_ids(sightings: DataFrame) -> DataFrame:
-    """Ids that report clearly more often than one device can."""
-    return (
-        sightings.groupBy("vid")
-        .agg(
-            F.count("*").alias("n_sightings"),
-            F.count_distinct(floor_div("time_s", _SHORTEST_PERIOD_S)).alias("n_periods"),
-        )
-        .where(F.col("n_sightings") > 1.02 * F.col("n_periods") + 2)
-        .select("vid")
+def _with_journeys(sightings: DataFrame) -> DataFrame:
+    """Add the journey as `track_id`, and whether its rhythm or its jumps show that it `is_shared`.
+
+    An id is put in order only after being reduced to one row per period, which the clock bounds.
+    """
+    sightings = sightings.withColumn("period", floor_div("time_s", _SHORTEST_PERIOD_S))
+    place, first = F.struct("time_s", "seq", "xway", "pos"), F.col("first")
+    in_time = Window.partitionBy("vid").orderBy("period")
+    journey = Window.partitionBy("vid", "track_id")
+    watched = journey.orderBy("period").rowsBetween(1 - _WATCHED_PERIODS, 0)
+    before = F.col("before")
+    continues = distance(first.time_s, before.time_s) <= TRIP_GAP_S
+    jumps = continues & ((first.xway != before.xway) | _too_fast(before, first))
+    is_mixed = (F.count_if(F.col("n") > 1).over(watched) >= _CROWDED_PERIODS) | (
+        F.count_if(jumps).over(watched) >= _JUMPING_PERIODS
     )
+    periods = (
+        sightings.groupBy("vid", "period")
+        .agg(F.count("*").alias("n"), F.min(place).alias("first"), F.max(place).alias("last"))
+        .withColumn("before", F.lag("last").over(in_time))
+        .withColumn("track_id", F.last(F.when(continues, None).otherwise(first.seq), True).over(in_time))
+        .withColumn("is_mixed", is_mixed)
+        .select("vid", "period", "track_id", F.max("is_mixed").over(journey).alias("is_shared"))
+    )
+    return sightings.join(periods, ["vid", "period"]).drop("period")
+
 
+def _without_conflicts(tracks: DataFrame) -> DataFrame:
+    """Of a track's reports for one second, keep the one that the seconds around it point to."""
+    here, track = F.struct(*_STATE), Window.partitionBy("track_id")
 
-def _journeys(sightings: DataFrame) -> DataFrame:
-    """Tracks of ids with one device. By definition these have only about two rows a minute."""
-    in_time = Window.partitionBy("vid").orderBy("time_s", "seq")
-    continues = wide("time_s") - F.lag("time_s").over(in_time) <= TRIP_GAP_S
-    return sightings.withColumn(
-        "track_id", F.when(continues, None).otherwise(F.col("seq"))
-    ).withColumn("track_id", F.last("track_id", True).over(in_time))
+    def nearest_second(order: Column) -> Column:
+        others = track.orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
+        return F.max_by(here, F.struct(order, "seq")).over(others)
+
+    def miss_ft(start: Column, end: Column) -> Column:
+        speed = F.when(start.spd.between(0, _FASTEST_MPH), start.spd).otherwise(0)
+        driven_ft = heading() * ft_per_s(speed) * distance(start.time_s, end.time_s)
+        turns = (start.xway != end.xway) | (start.dir != end.dir)
+        return F.abs(wide(end.pos) - start.pos - driven_ft) + turns.cast("int") * ROAD_FT
+
+    misses = miss_ft(F.col("before"), here), miss_ft(here, F.col("after"))
+    neighbours = {"before": nearest_second(wide("time_s")), "after": nearest_second(-wide("time_s"))}
+    fit = [sum(map(F.zeroifnull, misses)), F.desc("seq")]
+    return top_rows(tracks.withColumns(neighbours), ["track_id", "time_s"], fit, 1)
 
 
 def _followed_vehicles(sightings: DataFrame) -> DataFrame:
@@ -120,10 +147,10 @@ def _guesses(sightings: DataFrame) -> DataFrame:
     A vehicle either keeps its speed, perhaps missing one report, or repeats its position.
     """
 
-    def motion(periods: int, ft_per_s: Column) -> Column:
-        return F.struct(F.lit(periods).alias("periods"), ft_per_s.alias("ft_per_s"))
+    def motion(periods: int, pace: Column) -> Column:
+        return F.struct(F.lit(periods).alias("periods"), pace.alias("ft_per_s"))
 
-    speed = F.zeroifnull(_ft_per_s(F.when(has_plausible_speed(), F.col("spd"))))
+    speed = F.zeroifnull(ft_per_s(F.when(has_plausible_speed(), F.col("spd"))))
     periods, late_s = F.col("periods"), F.col("late_s")
     elapsed_s = periods * _PERIOD_S + late_s
     return (
@@ -179,11 +206,7 @@ def _without_faults(tracks: DataFrame) -> DataFrame:
     def outvoted(name: str) -> Column:
         return F.when(before[name] == after[name], before[name]).otherwise(here[name])
 
-    def too_fast(a: Column, b: Column) -> Column:
-        reach_ft = _ft_per_s(F.lit(_FASTEST_MPH)) * distance(a.time_s, b.time_s)
-        return distance(a.pos, b.pos) > reach_ft
-
-    is_spike = too_fast(before, here) & too_fast(here, after) & ~too_fast(before, after)
+    is_spike = _too_fast(before, here) & _too_fast(here, after) & ~_too_fast(before, after)
     is_frozen = (here.pos == before.pos) & (here.spd > 0) & (before.spd > 0)
     return _with_neighbours(tracks).withColumns(
         {
@@ -201,7 +224,7 @@ def _fill_positions(tracks: DataFrame) -> DataFrame:
     sound position on one side only, it is laid off from there.
     """
     speed = F.coalesce(F.lag("spd").over(_track()), "spd")
-    driven_ft = _ft_per_s(speed) * distance("time_s", F.lag("time_s").over(_track()))
+    driven_ft = ft_per_s(speed) * distance("time_s", F.lag("time_s").over(_track()))
     fix = F.when(F.col("pos").isNotNull(), F.struct("odometer", "pos", *CARRIAGEWAY))
     forwards = _track().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     backwards = forwards.orderBy(F.desc("time_s"), F.desc("seq"))
@@ -245,6 +268,10 @@ def _reconcile_motion(tracks: DataFrame) -> DataFrame:
     )
 
 
+def _too_fast(a: Column, b: Column) -> Column:
+    return distance(a.pos, b.pos) > ft_per_s(F.lit(_FASTEST_MPH)) * distance(a.time_s, b.time_s)
+
+
 def _track() -> WindowSpec:
     return Window.partitionBy("track_id").orderBy("time_s", "seq")
 
@@ -254,7 +281,3 @@ def _with_neighbours(tracks: DataFrame) -> DataFrame:
     return tracks.withColumns(
         {"before": F.lag(state).over(_track()), "after": F.lead(state).over(_track())}
     )
-
-
-def _ft_per_s(speed_mph: Column) -> Column:
-    return speed_mph * SEGMENT_FT / HOUR_S

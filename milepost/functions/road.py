@@ -25,6 +25,10 @@ def mph(feet_per_second: ColumnOrName) -> Column:
     return column(feet_per_second) * HOUR_S / SEGMENT_FT
 
 
+def ft_per_s(speed_mph: ColumnOrName) -> Column:
+    return column(speed_mph) * SEGMENT_FT / HOUR_S
+
+
 def is_speeding(limit: int = SPEED_LIMIT) -> Column:
     return F.col("spd") > limit
 
