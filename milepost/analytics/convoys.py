@@ -1,6 +1,6 @@
 """Convoys: vehicles that enter many segments within seconds of each other on one day."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from milepost.functions.clock import day_no
@@ -9,22 +9,19 @@ from milepost.functions.road import PLACE
 from milepost.operators import measures as M
 from milepost.operators.graph import with_component
 from milepost.operators.groups import with_group_totals
-from milepost.operators.ranking import top_rows
 from milepost.sources.scratch import materialize
 
 _VEHICLE_DAY = ["day_no", "vid"]
 
 
-def convoy_groups(
-    reports: DataFrame, within_s: int = 5, min_places: int = 10, crowd: int = 100
-) -> DataFrame:
+def convoy_groups(reports: DataFrame, within_s: int = 5, min_places: int = 10) -> DataFrame:
     """Every vehicle in a convoy, with the convoy's least id and size and its own direct partners.
 
-    Only vehicles that enter a place in neighbouring seconds are compared, and two exact shortcuts
-    keep that from growing quadratically. Vehicles with the very same entries are represented by
-    one of them. And where more than `crowd` vehicles enter at once, they are compared only if
-    they have also met elsewhere.
+    Two exact shortcuts keep dense traffic cheap. Vehicles with the very same entries are represented
+    by one of them. And two vehicles are compared only if they have met in two places miles apart.
     """
+    if min_places < 2:
+        raise ValueError("a convoy must meet in at least two places")
     entries = materialize(
         reports.groupBy(day_no().alias("day_no"), "vid", *PLACE).agg(
             F.min("time_s").alias("time_s")
@@ -32,8 +29,9 @@ def convoy_groups(
     )
     twins = materialize(_twins(entries, min_places))
     leaders = twins.where(F.col("vid") == F.col("leader")).drop("leader")
-    leading_entries = entries.join(leaders, _VEHICLE_DAY, "semi")
-    links = materialize(_links(leading_entries, within_s, min_places, crowd))
+    meetings = materialize(_in_company(entries.join(leaders, _VEHICLE_DAY, "semi"), within_s))
+    candidates = convoy_candidates(meetings, within_s, min_places)
+    links = materialize(_verified(candidates, meetings, within_s, min_places))
 
     sizes = {"convoy_size": M.total("n_twins")}
     convoys = with_group_totals(_convoys(leaders, links), ["day_no", "convoy_id"], sizes, "vid")
@@ -86,52 +84,69 @@ def _twins(entries: DataFrame, min_places: int) -> DataFrame:
     return with_group_totals(itineraries, itinerary, totals, "vid").select(*_VEHICLE_DAY, *totals)
 
 
-def _links(entries: DataFrame, within_s: int, min_places: int, crowd: int) -> DataFrame:
-    """The pairs (day_no, a, b) with a < b that enter at least `min_places` places together.
+def _in_company(entries: DataFrame, within_s: int) -> DataFrame:
+    """The entries that have another within `within_s`. A place has a row per second at most."""
+    second = ["day_no", *PLACE, "time_s"]
+    around = Window.partitionBy("day_no", *PLACE).orderBy(wide("time_s"))
+    busy = (
+        entries.groupBy(*second)
+        .count()
+        .withColumn("count", F.sum("count").over(around.rangeBetween(-within_s, within_s)))
+        .where(F.col("count") > 1)
+    )
+    return entries.join(busy, second, "semi")
+
+
+def convoy_candidates(entries: DataFrame, within_s: int, min_places: int) -> DataFrame:
+    """Pairs (day_no, a, b) with a < b, among which are all that enter `min_places` places together.
 
-    Each vehicle defers its most crowded entries, but fewer than `min_places`. A linked pair
-    therefore always meets on some entry that is not deferred.
+    The segments are dealt in turn into one class fewer than that, so such a pair meets twice in some
+    class. Every two entries of a vehicle in one class are a signature, and vehicles are joined on
+    whole signatures. A single meeting, in however large a crowd, forms no pair.
     """
-    cell_s = 2 * within_s + 1
-    cell = ["day_no", *PLACE, "cell"]
-    entries = entries.withColumn("cell", floor_div("time_s", cell_s))
-    crowded = entries.groupBy(*cell).count().where(F.col("count") > crowd)
-    deferred = materialize(
-        top_rows(entries.join(crowded, cell), _VEHICLE_DAY, [F.desc("count")], min_places - 1)
+    cell_s = 4 * within_s + 1
+    dealt = entries.select(
+        *_VEHICLE_DAY,
+        F.pmod("seg", F.lit(min_places - 1)).alias("class"),
+        F.struct(F.xxhash64(*PLACE).alias("place"), wide("time_s").alias("time_s")).alias("one"),
     )
-    entries = entries.join(deferred, entries.columns, "left").withColumn(
-        "is_deferred", F.col("count").isNotNull()
-    )
-
-    time = wide("own_time_s")
-    near_cells = F.sequence(floor_div(time - within_s, cell_s), floor_div(time + within_s, cell_s))
-    searching = (
-        entries.where(~F.col("is_deferred"))
-        .select("day_no", *PLACE, F.col("vid").alias("own"), F.col("time_s").alias("own_time_s"))
-        .withColumn("cell", F.explode(near_cells))
+    one, two = F.col("one"), F.col("two")
+    signatures = (
+        dealt.join(dealt.withColumnRenamed("one", "two"), [*_VEHICLE_DAY, "class"])
+        .where(one < two)
+        .select(
+            "day_no",
+            F.xxhash64(one.place, two.place).alias("places"),
+            F.struct("vid", one.time_s.alias("time1"), two.time_s.alias("time2")).alias("own"),
+        )
     )
-    met = (
-        searching.join(entries, cell)
-        .where(distance(time, "time_s") <= within_s)
-        .where(F.col("is_deferred") | (F.col("own") < F.col("vid")))
-        .groupBy("day_no", F.least("own", "vid").alias("a"), F.greatest("own", "vid").alias("b"))
-        .agg(F.count("*").alias("n_met"))
+    searching, found = signatures, signatures.withColumnRenamed("own", "other")
+    own, other, is_close = F.col("own"), F.col("other"), F.lit(True)
+    for time in ("time1", "time2"):
+        cells = (floor_div(own[time] + offset_s, cell_s) for offset_s in (-within_s, within_s))
+        searching = searching.withColumn(f"cell_{time}", F.explode(F.sequence(*cells)))
+        found = found.withColumn(f"cell_{time}", floor_div(other[time], cell_s))
+        is_close &= distance(own[time], other[time]) <= within_s
+    return (
+        searching.join(found.hint("merge"), ["day_no", "places", "cell_time1", "cell_time2"])
+        .where(is_close & (own.vid < other.vid))
+        .select("day_no", own.vid.alias("a"), other.vid.alias("b"))
+        .distinct()
     )
 
-    entry = F.struct(F.struct(*PLACE).alias("place"), "time_s")
-    lists = deferred.groupBy(*_VEHICLE_DAY).agg(F.collect_list(entry))
 
-    def b_was_there(of_a: Column) -> Column:
-        return F.exists(
-            "deferred_b",
-            lambda of_b: (of_a.place == of_b.place)
-            & (distance(of_a.time_s, of_b.time_s) <= within_s),
-        )
+def _verified(pairs: DataFrame, entries: DataFrame, within_s: int, min_places: int) -> DataFrame:
+    """The pairs (day_no, a, b) that enter at least `min_places` places together."""
+
+    def entries_of(side: str) -> DataFrame:
+        return entries.withColumnsRenamed({"vid": side, "time_s": f"time_{side}"})
 
-    met_in_crowds = F.zeroifnull(F.array_size(F.filter("deferred_a", b_was_there)))
     return (
-        met.join(lists.toDF("day_no", "a", "deferred_a"), ["day_no", "a"], "left")
-        .join(lists.toDF("day_no", "b", "deferred_b"), ["day_no", "b"], "left")
-        .where(F.col("n_met") + met_in_crowds >= min_places)
-        .select("day_no", "a", "b")
+        pairs.join(entries_of("a"), ["day_no", "a"])
+        .join(entries_of("b"), ["day_no", "b", *PLACE])
+        .where(distance("time_a", "time_b") <= within_s)
+        .groupBy("day_no", "a", "b")
+        .count()
+        .where(F.col("count") >= min_places)
+        .drop("count")
     )

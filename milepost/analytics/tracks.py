@@ -5,16 +5,12 @@ from pyspark.sql import functions as F
 
 from milepost.analytics.steps import keeps_course, with_steps
 from milepost.functions.clock import MINUTE_S
-from milepost.functions.kernels import simplify_spans
 from milepost.functions.numbers import ceil_div, floor_div, wide
-from milepost.operators.combine import stacked
+from milepost.functions.polyline import simplify_tracks
 from milepost.operators.windows import CLOCK_BLOCK
 from milepost.rules import TRIP_GAP_S
 from milepost.sources.scratch import materialize
 
-# A span is a track, or the part of one between two points that are known to be kept.
-_SPAN = ["vid", "span_s"]
-
 
 def track_resampling(reports: DataFrame, tick_s: int = MINUTE_S) -> DataFrame:
     """Each vehicle's position and speed at every tick, interpolated across short gaps."""
@@ -36,28 +32,17 @@ def track_resampling(reports: DataFrame, tick_s: int = MINUTE_S) -> DataFrame:
     )
 
 
-def track_simplification(
-    reports: DataFrame, tolerance_ft: int = 264, task_points: int = 500_000
-) -> DataFrame:
+def track_simplification(reports: DataFrame, tolerance_ft: int = 264) -> DataFrame:
     """The points from which every track can be rebuilt within `tolerance_ft` (Douglas-Peucker).
 
-    Tracks of up to `task_points` points are thinned inside tasks. On longer ones Spark itself
-    takes the first steps of the same algorithm, so the result does not depend on that size.
+    A track has at most one point per second, however many reports its id has, and one task thins
+    it in O(n log n) whatever its shape.
     """
-    if not 2 <= task_points <= 1_000_000:
-        raise ValueError("task_points must be 2 to 1,000,000, so that errors fit 64 bits")
-    points = _track_points(reports)
-    spans = _short_spans(
-        points.withColumn("span_s", F.col("track_start_s")), tolerance_ft, task_points
-    )
-    time = F.col("time_s")
-    repeats_pivot = (time == F.col("span_s")) & (time > F.col("track_start_s"))
+    points, track = _track_points(reports), ["vid", "track_start_s"]
     return (
-        spans.repartition(*_SPAN)
-        .sortWithinPartitions(*_SPAN, "time_s")
-        .mapInPandas(lambda batches: simplify_spans(batches, tolerance_ft), spans.schema)
-        .where(~repeats_pivot)
-        .select(*points.columns)
+        points.repartition(*track)
+        .sortWithinPartitions(*track, "time_s")
+        .mapInPandas(lambda batches: simplify_tracks(batches, tolerance_ft), points.schema)
     )
 
 
@@ -83,49 +68,3 @@ def _track_points(reports: DataFrame) -> DataFrame:
     has_start = F.col("track_start_s").isNotNull()
     continued = points.where(~has_start).drop("track_start_s").join(inherited, ["vid", CLOCK_BLOCK])
     return points.where(has_start).select(*columns).union(continued.select(*columns))
-
-
-def _short_spans(points: DataFrame, tolerance_ft: int, task_points: int) -> DataFrame:
-    """Split spans at their worst point until none has more than `task_points` points."""
-    short = []
-    while True:
-        long_spans = materialize(
-            points.groupBy(*_SPAN)
-            .agg(
-                F.count("*").alias("n_points"),
-                F.max("time_s").alias("end_s"),
-                F.min_by("pos", "time_s").alias("first_pos"),
-                F.max_by("pos", "time_s").alias("last_pos"),
-            )
-            .where(F.col("n_points") > task_points)
-        )
-        if long_spans.isEmpty():
-            return stacked(points, *short)
-        short.append(points.join(long_spans, _SPAN, "anti"))
-        split = _split_at_worst(points.join(long_spans, _SPAN), tolerance_ft)
-        points = materialize(split.select(*points.columns))
-
-
-def _split_at_worst(points: DataFrame, tolerance_ft: int) -> DataFrame:
-    """One step of the algorithm. The worst point ends one new span and begins the other."""
-
-    def difference(a: str, b: str) -> Column:
-        return (wide(a) - F.col(b)).cast("decimal(12, 0)")
-
-    seconds, elapsed = difference("end_s", "span_s"), difference("time_s", "span_s")
-    error = F.abs(
-        difference("pos", "first_pos") * seconds - difference("last_pos", "first_pos") * elapsed
-    )
-    pivots = (
-        points.where(error > tolerance_ft * seconds)
-        .groupBy(*_SPAN)
-        .agg(F.min_by("time_s", F.struct(-error, "time_s")).alias("pivot_s"))
-    )
-    time, pivot, start = F.col("time_s"), F.col("pivot_s"), F.col("span_s")
-    stays = F.coalesce(time <= pivot, time.isin(start, F.col("end_s")))
-    new_spans = F.array_compact(F.array(F.when(stays, start), F.when(time >= pivot, pivot)))
-    return (
-        points.join(pivots, _SPAN, "left")
-        .withColumn("new_span_s", F.explode(new_spans))
-        .withColumn("span_s", F.col("new_span_s"))
-    )

@@ -1,7 +1,6 @@
-"""The two iterations that Spark expressions cannot state, in NumPy, for use inside tasks."""
+"""An iteration that Spark expressions cannot state, in NumPy, for use inside tasks."""
 
 import sys
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -11,45 +10,6 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def simplify_spans(batches: Iterator[pd.DataFrame], tolerance: int) -> Iterator[pd.DataFrame]:
-    """Thin points that are sorted by span and time. A span begins where time_s equals span_s."""
-    unfinished = None
-    for batch in batches:
-        points = pd.concat([unfinished, batch], ignore_index=True)
-        last_start = np.flatnonzero(points.time_s == points.span_s)[-1]
-        unfinished = points[last_start:]
-        yield _douglas_peucker(points[:last_start], tolerance)
-    if unfinished is not None:
-        yield _douglas_peucker(unfinished, tolerance)
-
-
-def _douglas_peucker(points: pd.DataFrame, tolerance: int) -> pd.DataFrame:
-    """Refine all spans at once, one level per pass. Errors are scaled to stay whole numbers."""
-    time, pos = points.time_s.to_numpy(np.int64), points.pos.to_numpy(np.int64)
-    starts = time == points.span_s.to_numpy()
-    keep = starts | np.roll(starts, -1)
-
-    kept, undecided = np.flatnonzero(keep), np.flatnonzero(~keep)
-    next_kept = np.searchsorted(kept, undecided)
-    left, right = kept[next_kept - 1], kept[next_kept]
-    while undecided.size:
-        seconds, elapsed = time[right] - time[left], time[undecided] - time[left]
-        error = np.abs((pos[undecided] - pos[left]) * seconds - (pos[right] - pos[left]) * elapsed)
-
-        opens_gap = np.diff(left, prepend=-1) != 0
-        gap_starts, gap_no = np.flatnonzero(opens_gap), np.cumsum(opens_gap) - 1
-        worst = np.maximum.reduceat(error, gap_starts)[gap_no]
-        pivot = np.minimum.reduceat(np.where(error == worst, undecided, right), gap_starts)[gap_no]
-
-        too_far = worst > tolerance * seconds
-        keep[pivot[too_far]] = True
-        remains = too_far & (undecided != pivot)
-        left = np.where(undecided > pivot, pivot, left)[remains]
-        right = np.where(undecided < pivot, pivot, right)[remains]
-        undecided = undecided[remains]
-    return points[keep]
-
-
 def drive_through(departures: pd.DataFrame, crossings: pd.DataFrame, slot_s: int) -> pd.DataFrame:
     """Take all departures of one carriageway through its stages together.
 

@@ -1,14 +1,22 @@
 """Tracks, convoys and queues in made-up traffic whose truth is known."""
 
 import random
+import time
 from fractions import Fraction
+from itertools import accumulate
 
+import numpy as np
+import pandas as pd
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from milepost.analytics.convoys import convoy_groups
+from milepost.analytics.convoys import convoy_candidates, convoy_groups
 from milepost.analytics.queues import queue_tail_tracking
 from milepost.analytics.repair import track_repair
 from milepost.analytics.tracks import track_simplification
+from milepost.functions import polyline
 from milepost.plans import expected_sql
 from tests.support import (
     INT_MAX,
@@ -40,26 +48,60 @@ def thinned(points):
     return thinned(points[: worst + 1]) + thinned(points[worst:])[1:]
 
 
-@pytest.mark.parametrize("task_points", [500_000, 150])
-def test_simplification_is_the_same_inside_and_across_tasks(spark, task_points):
+def test_simplification_carries_tracks_across_batches(spark):
     rng = random.Random(5)
     winding = [(300 * n - 20_000, n * n // 3 + rng.choice([0, 0, 264, 265])) for n in range(400)]
     straight = [(30 * n, 1000 * n) for n in range(200)]
     extreme = [(30 * n, [INT_MIN, INT_MAX][n % 2]) for n in range(9)]
     tracks = dict(enumerate([winding, straight, extreme]))
-    feed = [report(time, vid, pos=pos) for vid, track in tracks.items() for time, pos in track]
+    feed = [report(at_s, vid, pos=pos) for vid, track in tracks.items() for at_s, pos in track]
     expected = [
-        (vid, time, 0, 0, pos, track[0][0])
+        (vid, at_s, 0, 0, pos, track[0][0])
         for vid, track in tracks.items()
-        for time, pos in thinned(track)
+        for at_s, pos in thinned(track)
     ]
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "64"}):
-        kept = track_simplification(reports(spark, feed), task_points=task_points)
+        kept = track_simplification(reports(spark, feed))
         assert_same_rows(kept, expected)
 
 
-@pytest.mark.parametrize("crowd", [0, 6])
-def test_deferring_crowded_entries_loses_no_convoy(spark, tmp_path, crowd):
+def simplified(times, positions) -> list[tuple]:
+    points = pd.DataFrame({"time_s": times, "pos": positions, "track_start_s": times[0]})
+    kept = pd.concat(polyline.simplify_tracks(iter([points]), 264))
+    return list(zip(kept.time_s, kept.pos))
+
+
+@pytest.mark.parametrize("array_levels", [0, 2])
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.tuples(st.integers(1, 3), st.integers(-4, 4)), min_size=2, max_size=60))
+def test_hulls_keep_the_same_points_and_break_ties_alike(array_levels, steps):
+    times, positions = list(accumulate(s for s, _ in steps)), [132 * n for _, n in steps]
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(polyline, "_ARRAY_LEVELS", array_levels)
+        assert simplified(times, positions) == thinned(list(zip(times, positions)))
+
+
+def test_a_jittering_track_takes_about_linear_time():
+    def cpu_seconds(n_points: int) -> float:
+        times, started = np.arange(n_points), time.process_time()
+        assert len(simplified(times, times % 2 * 1000)) == n_points
+        return time.process_time() - started
+
+    assert cpu_seconds(50_000) < 30 * cpu_seconds(5000)
+
+
+def test_convoy_candidates_follow_the_convoys_and_not_the_density(spark):
+    # Vehicles travel in twos, and at nine places also meet a twentieth of all the others.
+    for n_vehicles in (100, 400, 1600):
+        entries = spark.range(n_vehicles).selectExpr(
+            "0 day_no", "id vid", "0 xway", "0 dir", "explode(sequence(0, 9)) seg"
+        )
+        spread_s = F.when(F.col("seg") == 9, 50_000).otherwise(220)
+        entries = entries.withColumn("time_s", F.pmod(F.expr("xxhash64(vid DIV 2, seg)"), spread_s))
+        assert n_vehicles / 2 <= convoy_candidates(entries, 5, 10).count() < 0.6 * n_vehicles
+
+
+def test_signatures_lose_no_convoy(spark, tmp_path):
     rng = random.Random(6)
     feed = [
         report(100 * seg + 7 * (vid // 4) + rng.randrange(9), vid, seg=seg)
@@ -71,7 +113,7 @@ def test_deferring_crowded_entries_loses_no_convoy(spark, tmp_path, crowd):
     with duck(write_tables(tmp_path, {"position_reports": numbered(feed)})) as connection:
         expected = connection.sql(expected_sql("convoy_groups")).fetchall()
     assert len({row[2] for row in expected}) > 2
-    assert_same_rows(convoy_groups(reports(spark, feed), crowd=crowd), expected)
+    assert_same_rows(convoy_groups(reports(spark, feed)), expected)
 
 
 @pytest.mark.parametrize("direction", [0, 1])
@@ -103,6 +145,13 @@ def test_an_unseen_tail_does_not_roll_on_with_the_last_vehicles(spark):
     )
 
 
+def test_two_slow_cars_on_an_empty_road_make_no_long_queue(spark):
+    feed = cruise(0, 1, 100_000, 30, n=120) + cruise(0, 2, 100_300, 30, n=120)
+    tails = queue_tail_tracking(reports(spark, [*feed, report(0, 3, spd=70, pos=97_000)])).collect()
+    assert max(minute.length_ft for minute in tails) == 7 * 1320 + 300
+    assert {minute.length_ft for minute in tails if minute.age_s > 180} == {1320 + 300}
+
+
 def test_queues_apart_in_place_or_time_stay_apart(spark):
     sites = [(0, 10_000), (0, 50_000), (3600, 10_000)]
     feed = [
@@ -149,3 +198,27 @@ def test_repair_tells_apart_vehicles_that_share_an_id(spark):
     feed = slow + overtaking + oncoming
     tracks = track_repair(reports(spark, feed)).groupBy("track_id", "spd", "repairs").count()
     assert_same_rows(tracks, [(1, 50, "", 30), (31, 80, "", 29), (60, 60, "", 30)])
+
+
+@pytest.mark.parametrize("n_trips", [0, 60, 1000])
+def test_a_cloned_stretch_is_separated_whatever_else_its_id_did(spark, n_trips):
+    clone = [(*row[:3], 1, *row[4:]) for row in cruise(15, 1, 300_000, 50)]
+    later = [row for n in range(n_trips) for row in cruise(2000 * (n + 1), 1, 0, 60)]
+    repaired = track_repair(reports(spark, cruise(0, 1, 100_000, 60) + clone + later))
+    tracks = repaired.where("seq <= 60").groupBy("track_id", "xway", "spd", "repairs").count()
+    assert_same_rows(tracks, [(1, 0, 60, "", 30), (31, 1, 50, "", 30)])
+
+
+def test_vehicles_that_take_turns_under_an_id_are_told_apart_by_their_jumps(spark):
+    feed = cruise(0, 1, 100_000, 60)[::2] + cruise(30, 1, 300_000, 50)[::2]
+    tracks = track_repair(reports(spark, feed)).groupBy("track_id", "spd", "repairs").count()
+    assert_same_rows(tracks, [(1, 60, "", 15), (16, 50, "", 15)])
+
+
+def test_conflicting_reports_give_one_position_and_the_true_speed(spark):
+    truth = cruise(0, 1, 100_000, 60)
+    conflicts = [report(row[0], spd=60, pos=row[-1] + 1500) for row in truth[::14]]
+    repaired = track_repair(reports(spark, [conflicts[1], *truth, *conflicts[::2]]))
+    assert_same_rows(
+        repaired.select("time_s", "pos", "spd", "repairs"), [(r[0], r[-1], 60, "") for r in truth]
+    )
