@@ -1,16 +1,20 @@
 """Stored average speeds that late reports can still extend, complete or join."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.analytics.corridor import VISIT_SCHEMA, visit_measures, visits
 from milepost.analytics.detectors import speeds_of_visits
+from milepost.functions.clock import day_no
 from milepost.functions.numbers import wide
-from milepost.incremental.loads import LoadedTable
+from milepost.incremental.loads import Changes, LoadedTable, partitions_of
 from milepost.operators.sessions import merge_spans
 from milepost.rules import CORRIDOR, Corridor
 from milepost.sources.scratch import materialize
 
+# The partition of the few visits that span a midnight. No day on the clock has this number.
+_OVERNIGHT = 99_999
+
 
 class StoredAverageSpeeds(LoadedTable):
     """Stores the totals of all visits, incomplete ones too, so no old report is ever read again."""
@@ -26,21 +30,22 @@ class StoredAverageSpeeds(LoadedTable):
     def read(self) -> DataFrame:
         return speeds_of_visits(self.table.read(), self._corridor)
 
-    def changes(self, load: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def partition(self) -> Column:
+        return F.when(day_no("time1") == day_no("time2"), day_no("time1")).otherwise(_OVERNIGHT)
+
+    def changes(self, load: DataFrame) -> Changes:
         gap_s = self._corridor.gap_s
         arrived = materialize(visits(load, self._corridor))
-        reach = arrived.groupBy("vid").agg(
-            (F.min(wide("time1")) - gap_s).alias("from_s"),
-            (F.max(wide("time2")) + gap_s).alias("to_s"),
-        )
-        # A visit only ever grows, so its older versions cannot pass where the newest does not.
-        (earliest_s,) = reach.agg(F.min("from_s")).first()
-        recent = F.col("time2") >= F.lit(earliest_s)
-        touched = (
-            self.table.read(matching=reach.select("vid"), where=recent)
+        from_s, to_s = wide("time1") - gap_s, wide("time2") + gap_s
+        days = partitions_of(arrived, F.explode(F.sequence(day_no(from_s), day_no(to_s))))
+        partitions = [*days, _OVERNIGHT]
+        reach = arrived.groupBy("vid").agg(F.min(from_s).alias("from_s"), F.max(to_s).alias("to_s"))
+        touched = materialize(
+            self.table.read(matching=reach.select("vid"), partitions=partitions)
             .join(reach, "vid")
             .where((F.col("time2") >= F.col("from_s")) & (F.col("time1") <= F.col("to_s")))
             .drop("from_s", "to_s")
         )
         measures = visit_measures(self._corridor)
-        return merge_spans(arrived.unionByName(touched), ["vid"], gap_s, measures), touched
+        merged = merge_spans(arrived.unionByName(touched), ["vid"], gap_s, measures)
+        return Changes(merged, partitions, touched)

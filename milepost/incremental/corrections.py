@@ -1,9 +1,10 @@
 """One stored report per vehicle and second, in which later arrivals replace earlier ones."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.incremental.loads import LoadedTable
+from milepost.functions.clock import day_no
+from milepost.incremental.loads import Changes, LoadedTable, partitions_of
 
 
 class CorrectedReports(LoadedTable):
@@ -16,12 +17,12 @@ class CorrectedReports(LoadedTable):
     keys = ["time_s", "vid"]
     arrival = "seq"
 
-    def changes(self, load: DataFrame) -> tuple[DataFrame, None]:
-        # The time range lets Parquet skip the history that the load cannot touch.
-        from_s, to_s = load.agg(F.min("time_s"), F.max("time_s")).first()
-        stored = self.table.read(
-            matching=load.select(*self.keys).distinct(), where=F.col("time_s").between(from_s, to_s)
-        )
+    def partition(self) -> Column:
+        return day_no()
+
+    def changes(self, load: DataFrame) -> Changes:
+        days = partitions_of(load, self.partition())
+        stored = self.table.read(matching=load.select(*self.keys).distinct(), partitions=days)
         arrived = load.withColumns({"first_seq": F.col("seq"), "n_received": F.lit(1)})
         values = ["spd", "xway", "lane", "dir", "seg", "pos"]
         merged = (
@@ -34,4 +35,4 @@ class CorrectedReports(LoadedTable):
                 F.sum("n_received").alias("n_received"),
             )
         )
-        return merged, None
+        return Changes(merged, days)

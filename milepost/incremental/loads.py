@@ -1,18 +1,31 @@
-"""Apply each load to a stored table exactly once."""
+"""Apply each row of each load to a stored table exactly once."""
 
+import uuid
 from abc import ABC, abstractmethod
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from milepost.sources.folders import Folder
+from milepost.sources.scratch import materialize, scratch_scope
 from milepost.sources.stored import KeyedTable
 
 
+class Changes(NamedTuple):
+    """The table rows to upsert, the partitions that this touches, and rows to take out."""
+
+    rows: DataFrame
+    partitions: list[int]
+    superseded: DataFrame | None = None
+
+
 class LoadedTable(ABC):
-    """A stored result of all loads so far. A load is all rows in some range of arrival numbers.
+    """A stored result of all loads so far. A load reads only the partitions that it touches.
 
-    The ranges are recorded together with their effect. Loads may therefore come in any order,
-    come twice, overlap, or be run again after a crash. Only one writer may work at a time.
+    A load's arrival numbers are recorded together with its effect. Loads may therefore come in any
+    order, come twice, overlap, interleave, or be run again after a crash. The numbers of an earlier
+    load are read only if its range overlaps the new one. Only one writer may work at a time.
     """
 
     schema: str
@@ -20,25 +33,40 @@ class LoadedTable(ABC):
     arrival: str
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = KeyedTable(spark, folder, self.schema, self.keys)
+        self.table = KeyedTable(spark, folder, self.schema, self.keys, partition=self.partition())
+        self._arrivals = Folder(spark, f"{folder}/arrivals")
+
+    @abstractmethod
+    def partition(self) -> Column:
+        """The partition of a table row."""
 
     @abstractmethod
-    def changes(self, load: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-        """For rows not seen before: the table rows to upsert, and those that they supersede."""
+    def changes(self, load: DataFrame) -> Changes:
+        """The effect of rows not seen before."""
 
     def read(self) -> DataFrame:
         return self.table.read()
 
     def apply(self, load: DataFrame) -> None:
-        arrival = F.col(self.arrival)
-        first, last = load.agg(F.min(arrival), F.max(arrival)).first()
+        first, last = load.agg(F.min(self.arrival), F.max(self.arrival)).first()
+        if first is None:
+            return
         version = self.table.ledger.latest()
         applied = self.table.ledger.get(version).get("applied", [])
-        if first is None or any(start <= first and last <= end for start, end in applied):
-            return
+        overlapping = [name for start, end, name in applied if start <= last and first <= end]
+        with scratch_scope():
+            if overlapping:
+                seen = load.sparkSession.read.parquet(*map(self._arrivals.child, overlapping))
+                load = materialize(load.join(seen, self.arrival, "anti"))
+                if load.isEmpty():
+                    return
+            name = uuid.uuid4().hex
+            load.select(self.arrival).write.parquet(self._arrivals.child(name))
+            rows, partitions, superseded = self.changes(load)
+            applied = [*applied, [first, last, name]]
+            self.table.upsert(rows, version + 1, superseded, partitions, applied=applied)
+
 
-        for start, end in applied:
-            if start <= last and first <= end:
-                load = load.where(~arrival.between(start, end))
-        rows, superseded = self.changes(load)
-        self.table.upsert(rows, version + 1, superseded, applied=[*applied, [first, last]])
+def partitions_of(rows: DataFrame, partition: Column) -> list[int]:
+    """The distinct values of a day or a bucket, of which there is a bounded number."""
+    return [number for (number,) in rows.select(partition).distinct().collect()]

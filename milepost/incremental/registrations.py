@@ -1,15 +1,18 @@
 """Who kept each vehicle when, folded from the change log of the vehicle register."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.numbers import wide
 from milepost.functions.text import label
-from milepost.incremental.loads import LoadedTable
+from milepost.incremental.loads import Changes, LoadedTable, partitions_of
 from milepost.operators.ranking import latest_rows
 from milepost.operators.windows import with_previous
 from milepost.sources.scratch import materialize
 
+# Vehicles are hashed into so many partitions. A stored table depends on this number.
+BUCKETS = 32
+
 
 class RegistrationHistory(LoadedTable):
     """Periods of registration. Deletions are stored too, as they end any backdated period."""
@@ -24,9 +27,13 @@ class RegistrationHistory(LoadedTable):
     def read(self) -> DataFrame:
         return self.table.read().where(~F.col("deleted")).drop("deleted")
 
-    def changes(self, load: DataFrame) -> tuple[DataFrame, None]:
+    def partition(self) -> Column:
+        return F.pmod(F.xxhash64("vid"), F.lit(BUCKETS))
+
+    def changes(self, load: DataFrame) -> Changes:
+        buckets = partitions_of(load, self.partition())
         arrived = load.withColumns({"vehicle_class": label("vehicle_class"), "is_new": F.lit(True)})
-        stored = self.table.read(matching=load.select("vid").distinct())
+        stored = self.table.read(matching=load.select("vid").distinct(), partitions=buckets)
         standing = latest_rows(
             arrived.unionByName(stored, allowMissingColumns=True), self.keys, "change_id"
         )
@@ -39,4 +46,4 @@ class RegistrationHistory(LoadedTable):
             .where(F.col("is_new") | ~F.col("valid_to_s").eqNullSafe(next_from_s))
             .withColumn("valid_to_s", next_from_s)
         )
-        return revised, None
+        return Changes(revised, buckets)

@@ -10,7 +10,7 @@ from milepost.functions.numbers import ColumnOrName
 
 def top_rows(
     rows: DataFrame,
-    keys: Sequence[str],
+    keys: Sequence[ColumnOrName],
     order: Sequence[ColumnOrName],
     n: int,
     rank: str | None = None,

@@ -7,9 +7,10 @@ is never touched.
 import json
 import uuid
 from collections import deque
+from collections.abc import Collection
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,6 +20,8 @@ from milepost.sources.folders import Folder
 # How many steps before the latest stay readable, for slow readers and for a batch that is redone.
 HISTORY = 10
 
+_PARTITION = "partition"
+
 
 class Ledger:
     """One small note per finished step, numbered from 0. Step -1 is the empty start."""
@@ -49,7 +52,7 @@ class Ledger:
 
 
 class AppendTable:
-    """Rows in one `batch=<name>` folder per batch. A complete batch is never written again."""
+    """Rows in a `batch=<name>` folder per batch that has any. It appears whole, and only once."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, file_format: str = "parquet"):
         self._folder = Folder(spark, path)
@@ -57,12 +60,18 @@ class AppendTable:
         self._format = file_format
 
     def has(self, batch: int | str) -> bool:
-        return self._folder.has(f"batch={batch}/_SUCCESS")
+        return self._folder.has(f"batch={batch}")
 
     def append(self, rows: DataFrame, batch: int | str) -> None:
-        if not self.has(batch):
-            path = self._folder.child(f"batch={batch}")
-            rows.select(*self._schema.names).write.save(path, self._format, mode="overwrite")
+        if self.has(batch):
+            return
+        draft, written = f"_draft-{uuid.uuid4().hex}", Observation()
+        rows = rows.select(*self._schema.names).observe(written, F.count("*").alias("n_rows"))
+        rows.write.save(self._folder.child(draft), self._format)
+        if written.get["n_rows"]:
+            self._folder.rename(draft, f"batch={batch}")
+        else:
+            self._folder.remove(draft)
 
     def read(self) -> DataFrame:
         spark = self._folder.spark
@@ -73,7 +82,10 @@ class AppendTable:
 
 
 class _Part(NamedTuple):
-    version: int
+    """What one version wrote of one partition: the changes of `n_versions` versions."""
+
+    partition: int
+    n_versions: int
     folder: str
 
 
@@ -83,8 +95,8 @@ class KeyedTable:
     A version writes only the rows that it changes, into a new folder, and counts once its note is
     in the ledger. So a write that is stopped midway is never seen, and a version that exists is
     never applied twice. Readers take each key from its newest folder. To keep the folders few,
-    every `fanout` versions are folded into one, every `fanout` of those again, and so on.
-    Folded files are sorted by `keys`, so a range filter on the first key skips most of them.
+    every `fanout` changes of a partition are folded into one, every `fanout` of those again, and so
+    on. `partition` is an integer computed from a row; without it the table is one partition.
     """
 
     def __init__(
@@ -95,6 +107,7 @@ class KeyedTable:
         keys: list[str],
         fanout: int = 8,
         history: int = HISTORY,
+        partition: Column | None = None,
     ):
         if fanout < 2 or history < 1:
             raise ValueError("fanout must be at least 2 and history at least 1")
@@ -104,65 +117,90 @@ class KeyedTable:
         self._keys = keys
         self._fanout = fanout
         self._history = history
-        self._written: set[_Part] = set()
+        self._partition = partition
+        self._written: dict[str, int] = {}
         self.ledger = Ledger(spark, self._folder.child("ledger"), history)
 
     def read(
         self,
         version: int | None = None,
         matching: DataFrame | None = None,
-        where: Column | None = None,
+        partitions: Collection[int] | None = None,
     ) -> DataFrame:
         """The table as of a version, by default the latest.
 
-        `matching`, with values of some key columns, and `where` select rows before their versions
-        are compared. So if a row meets `where`, all its later versions must meet it too.
+        Only the files of `partitions` are opened. `matching` has values of some key columns.
         """
         parts = self._parts(self.ledger.latest() if version is None else version)
+        parts = [part for part in parts if partitions is None or part.partition in partitions]
         rows = self._scan(parts)
-        if where is not None:
-            rows = rows.where(where)
         if matching is not None:
             rows = rows.join(matching, matching.columns, "semi")
-        if len(parts) > 1:
+        if len(parts) > len({part.partition for part in parts}):
             rows = self._newest(rows)
         return rows.where(~F.col("_removed")).select(*self._columns)
 
     def upsert(
-        self, rows: DataFrame, version: int, removed: DataFrame | None = None, **note
+        self,
+        rows: DataFrame,
+        version: int,
+        removed: DataFrame | None = None,
+        partitions: Collection[int] = (0,),
+        **note,
     ) -> None:
-        """Make the next version: take out the rows `removed`, then insert or replace `rows`."""
+        """Make the next version: take out the rows `removed`, then insert or replace `rows`.
+
+        `partitions` are those that change. No other is folded, or read at all.
+        """
         changes = self._stamped(rows, version)
         if removed is not None:
             changes = changes.union(self._stamped(removed, version, removed=True))
-
-        folded_versions = 1
-        while (version + 1) % (folded_versions * self._fanout) == 0:
-            folded_versions *= self._fanout
         parts = self._parts(version - 1)
-        older = [part for part in parts if part.version <= version - folded_versions]
-        if folded := parts[len(older) :]:
+        folded = [part for number in partitions for part in self._due(parts, number)]
+        if folded:
             changes = self._newest(self._scan(folded).union(changes))
-            changes = changes.sortWithinPartitions(*self._keys)
-        self._commit(changes, version, older, note)
+        self._commit(changes, version, [part for part in parts if part not in folded], folded, note)
 
     def replace(self, rows: DataFrame, version: int, **note) -> None:
         """Make the next version hold exactly `rows`."""
-        self._commit(self._stamped(rows, version), version, [], note)
-
-    def _commit(self, rows: DataFrame, version: int, on_top_of: list[_Part], note: dict) -> None:
+        self._commit(self._stamped(rows, version), version, [], [], note)
+
+    def _due(self, parts: list[_Part], partition: int) -> list[_Part]:
+        """The newest parts of a partition that its next change is folded with."""
+        own = [part for part in parts if part.partition == partition]
+        n_changes, n_folded = sum(part.n_versions for part in own) + 1, 1
+        while n_changes % (n_folded * self._fanout) == 0:
+            n_folded *= self._fanout
+        return [part for part in own if part.n_versions < n_folded]
+
+    def _commit(
+        self, rows: DataFrame, version: int, kept: list[_Part], folded: list[_Part], note: dict
+    ) -> None:
         if self.ledger.has(version):
             return
-        part = _Part(version, f"version-{version}-{uuid.uuid4().hex[:8]}")
-        rows.write.parquet(self._folder.child(part.folder))
-        self.ledger.put(version, {**note, "parts": [*on_top_of, part]})
-        self._written.add(part)
+        name = f"version-{version}-{uuid.uuid4().hex[:8]}"
+        added = [
+            _Part(number, 1 + sum(p.n_versions for p in folded if p.partition == number), name)
+            for number in self._write(rows, self._folder.child(name))
+        ]
+        self.ledger.put(version, {**note, "parts": kept + added})
+        self._written[name] = version
 
         oldest_readable = version - self._history
-        if old := {part for part in self._written if part.version < oldest_readable}:
-            for unused in old.difference(self._parts(oldest_readable)):
-                self._folder.remove(unused.folder)
-                self._written.remove(unused)
+        if old := {name for name, made in self._written.items() if made < oldest_readable}:
+            for unused in old.difference(part.folder for part in self._parts(oldest_readable)):
+                self._folder.remove(unused)
+                del self._written[unused]
+
+    def _write(self, rows: DataFrame, path: str) -> list[int]:
+        """Write a subfolder per partition and return their numbers."""
+        if self._partition is None:
+            rows.write.parquet(f"{path}/{_PARTITION}=0")
+            return [0]
+        grouped = rows.withColumn(_PARTITION, self._partition).hint("rebalance", _PARTITION)
+        grouped.write.partitionBy(_PARTITION).parquet(path)
+        names = Folder(self._folder.spark, path).names()
+        return [int(name.partition("=")[2]) for name in names if name.startswith(_PARTITION)]
 
     def _parts(self, version: int) -> list[_Part]:
         return [_Part(*part) for part in self.ledger.get(version).get("parts", [])]
@@ -171,7 +209,7 @@ class KeyedTable:
         spark = self._folder.spark
         if not parts:
             return _no_rows(spark, self._stored_schema)
-        paths = [self._folder.child(part.folder) for part in parts]
+        paths = [self._folder.child(f"{p.folder}/{_PARTITION}={p.partition}") for p in parts]
         return spark.read.schema(self._stored_schema).parquet(*paths)
 
     def _stamped(self, rows: DataFrame, version: int, removed: bool = False) -> DataFrame:
@@ -182,7 +220,9 @@ class KeyedTable:
         )
 
     def _newest(self, rows: DataFrame) -> DataFrame:
-        return top_rows(rows, self._keys, [F.desc("_version"), "_removed"], 1)
+        """A key that moves to another partition leaves its removal behind in the old one."""
+        keys = self._keys if self._partition is None else [*self._keys, self._partition]
+        return top_rows(rows, keys, [F.desc("_version"), "_removed"], 1)
 
 
 def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -1,5 +1,7 @@
 """Stored results under late, repeated, overlapping and interrupted loads."""
 
+from pathlib import Path
+
 import pytest
 
 from milepost.incremental.average_speeds import StoredAverageSpeeds
@@ -19,6 +21,55 @@ def test_loads_may_repeat_overlap_and_come_out_of_order(spark, tmp_path):
     assert_same_rows(CorrectedReports(spark, tmp_path).read(), MERGED)
 
 
+def test_interleaved_loads_are_merged(spark, tmp_path):
+    table, versions = CorrectedReports(spark, tmp_path), reports(spark, VERSIONS)
+    for remainder in (1, 0, 1):
+        table.apply(versions.where(f"seq % 2 = {remainder}"))
+    assert_same_rows(table.read(), MERGED)
+
+
+def hide_partitions(folder: Path, but: list[int]) -> dict[Path, bytes]:
+    """Deliberately corrupt the files of all other partitions, and return what they held."""
+    kept = [f"partition={number}" for number in but]
+    files = [file for file in folder.glob("version-*/*/*.parquet") if file.parent.name not in kept]
+    contents = {file: file.read_bytes() for file in files}
+    for file in files:
+        file.write_bytes(b"unreadable")
+    return contents
+
+
+@pytest.mark.parametrize(("kind", "n_rows"), [(CorrectedReports, 140), (StoredAverageSpeeds, 28)])
+def test_a_load_with_an_old_correction_reads_no_day_in_between(spark, tmp_path, kind, n_rows):
+    table = kind(spark, tmp_path)
+    table.apply(reports(spark, [row for day in range(27) for row in passage(day * 86_400 + 600)]))
+    hidden = hide_partitions(tmp_path, but=[0])
+    load = [*passage(27 * 86_400 + 600), report(600, spd=80, seg=52)]
+    table.apply(reports(spark, load, first_seq=1000))
+    assert len(hidden) == 26 and all(file.write_bytes(held) for file, held in hidden.items())
+    assert table.read().count() == n_rows
+
+
+def test_a_small_register_load_reads_only_its_bucket(spark, tmp_path):
+    def changes(first_id: int, vids: range):
+        rows = [(first_id + vid, vid, first_id, False, 7, "car") for vid in vids]
+        return frame(spark, "vehicle_registrations", rows)
+
+    history = RegistrationHistory(spark, tmp_path)
+    history.apply(changes(0, range(50)))
+    small = changes(100, range(1))
+    hidden = hide_partitions(tmp_path, but=list(small.select(history.partition()).first()))
+    history.apply(small)
+    assert len(hidden) > 15 and all(file.write_bytes(held) for file, held in hidden.items())
+    assert_same_rows(history.read().where("vid = 0").select("valid_to_s"), [(100,), (None,)])
+
+
+def test_a_visit_that_grows_over_midnight_is_stored_once(spark, tmp_path):
+    table = StoredAverageSpeeds(spark, tmp_path)
+    for number, start_s in enumerate((86_270, 86_420, 86_570)):
+        table.apply(reports(spark, passage(start_s), first_seq=10 * number))
+        assert_same_rows(table.read().select("time1", "time2"), [(86_270, start_s + 120)])
+
+
 def test_a_load_stopped_before_its_commit_can_be_run_again(spark, tmp_path, monkeypatch):
     table = CorrectedReports(spark, tmp_path)
     table.apply(reports(spark, VERSIONS[:2]))

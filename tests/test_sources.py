@@ -1,14 +1,22 @@
 """Text files, scratch space and stored tables."""
 
 import gzip
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from milepost.analytics.parsing import parse_lines, rejected
+from milepost.operators.graph import with_component
 from milepost.sources.archive import deliveries
-from milepost.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder, scratch_path
+from milepost.sources.scratch import (
+    CHECKPOINT_SETTING,
+    materialize,
+    scratch_folder,
+    scratch_path,
+    scratch_scope,
+)
 from milepost.sources.stored import AppendTable, KeyedTable
 from milepost.sources.text_files import number_lines, read_lines, write_lines
 from tests.support import assert_same_rows, frame, rows_of, session_settings
@@ -77,6 +85,16 @@ def test_a_scratch_folder_takes_only_its_own_files_with_it(spark):
     assert table.count() == 3
 
 
+def test_a_loop_leaves_only_its_result_and_a_scope_leaves_nothing(spark):
+    run_folder = Path(scratch_path(spark, "unused")).parent
+    before = set(run_folder.iterdir())
+    with scratch_scope():
+        edges = spark.range(40).selectExpr("id * 7 % 41 AS a", "(id + 1) * 7 % 41 AS b")
+        assert with_component(spark.range(41), "id", edges, "part").where("part = 0").count() == 41
+        assert len(set(run_folder.iterdir()) - before) == 1
+    assert set(run_folder.iterdir()) == before
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
@@ -88,7 +106,9 @@ def test_appending_a_batch_again_leaves_one_copy(spark, tmp_path):
     assert table.read().count() == 0
     for batch in (0, 1, 1):
         table.append(frame(spark, PAIRS, [("a", batch)]), batch)
+    table.append(frame(spark, PAIRS, []), 2)
     assert_same_rows(table.read(), [("a", 0), ("a", 1)])
+    assert sorted(path.name for path in (tmp_path / "log").iterdir()) == ["batch=0", "batch=1"]
 
 
 def test_keyed_table_inserts_replaces_and_removes(spark, tmp_path):
@@ -134,3 +154,13 @@ def test_a_removal_outlasts_the_folding_of_its_version(spark, tmp_path):
         removed = frame(spark, PAIRS, [("0", 0)]) if version == 4 else None
         table.upsert(frame(spark, PAIRS, [(str(version), version)]), version, removed)
     assert_same_rows(table.read(), [(str(n), n) for n in range(1, 6)])
+
+
+def test_only_the_partitions_that_change_are_folded(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, PAIRS, ["key"], fanout=2, partition=F.length("key"))
+    table.upsert(frame(spark, PAIRS, [("a", 0), ("bb", 0)]), 0, partitions=[1, 2])
+    for version in (1, 2, 3):
+        table.upsert(frame(spark, PAIRS, [("a", version)]), version, partitions=[1])
+    assert_same_rows(table.read(), [("a", 3), ("bb", 0)])
+    assert len(table.read().inputFiles()) == 2
+    assert len(list(tmp_path.glob("version-*/partition=2"))) == 1
