@@ -18,17 +18,22 @@ from milepost.jobs.traffic import InvalidLineError, TrafficStream, run_traffic_j
 from milepost.jobs.words import run_word_count_job
 from milepost.plans import catalog
 from milepost.session import job_session
-from milepost.sources.tables import SCHEMAS, stream_rows
-from milepost.sources.text_files import number_lines, read_lines, socket_lines, stream_lines
+from milepost.sources.inbox import Inbox
+from milepost.sources.tables import SCHEMAS
+from milepost.sources.text_files import (
+    list_files,
+    number_lines,
+    read_lines,
+    socket_lines,
+    stream_lines,
+)
 from milepost.streaming.accidents import Accidents, AccidentWarnings
 from milepost.streaming.corridor import AverageSpeeds, LateReports
-from milepost.streaming.ingest import ReportIngest
+from milepost.streaming.ingest import ReportIngest, TextIngest
 from milepost.streaming.job import StreamJob
 from milepost.streaming.reports import LastPositions, SegmentSpeeds, SilentVehicles, SpeedFines
 from milepost.streaming.words import FrequentWords, RunningWordCounts, WordTotals
 
-LineSource = Callable[[SparkSession, int | None], DataFrame]
-
 # The jobs and tables that take typed rows, each with the table whose schema those rows have.
 STREAMS = {
     "speed-fines": (SpeedFines, "position_reports"),
@@ -68,15 +73,15 @@ def _traffic(args: argparse.Namespace) -> None:
 
 def _traffic_stream(args: argparse.Namespace) -> None:
     """Run the three detectors on report files as they arrive in a folder."""
-    spark = job_session()
-    lines = stream_lines(spark, args.input, args.max_files)
-    _follow(TrafficStream(spark, args.output), lines, args)
+    _follow(TrafficStream(job_session(), args.output), stream_lines, args)
 
 
 def _traffic_per_file(args: argparse.Namespace) -> None:
     """Run the three detectors on each file by itself; an invalid line fails its file."""
-    parsed = number_lines(parse_lines(read_lines(job_session(), args.input)), per_file=True)
-    failed = run_strict_file_job(parsed, args.output).where(F.col("status") == "failed")
+    spark = job_session()
+    parsed = number_lines(parse_lines(read_lines(spark, args.input)), per_file=True)
+    outcomes = run_strict_file_job(parsed, args.output, list_files(spark, args.input))
+    failed = outcomes.where(F.col("status") == "failed")
     if example := failed.orderBy("file_name").first():
         raise InvalidLineError(
             f"{failed.count()} file(s) failed, such as {example.file_name}"
@@ -89,6 +94,11 @@ def _ingest(args: argparse.Namespace) -> None:
     run_ingest_job(number_lines(parse_lines(read_lines(job_session(), args.input))), args.output)
 
 
+def _ingest_stream(args: argparse.Namespace) -> None:
+    """Append the new reports of arriving files to a typed table and quarantine invalid lines."""
+    _follow(TextIngest(job_session(), args.output), stream_lines, args)
+
+
 def _word_count(args: argparse.Namespace) -> None:
     """Count the words in text files and show the most frequent."""
     counts = run_word_count_job(job_session(), args.input, args.output)
@@ -97,15 +107,17 @@ def _word_count(args: argparse.Namespace) -> None:
 
 def _running_word_count(args: argparse.Namespace) -> None:
     """Append each word's count so far as lines arrive in a folder or on socket://HOST:PORT."""
-    spark = job_session()
-    _follow(RunningWordCounts(spark, args.output, "csv"), args.input(spark, args.max_files), args)
+    job, address = RunningWordCounts(job_session(), args.output, "csv"), urlsplit(args.input)
+    if address.scheme == "socket":
+        _run(job, socket_lines(job.spark, address.hostname, address.port), args)
+    else:
+        _follow(job, stream_lines, args)
 
 
 def _stream(args: argparse.Namespace) -> None:
     """Run one live job on Parquet files as they arrive in a folder."""
     spark, (job_class, table) = job_session(), STREAMS[args.name]
-    rows = stream_rows(spark, args.input, SCHEMAS[table], args.max_files)
-    _follow(job_class(spark, args.output), rows, args)
+    _follow(job_class(spark, args.output), lambda box: box.stream("parquet", SCHEMAS[table]), args)
 
 
 def _load(args: argparse.Namespace) -> None:
@@ -129,7 +141,15 @@ def _list(args: argparse.Namespace) -> None:
         print(f"{name:28}{query.__doc__}")
 
 
-def _follow(job: StreamJob, stream: DataFrame, args: argparse.Namespace) -> None:
+def _follow(job: StreamJob, read: Callable[[Inbox], DataFrame], args: argparse.Namespace) -> None:
+    inbox = Inbox(job.spark, args.input)
+    if args.max_files:
+        for step in inbox.backlog(args.max_files):
+            job.drain(read(step))
+    _run(job, read(inbox), args)
+
+
+def _run(job: StreamJob, stream: DataFrame, args: argparse.Namespace) -> None:
     if args.drain or args.finish:
         job.drain(stream)
     else:
@@ -139,13 +159,11 @@ def _follow(job: StreamJob, stream: DataFrame, args: argparse.Namespace) -> None
         job.finish()
 
 
-def _line_source(text: str) -> LineSource:
+def _line_source(text: str) -> str:
     address = urlsplit(text)
-    if address.scheme != "socket":
-        return lambda spark, max_files: stream_lines(spark, text, max_files)
-    if not (address.hostname and address.port):
+    if address.scheme == "socket" and not (address.hostname and address.port):
         raise argparse.ArgumentTypeError("expected socket://HOST:PORT")
-    return lambda spark, max_files: socket_lines(spark, address.hostname, address.port)
+    return text
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -165,7 +183,7 @@ def _parser() -> argparse.ArgumentParser:
 
     def with_stream(added: argparse.ArgumentParser, input_type: Callable = str) -> None:
         with_paths(added, input_type)
-        added.add_argument("--max-files", type=int, help="the most files in one micro-batch")
+        added.add_argument("--max-files", type=int, help="work off the backlog in such steps")
         added.add_argument("--every", type=int, default=1, help="seconds between micro-batches")
         added.add_argument("--drain", action="store_true", help="stop when all input is processed")
         added.add_argument("--finish", action="store_true", help="drain, then emit open results")
@@ -176,6 +194,7 @@ def _parser() -> argparse.ArgumentParser:
     with_stream(command("traffic-stream", _traffic_stream))
     with_paths(command("traffic-per-file", _traffic_per_file))
     with_paths(command("ingest", _ingest))
+    with_stream(command("ingest-stream", _ingest_stream))
     with_paths(command("word-count", _word_count))
     with_stream(command("running-word-count", _running_word_count), _line_source)
     with_stream(command("stream", _stream, STREAMS))

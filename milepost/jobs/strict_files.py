@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from milepost.analytics.parsing import as_reports
 from milepost.jobs.outputs import ACCIDENTS, AVERAGE_SPEEDS, SPEED_FINES, Output
+from milepost.operators.combine import stacked
 from milepost.operators.ranges import BROADCAST_ROWS
 from milepost.sources.parallel import in_parallel
 from milepost.sources.scratch import materialize
@@ -14,19 +15,23 @@ from milepost.sources.scratch import materialize
 _COUNTED = {"n_fines": SPEED_FINES, "n_accidents": ACCIDENTS, "n_average_speeds": AVERAGE_SPEEDS}
 
 
-def run_strict_file_job(parsed: DataFrame, output_folder: str) -> DataFrame:
+def run_strict_file_job(
+    parsed: DataFrame, output_folder: str, all_files: DataFrame | None = None
+) -> DataFrame:
     """Publish the findings of the valid files and return every file's outcome.
 
     `parsed` is a stored result of `parse_lines`. All files run in one pass, with the file name as
     part of every key, and share the three outputs. The folder `outcomes` holds the returned table.
-    A rerun replaces them all, so a file that now fails is withdrawn.
+    A rerun replaces them all, so a file that now fails is withdrawn. `all_files` lists every
+    `file_name`, so that files without lines get an outcome too.
     """
     spark = parsed.sparkSession
     is_bad = F.col("reason").isNotNull()
     passed = F.col("first_bad_line_no").isNull()
+    listed = parsed if all_files is None else stacked(parsed, all_files)
     files = materialize(
-        parsed.groupBy("file_name").agg(
-            F.count("*").alias("n_lines"),
+        listed.groupBy("file_name").agg(
+            F.count("line_no").alias("n_lines"),
             F.min(F.when(is_bad, F.col("line_no"))).alias("first_bad_line_no"),
         )
     )

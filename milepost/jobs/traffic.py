@@ -3,9 +3,11 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from milepost.analytics.detectors import speed_fines
-from milepost.analytics.parsing import REJECT_SCHEMA, as_reports, parse_lines, rejected
+from milepost.analytics.detectors import accidents, speed_fines
+from milepost.analytics.parsing import REJECT_SCHEMA, accepted, as_reports, parse_lines, rejected
+from milepost.functions.road import PLACE
 from milepost.jobs.outputs import (
     ACCIDENTS,
     AVERAGE_SPEEDS,
@@ -15,12 +17,16 @@ from milepost.jobs.outputs import (
     Output,
     read_outputs,
 )
+from milepost.operators.combine import stacked
+from milepost.rules import STOP_REPORTS
+from milepost.sources.inbox import natural_order
 from milepost.sources.parallel import in_parallel
-from milepost.sources.stored import AppendTable, Ledger
+from milepost.sources.stored import AppendTable
 from milepost.sources.text_files import number_lines, read_lines
-from milepost.streaming.accidents import Accidents
 from milepost.streaming.corridor import AverageSpeeds
-from milepost.streaming.job import BatchwiseJob, MicroBatch
+from milepost.streaming.ingest import LineCounter
+from milepost.streaming.job import MicroBatch, StatefulBatchwiseJob
+from milepost.streaming.state import earlier_rows
 
 
 class InvalidLineError(ValueError):
@@ -52,37 +58,41 @@ def run_traffic_job(
     return read_outputs(spark, output_folder)
 
 
-class TrafficStream(BatchwiseJob):
+class TrafficStream(StatefulBatchwiseJob):
     """Appends to the three outputs as files arrive through `text_files.stream_lines`.
 
-    Each batch is read and parsed once for all detectors. Files that arrive together are taken in
-    the order of their names.
+    Files that arrive together are taken in the order of their names.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._lines_seen = Ledger(spark, self.work_path("lines"))
+        self._counter = LineCounter(spark, self.work_path("lines"))
         self._rejects = AppendTable(spark, f"{folder}/{REJECTS}", REJECT_SCHEMA)
         self._fines = AppendTable(spark, SPEED_FINES.path(folder), SPEED_FINES.schema, "csv")
-        self._stateful = (
-            Accidents(spark, ACCIDENTS.path(folder), file_format="csv"),
-            AverageSpeeds(spark, AVERAGE_SPEEDS.path(folder), file_format="csv"),
-        )
+        self._accidents = AppendTable(spark, ACCIDENTS.path(folder), ACCIDENTS.schema, "csv")
+        self._visits = AverageSpeeds(spark, AVERAGE_SPEEDS.path(folder), file_format="csv")
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        """The parsed lines, and the reports that their vehicles sent last before this batch."""
+        parsed = parse_lines(stream)
+        reports = accepted(parsed).withColumn("file_order", natural_order(F.col("file_name")))
+        order, columns = ["file_order", "file_name", "split_start"], ["vid", "time_s", *PLACE, "pos"]
+        return stacked(parsed, earlier_rows(reports, "vid", order, columns, STOP_REPORTS - 1))
 
     def process(self, rows: DataFrame, batch: MicroBatch) -> None:
-        seen = self._lines_seen.get(batch.number - 1).get("lines", 0)
-        parsed = number_lines(parse_lines(rows), after=seen, keep=batch.keep)
-        reports = as_reports(parsed)
+        parsed = self._counter.number(rows.where("age IS NULL").drop("age"), batch)
+        reports = as_reports(parsed).drop("file_name")
+        earlier = rows.where("age IS NOT NULL").withColumn("seq", -F.col("age"))
+        extended = reports.union(earlier.select(*reports.columns))
         batch.in_parallel(
-            *[partial(job.process, job.narrow(reports), batch) for job in self._stateful],
+            lambda: self._visits.process(self._visits.narrow(reports), batch),
+            lambda: self._accidents.append(accidents(extended), batch.number),
             lambda: self._fines.append(speed_fines(reports), batch.number),
             lambda: self._rejects.append(rejected(parsed), batch.number),
-            lambda: self._lines_seen.put(batch.number, {"lines": seen + parsed.count()}),
         )
 
     def finish(self) -> None:
-        for job in self._stateful:
-            job.finish()
+        self._visits.finish()
 
     def result(self) -> DataFrame:
         return read_outputs(self.spark, self.folder)

@@ -54,6 +54,9 @@ class Folder:
         if not self._fs.rename(self._hadoop_path(name), self._hadoop_path(new_name)):
             raise OSError(f"could not rename {self.child(name)} to {new_name}")
 
+    def create(self) -> None:
+        self._fs.mkdirs(self._hadoop_path())
+
     def create_temporary(self, name: str) -> str:
         """Make a new folder in this one that is removed when the application ends."""
         if self.has(name):

@@ -1,8 +1,6 @@
 """The stored input tables: one Parquet file or folder each, named `<table>.parquet`."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructType
 
 from milepost.sources.folders import Folder
 
@@ -51,16 +49,3 @@ def spread_if_small(rows: DataFrame, path: str) -> DataFrame:
     spark = rows.sparkSession
     is_small = Folder(spark, path).size() < _SMALL_TABLE_BYTES
     return rows.repartition(spark.sparkContext.defaultParallelism) if is_small else rows
-
-
-def stream_rows(
-    spark: SparkSession, folder: str, schema: StructType | str, max_files: int | None = None
-) -> DataFrame:
-    """The rows of Parquet files as they appear below a folder."""
-    return arriving_files(spark, max_files).schema(schema).parquet(folder)
-
-
-def arriving_files(spark: SparkSession, max_files: int | None) -> DataStreamReader:
-    """A reader of whole folder trees that takes at most `max_files` files per micro-batch."""
-    reader = spark.readStream.option("recursiveFileLookup", True)
-    return reader.option("maxFilesPerTrigger", max_files) if max_files else reader

@@ -6,9 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from milepost.operators.ranges import broadcast_if_small
-from milepost.sources.folders import Folder
+from milepost.sources.inbox import Inbox, file_name, natural_order
 from milepost.sources.scratch import materialize
-from milepost.sources.tables import arriving_files
 
 _SPLIT = ["file_name", "split_start"]
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
@@ -23,9 +22,16 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return _with_origin(spark.read.text(path, recursiveFileLookup=True), path)
 
 
-def stream_lines(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-    """Like `read_lines`, for files as they appear, at most `max_files` per micro-batch."""
-    return _with_origin(arriving_files(spark, max_files).text(folder), folder)
+def stream_lines(inbox: Inbox) -> DataFrame:
+    """Like `read_lines`, for files as they appear."""
+    return _with_origin(inbox.stream("text"), inbox.path)
+
+
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The `file_name` of every file that `read_lines` reads, even of one without lines."""
+    uris = spark.read.text(path, recursiveFileLookup=True).inputFiles()
+    listed = spark.createDataFrame([(uri.replace(":///", ":/", 1),) for uri in uris], "uri STRING")
+    return listed.select(file_name(spark, path, "uri").alias("file_name"))
 
 
 def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
@@ -48,7 +54,7 @@ def number_lines(
     # A task that is retried reads the same splits in the same order, and so gives the same ids.
     lines = keep(lines.withColumn("_row", F.monotonically_increasing_id()))
     so_far = Window.partitionBy(*(["file_name"] if per_file else [])).orderBy(
-        _natural_order(F.col("file_name")), *_SPLIT
+        natural_order(F.col("file_name")), *_SPLIT
     )
     lines_before = F.sum("_lines").over(so_far) - F.col("_lines") + after
     shifts = keep(
@@ -75,20 +81,8 @@ def write_lines(lines: DataFrame, folder: str) -> None:
 
 
 def _with_origin(text: DataFrame, path: str) -> DataFrame:
-    root, file_path = Folder(text.sparkSession, path).uri(), F.col("_metadata.file_path")
-    file_name = (
-        F.when(file_path.startswith(f"{root}/"), F.substr(file_path, F.lit(len(root) + 2)))
-        .when(file_path == root, F.col("_metadata.file_name"))
-        .otherwise(file_path)
-    )
     return text.select(
-        file_name.alias("file_name"),
+        file_name(text.sparkSession, path).alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").alias("line"),
     )
-
-
-def _natural_order(name: Column) -> Column:
-    """A sort key under which day9 comes before day10: every number padded to 20 digits."""
-    padded = F.regexp_replace(name, r"(\d+)", "0" * 20 + "$1")
-    return F.regexp_replace(padded, r"0*(\d{20,})", "$1")

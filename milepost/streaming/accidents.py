@@ -7,72 +7,47 @@ from milepost.analytics.detectors import ACCIDENT_SCHEMA, accidents
 from milepost.analytics.steps import TIME_ORDER
 from milepost.functions.numbers import floor_div, wide
 from milepost.functions.road import PLACE, along, heading
+from milepost.operators.combine import stacked
 from milepost.operators.ranges import broadcast_if_small
-from milepost.operators.ranking import top_rows
 from milepost.operators.windows import WindowValues, count_windows
 from milepost.rules import STOP_REPORTS
 from milepost.sources.stored import AppendTable, KeyedTable
-from milepost.streaming.job import BatchwiseJob, MicroBatch
+from milepost.streaming.job import MicroBatch, StatefulBatchwiseJob
+from milepost.streaming.state import earlier_rows
 
 _REPORT_COLUMNS = ["seq", "vid", "time_s", *PLACE, "pos"]
 
 
-class RecentReports:
-    """Remembers each vehicle's last `depth` reports between batches, and never forgets one."""
+def with_earlier_reports(stream: DataFrame, order: list[str], depth: int) -> DataFrame:
+    """Each batch together with the last `depth` earlier reports of its vehicles, which have an `age`.
 
-    _SCHEMA = "seq BIGINT, vid BIGINT, time_s INT, xway BIGINT, dir INT, seg INT, pos INT, age INT"
-
-    def __init__(self, spark: SparkSession, path: str, order: list[str], depth: int):
-        self._table = KeyedTable(spark, path, self._SCHEMA, ["vid", "age"])
-        self._order = order
-        self._depth = depth
-
-    def extend(self, reports: DataFrame, batch: MicroBatch) -> DataFrame:
-        """The batch's reports together with the remembered ones of the same vehicles.
-
-        Every window of `depth` + 1 reports in the result ends in this batch, so it is new.
-        """
-        vehicles = reports.select("vid").distinct()
-        remembered = self._table.read(batch.number - 1, matching=vehicles).drop("age")
-        return reports.select(*_REPORT_COLUMNS).unionByName(batch.keep(remembered))
-
-    def remember(self, extended: DataFrame, batch: MicroBatch) -> None:
-        """Store the newest reports of the vehicles in the result of `extend`."""
-        newest_first = [F.desc(name) for name in self._order]
-        newest = top_rows(extended, ["vid"], newest_first, self._depth, "age")
-        self._table.upsert(newest, batch.number)
+    Every window of `depth` + 1 reports in a batch then ends in that batch, so it is new.
+    """
+    return stacked(stream, earlier_rows(stream, "vid", order, _REPORT_COLUMNS, depth))
 
 
-class Accidents(BatchwiseJob):
+class Accidents(StatefulBatchwiseJob):
     """Appends each accident when its last report arrives. Reports arrive in `seq` order."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        size: int = STOP_REPORTS,
-        file_format: str = "parquet",
-    ):
+    def __init__(self, spark: SparkSession, folder: str, size: int = STOP_REPORTS):
         super().__init__(spark, folder)
         self._size = size
-        self._recent = RecentReports(spark, self.work_path("recent"), ["seq"], size - 1)
-        self._output = AppendTable(spark, folder, ACCIDENT_SCHEMA, file_format)
+        self._output = AppendTable(spark, folder, ACCIDENT_SCHEMA)
 
     def narrow(self, stream: DataFrame) -> DataFrame:
         return stream.select(*_REPORT_COLUMNS)
 
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return with_earlier_reports(stream, ["seq"], self._size - 1)
+
     def process(self, rows: DataFrame, batch: MicroBatch) -> None:
-        extended = self._recent.extend(rows, batch)
-        batch.in_parallel(
-            lambda: self._output.append(accidents(extended, self._size), batch.number),
-            lambda: self._recent.remember(extended, batch),
-        )
+        self._output.append(accidents(rows.drop("age"), self._size), batch.number)
 
     def result(self) -> DataFrame:
         return self._output.read()
 
 
-class AccidentWarnings(BatchwiseJob):
+class AccidentWarnings(StatefulBatchwiseJob):
     """Warns reports up to `reach_segs` behind another vehicle's alarm of the last `fresh_s`.
 
     An alarm is a report that completes a stop. Reports must arrive in (time_s, seq) order.
@@ -86,17 +61,19 @@ class AccidentWarnings(BatchwiseJob):
         super().__init__(spark, folder)
         self._reach_segs = reach_segs
         self._fresh_s = fresh_s
-        self._recent = RecentReports(spark, self.work_path("recent"), TIME_ORDER, STOP_REPORTS - 1)
         self._alarms = KeyedTable(spark, self.work_path("alarms"), self._ALARMS, [*PLACE, "time_s"])
         self._output = AppendTable(spark, folder, self._SCHEMA)
 
     def narrow(self, stream: DataFrame) -> DataFrame:
         return stream.select(*_REPORT_COLUMNS)
 
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return with_earlier_reports(stream, TIME_ORDER, STOP_REPORTS - 1)
+
     def process(self, rows: DataFrame, batch: MicroBatch) -> None:
-        extended = self._recent.extend(rows, batch)
+        arrived = rows.where(F.col("age").isNull())
         alarms = batch.keep(
-            _alarms(extended)
+            _alarms(rows.drop("age"))
             .unionByName(self._alarms.read(batch.number - 1))
             .groupBy(*PLACE, "time_s")
             .agg(F.min("least_vid").alias("least_vid"), F.max("greatest_vid").alias("greatest_vid"))
@@ -104,9 +81,8 @@ class AccidentWarnings(BatchwiseJob):
         n_alarms, newest_s = alarms.agg(F.count("*"), F.max("time_s")).first()
         still_fresh = alarms.where(wide("time_s") + self._fresh_s >= F.lit(newest_s))
         batch.in_parallel(
-            lambda: self._output.append(self._warnings(rows, alarms, n_alarms), batch.number),
+            lambda: self._output.append(self._warnings(arrived, alarms, n_alarms), batch.number),
             lambda: self._alarms.replace(still_fresh, batch.number),
-            lambda: self._recent.remember(extended, batch),
         )
 
     def result(self) -> DataFrame:

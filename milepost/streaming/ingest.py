@@ -2,16 +2,40 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from milepost.analytics.parsing import REJECT_SCHEMA, accepted, parse_lines, rejected
 from milepost.functions.report_line import FIELD_TYPES, FIELDS
-from milepost.sources.stored import AppendTable
-from milepost.streaming.job import StreamJob, parquet_writer, update_writer
+from milepost.sources.folders import Folder
+from milepost.sources.inbox import Inbox
+from milepost.sources.stored import AppendTable, Ledger
+from milepost.sources.tables import SCHEMAS
+from milepost.sources.text_files import number_lines
+from milepost.streaming.job import (
+    BatchwiseJob,
+    MicroBatch,
+    StreamJob,
+    parquet_writer,
+    update_writer,
+)
+from milepost.streaming.state import batch_number
 
 _SCHEMA = ", ".join(["line_no BIGINT", *(f"{name} {kind}" for name, kind in FIELD_TYPES.items())])
 
 
+class LineCounter:
+    """Numbers the lines of each micro-batch on from those of the one before."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._ledger = Ledger(spark, path)
+
+    def number(self, lines: DataFrame, batch: MicroBatch) -> DataFrame:
+        seen = self._ledger.get(batch.number - 1).get("lines", 0)
+        numbered = number_lines(lines, after=seen, keep=batch.keep)
+        self._ledger.put(batch.number, {"lines": seen + numbered.count()})
+        return numbered
+
+
 class ReportIngest(StreamJob):
     """Appends each distinct report to `reports` once, and invalid lines to `quarantine`.
 
@@ -27,14 +51,14 @@ class ReportIngest(StreamJob):
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         parsed = parse_lines(stream)
         # Unlike dropDuplicates, an aggregation thins copies before the shuffle and keeps the
-        # first line. A batch has one timestamp, so a report is new if it has met only one.
+        # first line. A report is new if it has been in only one batch.
         first_copies = (
             accepted(parsed)
-            .withColumn("batch_at", F.current_timestamp())
+            .withColumn("batch", batch_number())
             .groupBy(*FIELDS)
             .agg(
                 F.min("line_no").alias("line_no"),
-                (F.min("batch_at") == F.max("batch_at")).alias("is_new"),
+                (F.min("batch") == F.max("batch")).alias("is_new"),
             )
             .where("is_new")
         )
@@ -48,3 +72,35 @@ class ReportIngest(StreamJob):
 
     def quarantine(self) -> DataFrame:
         return self.spark.read.schema(REJECT_SCHEMA).parquet(self._quarantine)
+
+
+class TextIngest(BatchwiseJob):
+    """`ReportIngest` for raw text files, as `text_files.stream_lines` reads them.
+
+    The lines are numbered and archived in `lines`, which the ingest then follows.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self._counter = LineCounter(spark, self.work_path("lines"))
+        self._lines = Folder(spark, f"{folder}/lines")
+        self._archive = AppendTable(spark, self._lines.path, SCHEMAS["report_lines"])
+        self._ingest = ReportIngest(spark, folder)
+
+    def process(self, rows: DataFrame, batch: MicroBatch) -> None:
+        self._archive.append(self._counter.number(rows, batch), batch.number)
+
+    def start(self, stream: DataFrame, **trigger) -> list[StreamingQuery]:
+        archiving = super().start(stream, **trigger)
+        if trigger.get("availableNow"):
+            for query in archiving:
+                query.awaitTermination()
+        self._lines.create()
+        archived = Inbox(self.spark, self._lines.path).stream("parquet", SCHEMAS["report_lines"])
+        return archiving + self._ingest.start(archived, **trigger)
+
+    def result(self) -> DataFrame:
+        return self._ingest.result()
+
+    def quarantine(self) -> DataFrame:
+        return self._ingest.quarantine()

@@ -42,6 +42,10 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The output so far, as a table."""
 
+    def narrow(self, stream: DataFrame) -> DataFrame:
+        """Drop the rows and columns that the job does not use. Doing so twice changes nothing."""
+        return stream
+
     def finish(self) -> None:
         """Declare the input ended, after `drain`, so that results still pending are emitted."""
 
@@ -126,7 +130,7 @@ class BatchwiseJob(StreamJob):
     """Runs table operators on each micro-batch, for logic that depends on the order of arrival.
 
     Spark's own stateful functions hand a whole key to one task, and its watermark moves only
-    between batches. These jobs instead carry their state in stored tables, one version per batch.
+    between batches. These jobs carry small state in stored tables instead, one version per batch.
     `process` must read the versions of the batch before and write those of its own. Then a batch
     that is redone after a crash gives the same output again.
     """
@@ -135,16 +139,35 @@ class BatchwiseJob(StreamJob):
     def process(self, rows: DataFrame, batch: MicroBatch) -> None:
         """Handle the rows of one micro-batch."""
 
-    def narrow(self, stream: DataFrame) -> DataFrame:
-        """Drop unused rows and columns while that can still be pushed into the source."""
-        return stream
-
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         return {"batches": self.narrow(stream).writeStream.foreachBatch(self._run_batch)}
 
     def _run_batch(self, rows: DataFrame, batch_id: int) -> None:
         with ExitStack() as cleanup:
-            self.process(rows, MicroBatch(rows.sparkSession, batch_id, cleanup))
+            self._begin(rows, MicroBatch(rows.sparkSession, batch_id, cleanup))
+
+    def _begin(self, rows: DataFrame, batch: MicroBatch) -> None:
+        self.process(rows, batch)
+
+
+class StatefulBatchwiseJob(BatchwiseJob):
+    """Hands `process` the output of a query that looks up and updates Spark's state store."""
+
+    output_mode = "append"
+
+    @abstractmethod
+    def transform(self, stream: DataFrame) -> DataFrame:
+        """The stateful query."""
+
+    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+        writer = self.transform(self.narrow(stream)).writeStream.outputMode(self.output_mode)
+        return {"batches": writer.foreachBatch(self._run_batch)}
+
+    def _begin(self, rows: DataFrame, batch: MicroBatch) -> None:
+        # Computing the batch saves the state. That has to happen once, whatever `process` reads.
+        rows = batch.keep(rows)
+        rows.count()
+        self.process(rows, batch)
 
 
 def parquet_writer(stream: DataFrame, path: str) -> DataStreamWriter:

@@ -5,29 +5,30 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from milepost.sources.inbox import Inbox
 from milepost.sources.parallel import in_parallel
 from milepost.sources.scratch import scratch_folder
-from milepost.sources.tables import stream_rows
 from milepost.sources.text_files import stream_lines, write_lines
 from milepost.streaming.job import StreamJob
 
 
 def replay_rows(job: StreamJob, arrivals: Sequence[DataFrame]) -> DataFrame:
-    """Deliver each arrival as Parquet files and return the job's final result."""
-    watch = partial(stream_rows, job.spark, schema=arrivals[0].schema)
+    """Deliver what the job uses of each arrival as Parquet files, and return its final result."""
+    arrivals = [job.narrow(rows) for rows in arrivals]
+    watch = partial(Inbox.stream, file_format="parquet", schema=arrivals[0].schema)
     return _replay(job, arrivals, lambda rows, path: rows.write.parquet(path), watch)
 
 
 def replay_lines(job: StreamJob, arrivals: Sequence[DataFrame]) -> DataFrame:
     """Like `replay_rows`, but deliver stored lines as the text files that they came from."""
-    return _replay(job, arrivals, write_lines, partial(stream_lines, job.spark))
+    return _replay(job, arrivals, write_lines, stream_lines)
 
 
 def _replay(
     job: StreamJob,
     arrivals: Sequence[DataFrame],
     write: Callable[[DataFrame, str], None],
-    watch: Callable[[str], DataFrame],
+    watch: Callable[[Inbox], DataFrame],
 ) -> DataFrame:
     """Write all arrivals under hidden names, then reveal them one by one.
 
@@ -39,6 +40,6 @@ def _replay(
         in_parallel(job.spark, *writes)
         for n in range(len(arrivals)):
             inbox.rename(f"_{n}", f"{n}")
-            job.drain(watch(inbox.path))
+            job.drain(watch(Inbox(job.spark, inbox.path)))
     job.finish()
     return job.result()

@@ -9,40 +9,34 @@ from milepost.analytics.words import with_word, word_counts
 from milepost.functions.numbers import wide
 from milepost.operators.ranges import explode_range
 from milepost.sources.stored import AppendTable, KeyedTable
-from milepost.streaming.job import BatchwiseJob, LiveTableJob, MicroBatch
+from milepost.streaming.job import BatchwiseJob, LiveTableJob, MicroBatch, StatefulBatchwiseJob
+from milepost.streaming.state import running_totals
 
 _COUNT_SCHEMA = "word STRING, count BIGINT"
 
 
-class RunningWordCounts(BatchwiseJob):
+class RunningWordCounts(StatefulBatchwiseJob):
     """Appends a word's count so far at each of its occurrences.
 
-    Only one total per word and batch is shuffled. The counts in between are then written by many
-    tasks, however common the word is.
+    Only totals are shuffled. The counts in between are then written by many tasks, however common
+    the word is.
     """
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, folder: str, file_format: str = "parquet"):
         super().__init__(spark, folder)
-        self._totals = KeyedTable(spark, self.work_path("totals"), _COUNT_SCHEMA, ["word"])
         self._output = AppendTable(spark, folder, _COUNT_SCHEMA, file_format)
 
     def narrow(self, stream: DataFrame) -> DataFrame:
         return stream.select("line")
 
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return running_totals(with_word(stream), "word")
+
     def process(self, rows: DataFrame, batch: MicroBatch) -> None:
-        arrived = batch.keep(word_counts(rows).toDF("word", "added"))
-        known = self._totals.read(batch.number - 1, matching=arrived.select("word"))
-        totals = batch.keep(
-            arrived.join(known, "word", "left").select(
-                "word", "added", (F.zeroifnull("count") + F.col("added")).alias("total")
-            )
-        )
         first, last = F.col("total") - F.col("added") + 1, F.col("total")
-        counts = explode_range(totals, "count", first, last, spread=True)
-        batch.in_parallel(
-            lambda: self._output.append(counts, batch.number),
-            lambda: self._totals.upsert(totals.withColumnRenamed("total", "count"), batch.number),
-        )
+        self._output.append(explode_range(rows, "count", first, last, spread=True), batch.number)
 
     def result(self) -> DataFrame:
         return self._output.read()

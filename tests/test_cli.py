@@ -1,14 +1,28 @@
 """The jobs from the command line to the files they write. All input lines are made up."""
 
+import os
+import time
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from milepost.cli import main
 from milepost.incremental.corrections import CorrectedReports
 from milepost.plans import catalog
+from milepost.sources.tables import SCHEMAS
 from milepost.sources.text_files import socket_lines
-from tests.support import as_line, assert_same_rows, passage, report, reports, standstill
+from milepost.streaming.ingest import TextIngest
+from tests.support import (
+    arrow_table,
+    as_line,
+    assert_same_rows,
+    numbered,
+    passage,
+    report,
+    reports,
+    standstill,
+)
 
 FEED = [as_line(row) for row in [*standstill(0, 2), report(0, 3, spd=95, seg=7), *passage(0)]]
 FINDINGS = {
@@ -33,8 +47,19 @@ def run(*arguments) -> int:
     return main([str(argument) for argument in arguments])
 
 
-def write(path: Path, lines: list[str]) -> None:
+def write(path: Path, lines: list[str], age_days: int = 0) -> None:
+    path.parent.mkdir(exist_ok=True)
     path.write_text("\n".join(lines) + "\n")
+    backdate(path, age_days)
+
+
+def write_typed(path: Path, rows: list[tuple], first_seq: int, age_days: int = 0) -> None:
+    pq.write_table(arrow_table(SCHEMAS["position_reports"], numbered(rows, first_seq)), path)
+    backdate(path, age_days)
+
+
+def backdate(path: Path, days: int) -> None:
+    os.utime(path, (time.time() - days * 86_400,) * 2)
 
 
 def lines_in(folder: Path) -> list[str]:
@@ -80,6 +105,54 @@ def test_traffic_stream_resumes_and_finishes(spark, inbox, output):
     assert_same_rows(rejects, [(11, "noise")])
 
 
+@pytest.mark.parametrize("cap", [[], ["--max-files", 1], ["--max-files", 2]])
+def test_files_count_in_name_order_although_their_times_run_against_it(inbox, output, cap):
+    write(inbox / "a/9.csv", FEED[:2], age_days=1)
+    write(inbox / "a/10 [é], {+}.csv", FEED[2:7], age_days=2)
+    write(inbox / "b.csv", FEED[7:], age_days=30)
+    assert run("traffic-stream", "--finish", *cap, inbox, output) == 0
+    assert findings(output) == FINDINGS
+    n_batches = len(list(output.glob("_job/checkpoint-batches/commits/[0-9]")))
+    assert n_batches == (4 - cap[1] if cap else 1)
+
+
+def test_a_month_old_text_file_is_read_after_a_restart(inbox, output):
+    for name, age_days in (("1.csv", 0), ("2.csv", 30)):
+        write(inbox / name, [as_line(report(0, spd=95))], age_days)
+        assert run("traffic-stream", "--drain", inbox, output / "traffic") == 0
+        assert run("running-word-count", "--drain", inbox, output / "words") == 0
+    assert len(lines_in(output / "traffic/speedfines.csv")) == 2
+    assert "95,2" in lines_in(output / "words")
+
+
+def test_month_old_typed_files_are_read_after_a_restart_and_in_order(spark, inbox, output):
+    write_typed(inbox / "1.parquet", passage(0)[:1], 1)
+    assert run("stream", "average-speeds", "--drain", inbox, output) == 0
+    write_typed(inbox / "2.parquet", passage(0)[1:3], 2, age_days=30)
+    write_typed(inbox / "3.parquet", passage(0)[3:], 4, age_days=31)
+    assert run("stream", "average-speeds", "--finish", "--max-files", 1, inbox, output) == 0
+    assert_same_rows(spark.read.parquet(str(output)).drop("batch"), [(0, 120, 1, 0, 0, 50.0)])
+
+
+def test_live_ingest_reads_text_files_across_a_restart(spark, inbox, output):
+    for name, lines in (("1.csv", FEED[:2]), ("2.csv", [FEED[0], "noise", FEED[2]])):
+        write(inbox / name, lines)
+        assert run("ingest-stream", "--drain", inbox, output) == 0
+    job = TextIngest(spark, output)
+    assert_same_rows(job.result(), [(n, *row) for n, row in zip((1, 2, 5), standstill(0, 2))])
+    assert_same_rows(job.quarantine(), [(4, "2.csv", "noise", "short", None)])
+
+
+def test_every_file_gets_an_outcome_under_its_true_name(spark, inbox, output):
+    write(inbox / "gate é 1+%20.csv", FEED)
+    (inbox / "empty one.csv").touch()
+    assert run("traffic-per-file", inbox, output) == 0
+    assert_same_rows(
+        spark.read.parquet(str(output / "outcomes")),
+        [("empty one.csv", "ok", 0, None, 0, 0, 0), ("gate é 1+%20.csv", "ok", 10, None, 1, 1, 1)],
+    )
+
+
 def test_files_are_handled_apart_and_a_failed_one_is_withdrawn(inbox, output, capsys, monkeypatch):
     write(inbox / "a.csv", FEED)
     write(inbox / "b.csv", FEED[1:])

@@ -189,6 +189,23 @@ def test_frequent_words_keep_bounded_state_and_bounded_error(spark, tmp_path):
     assert found[1][1] == 180
 
 
+@pytest.mark.parametrize("job_class", [Accidents, AccidentWarnings, RunningWordCounts])
+def test_a_small_batch_touches_only_its_own_state(spark, tmp_path, job_class):
+    if job_class is RunningWordCounts:
+        feed = Feed(spark, tmp_path, job_class, "text_lines")
+        many, few = [text(f"w{n}") for n in range(500)], [text("w7 " * 1000)]
+    else:
+        feed = Feed(spark, tmp_path, job_class)
+        many, few = [report(0, vid=n << 20) for n in range(500)], standstill(30, vid=0, n=1000)
+    feed.send(*many)
+    feed.deliver(few)
+    (query,) = feed.job().start(feed.stream, availableNow=True)
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert (state.numRowsTotal, state.numRowsUpdated) == (500, 1)
+    assert state.customMetrics["rocksdbTotalBytesReadThroughIterator"] == 0
+
+
 CRASH_CASES = {
     "accidents": (
         Accidents,
