@@ -76,8 +76,8 @@ def fit_languages(docs: DataFrame, max_examples: int = 1500, clusters: int = 4)
 
     found = sorted(examples.groupBy("lang").applyInArrow(cluster, schema).collect())
     centroids = np.frombuffer(b"".join(row.centroid for row in found), np.float32)
-    scatters = np.array([row.scatter for row in found])
-    return LanguageModel(idf, [row.lang for row in found], centroids.reshape(-1, _BUCKETS), scatters)
+    languages, scatters = [row.lang for row in found], np.array([row.scatter for row in found])
+    return LanguageModel(idf, languages, centroids.reshape(-1, _BUCKETS), scatters)
 
 
 def identify_language(
@@ -89,9 +89,10 @@ def identify_language(
     """Add the nearest centroid's `lang_pred`, the cosine to it as `score`, and `rejected`.
 
     A text is rejected if its cosine is below `min_fit` times the one that is typical of its length,
-    by more than chance explains. If it is null or has no letter, or if no language was learned, it is `und`, scores 0 and is
-    rejected. Ties go to the first language in the alphabet. Every input row gives one output row,
-    with the columns `keep`, by default all; new columns replace those of the same name.
+    by more than chance explains. If it is null or has no letter, or if no language was learned, it
+    is `und`, scores 0 and is rejected. Ties go to the first language in the alphabet. Every input
+    row gives one output row, with the columns `keep`, by default all; new columns replace those of
+    the same name.
     """
     classifier = per_worker(docs.sparkSession, _Classifier, model, min_fit)
 

@@ -2,8 +2,8 @@
 
 The tree has domains, their languages, and as leaves the sources in each language. Siblings divide
 their parent's budget by weight. What one cannot supply goes to its siblings, and further up only if
-they are all exhausted. Each leaf then reads its documents in a new seeded order per epoch, and stops
-with the document that completes its budget.
+they are all exhausted. Each leaf then reads its documents in a new seeded order per epoch, and
+stops with the document that completes its budget.
 
 Only ids and token counts are shuffled, and no leaf is ever sorted by one task.
 """

@@ -17,7 +17,9 @@ from milepost.llm.vantage_tree import Search, VantageTree, build_tree
 from milepost.operators.ranking import top_rows
 from milepost.sources.scratch import materialize
 
-_INDEX_SCHEMA = "dimensions INT, shard LONG, leaf_size INT, ids BINARY, vectors BINARY, shells BINARY"
+_INDEX_SCHEMA = (
+    "dimensions INT, shard LONG, leaf_size INT, ids BINARY, vectors BINARY, shells BINARY"
+)
 _FOUND_SCHEMA = "query_id LONG, vec_id LONG, score DOUBLE"
 
 # Smaller shards are not worth a core of their own.
@@ -76,8 +78,9 @@ def search_index(
     meeting, n_tasks = ["dimensions", "shard", "block"], min(2 * n_shards * n_blocks, 1 << 16)
     trees = index.withColumn("block", _every(n_blocks))
     blocks = queries.withColumn("block", _dealt(n_blocks)).withColumn("shard", _every(n_shards))
-    trees, blocks = (side.repartition(n_tasks, *meeting).groupBy(*meeting) for side in (trees, blocks))
-    found = trees.cogroup(blocks).applyInArrow(search, _FOUND_SCHEMA)
+    trees, blocks = (side.repartition(n_tasks, *meeting) for side in (trees, blocks))
+    pairs = trees.groupBy(*meeting).cogroup(blocks.groupBy(*meeting))
+    found = pairs.applyInArrow(search, _FOUND_SCHEMA)
     best = top_rows(found, ["query_id"], [F.desc("score"), "vec_id"], k, rank="rank")
     return best.select("query_id", "rank", "vec_id", "score")
 

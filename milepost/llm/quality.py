@@ -56,9 +56,9 @@ def fit_quality(
 def judge_quality(docs: DataFrame, weights: Sequence[int], threshold: float = -0.25) -> DataFrame:
     """Add the fields of `text_statistics`, `log_ratio`, `base_failed` and `kept`.
 
-    A text fails the base rules if it has under 10 words or over 20% of them are repeated. It is kept
-    if it passes them and its log ratio per n-gram is `threshold` or more. A null text counts as
-    empty: its numbers are 0 and it is not kept. Every input row gives one output row, and new
+    A text fails the base rules if it has under 10 words or over 20% of them are repeated. It is
+    kept if it passes them and its log ratio per n-gram is `threshold` or more. A null text counts
+    as empty: its numbers are 0 and it is not kept. Every input row gives one output row, and new
     columns replace those of the same name.
     """
     text = F.coalesce("text", F.lit(""))
@@ -119,7 +119,7 @@ def _tokens(text: Column) -> Column:
 
 def _pairs(tokens: Column) -> Column:
     """Each token with the one after it, which for the last is empty."""
-    following = F.slice(F.concat(tokens, F.array(F.lit(""))), 2, F.greatest(F.size(tokens), F.lit(0)))
+    following = F.slice(F.concat(tokens, F.array(F.lit(""))), 2, F.array_size(tokens))
     return F.arrays_zip(tokens.alias("token"), following.alias("following"))
 
 

@@ -48,8 +48,8 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that the training mix reads, once for each epoch, with words as tokens."""
     n_tokens = F.zeroifnull(word_count(F.col("text"))).cast("long").alias("n_tokens")
-    sized = materialize(read_documents(spark, data_dir).select("doc_id", "lang", "source", n_tokens))
-    return mix_sources(sized, RECIPE, F.col("n_tokens"))
+    sized = read_documents(spark, data_dir).select("doc_id", "lang", "source", n_tokens)
+    return mix_sources(materialize(sized), RECIPE, F.col("n_tokens"))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,6 +138,20 @@ def packed_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+QUERIES = (
+    nearest_neighbours,
+    source_mix,
+    token_counts,
+    toxicity_scores,
+    quality_verdicts,
+    document_languages,
+    secret_spans,
+    near_duplicate_groups,
+    sentence_piece_ids,
+    packed_token_ids,
+)
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether the checksum of `doc_id` puts a row in this fold. A null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % of).eqNullSafe(fold)

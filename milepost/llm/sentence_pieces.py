@@ -10,7 +10,7 @@ name. `keep` names the columns to pass on, by default all. Nothing is shuffled.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -28,7 +28,8 @@ _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 _UNKNOWN_PENALTY = 10.0
 
 # Field numbers and values of the model file, which is a protocol buffer.
-_TRAINER, _NORMALIZER = 2, 3
+_PIECE, _TRAINER, _NORMALIZER = 1, 2, 3
+_PIECE_TYPE, _USER_DEFINED, _UNUSED = 3, 4, 5
 _MODEL_TYPE, _UNIGRAM, _BPE = 3, 1, 2
 _ADDS_DUMMY_PREFIX, _REMOVES_EXTRA_SPACES = 3, 4
 
@@ -71,7 +72,7 @@ class PieceCodec:
     def __init__(self, model: bytes):
         library = self._library = SentencePieceProcessor(model_proto=model)
         all_ids = range(library.get_piece_size())
-        reserved = (library.is_control, library.is_unknown, library.is_byte, library.is_unused)
+        reserved = (library.is_control, library.is_unknown, library.is_byte)
         self._ids = [n for n in all_ids if not any(test(n) for test in reserved)]
         scores = {library.id_to_piece(n): library.get_score(n) for n in self._ids}
         self._viterbi = _viterbi_for(_model_type(model), scores)
@@ -79,7 +80,7 @@ class PieceCodec:
         self._spans_words = any(_SPACE_MARK in piece.lstrip(_SPACE_MARK) for piece in scores)
         self._words = WordCache(self._encode_word)
 
-        settings = _fields(_fields(model).get(_NORMALIZER, b""))
+        settings = _settings(model, _NORMALIZER)
         strips = settings.get(_ADDS_DUMMY_PREFIX, 1) or settings.get(_REMOVES_EXTRA_SPACES, 1)
         inner = [self._surface(n, "") for n in all_ids]
         leading = [self._surface(n, _SPACE_MARK if strips else "") for n in all_ids]
@@ -159,25 +160,32 @@ def _read_model(path: str) -> bytes:
     model = Path(path).read_bytes()
     if _model_type(model) not in (_UNIGRAM, _BPE):
         raise ValueError(f"{path} is neither a unigram nor a BPE model")
+    pieces = (dict(_fields(value)) for number, value in _fields(model) if number == _PIECE)
+    if any(piece.get(_PIECE_TYPE) in (_USER_DEFINED, _UNUSED) for piece in pieces):
+        raise ValueError(f"{path} has user-defined or unused pieces, which follow other rules")
     return model
 
 
 def _model_type(model: bytes) -> int:
-    return _fields(_fields(model).get(_TRAINER, b"")).get(_MODEL_TYPE, _UNIGRAM)
+    return _settings(model, _TRAINER).get(_MODEL_TYPE, _UNIGRAM)
 
 
-def _fields(message: bytes) -> dict[int, int | bytes]:
-    """The last value of each field of a protocol buffer."""
-    fields, at = {}, 0
+def _settings(model: bytes, section: int) -> dict[int, int | bytes]:
+    return dict(_fields(dict(_fields(model)).get(section, b"")))
+
+
+def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
+    """The number and value of each field of a protocol buffer."""
+    at = 0
     while at < len(message):
         tag, at = _varint(message, at)
         number, wire_type = divmod(tag, 8)
         if wire_type == 0:
-            fields[number], at = _varint(message, at)
+            value, at = _varint(message, at)
         else:
             size, at = _varint(message, at) if wire_type == 2 else ({1: 8, 5: 4}[wire_type], at)
-            fields[number], at = message[at : at + size], at + size
-    return fields
+            value, at = message[at : at + size], at + size
+        yield number, value
 
 
 def _varint(message: bytes, at: int) -> tuple[int, int]:

@@ -125,7 +125,8 @@ class ShingleCensus:
         """
         words, hot = self._words, self._hot
         total = self.profiles.agg(F.sum("n_shingles")).first()[0] or 0
-        parts = max(shuffle_partitions(self._docs.sparkSession), math.ceil(total / _POSTINGS_PER_PART))
+        least = shuffle_partitions(self._docs.sparkSession)
+        parts = max(least, math.ceil(total / _POSTINGS_PER_PART))
 
         def pack(texts: pa.Array, doc_ids: pa.Array) -> list:
             sets = shingle_sets(texts, words)

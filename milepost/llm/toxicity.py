@@ -9,7 +9,7 @@ the ratio. Below their own counts, both models back off to the same pooled conti
 
 import math
 import unicodedata
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -47,7 +47,7 @@ _RIDGE, _NEWTON_STEPS = 1e-3, 60
 
 
 class ToxicityModel(NamedTuple):
-    """The sorted hashes of the telling words and stems, both models, and the logistic calibration."""
+    """The sorted hashes of the telling words and stems, both models, and their calibration."""
 
     terms: np.ndarray
     ordinary: KneserNey
@@ -73,7 +73,8 @@ def fit_toxicity(
     ngrams = counts["ngram"].to_numpy()
     backoff = shared_backoff(ngrams, len(terms) + _FIRST_TERM)
     by_class = (counts[name].to_numpy() for name in ("ordinary", "toxic"))
-    model = ToxicityModel(terms, *(KneserNey(ngrams[n > 0], n[n > 0], ORDER, backoff) for n in by_class))
+    ordinary, toxic = (KneserNey(ngrams[n > 0], n[n > 0], ORDER, backoff) for n in by_class)
+    model = ToxicityModel(terms, ordinary, toxic)
 
     scored = score_toxicity(examples, model, keep=["toxic"]).dropna().toArrow().sort_by("log_ratio")
     slope, intercept = _logistic_fit(scored["log_ratio"].to_numpy(), scored["toxic"].to_numpy())
@@ -112,7 +113,7 @@ class _WordReader:
         self._letters = CharacterTable(_letter_number, np.int16)
 
     def terms(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The hashes of each distinct word and its stems; which of them each word is; the bounds."""
+        """Hashes of each distinct word and its stems; which of them each word is; the bounds."""
         letters = self._letters(code_points(utf8_bytes(texts)[0]))
         sizes = pc.utf8_length(texts).to_numpy()
         starts, ends, bounds = word_spans(letters > 0, bounds_of(sizes))
@@ -120,9 +121,9 @@ class _WordReader:
         coded = pa.array(hash_spans(data, width * starts, width * ends)).dictionary_encode()
         words, example = coded.indices.to_numpy(), np.zeros(len(coded.dictionary), np.intp)
         example[words] = np.arange(len(words))
-        starts, ends = starts[example], ends[example]
+        starts, ends = width * starts[example], width * ends[example]
         stems = [
-            mix(hash_spans(data, width * starts, width * np.minimum(ends, starts + length)) + length)
+            mix(hash_spans(data, starts, np.minimum(ends, starts + width * length)) + length)
             for length in _STEM_LENGTHS
         ]
         return np.array([coded.dictionary.to_numpy(), *stems]), words, bounds
@@ -184,8 +185,9 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
         counts = _by_class(words, toxic.to_numpy()[docs], hashes.shape[1])
         return [hashes.ravel().view(np.int64), *np.tile(counts, len(hashes))]
 
-    counts = materialize(_summed(summarize(examples, tally, "term LONG, ordinary LONG, toxic LONG")))
-    n_terms, n_ordinary, n_toxic = counts.agg(F.count("*"), F.sum("ordinary"), F.sum("toxic")).first()
+    counts = materialize(_tallied(examples, tally, "term"))
+    totals = counts.agg(F.count("*"), F.sum("ordinary"), F.sum("toxic"))
+    n_terms, n_ordinary, n_toxic = totals.first()
     if not n_ordinary or not n_toxic:
         return np.zeros(0, np.uint64)
 
@@ -211,19 +213,20 @@ def _ngram_counts(examples: DataFrame, terms: np.ndarray) -> pa.Table:
     def tally(texts: pa.Array, toxic: pa.Array) -> list:
         ngrams, bounds = reader.value.ngrams(texts)
         coded, labels = pa.array(ngrams).dictionary_encode(), toxic.to_numpy()[owners(bounds)]
-        return [coded.dictionary, *_by_class(coded.indices.to_numpy(), labels, len(coded.dictionary))]
+        counts = _by_class(coded.indices.to_numpy(), labels, len(coded.dictionary))
+        return [coded.dictionary, *counts]
 
-    counts = _summed(summarize(examples, tally, "ngram LONG, ordinary LONG, toxic LONG"))
-    return counts.toArrow().sort_by("ngram")
+    return _tallied(examples, tally, "ngram").toArrow().sort_by("ngram")
 
 
 def _by_class(items: np.ndarray, labels: np.ndarray, n_items: int) -> list[np.ndarray]:
     return [np.bincount(items[labels == label], minlength=n_items) for label in (0, 1)]
 
 
-def _summed(tallies: DataFrame) -> DataFrame:
-    key, *classes = tallies.columns
-    return tallies.groupBy(key).agg(*(F.sum(name).alias(name) for name in classes))
+def _tallied(examples: DataFrame, tally: Callable, key: str) -> DataFrame:
+    """The sums of the `ordinary` and `toxic` counts per key that `tally` gives for each slice."""
+    tallies = summarize(examples, tally, f"{key} LONG, ordinary LONG, toxic LONG")
+    return tallies.groupBy(key).agg(*(F.sum(name).alias(name) for name in ("ordinary", "toxic")))
 
 
 def _logistic_fit(ratios: np.ndarray, labels: np.ndarray) -> tuple[float, float]:

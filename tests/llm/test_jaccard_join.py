@@ -78,7 +78,8 @@ def test_a_large_group_of_near_copies_is_verified_in_linear_work(spark, monkeypa
         return verified(join, pairs)
 
     monkeypatch.setattr(JaccardJoin, "_verified", counting)
-    groups = JaccardJoin(documents(spark, [f"{prose(0, 60)} {n}" for n in range(3000)])).components()
+    docs = documents(spark, [f"{prose(0, 60)} {n}" for n in range(3000)])
+    groups = JaccardJoin(docs).components()
     assert_same_rows(groups.groupBy("component_id").count(), [(0, 3000)])
     assert sum(n_verified) < 2 * 3000
 
@@ -91,7 +92,8 @@ def test_odd_rows_keep_one_document_of_each_group(spark):
     docs = odd_documents(spark)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert_same_rows(kept.select("doc_id", "text"), [(n, texts[n]) for n, _, of in groups if n == of])
+    expected = [(doc_id, texts[doc_id]) for doc_id, _, group in groups if doc_id == group]
+    assert_same_rows(kept.select("doc_id", "text"), expected)
 
 
 def test_the_tree_finds_exactly_the_pairs_that_the_bound_allows():

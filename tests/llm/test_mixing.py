@@ -56,7 +56,8 @@ def test_each_leaf_reads_a_prefix_of_its_seeded_epochs(spark):
     def mix(of, recipe):
         return rows_of(mix_sources(of, recipe, F.col("n")).where("n > 0").select("doc_id", "epoch"))
 
-    assert mix(docs.repartition(5), recipe) == sorted(expected) != mix(docs, replace(recipe, seed=1))
+    assert mix(docs.repartition(5), recipe) == sorted(expected)
+    assert mix(docs, replace(recipe, seed=1)) != sorted(expected)
 
 
 def test_two_epochs_of_odd_rows_give_each_row_twice(spark):

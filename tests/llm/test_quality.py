@@ -76,4 +76,5 @@ def test_texts_unlike_the_trusted_ones_go_without_any_python_in_the_plan(spark):
     docs = documents(spark, good + spoilt).repartition(2)
     judged = judge_quality(docs, fit_quality(docs, docs.where("doc_id < 30"), buckets=256))
     assert by_id(judged, "kept") == [True] * 60 + [False] * 10
-    assert not re.search("Python|Arrow|Pandas", judged._jdf.queryExecution().executedPlan().toString())
+    plan = judged._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("Python|Arrow|Pandas", plan)

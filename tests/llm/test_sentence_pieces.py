@@ -60,6 +60,13 @@ def test_a_unigram_model_gives_the_librarys_ids():
     assert PieceCodec(model).encode(pa.array(texts)).to_pylist() == library.encode(texts)
 
 
+def test_a_model_with_user_defined_pieces_is_refused(spark, tmp_path):
+    path = tmp_path / "changed.model"
+    path.write_bytes(BPE.replace(b"<s>\x15\0\0\0\0\x18\x03", b"<s>\x15\0\0\0\0\x18\x04"))
+    with pytest.raises(ValueError, match="user-defined"):
+        encode(odd_documents(spark), str(path))
+
+
 def test_odd_rows_are_encoded_and_come_back(spark):
     encoded = encode(odd_documents(spark), SENTENCE_PIECE, verify=True)
     texts = [row[1] or "" for row in ODD_ROWS]

@@ -47,8 +47,9 @@ def test_every_prefix_and_the_whole_encoding_equal_the_librarys(texts):
 
 
 def test_odd_rows_are_all_counted(spark):
-    counted = count_tokens(odd_documents(spark), BYTE_BPE).select("doc_id", "n_tokens", "`with.dot`")
-    assert_same_rows(counted, [(row[0], len(encode(row[1])), "extra") for row in ODD_ROWS])
+    counted = count_tokens(odd_documents(spark), BYTE_BPE)
+    expected = [(row[0], len(encode(row[1])), "extra") for row in ODD_ROWS]
+    assert_same_rows(counted.select("doc_id", "n_tokens", "`with.dot`"), expected)
 
 
 def test_a_budget_takes_the_longest_prefix_although_a_shorter_one_exceeds_it(spark):
