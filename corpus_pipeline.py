@@ -3,6 +3,8 @@
 Every stage takes (spark, docs, sf_dir). All but the last return the columns of their input.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,8 @@ from milepost.llm.language import drop_unknown_languages, fit_languages
 from milepost.llm.mixing import mixed_rows, word_count
 from milepost.llm.queries import RECIPE, encode_documents, read_documents
 from milepost.llm.secret_scan import redact_secrets
-from milepost.sources.scratch import materialize
+from milepost.session import job_session
+from milepost.sources.scratch import ScratchTable, scratch_scope
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,8 +52,21 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table `documents`. Each is written as Parquet and read again."""
-    docs = read_documents(spark, sf_dir)
+    """Apply the stages to the table `documents`.
+
+    Each result is written as Parquet and read again. That frees the one before it, and all that
+    the stage itself has stored.
+    """
+    docs, table = read_documents(spark, sf_dir), ScratchTable()
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        with scratch_scope():
+            docs = table.store(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new Parquet folder for the token ids")
+    args = parser.parse_args()
+    run(job_session(), args.data_dir).write.parquet(args.output)
