@@ -17,8 +17,8 @@ _VEHICLE_DAY = ["day_no", "vid"]
 def convoy_groups(reports: DataFrame, within_s: int = 5, min_places: int = 10) -> DataFrame:
     """Every vehicle in a convoy, with the convoy's least id and size and its own direct partners.
 
-    Two exact shortcuts keep dense traffic cheap. Vehicles with the very same entries are represented
-    by one of them. And two vehicles are compared only if they have met in two places miles apart.
+    Two exact shortcuts keep dense traffic cheap. Vehicles with the very same entries are
+    represented by one of them. And two are compared only if they met in two places miles apart.
     """
     if min_places < 2:
         raise ValueError("a convoy must meet in at least two places")
@@ -100,9 +100,9 @@ def _in_company(entries: DataFrame, within_s: int) -> DataFrame:
 def convoy_candidates(entries: DataFrame, within_s: int, min_places: int) -> DataFrame:
     """Pairs (day_no, a, b) with a < b, among which are all that enter `min_places` places together.
 
-    The segments are dealt in turn into one class fewer than that, so such a pair meets twice in some
-    class. Every two entries of a vehicle in one class are a signature, and vehicles are joined on
-    whole signatures. A single meeting, in however large a crowd, forms no pair.
+    The segments are dealt in turn into one class fewer than that, so such a pair meets twice in
+    some class. Every two entries of a vehicle in one class are a signature, and vehicles are joined
+    on whole signatures. A single meeting, in however large a crowd, forms no pair.
     """
     cell_s = 4 * within_s + 1
     dealt = entries.select(

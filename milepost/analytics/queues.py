@@ -40,17 +40,20 @@ def queue_tail_tracking(reports: DataFrame, below_mph: int = 35) -> DataFrame:
     only what slow reports show. Where a queue breaks up, the row describes its rearmost jam, which
     drivers meet first; the free road between its jams is never counted as queue.
 
-    `tail_upstream_mph` is fitted to the sightings alone, and is negative while the queue shrinks. It
-    is null with fewer than three of them, or if they move faster than `below_mph`, as no tail does.
+    `tail_upstream_mph` is fitted to the sightings alone, and is negative while the queue shrinks.
+    It is null with fewer than three, or if they move faster than `below_mph`, as no tail does.
     """
     jams = materialize(_jams(reports, below_mph))
     origins = forest_roots(_continuations(jams)).withColumnRenamed("node", "jam_id")
-    named = jams.join(origins, "jam_id", "left").withColumn("queue_id", F.coalesce("root", "jam_id"))
+    queue_id = F.coalesce("root", "jam_id")
+    named = jams.join(origins, "jam_id", "left").withColumn("queue_id", queue_id)
     minutes = top_rows(named, ["queue_id", "from_s"], ["tail"], 1)
     queue = Window.partitionBy("queue_id").orderBy("from_s")
-    sighting, trend = F.when(F.col("tail_seen"), F.col("tail")), queue.rangeBetween(-_TREND_S, _TREND_S)
+    trend = queue.rangeBetween(-_TREND_S, _TREND_S)
+    sighting = F.when(F.col("tail_seen"), F.col("tail"))
     upstream_mph = mph(F.regr_slope(-sighting, "from_s").over(trend))
-    is_sound = (F.count(sighting).over(trend) >= _TREND_SIGHTINGS) & (F.abs(upstream_mph) < below_mph)
+    has_sightings = F.count(sighting).over(trend) >= _TREND_SIGHTINGS
+    is_sound = has_sightings & (F.abs(upstream_mph) < below_mph)
     last_seen = F.last(sighting, True).over(queue.rangeBetween(-_MEMORY_S, 0))
     return minutes.withColumn("tail", F.least("tail", last_seen)).select(
         "queue_id",

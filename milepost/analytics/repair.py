@@ -103,7 +103,8 @@ def _with_journeys(sightings: DataFrame) -> DataFrame:
         sightings.groupBy("vid", "period")
         .agg(F.count("*").alias("n"), F.min(place).alias("first"), F.max(place).alias("last"))
         .withColumn("before", F.lag("last").over(in_time))
-        .withColumn("track_id", F.last(F.when(continues, None).otherwise(first.seq), True).over(in_time))
+        .withColumn("track_id", F.when(continues, None).otherwise(first.seq))
+        .withColumn("track_id", F.last("track_id", True).over(in_time))
         .withColumn("is_mixed", is_mixed)
         .select("vid", "period", "track_id", F.max("is_mixed").over(journey).alias("is_shared"))
     )
@@ -125,7 +126,8 @@ def _without_conflicts(tracks: DataFrame) -> DataFrame:
         return F.abs(wide(end.pos) - start.pos - driven_ft) + turns.cast("int") * ROAD_FT
 
     misses = miss_ft(F.col("before"), here), miss_ft(here, F.col("after"))
-    neighbours = {"before": nearest_second(wide("time_s")), "after": nearest_second(-wide("time_s"))}
+    time = wide("time_s")
+    neighbours = {"before": nearest_second(time), "after": nearest_second(-time)}
     fit = [sum(map(F.zeroifnull, misses)), F.desc("seq")]
     return top_rows(tracks.withColumns(neighbours), ["track_id", "time_s"], fit, 1)
 

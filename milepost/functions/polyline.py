@@ -1,6 +1,6 @@
 """Douglas-Peucker thinning of positions over time, for use inside tasks.
 
-Errors are multiplied by the seconds of their gap, so that they are whole numbers and ties are exact.
+Errors are multiplied by the seconds of their gap, so they are whole numbers and ties are exact.
 """
 
 import sys

@@ -76,7 +76,8 @@ class TrafficStream(StatefulBatchwiseJob):
         """The parsed lines, and the reports that their vehicles sent last before this batch."""
         parsed = parse_lines(stream)
         reports = accepted(parsed).withColumn("file_order", natural_order(F.col("file_name")))
-        order, columns = ["file_order", "file_name", "split_start"], ["vid", "time_s", *PLACE, "pos"]
+        order = ["file_order", "file_name", "split_start"]
+        columns = ["vid", "time_s", *PLACE, "pos"]
         return stacked(parsed, earlier_rows(reports, "vid", order, columns, STOP_REPORTS - 1))
 
     def process(self, rows: DataFrame, batch: MicroBatch) -> None:

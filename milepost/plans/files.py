@@ -29,14 +29,12 @@ def traffic_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def traffic_strict_file_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each archived file's outcome when a single invalid line fails the file."""
-    parsed = materialize(parse_lines(read_text_table(spark, data_dir, "report_lines")))
-    return run_strict_file_job(parsed, scratch_path(spark, "strict"))
+    return run_strict_file_job(_parsed(spark, data_dir), scratch_path(spark, "strict"))
 
 
 def report_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the valid lines into a typed table and quarantine the others."""
-    parsed = parse_lines(read_text_table(spark, data_dir, "report_lines"))
-    return run_ingest_job(parsed, scratch_path(spark, "ingest"))
+    return run_ingest_job(_parsed(spark, data_dir), scratch_path(spark, "ingest"))
 
 
 def report_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,4 +44,9 @@ def report_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_file_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each archived file's invalid and resent lines, and the times that it covers."""
-    return quality.report_file_health(parse_lines(read_text_table(spark, data_dir, "report_lines")))
+    return quality.report_file_health(_parsed(spark, data_dir))
+
+
+def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive parsed once, for jobs that read it more than once."""
+    return materialize(parse_lines(read_text_table(spark, data_dir, "report_lines")))

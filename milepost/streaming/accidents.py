@@ -19,7 +19,7 @@ _REPORT_COLUMNS = ["seq", "vid", "time_s", *PLACE, "pos"]
 
 
 def with_earlier_reports(stream: DataFrame, order: list[str], depth: int) -> DataFrame:
-    """Each batch together with the last `depth` earlier reports of its vehicles, which have an `age`.
+    """Each batch with the last `depth` earlier reports of its vehicles, which have an `age`.
 
     Every window of `depth` + 1 reports in a batch then ends in that batch, so it is new.
     """

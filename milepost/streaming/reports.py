@@ -23,6 +23,9 @@ class SpeedFines(AppendJob):
         super().__init__(spark, folder)
         self._limit = limit
 
+    def narrow(self, stream: DataFrame) -> DataFrame:
+        return stream.drop("seq", "lane", "pos")
+
     def transform(self, stream: DataFrame) -> DataFrame:
         return speed_fines(stream, self._limit)
 
@@ -84,6 +87,9 @@ class SegmentSpeeds(LiveTableJob):
     )
     keys = ["from_s", *PLACE]
 
+    def narrow(self, stream: DataFrame) -> DataFrame:
+        return stream.select("time_s", "spd", *PLACE)
+
     def transform(self, stream: DataFrame) -> DataFrame:
         window = F.window(event_time(), f"{SLOT_S} seconds", f"{MINUTE_S} seconds")
         return (
