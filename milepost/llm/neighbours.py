@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.llm.tasks import table_maker
-from milepost.llm.vantage_tree import Search, VantageTree, build_tree
+from milepost.llm.vantage_tree import Search, VantageTree, build_tree, safe_factor
 from milepost.operators.ranking import top_rows
 from milepost.sources.scratch import materialize
 
@@ -50,13 +50,19 @@ def build_index(rows: DataFrame, shard_values: int = 1 << 21, leaf_size: int = 6
 
 
 def search_index(
-    index: DataFrame, queries: DataFrame, k: int, factor: float = 1.0, block_values: int = 1 << 20
+    index: DataFrame,
+    queries: DataFrame,
+    k: int,
+    factor: float = 1.0,
+    min_recall: float = 0.0,
+    block_values: int = 1 << 20,
 ) -> DataFrame:
     """Each query's `k` greatest inner products: `query_id`, `rank` from 1, `vec_id` and `score`.
 
-    A factor of 1 gives the exact result; a greater one prunes more and may miss some. Scores are
-    always exact, in double precision. Ties go to the smaller id, and a query never finds its own
-    id. Queries go to every shard in blocks of about `block_values` components.
+    A factor of 1 gives the exact result; a greater one prunes more and may miss some. With
+    `min_recall`, each task measures its recall on 64 of its queries and lowers the factor if need
+    be. Scores are always exact, in double precision. Ties go to the smaller id, and a query never
+    finds its own id. Queries go to every shard in blocks of about `block_values` components.
     """
     if factor < 1 or k < 1:
         raise ValueError("the factor and k must be at least 1")
@@ -70,7 +76,8 @@ def search_index(
         if not len(stored) or not len(block):
             return make_table([], [], [])
         query_ids, vectors = _matrix(block)
-        found = Search(_restored(stored.to_pylist()[0]), query_ids, vectors, k, factor)
+        task = _restored(stored.to_pylist()[0]), query_ids, vectors, k
+        found = Search(*task, safe_factor(*task, factor, min_recall) if min_recall else factor)
         rows, ranks = np.nonzero(found.scores > -np.inf)
         return make_table(query_ids[rows], found.ids[rows, ranks], found.scores[rows, ranks])
 
@@ -122,6 +129,6 @@ def _restored(row: dict) -> VantageTree:
     return VantageTree(
         np.frombuffer(row["ids"], np.int64),
         np.frombuffer(row["vectors"]).reshape(-1, row["dimensions"]),
-        np.frombuffer(row["shells"]).reshape(-1, 2, 2),
+        np.frombuffer(row["shells"]).reshape(-1, 2, 4),
         row["leaf_size"],
     )

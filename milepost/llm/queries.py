@@ -18,7 +18,8 @@ SENTENCE_PIECE_FILE = "piece_bpe_32k.model"
 TOKEN_LIMIT = 1024
 END_ID = 0
 TOXIC_SCORE = 0.7
-QUERY_EVERY, NEIGHBOURS, PRUNING_FACTOR = 20, 20, 3.0
+QUERY_EVERY, NEIGHBOURS = 20, 20
+PRUNING_FACTOR, MIN_RECALL = 5.0, 0.97
 
 _SOURCE_NUMBERS = {"web": range(8), "news": range(8, 14), "books": range(14, 18), "wiki": (18, 19)}
 RECIPE = Recipe(
@@ -42,7 +43,7 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
     asking = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
     index = neighbours.build_index(vectors)
-    return neighbours.search_index(index, asking, NEIGHBOURS, PRUNING_FACTOR)
+    return neighbours.search_index(index, asking, NEIGHBOURS, PRUNING_FACTOR, MIN_RECALL)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,13 @@
 """A vantage-point tree that finds the greatest inner products.
 
-Inner products are no metric. But when every vector gets one more coordinate that brings it to the
-length of the longest, the nearest to a query by Euclidean distance is the one with the greatest
-product.
+Inner products are no metric, but distances between directions are. The tree is built on those, and
+a subtree's nearest possible direction times its longest vector bounds the products in it.
 
 The tree is the order of its vectors. A subtree is a range: first its vantage point, then the half
 of the others that lies nearer to that point, then the farther half.
 """
 
+import math
 from typing import NamedTuple
 
 import numpy as np
@@ -15,11 +15,17 @@ import numpy as np
 from milepost.llm.text_arrays import run_bounds
 
 # Rounding moves a distance between unit vectors, and a product of them, by less than this.
-_DISTANCE_SLACK, _PRODUCT_SLACK = 1e-6, 1e-12
+_DISTANCE_SLACK, _COSINE_SLACK = 1e-6, 1e-12
+
+_PROBES = 64
+_FACTOR_STEP = 0.8
 
 
 class VantageTree(NamedTuple):
-    """`shells[n]` has, for both halves under vantage point n, their least and greatest distance."""
+    """`shells[n]` has a row for each half under vantage point n.
+
+    It holds the half's least and greatest distance from that point, then the same for lengths.
+    """
 
     ids: np.ndarray
     vectors: np.ndarray
@@ -28,8 +34,8 @@ class VantageTree(NamedTuple):
 
 
 def build_tree(ids: np.ndarray, vectors: np.ndarray, leaf_size: int) -> VantageTree:
-    points = _lifted(vectors)[0]
-    order, shells = np.arange(len(ids)), np.zeros((len(ids), 2, 2))
+    points, lengths = _directions(vectors)
+    order, shells = np.arange(len(ids)), np.zeros((len(ids), 2, 4))
     waiting = [(0, len(ids))]
     while waiting:
         start, end = waiting.pop()
@@ -42,9 +48,11 @@ def build_tree(ids: np.ndarray, vectors: np.ndarray, leaf_size: int) -> VantageT
         distances[vantage] = -1
         ranking = np.argsort(distances, kind="stable")
         order[start:end] = order[start:end][ranking]
-        halves = _halves(start, end)
-        shells[start] = distances[ranking][np.array(halves) - [start, start + 1]]
-        waiting += halves
+        for side, (first, past) in enumerate(_halves(start, end)):
+            nearest, farthest = distances[ranking[[first - start, past - start - 1]]]
+            half_lengths = lengths[order[first:past]]
+            shells[start, side] = nearest, farthest, half_lengths.min(), half_lengths.max()
+            waiting.append((first, past))
     return VantageTree(ids[order], vectors[order], shells, leaf_size)
 
 
@@ -52,8 +60,8 @@ class Search:
     """Takes many queries through one tree together, each along its own path.
 
     By the triangle inequality, nothing in a half is nearer to a query than the gap between the
-    half's shell and the query's own distance from the vantage point. A half is skipped if `factor`
-    times that gap exceeds the distance of the worst result so far, so a factor of 1 is exact.
+    half's shell and the query's own distance from the vantage point. A half is skipped if at
+    `factor` times that gap it could not match the worst result so far, so a factor of 1 is exact.
 
     `ids` and `scores` have each query's best `k`, padded with scores of minus infinity. A vector
     with the query's own id is passed over. `compared` counts the products that were computed.
@@ -63,10 +71,8 @@ class Search:
         self, tree: VantageTree, query_ids: np.ndarray, queries: np.ndarray, k: int, factor: float
     ):
         self._tree, self._query_ids, self._queries, self._factor = tree, query_ids, queries, factor
-        self._points, self._radius = _lifted(tree.vectors)
-        self._lengths = _lengths(queries)
-        self._directions = np.pad(queries / self._lengths[:, None], ((0, 0), (0, 1)))
-        self._worst_cosines = np.full(len(queries), -np.inf)
+        self._points, self._lengths = _directions(tree.vectors)
+        self._directions, self._query_lengths = _directions(queries)
         self.ids = np.zeros((len(queries), k), np.int64)
         self.scores = np.full((len(queries), k), -np.inf)
         self.compared = 0
@@ -91,21 +97,29 @@ class Search:
             self._offer(start, end, asking[self._home[asking] != start])
         elif len(asking):
             self._offer(start, start + 1, asking)
-            for half, gaps in zip(_halves(start, end), self._gaps(start, asking)):
-                reach = _distances(self._worst_cosines[asking])
-                self._visit(*half, asking[(gaps - _DISTANCE_SLACK) * self._factor <= reach])
+            halves = zip(_halves(start, end), self._gaps(start, asking), self._tree.shells[start])
+            for half, gaps, (_, _, shortest, longest) in halves:
+                cosines = 1 - (self._factor * (gaps - _DISTANCE_SLACK).clip(0)) ** 2 / 2
+                lengths = np.where(cosines + _COSINE_SLACK > 0, longest, shortest)
+                may_match = (cosines + _COSINE_SLACK) * lengths >= self._to_match(asking)
+                self._visit(*half, asking[may_match])
+
+    def _to_match(self, asking: np.ndarray) -> np.ndarray:
+        """The worst result of each query so far, as if the query had length 1."""
+        return self.scores[asking, -1] / self._query_lengths[asking]
 
     def _gaps(self, vantage: int, asking: np.ndarray) -> list[np.ndarray]:
         distances = _distances(self._directions[asking] @ self._points[vantage])
         shells = self._tree.shells[vantage]
-        return [np.maximum(least - distances, distances - most) for least, most in shells]
+        return [np.maximum(least - distances, distances - most) for least, most, *_ in shells]
 
     def _offer(self, start: int, end: int, asking: np.ndarray) -> None:
         """Let the vectors of a range compete for the results of some queries."""
         k, ids = self.ids.shape[1], self._tree.ids[start:end]
         cosines = self._directions[asking] @ self._points[start:end].T
         self.compared += cosines.size
-        is_good = cosines >= self._worst_cosines[asking, None] - _PRODUCT_SLACK
+        bounds = (cosines + _COSINE_SLACK) * self._lengths[start:end]
+        is_good = bounds >= self._to_match(asking)[:, None]
         rows, columns = np.nonzero(is_good & (ids != self._query_ids[asking, None]))
         if not len(rows):
             return
@@ -114,8 +128,8 @@ class Search:
         for query_part, part in zip(self._queries[asking].T, self._tree.vectors[start:end].T):
             scores += query_part[rows] * part[columns]
 
-        bounds = run_bounds(rows)
-        improved, offers = asking[rows[bounds[:-1]]], np.diff(bounds)
+        runs = run_bounds(rows)
+        improved, offers = asking[rows[runs[:-1]]], np.diff(runs)
         is_offer = np.arange(offers.max()) < offers[:, None]
         new_ids, new_scores = np.zeros(is_offer.shape, np.int64), np.full(is_offer.shape, -np.inf)
         new_ids[is_offer], new_scores[is_offer] = ids[columns], scores
@@ -124,8 +138,20 @@ class Search:
         best = np.lexsort((all_ids, -all_scores))[:, :k]
         self.ids[improved] = np.take_along_axis(all_ids, best, axis=1)
         self.scores[improved] = np.take_along_axis(all_scores, best, axis=1)
-        worst = self.scores[improved, -1]
-        self._worst_cosines[improved] = worst / self._lengths[improved] / self._radius
+
+
+def safe_factor(
+    tree: VantageTree, ids: np.ndarray, queries: np.ndarray, k: int, factor: float, recall: float
+) -> float:
+    """`factor`, lowered until a sample of queries finds the share `recall` of its exact results."""
+    probes = slice(None, None, math.ceil(len(ids) / _PROBES))
+    exact = Search(tree, ids[probes], queries[probes], k, 1)
+    while factor > 1:
+        relaxed = Search(tree, ids[probes], queries[probes], k, factor)
+        if np.mean(relaxed.scores >= exact.scores[:, -1:]) >= recall:
+            return factor
+        factor *= _FACTOR_STEP
+    return 1
 
 
 def _halves(start: int, end: int) -> list[tuple[int, int]]:
@@ -133,17 +159,11 @@ def _halves(start: int, end: int) -> list[tuple[int, int]]:
     return [(start + 1, middle), (middle, end)]
 
 
-def _lifted(vectors: np.ndarray) -> tuple[np.ndarray, float]:
-    """The vectors on the unit sphere of one more dimension, and the length of the longest."""
-    lengths = _lengths(vectors)
-    radius = lengths.max()
-    return np.column_stack([vectors / radius, np.sqrt(1 - (lengths / radius) ** 2)]), radius
-
-
-def _lengths(vectors: np.ndarray) -> np.ndarray:
-    """Euclidean lengths, without squares that overflow or vanish."""
+def _directions(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Unit vectors and lengths, without squares that overflow or vanish."""
     largest = np.abs(vectors).max(axis=1)
-    return largest * np.linalg.norm(vectors / largest[:, None], axis=1)
+    lengths = largest * np.linalg.norm(vectors / largest[:, None], axis=1)
+    return vectors / lengths[:, None], lengths
 
 
 def _distances(cosines: np.ndarray) -> np.ndarray:

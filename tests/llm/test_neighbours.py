@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from milepost.llm.neighbours import build_index, recall, search_index
-from milepost.llm.vantage_tree import Search, build_tree
+from milepost.llm.vantage_tree import Search, build_tree, safe_factor
 from tests.llm.corpus import with_clashing_columns
 from tests.support import rows_of
 
@@ -50,6 +50,16 @@ def test_a_greater_factor_trades_recall_for_work():
 
     assert 0.6 * 400_000 > exact.compared > 2 * relaxed.compared > 4 * rough.compared
     assert share_found(relaxed) >= 0.9 > share_found(rough)
+    lowered = safe_factor(tree, ids, points[ids], 10, 20, recall=0.95)
+    assert lowered > 1 and share_found(Search(tree, ids, points[ids], 10, lowered)) >= 0.9
+
+
+def test_one_very_long_vector_does_not_spoil_the_recall():
+    points = np.random.default_rng(0).normal(size=(2000, 32))
+    points[-1] *= 1000
+    tree, ids = build_tree(np.arange(2000), points, 16), np.arange(100)
+    exact, relaxed = (Search(tree, ids, points[ids], 10, factor) for factor in (1, 3))
+    assert np.mean(relaxed.scores >= exact.scores[:, -1:]) >= 0.9
 
 
 def test_odd_rows_take_no_part_and_few_candidates_are_all_returned(spark):
