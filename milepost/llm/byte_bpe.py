@@ -2,6 +2,7 @@
 
 import json
 import re
+from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
 
@@ -12,6 +13,7 @@ from tokenizers import Tokenizer
 from milepost.llm.pieces import WordCache
 from milepost.llm.text_arrays import (
     CharacterTable,
+    bounds_of,
     character_starts,
     code_points,
     cut_bytes,
@@ -27,9 +29,7 @@ _SPACE = _KINDS.index("\t")
 
 # Vocabularies spell each byte as a visible character. These bytes are moved to U+0100 and on.
 _INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
-_SPELLING = {byte: byte for byte in range(256)} | {
-    byte: 0x100 + n for n, byte in enumerate(_INVISIBLE_BYTES)
-}
+SPELLING = [0x100 + _INVISIBLE_BYTES.index(n) if n in _INVISIBLE_BYTES else n for n in range(256)]
 
 
 def read_definition(path: str) -> str:
@@ -50,11 +50,6 @@ def read_definition(path: str) -> str:
     return text
 
 
-def spell(word: str) -> str:
-    """A word in the alphabet of the vocabulary, one character per byte."""
-    return word.encode().decode("latin-1").translate(_SPELLING)
-
-
 class Split(NamedTuple):
     """Texts cut into words. Positions count characters through all the texts.
 
@@ -87,7 +82,7 @@ class ByteBpe:
         longest_first = sorted(self.special_ids, key=len, reverse=True)
         self._special = re.compile(("|".join(map(re.escape, longest_first)) or "(?!)").encode())
         self._kinds = CharacterTable(self._kind, np.int8)
-        self._ids = WordCache(self._encode_word)
+        self._ids = WordCache(self._encode_words)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, without added tokens, and their bounds."""
@@ -138,7 +133,13 @@ class ByteBpe:
         split = self._tokenizer.pre_tokenizer.pre_tokenize_str
         return next(n for n, known in enumerate(_KINDS) if len(split(known + character)) == 1)
 
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        encoded = list(map(self._encode_word, words.to_numpy(zero_copy_only=False)))
+        ids = np.fromiter(chain.from_iterable(encoded), np.int32)
+        return ids, bounds_of(list(map(len, encoded)))
+
     def _encode_word(self, word: str) -> list[int]:
         if word in self.special_ids:
             return [self.special_ids[word]]
-        return [token.id for token in self._merge(spell(word))]
+        spelled = word.encode().decode("latin-1").translate(SPELLING)
+        return [token.id for token in self._merge(spelled)]

@@ -1,23 +1,30 @@
-"""Cut a word into the pieces of a vocabulary in one pass from left to right."""
+"""Cut words into the pieces of a vocabulary in one pass from left to right.
+
+Words come as their code points end to end, with bounds. A search finds, for each position, the last
+piece of the best cut of the word up to there. Those pieces link each prefix to a shorter one.
+"""
 
 import math
 import os
+from abc import ABC, abstractmethod
 from array import array
 from collections import deque
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 
-from milepost.llm.text_arrays import bounds_of, cut_lists
+from milepost.llm.text_arrays import bounds_of, cut_bytes, cut_lists, mix
 
 # Stands for the start of a word, and for a character that no piece holds.
 NO_PIECE = -1
 
-# A worker forgets its cached results when they are this many, which bounds its memory.
-_CACHE_ENTRIES = 600_000
-_LONGEST_CACHED_WORD = 48
+# Longer words are rare. They are searched one by one, and not cached.
+_LONGEST_USUAL_WORD = 48
+_CACHED_WORDS = 400_000
+_CACHED_PAIRS = 1 << 21
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -28,79 +35,107 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class PieceAutomaton:
     """An Aho-Corasick automaton that finds the pieces ending at each position of a word.
 
-    `shorter[piece]` is the output link: the longest other piece that is a suffix of this one.
+    `longest[state]` is the longest of them. `shorter[piece]` is the output link: the longest other
+    piece that is a suffix of this one.
     """
 
     def __init__(self, pieces: Sequence[str]):
-        self.sizes = [*map(len, pieces), 1]
-        self.shorter = [NO_PIECE] * len(pieces)
-        self._children: list[dict[str, int]] = [{}]
-        self._longest = [NO_PIECE]
-        for number, piece in enumerate(pieces):
-            self._longest[self._insert(piece)] = number
+        self._children: list[dict[int, int]] = [{}]
+        ends = [self._insert(piece) for piece in pieces]
         self._fallback = [0] * len(self._children)
+        self.longest = [NO_PIECE] * len(self._children)
+        self.shorter = [NO_PIECE] * len(pieces)
+        for number, state in enumerate(ends):
+            self.longest[state] = number
         self._link()
 
-    def longest_pieces(self, word: str) -> list[int]:
-        """For each character, the longest piece that ends with it."""
-        children, fallback, longest = self._children, self._fallback, self._longest
-        state, found = 0, []
-        for character in word:
-            while state and character not in children[state]:
-                state = fallback[state]
-            state = children[state].get(character, 0)
-            found.append(longest[state])
-        return found
+    def step(self, state: int, point: int) -> int:
+        while state and point not in self._children[state]:
+            state = self._fallback[state]
+        return self._children[state].get(point, 0)
+
+    def pieces_ending_in(self, state: int) -> Iterator[int]:
+        piece = self.longest[state]
+        while piece != NO_PIECE:
+            yield piece
+            piece = self.shorter[piece]
 
     def _insert(self, piece: str) -> int:
         state = 0
-        for character in piece:
-            state = self._children[state].setdefault(character, len(self._children))
+        for point in map(ord, piece):
+            state = self._children[state].setdefault(point, len(self._children))
             if state == len(self._children):
                 self._children.append({})
-                self._longest.append(NO_PIECE)
         return state
 
     def _link(self) -> None:
         waiting = deque(self._children[0].values())
         while waiting:
             state = waiting.popleft()
-            for character, child in self._children[state].items():
-                suffix = self._fallback[state]
-                while suffix and character not in self._children[suffix]:
-                    suffix = self._fallback[suffix]
-                suffix = self._fallback[child] = self._children[suffix].get(character, 0)
-                if self._longest[child] == NO_PIECE:
-                    self._longest[child] = self._longest[suffix]
+            for point, child in self._children[state].items():
+                suffix = self._fallback[child] = self.step(self._fallback[state], point)
+                if self.longest[child] == NO_PIECE:
+                    self.longest[child] = self.longest[suffix]
                 else:
-                    self.shorter[self._longest[child]] = self._longest[suffix]
+                    self.shorter[self.longest[child]] = self.longest[suffix]
                 waiting.append(child)
 
 
-class UnigramViterbi:
+class Viterbi(ABC):
+    """A search for the best cut. Every character of a piece must be a piece too."""
+
+    def __init__(self, pieces: Sequence[str]):
+        self._automaton = PieceAutomaton(pieces)
+        self._sizes = [*map(len, pieces), 1]
+        self._size_array = np.array(self._sizes)
+
+    @abstractmethod
+    def _search_word(self, points: list[int]) -> list[int]:
+        """`last_pieces` for one word."""
+
+    def last_pieces(self, points: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        last = np.empty(len(points), np.intp)
+        self._search_each(points, bounds[:-1], bounds[1:], last)
+        return last
+
+    def links(self, last: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """For each position, the one at which the piece before its last ends; -1 if none does."""
+        before = np.arange(len(last)) - self._size_array[last]
+        before[before < np.repeat(bounds[:-1], np.diff(bounds))] = -1
+        return before
+
+    def _search_each(
+        self, points: np.ndarray, starts: np.ndarray, ends: np.ndarray, last: np.ndarray
+    ) -> None:
+        for start, end in zip(starts, ends):
+            last[start:end] = self._search_word(points[start:end].tolist())
+
+
+class UnigramViterbi(Viterbi):
     """Finds the cut with the greatest sum of piece scores.
 
     Sums are rounded to single precision and ties go to the longer piece, as in SentencePiece.
     """
 
     def __init__(self, pieces: Sequence[str], scores: Sequence[float], unknown_score: float):
-        self.automaton = PieceAutomaton(pieces)
-        self._scores = [*scores, unknown_score]
-
-    def last_pieces(self, word: str) -> list[int]:
-        """For each prefix, from the empty one on, the last piece of its best cut."""
-        sizes, shorter, scores = self.automaton.sizes, self.automaton.shorter, self._scores
-        best, last = array("f", bytes(4 * len(word) + 4)), [NO_PIECE] * (len(word) + 1)
-        for end, piece in enumerate(self.automaton.longest_pieces(word), 1):
-            best[end], last[end] = best[end - sizes[piece]] + scores[piece], piece
-            while piece != NO_PIECE and (piece := shorter[piece]) != NO_PIECE:
-                if (score := best[end - sizes[piece]] + scores[piece]) > best[end]:
-                    best[end], last[end] = score, piece
+        super().__init__(pieces)
+        self._scores, self._unknown_score = scores, unknown_score
+
+    def _search_word(self, points: list[int]) -> list[int]:
+        state, best, last = 0, array("f", [0]), []
+        for end, point in enumerate(points, 1):
+            state = self._automaton.step(state, point)
+            best.append(best[-1] + self._unknown_score)
+            last.append(NO_PIECE)
+            for piece in self._automaton.pieces_ending_in(state):
+                score = best[end - self._sizes[piece]] + self._scores[piece]
+                if last[-1] == NO_PIECE or score > best[end]:
+                    best[end], last[-1] = score, piece
         return last
 
 
-class MergeViterbi:
-    """Finds the cut that byte-pair encoding makes, for a word and all its prefixes at once.
+class MergeViterbi(Viterbi):
+    """Finds the cut that byte-pair encoding makes.
 
     Merge ranks do not add up like scores. But a cut is the encoder's own exactly if every two
     neighbours in it, encoded together, come out as those same two. So a step from one piece to the
@@ -111,29 +146,49 @@ class MergeViterbi:
     """
 
     def __init__(self, pieces: Sequence[str], rank: Callable[[str, str], float]):
-        self.automaton = PieceAutomaton(pieces)
-        self._may_follow = _Neighbours(pieces, rank)
-
-    def last_pieces(self, word: str) -> list[int]:
-        """For each prefix, from the empty one on, the last piece of its encoding."""
-        sizes, shorter, may_follow = self.automaton.sizes, self.automaton.shorter, self._may_follow
-        last = [NO_PIECE]
-        for piece in self.automaton.longest_pieces(word):
-            while piece != NO_PIECE and not may_follow[last[-sizes[piece]], piece]:
-                piece = shorter[piece]
-            last.append(piece)
-        return last
-
-
-class _Neighbours(dict):
-    """Whether two pieces are left when their characters are merged by rank, found on demand."""
-
-    def __init__(self, pieces: Sequence[str], rank: Callable[[str, str], float]):
-        super().__init__()
+        super().__init__(pieces)
         self._pieces, self._rank = pieces, rank
+        self._may_follow = lru_cache(1 << 14)(self._stay_apart)
+        self._may_all_follow = _PairCache(self._may_follow)
+        self._steps = _PairCache(self._automaton.step)
+        self._longest = np.array(self._automaton.longest)
+        self._shorter = np.array(self._automaton.shorter)
+
+    def last_pieces(self, points: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """All words of usual length advance together, by one character per turn."""
+        last, lengths = np.empty(len(points), np.intp), np.diff(bounds)
+        is_long = lengths > _LONGEST_USUAL_WORD
+        self._search_each(points, bounds[:-1][is_long], bounds[1:][is_long], last)
+
+        starts, lengths = bounds[:-1][~is_long], lengths[~is_long]
+        states = np.zeros(len(starts), np.intp)
+        for done in range(lengths.max(initial=0)):
+            going = lengths > done
+            starts, lengths, states = starts[going], lengths[going], states[going]
+            at = starts + done
+            states = self._steps(states, points[at])
+            last[at] = pieces = self._longest[states]
+            at, pieces = at[pieces != NO_PIECE], pieces[pieces != NO_PIECE]
+            while len(at):
+                sizes = self._size_array[pieces]
+                before = np.where(sizes <= done, last[at - sizes], NO_PIECE)
+                fails = self._may_all_follow(before, pieces) == 0
+                at, pieces = at[fails], self._shorter[pieces[fails]]
+                last[at] = pieces
+        return last
 
-    def __missing__(self, pair: tuple[int, int]) -> bool:
-        pieces = [self._pieces[number] for number in pair if number != NO_PIECE]
+    def _search_word(self, points: list[int]) -> list[int]:
+        state, last = 0, [NO_PIECE]
+        for point in points:
+            state = self._automaton.step(state, point)
+            ending = self._automaton.pieces_ending_in(state)
+            fitting = (p for p in ending if self._may_follow(last[-self._sizes[p]], p))
+            last.append(next(fitting, NO_PIECE))
+        return last[1:]
+
+    def _stay_apart(self, left: int, right: int) -> bool:
+        """Whether merging the characters of two pieces by rank leaves these two."""
+        pieces = [self._pieces[number] for number in (left, right) if number != NO_PIECE]
         symbols = list("".join(pieces))
         ranks = list(map(self._rank, symbols, symbols[1:]))
         while (first := min(ranks, default=math.inf)) < math.inf:
@@ -141,32 +196,53 @@ class _Neighbours(dict):
             symbols[at] += symbols.pop(at + 1)
             around = symbols[max(at - 1, 0) : at + 2]
             ranks[max(at - 1, 0) : at + 2] = map(self._rank, around, around[1:])
-        if len(self) >= _CACHE_ENTRIES:
-            self.clear()
-        self[pair] = symbols == pieces
         return symbols == pieces
 
 
-class WordCache(dict):
-    """Applies a function from a word to integers to many words, once for each distinct word."""
+class _PairCache:
+    """Applies a function of two integers to arrays, keeping results in a table of fixed size."""
+
+    def __init__(self, function: Callable[[int, int], int]):
+        self._function = function
+        self._keys = np.full(_CACHED_PAIRS, np.iinfo(np.int64).max)
+        self._values = np.zeros(_CACHED_PAIRS, np.int32)
+
+    def __call__(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
+        keys = (lefts.astype(np.int64) << 32) + rights
+        slots = (mix(keys.view(np.uint64)) & _CACHED_PAIRS - 1).view(np.int64)
+        values, missed = self._values[slots], np.flatnonzero(self._keys[slots] != keys)
+        if len(missed):
+            new_keys = keys[missed].tolist()
+            results = {key: self._function(*divmod(key, 1 << 32)) for key in set(new_keys)}
+            values[missed] = [results[key] for key in new_keys]
+            self._keys[slots[missed]], self._values[slots[missed]] = keys[missed], values[missed]
+        return values
 
-    def __init__(self, compute: Callable[[str], Iterable[int]]):
-        super().__init__()
+
+class WordCache:
+    """Turns words into integers, computing them only for words that it has not seen lately.
+
+    `compute` and `expand` both take words and return their integers end to end, and the bounds.
+    """
+
+    def __init__(self, compute: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]):
         self._compute = compute
+        self._known: dict[str, bytes] = {}
 
     def expand(self, words: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
-        """The integers of all words, which are in UTF-8, end to end, and their bounds."""
         coded = words.view(pa.large_string()).dictionary_encode()
-        results = [self[word] for word in coded.dictionary.to_numpy(zero_copy_only=False)]
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        results = np.fromiter(map(self._known.get, distinct), object, len(distinct))
+        missing = np.flatnonzero(np.equal(results, None))
+        if len(missing):
+            values, bounds = self._compute(coded.dictionary.take(missing))
+            results[missing] = cut_bytes(values.astype(np.int32), bounds).to_numpy(False)
+            if len(self._known) >= _CACHED_WORDS:
+                self._known.clear()
+            computed = zip(distinct[missing], results[missing])
+            self._known.update(pair for pair in computed if len(pair[0]) <= _LONGEST_USUAL_WORD)
+
         sizes = np.fromiter(map(len, results), np.int64, len(results)) // 4
-        distinct = cut_lists(np.frombuffer(b"".join(results), np.int32), bounds_of(sizes))
-        lists = distinct.take(coded.indices)
+        lists = cut_lists(np.frombuffer(b"".join(results), np.int32), bounds_of(sizes))
+        lists = lists.take(coded.indices)
         return lists.values.to_numpy(), lists.offsets.to_numpy()
-
-    def __missing__(self, word: str) -> bytes:
-        result = array("i", self._compute(word)).tobytes()
-        if len(word) <= _LONGEST_CACHED_WORD:
-            if len(self) >= _CACHE_ENTRIES:
-                self.clear()
-            self[word] = result
-        return result

@@ -20,9 +20,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from milepost.llm.pieces import NO_PIECE, MergeViterbi, UnigramViterbi, WordCache
+from milepost.llm.pieces import NO_PIECE, MergeViterbi, UnigramViterbi, Viterbi, WordCache
 from milepost.llm.tasks import annotate, per_worker, whole_text
-from milepost.llm.text_arrays import bounds_of, cut_bytes, cut_lists, utf8_bytes
+from milepost.llm.text_arrays import (
+    bounds_of,
+    character_starts,
+    code_points,
+    cut_bytes,
+    cut_lists,
+    utf8_bytes,
+)
 
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 _UNKNOWN_PENALTY = 10.0
@@ -73,12 +80,13 @@ class PieceCodec:
         library = self._library = SentencePieceProcessor(model_proto=model)
         all_ids = range(library.get_piece_size())
         reserved = (library.is_control, library.is_unknown, library.is_byte)
-        self._ids = [n for n in all_ids if not any(test(n) for test in reserved)]
-        scores = {library.id_to_piece(n): library.get_score(n) for n in self._ids}
+        plain_ids = [n for n in all_ids if not any(test(n) for test in reserved)]
+        scores = {library.id_to_piece(n): library.get_score(n) for n in plain_ids}
+        self._ids = np.array([*plain_ids, library.unk_id()])
         self._viterbi = _viterbi_for(_model_type(model), scores)
-        self._byte_ids = [n for n in all_ids if library.is_byte(n)]
+        self._byte_ids = np.array([n for n in all_ids if library.is_byte(n)])
         self._spans_words = any(_SPACE_MARK in piece.lstrip(_SPACE_MARK) for piece in scores)
-        self._words = WordCache(self._encode_word)
+        self._words = WordCache(self._encode_words)
 
         settings = _settings(model, _NORMALIZER)
         strips = settings.get(_ADDS_DUMMY_PREFIX, 1) or settings.get(_REMOVES_EXTRA_SPACES, 1)
@@ -108,20 +116,30 @@ class PieceCodec:
         data, byte_bounds = utf8_bytes(self._surfaces.take(ids))
         return pa.array(map(_as_text, cut_bytes(data, byte_bounds[bounds]).to_pylist()), pa.utf8())
 
-    def _encode_word(self, word: str) -> list[int]:
-        """Follow the best path back from the end of the word."""
-        last, sizes = self._viterbi.last_pieces(word), self._viterbi.automaton.sizes
-        backwards, end = [], len(word)
-        while end:
-            piece = last[end]
-            end -= sizes[piece]
-            if NO_PIECE < piece < len(self._ids):
-                backwards.append(self._ids[piece])
-            elif self._byte_ids:
-                backwards.extend(self._byte_ids[byte] for byte in reversed(word[end].encode()))
-            elif backwards[-1:] != [self._library.unk_id()]:
-                backwards.append(self._library.unk_id())
-        return backwards[::-1]
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Follow the best paths back from the ends of the words."""
+        data, byte_bounds = utf8_bytes(words)
+        byte_at = character_starts(data)
+        bounds = np.searchsorted(byte_at, byte_bounds)
+        last = self._viterbi.last_pieces(code_points(data), bounds)
+        links, is_on_path = self._viterbi.links(last, bounds), np.zeros(len(last), bool)
+        at = bounds[1:] - 1
+        while len(at := at[at >= 0]):
+            is_on_path[at], at = True, links[at]
+
+        # Ids are laid over the bytes, as a character without a piece may need one for each.
+        piece_ids = self._ids[last.clip(NO_PIECE, len(self._ids) - 1)]
+        ids = np.full(len(data), -1)
+        ids[byte_at[:-1][is_on_path]] = piece_ids[is_on_path]
+        is_unknown = np.repeat(is_on_path & (piece_ids == self._ids[-1]), np.diff(byte_at))
+        if len(self._byte_ids):
+            ids[is_unknown] = self._byte_ids[data[is_unknown]]
+        else:
+            continues_run = is_unknown & np.roll(is_unknown, 1)
+            continues_run[byte_bounds[:-1]] = False
+            ids[continues_run] = -1
+        used = np.flatnonzero(ids >= 0)
+        return ids[used], np.searchsorted(used, byte_bounds)
 
     def _surface(self, number: int, dropped_prefix: str) -> bytes:
         piece = self._library.id_to_piece(number)
@@ -132,7 +150,7 @@ class PieceCodec:
         return piece.removeprefix(dropped_prefix).replace(_SPACE_MARK, " ").encode()
 
 
-def _viterbi_for(model_type: int, scores: dict[str, float]) -> UnigramViterbi | MergeViterbi:
+def _viterbi_for(model_type: int, scores: dict[str, float]) -> Viterbi:
     """A search over the pieces, followed by the characters that occur only inside pieces."""
     pieces = [*scores, *sorted(set("".join(scores)) - scores.keys())]
     if model_type == _BPE:

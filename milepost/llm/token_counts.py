@@ -12,19 +12,18 @@ not, gives one output row, and new columns replace those of the same name.
 
 import json
 import math
-import operator
-from collections.abc import Iterable, Sequence
-from itertools import accumulate
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.llm.byte_bpe import CONTRACTIONS, ByteBpe, Split, read_definition, spell
+from milepost.llm.byte_bpe import CONTRACTIONS, SPELLING, ByteBpe, Split, read_definition
 from milepost.llm.pieces import MergeViterbi, WordCache
 from milepost.llm.tasks import annotate, per_worker, whole_text
-from milepost.llm.text_arrays import cut_lists
+from milepost.llm.text_arrays import character_starts, cut_lists, utf8_bytes
 
 
 def count_tokens(
@@ -96,19 +95,24 @@ class PrefixCounter:
         bounds = split.text_bounds
         return running[1:] - np.repeat(running[bounds[:-1]], np.diff(bounds)), bounds
 
-    def _word_steps(self, word: str) -> Iterable[int]:
-        """By how much each character of a word changes the count."""
-        if word in self._bpe.special_ids:
-            return [0] * (len(word) - 1) + [1]
-        sizes, counts = self._viterbi.automaton.sizes, [0]
-        for token in self._viterbi.last_pieces(spell(word))[1:]:
-            counts.append(counts[-sizes[token]] + 1)
-        if not word.isascii():
-            counts = [counts[at] for at in accumulate(map(len, map(str.encode, word)), initial=0)]
-        elif len(word) == 3 and word in CONTRACTIONS:
-            # Cut short, it is two words of one byte each.
-            counts[2] = 2
-        return map(operator.sub, counts[1:], counts)
+    def _word_steps(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """By how much each character of each word changes the count."""
+        data, byte_bounds = utf8_bytes(words)
+        last = self._viterbi.last_pieces(np.take(SPELLING, data), byte_bounds)
+        byte_at = character_starts(data)
+        counts = _chain_lengths(self._viterbi.links(last, byte_bounds))[byte_at[1:] - 1]
+        bounds = np.searchsorted(byte_at, byte_bounds)
+
+        def numbers_of(wanted: list[str]) -> np.ndarray:
+            return np.flatnonzero(pc.is_in(words, pa.array(wanted, words.type)))
+
+        for n in numbers_of(list(self._bpe.special_ids)):
+            counts[bounds[n] : bounds[n + 1]] = 1
+        # Cut short, a contraction is two words of one byte each.
+        counts[bounds[numbers_of([word for word in CONTRACTIONS if len(word) == 3])] + 1] = 2
+        steps = np.diff(counts, prepend=0)
+        steps[bounds[:-1]] = counts[bounds[:-1]]
+        return steps, bounds
 
     def _mend_tails(self, running: np.ndarray, split: Split) -> None:
         """Recount the prefixes whose end is split otherwise than the same place in the whole text.
@@ -128,6 +132,14 @@ class PrefixCounter:
             running[first + 1 : end + 1] = before + counts[tail_end - (end - first) : tail_end]
 
 
+def _chain_lengths(links: np.ndarray) -> np.ndarray:
+    """Solve `count[at] = count[links[at]] + 1` with `count[-1] = 0`, doubling the links' reach."""
+    links, counts = np.append(links, -1), np.append(np.ones(len(links), np.int32), 0)
+    while links.max() >= 0:
+        counts, links = counts + counts[links], links[links]
+    return counts[:-1]
+
+
 def _longest_within(table: np.ndarray, budget: int) -> int:
     fitting = np.flatnonzero(table <= budget)
     return int(fitting[-1]) + 1 if len(fitting) else 0

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
-from milepost.llm.pieces import NO_PIECE, PieceAutomaton
+from milepost.llm.pieces import PieceAutomaton
 from milepost.llm.sentence_pieces import PieceCodec, decode, encode
 from tests.llm.corpus import ODD_ROWS, SENTENCE_PIECE, odd_documents
 from tests.support import assert_same_rows
@@ -18,7 +18,7 @@ BPE = Path(SENTENCE_PIECE).read_bytes()
 UNIGRAM = BPE.replace(b"\x18\x02 \x80\xfa\x01", b"\x18\x01 \x80\xfa\x01")
 LIBRARY = SentencePieceProcessor(model_proto=BPE)
 
-BITS = [*"aest1.é梦😀 \n\r▁", "   ", "the", "tion", "inter", "<s>", "===", "aaaa"]
+BITS = [*"aest1.é梦😀 \n\r▁", "   ", "the", "tion", "inter", "<s>", "===", "aaaa", "abc" * 16]
 TEXTS = st.lists(st.lists(st.sampled_from(BITS) | st.text(max_size=2)).map("".join), min_size=1)
 
 
@@ -29,12 +29,10 @@ def codec():
 
 @given(st.sets(st.text("abc", min_size=1, max_size=4)).map(sorted), st.text("abcd"))
 def test_output_links_list_all_pieces_that_end_at_a_position(pieces, word):
-    automaton = PieceAutomaton(pieces)
-    for end, piece in enumerate(automaton.longest_pieces(word), 1):
-        found = []
-        while piece != NO_PIECE:
-            found.append(pieces[piece])
-            piece = automaton.shorter[piece]
+    automaton, state = PieceAutomaton(pieces), 0
+    for end, character in enumerate(word, 1):
+        state = automaton.step(state, ord(character))
+        found = [pieces[number] for number in automaton.pieces_ending_in(state)]
         assert found == sorted(filter(word[:end].endswith, pieces), key=len, reverse=True)
 
 

@@ -24,6 +24,7 @@ COUNTER = PrefixCounter(read_definition(BYTE_BPE))
 ENCODER = ByteBpe(read_definition(BYTE_BPE))
 
 BITS = [*"aer1!'é梦😀 \n\t \x1c", "  ", "the", "ing", "'s", "'re", "'ll", "---", "<|endoftext|>"]
+BITS.append("unbelievable" * 4)
 TEXTS = st.lists(st.lists(st.sampled_from(BITS) | st.text(max_size=2)).map("".join), min_size=1)
 
 
