@@ -82,7 +82,7 @@ class ByteBpe:
         longest_first = sorted(self.special_ids, key=len, reverse=True)
         self._special = re.compile(("|".join(map(re.escape, longest_first)) or "(?!)").encode())
         self._kinds = CharacterTable(self._kind, np.int8)
-        self._ids = WordCache(self._encode_words)
+        self._ids = WordCache(self._encode_words, most_words=600_000)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, without added tokens, and their bounds."""

@@ -23,8 +23,7 @@ NO_PIECE = -1
 
 # Longer words are rare. They are searched one by one, and not cached.
 _LONGEST_USUAL_WORD = 48
-_CACHED_WORDS = 400_000
-_CACHED_PAIRS = 1 << 21
+_CACHED_PAIRS = 1 << 20
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -225,8 +224,10 @@ class WordCache:
     `compute` and `expand` both take words and return their integers end to end, and the bounds.
     """
 
-    def __init__(self, compute: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]):
-        self._compute = compute
+    def __init__(
+        self, compute: Callable[[pa.Array], tuple[np.ndarray, ...]], most_words: int = 250_000
+    ):
+        self._compute, self._most_words = compute, most_words
         self._known: dict[str, bytes] = {}
 
     def expand(self, words: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
@@ -237,7 +238,7 @@ class WordCache:
         if len(missing):
             values, bounds = self._compute(coded.dictionary.take(missing))
             results[missing] = cut_bytes(values.astype(np.int32), bounds).to_numpy(False)
-            if len(self._known) >= _CACHED_WORDS:
+            if len(self._known) >= self._most_words:
                 self._known.clear()
             computed = zip(distinct[missing], results[missing])
             self._known.update(pair for pair in computed if len(pair[0]) <= _LONGEST_USUAL_WORD)
