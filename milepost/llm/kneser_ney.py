@@ -3,6 +3,7 @@
 An n-gram is one integer whose digits, in the base of the number of symbols, are its symbols.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -24,11 +25,19 @@ class _Level(NamedTuple):
 class KneserNey:
     """A model from the counts of sorted n-grams of one order.
 
-    Shorter n-grams count once for each different symbol that comes before them. What the single
-    symbols leave over is spread like `backoff`, a distribution over all symbols.
+    Shorter n-grams count once for each different symbol that comes before them. Each of the
+    `open_symbols` stands for many different words, and counts every time. What the single symbols
+    leave over is spread like `backoff`, a distribution over all symbols.
     """
 
-    def __init__(self, ngrams: np.ndarray, counts: np.ndarray, order: int, backoff: np.ndarray):
+    def __init__(
+        self,
+        ngrams: np.ndarray,
+        counts: np.ndarray,
+        order: int,
+        backoff: np.ndarray,
+        open_symbols: Sequence[int] = (),
+    ):
         self._backoff, self._levels, base = backoff, [], len(backoff)
         for length in range(order, 0, -1):
             contexts, context, kinds = np.unique(
@@ -37,7 +46,9 @@ class KneserNey:
             totals = np.bincount(context, counts, len(contexts))
             shares = (counts - DISCOUNT) / totals[context]
             self._levels.insert(0, _Level(ngrams, shares, contexts, DISCOUNT * kinds / totals))
-            ngrams, counts = np.unique(ngrams % base ** (length - 1), return_counts=True)
+            firsts, rests = np.divmod(ngrams, base ** (length - 1))
+            ngrams, rest = np.unique(rests, return_inverse=True)
+            counts = np.bincount(rest, np.where(np.isin(firsts, open_symbols), counts, 1))
 
     def probabilities(self, ngrams: np.ndarray) -> np.ndarray:
         """The probability of each n-gram's last symbol after its other ones."""

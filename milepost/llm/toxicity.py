@@ -73,7 +73,9 @@ def fit_toxicity(
     ngrams = counts["ngram"].to_numpy()
     backoff = shared_backoff(ngrams, len(terms) + _FIRST_TERM)
     by_class = (counts[name].to_numpy() for name in ("ordinary", "toxic"))
-    ordinary, toxic = (KneserNey(ngrams[n > 0], n[n > 0], ORDER, backoff) for n in by_class)
+    ordinary, toxic = (
+        KneserNey(ngrams[n > 0], n[n > 0], ORDER, backoff, open_symbols=[_OTHER]) for n in by_class
+    )
     model = ToxicityModel(terms, ordinary, toxic)
 
     scored = score_toxicity(examples, model, keep=["toxic"]).dropna().toArrow().sort_by("log_ratio")

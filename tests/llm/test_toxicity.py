@@ -57,6 +57,12 @@ def test_unseen_texts_and_unseen_forms_of_an_insult_are_told_apart(spark, model)
     assert min(scores[:2]) > 0.7 and max(scores[2:]) < 0.3
 
 
+def test_every_insult_of_a_run_adds_to_the_ratio(spark, model):
+    texts = [f"{prose(0, 50)} {'grobnik ' * n} {prose(1, 50 - n)}" for n in range(4)]
+    ratios = by_id(score_toxicity(documents(spark, texts), model), "log_ratio")
+    assert np.diff(ratios).min() > 0
+
+
 def test_a_word_of_a_much_copied_toxic_text_is_no_insult(spark, model):
     docs = documents(spark, [insulting(72, "bystander", "bystander")])
     assert score_toxicity(docs, model).first().score < 0.3
