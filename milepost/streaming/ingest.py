@@ -1,5 +1,7 @@
 """Continuous ingest of raw report lines."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -8,6 +10,7 @@ from milepost.analytics.parsing import REJECT_SCHEMA, accepted, parse_lines, rej
 from milepost.functions.report_line import FIELD_TYPES, FIELDS
 from milepost.sources.folders import Folder
 from milepost.sources.inbox import Inbox
+from milepost.sources.parallel import in_parallel
 from milepost.sources.stored import AppendTable, Ledger
 from milepost.sources.tables import SCHEMAS
 from milepost.sources.text_files import number_lines
@@ -31,8 +34,9 @@ class LineCounter:
 
     def number(self, lines: DataFrame, batch: MicroBatch) -> DataFrame:
         seen = self._ledger.get(batch.number - 1).get("lines", 0)
-        numbered = number_lines(lines, after=seen, keep=batch.keep)
-        self._ledger.put(batch.number, {"lines": seen + numbered.count()})
+        numbering = partial(number_lines, lines, after=seen, keep=batch.keep)
+        numbered, n_lines = in_parallel(lines.sparkSession, numbering, lines.count)
+        self._ledger.put(batch.number, {"lines": seen + n_lines})
         return numbered
 
 

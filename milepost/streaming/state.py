@@ -6,6 +6,7 @@ few per key, and only those are shuffled.
 
 import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -20,7 +21,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Keys that differ only in so many last bits share a row of the store, and a call into Python.
 _PAGE_BITS = 10
-_ROWS_THINNED_AT_ONCE = 1_000_000
+_BATCHES_THINNED_AT_ONCE = 100
 
 
 def batch_number() -> Column:
@@ -43,10 +44,12 @@ def running_totals(stream: DataFrame, key: str) -> DataFrame:
 
     one = F.lit(1).cast("long")
     occurrences = stream.select(key, one.alias("n"), one.alias("batch"))
-    # After the shuffle a key has to end up in exactly one row, which is then all that it added.
-    per_task = occurrences.mapInArrow(_thinning(summed), occurrences.schema).repartition(key)
+    schema = occurrences.schema
     return (
-        per_task.mapInArrow(_thinning(summed, to_the_end=True), occurrences.schema)
+        occurrences.mapInArrow(lambda batches: _thinned(batches, summed), schema)
+        .repartition(key)
+        # A key has to end up in exactly one row, which is then all that the batch added to it.
+        .mapInArrow(lambda batches: _thinned(batches, summed, to_the_end=True), schema)
         .groupBy(key)
         .agg(F.max_by("n", "batch").alias("added"), F.sum("n").alias("total"))
     )
@@ -64,12 +67,6 @@ def earlier_rows(
     rows = stream.select(*dict.fromkeys([*columns, *order]))
     order = [*order, "_row"]
 
-    def numbered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n_rows = 0
-        for batch in batches:
-            yield batch.append_column("_row", pa.array(np.arange(n_rows, n_rows + len(batch))))
-            n_rows += len(batch)
-
     def latest(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([(name, "ascending") for name in (key, *order)])
         return rows.filter(_ages(rows[key].to_numpy()) <= depth)
@@ -89,7 +86,7 @@ def earlier_rows(
     thinned_schema = rows.withColumn("_row", F.lit(0).cast("long")).schema
     result_schema = stream.select(*columns, F.lit(0).alias("age")).schema.toNullable()
     return (
-        rows.mapInArrow(lambda batches: _thinning(latest)(numbered(batches)), thinned_schema)
+        rows.mapInArrow(lambda batches: _thinned(_numbered(batches), latest), thinned_schema)
         .withColumn("_page", F.shiftright(key, _PAGE_BITS))
         .groupBy("_page")
         .applyInPandasWithState(
@@ -98,21 +95,28 @@ def earlier_rows(
     )
 
 
-def _thinning(thin: Callable[[pa.Table], pa.Table], to_the_end: bool = False) -> Callable:
-    """A task that thins its rows in bounded portions, or carries the result along to its end."""
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending, n_new = [], 0
-        for batch in batches:
-            pending.append(batch)
-            if (n_new := n_new + len(batch)) >= _ROWS_THINNED_AT_ONCE:
-                thinned = thin(pa.Table.from_batches(pending)).cast(batch.schema).to_batches()
-                yield from [] if to_the_end else thinned
-                pending, n_new = thinned if to_the_end else [], 0
-        if pending:
-            yield from thin(pa.Table.from_batches(pending)).to_batches()
-
-    return run
+def _thinned(
+    batches: Iterable[pa.RecordBatch],
+    thin: Callable[[pa.Table], pa.Table],
+    to_the_end: bool = False,
+) -> Iterator[pa.RecordBatch]:
+    """Thin a task's rows in bounded portions. `to_the_end` thins each with the result so far."""
+    batches, carried = iter(batches), []
+    while portion := list(islice(batches, _BATCHES_THINNED_AT_ONCE)):
+        rows = pa.Table.from_batches(carried + portion)
+        thinned = thin(rows).cast(rows.schema).to_batches()
+        if to_the_end:
+            carried = thinned
+        else:
+            yield from thinned
+    yield from carried
+
+
+def _numbered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    n_rows = 0
+    for batch in batches:
+        yield batch.append_column("_row", pa.array(np.arange(n_rows, n_rows + len(batch))))
+        n_rows += len(batch)
 
 
 def _ages(sorted_keys: np.ndarray) -> np.ndarray:

@@ -27,6 +27,7 @@ from tests.support import (
     report,
     reports,
     rows_of,
+    session_settings,
     standstill,
 )
 
@@ -206,6 +207,17 @@ def test_a_small_batch_touches_only_its_own_state(spark, tmp_path, job_class):
     assert state.customMetrics["rocksdbTotalBytesReadThroughIterator"] == 0
 
 
+def test_a_hot_key_is_thinned_in_many_portions(spark, tmp_path_factory):
+    words = Feed(spark, tmp_path_factory.mktemp("words"), RunningWordCounts, "text_lines")
+    stops = Feed(spark, tmp_path_factory.mktemp("stops"), Accidents)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        counts = words.send(*[text(f"hot w{n % 400}") for n in range(800)])
+        assert stops.send(*[report(n, pos=n) for n in range(250)], *standstill(300, n=3)) == []
+        assert stops.send(*standstill(390, n=1)) == [(300, 390, 1, 0, 1, 0, 6000)]
+    twice = [(f"w{n}", count) for n in range(400) for count in (1, 2)]
+    assert_same_rows(counts, twice + [("hot", count + 1) for count in range(800)])
+
+
 CRASH_CASES = {
     "accidents": (
         Accidents,
