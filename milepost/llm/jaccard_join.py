@@ -3,8 +3,8 @@
 1. Documents with equal sets are represented by the one with the least id.
 2. A document's shingles are ordered from rare to common. Two linked documents share one within the
    first part of both, so only documents that have a block of shingles there need to meet.
-3. Within a block, cut into tiles of bounded size, an R-tree over count vectors finds the pairs whose
-   overlap may be large enough.
+3. Within a block, cut into tiles of bounded size, an R-tree over count vectors finds the pairs
+   whose overlap may be large enough.
 4. Those pairs are verified on their sets of 64-bit shingle hashes.
 
 Rows that share a `doc_id` are one document, with the greatest of their texts. Rows without an id
@@ -62,7 +62,7 @@ class JaccardJoin:
         self._tile_docs = tile_docs
         docs = one_row_per_id(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"))
         census = ShingleCensus(docs, words, sample_every)
-        self.members = materialize(_members(census.profiles))
+        self.members = _members(census.profiles)
         self._entries = materialize(self._prefix_entries(census.shared()))
         self._sets = materialize(_sets(docs, self._entries, words))
         total = self._sets.agg(F.sum("size")).first()[0] or 0
@@ -82,9 +82,8 @@ class JaccardJoin:
         The members of a crowded block are first checked against its most typical ones. The R-trees
         then look only for links between documents that this has not connected already.
         """
-        spokes = materialize(self._verified(self._spokes()))
-        grouped = with_component(self._entries, "doc_id", spokes, "group")
-        grouped = materialize(grouped)
+        spokes = self._verified(self._spokes())
+        grouped = materialize(with_component(self._entries, "doc_id", spokes, "group"))
         known = grouped.select(F.col("group").alias("a"), F.col("doc_id").alias("b"))
         edges = self._verified(self._candidates(grouped)).select("a", "b").union(known)
         labelled = with_component(self.members, "representative", edges, "component_id")
@@ -114,7 +113,7 @@ class JaccardJoin:
         # The smallest document of a block is the partner that asks for the least overlap.
         blocks = entries.groupBy("block").agg(F.count("*").alias("n"), F.min("size").alias("least"))
         return (
-            entries.join(blocks.where("n > 1"), "block")
+            _with_totals(entries, blocks.where("n > 1"), "block")
             .where(is_enough(F.col("rest"), F.col("size") + F.col("least"), self._threshold))
             .select(*entries.columns)
         )
@@ -132,7 +131,7 @@ class JaccardJoin:
             .where(F.col("n") > _CROWDED_BLOCK)
         )
         return (
-            self._entries.join(crowded, "block")
+            _with_totals(self._entries, crowded, "block")
             .select(F.explode("hubs").alias("a"), F.col("doc_id").alias("b"))
             .where("a != b")
             .distinct()
@@ -155,7 +154,7 @@ class JaccardJoin:
             found = _surviving_pairs(tile_entries, batches.to_numpy(), threshold)
             return np.concatenate([np.zeros((3, 0), np.int64), *found], axis=1)
 
-        pairs = summarize(tiles, search, "a LONG, b LONG, batch LONG", slice_size=2 * self._tile_docs)
+        pairs = summarize(tiles, search, "a LONG, b LONG, batch LONG", slice_size=self._tile_docs)
         return pairs.groupBy("a", "b").agg(F.min("batch").alias("batch"))
 
     def _tiled(self, entries: DataFrame) -> DataFrame:
@@ -179,21 +178,25 @@ class JaccardJoin:
         )
         is_settled, spread = F.col("group") == F.col("settled"), F.xxhash64("doc_id")
         n_open, n_settled = F.col("open_chunks"), F.col("settled_chunks")
-        own = F.when(is_settled, n_open + F.pmod(spread, n_settled)).otherwise(F.pmod(spread, n_open))
+        settled_chunk, open_chunk = n_open + F.pmod(spread, n_settled), F.pmod(spread, n_open)
+        own = F.when(is_settled, settled_chunk).otherwise(open_chunk)
         partners = F.when(is_settled, n_open).otherwise(n_open + n_settled)
         other = F.col("other")
         return (
-            entries.join(blocks, "block")
+            _with_totals(entries, blocks, "block")
             .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
             .withColumns({"row": F.least(own, other), "column": F.greatest(own, other)})
             .withColumns({"asks": own <= other, "is_indexed": own >= other})
         )
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
-        """The pairs that link. A set is sent once to each batch, however many pairs it has there."""
+        """The pairs that link. A set goes once to each batch, however many pairs it has there."""
         pairs, threshold = materialize(pairs), self._threshold
-        wanted = pairs.select(F.col("batch").alias("to"), F.explode(F.array("a", "b")).alias("doc_id"))
-        sets = wanted.distinct().join(self._sets.select("doc_id", "shingles").hint("merge"), "doc_id")
+        sets = (
+            pairs.select(F.col("batch").alias("to"), F.explode(F.array("a", "b")).alias("doc_id"))
+            .distinct()
+            .join(self._sets.select("doc_id", "shingles").hint("merge"), "doc_id")
+        )
         schema = "a LONG, b LONG, overlap LONG, sizes LONG"
         make_table = table_maker(schema)
 
@@ -243,6 +246,12 @@ def _having_id(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     return docs.join(ids, docs["doc_id"] == ids["doc_id"], how)
 
 
+def _with_totals(rows: DataFrame, totals: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join a group's totals to its rows. Only if they are stored can Spark split a hot group."""
+    totals = materialize(totals)
+    return rows.join(broadcast_if_small(totals, totals.count()), key, how)
+
+
 def _members(profiles: DataFrame) -> DataFrame:
     copied = (
         profiles.where("n_shingles > 0")
@@ -250,8 +259,9 @@ def _members(profiles: DataFrame) -> DataFrame:
         .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"))
         .where("n > 1")
     )
-    representative = F.coalesce("first_id", "doc_id").alias("representative")
-    return profiles.join(copied, "digest", "left").select("doc_id", "n_shingles", representative)
+    return _with_totals(profiles, copied, "digest", "left").select(
+        "doc_id", "n_shingles", F.coalesce("first_id", "doc_id").alias("representative")
+    )
 
 
 def _sets(docs: DataFrame, entries: DataFrame, words: int) -> DataFrame:
