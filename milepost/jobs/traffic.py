@@ -19,7 +19,6 @@ from milepost.jobs.outputs import (
 )
 from milepost.operators.combine import stacked
 from milepost.rules import STOP_REPORTS
-from milepost.sources.inbox import natural_order
 from milepost.sources.parallel import in_parallel
 from milepost.sources.stored import AppendTable
 from milepost.sources.text_files import number_lines, read_lines
@@ -75,10 +74,10 @@ class TrafficStream(StatefulBatchwiseJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         """The parsed lines, and the reports that their vehicles sent last before this batch."""
         parsed = parse_lines(stream)
-        reports = accepted(parsed).withColumn("file_order", natural_order(F.col("file_name")))
-        order = ["file_order", "file_name", "split_start"]
-        columns = ["vid", "time_s", *PLACE, "pos"]
-        return stacked(parsed, earlier_rows(reports, "vid", order, columns, STOP_REPORTS - 1))
+        columns, depth = ["vid", "time_s", *PLACE, "pos"], STOP_REPORTS - 1
+        reports, order = accepted(parsed), ["split_start"]
+        earlier = earlier_rows(reports, "vid", order, columns, depth, file="file_name")
+        return stacked(parsed, earlier)
 
     def process(self, rows: DataFrame, batch: MicroBatch) -> None:
         parsed = self._counter.number(rows.where("age IS NULL").drop("age"), batch)

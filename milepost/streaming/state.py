@@ -11,11 +11,14 @@ from itertools import islice
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from milepost.sources.inbox import natural_order
+
 # Sent along with the tasks, so that executors do not need this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -56,23 +59,34 @@ def running_totals(stream: DataFrame, key: str) -> DataFrame:
 
 
 def earlier_rows(
-    stream: DataFrame, key: str, order: Sequence[str], columns: Sequence[str], depth: int
+    stream: DataFrame,
+    key: str,
+    order: Sequence[str],
+    columns: Sequence[str],
+    depth: int,
+    file: str | None = None,
 ) -> DataFrame:
     """For append mode: the last `depth` rows that each arriving key had before this batch.
 
     `order` sorts the rows within a batch; rows that tie must come from one task, and keep their
     order there. The result has the `columns`, which include the key and are integers without nulls,
-    and `age`, which is 1 for the latest row.
+    and `age`, which is 1 for the latest row. `file` names a column of file names, whose natural
+    order comes before `order`. It is costly, and so worked out only for the rows left by thinning.
     """
-    rows = stream.select(*dict.fromkeys([*columns, *order]))
-    order = [*order, "_row"]
+    group = [key, file] if file else [key]
+    rows = stream.select(*dict.fromkeys([*columns, *group, *order]))
+    order = [*group[1:], *order, "_row"]
 
     def latest(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([(name, "ascending") for name in (key, *order)])
-        return rows.filter(_ages(rows[key].to_numpy()) <= depth)
+        is_superseded = np.arange(len(rows)) < len(rows) - depth
+        for name in group if is_superseded.any() else []:
+            is_superseded[:-depth] &= pc.equal(rows[name][:-depth], rows[name][depth:]).to_numpy()
+        return rows.filter(~is_superseded)
 
     def exchange(_, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        arrived = pd.concat(frames).sort_values(order)[list(columns)].to_numpy(np.int64)
+        in_order = pd.concat(frames).sort_values(["_file_order", *order])
+        arrived = in_order[list(columns)].to_numpy(np.int64)
         stored = np.frombuffer(state.get[0] if state.exists else b"", np.int64)
         stored, at = stored.reshape(-1, len(columns)), columns.index(key)
         rows = np.concatenate([stored, arrived])
@@ -87,6 +101,7 @@ def earlier_rows(
     result_schema = stream.select(*columns, F.lit(0).alias("age")).schema.toNullable()
     return (
         rows.mapInArrow(lambda batches: _thinned(_numbered(batches), latest), thinned_schema)
+        .withColumn("_file_order", natural_order(F.col(file)) if file else F.lit(0))
         .withColumn("_page", F.shiftright(key, _PAGE_BITS))
         .groupBy("_page")
         .applyInPandasWithState(

@@ -116,6 +116,15 @@ def test_files_count_in_name_order_although_their_times_run_against_it(inbox, ou
     assert n_batches == (4 - cap[1] if cap else 1)
 
 
+def test_the_reports_of_the_last_file_by_name_are_the_ones_remembered(inbox, output):
+    write(inbox / "9.csv", [as_line(report(n, 2, pos=n)) for n in range(5)])
+    write(inbox / "10.csv", FEED[:3])
+    assert run("traffic-stream", "--drain", inbox, output) == 0
+    write(inbox / "11.csv", FEED[3:4])
+    assert run("traffic-stream", "--drain", inbox, output) == 0
+    assert lines_in(output / "accidents.csv") == FINDINGS["accidents.csv"]
+
+
 def test_a_month_old_text_file_is_read_after_a_restart(inbox, output):
     for name, age_days in (("1.csv", 0), ("2.csv", 30)):
         write(inbox / name, [as_line(report(0, spd=95))], age_days)
