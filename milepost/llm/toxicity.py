@@ -165,9 +165,7 @@ def _without_copies(examples: DataFrame) -> DataFrame:
     def compute(texts: pa.Array) -> list[list]:
         return [[s[:_SKETCH_SIZE].view(np.int64) for s in shingle_sets(texts, _SKETCH_WORDS)]]
 
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    distinct = examples.repartition(cores, "text").distinct()
-    keyed = distinct.withColumn("key", F.xxhash64("text", "toxic"))
+    keyed = examples.distinct().withColumn("key", F.xxhash64("text", "toxic"))
     sketched = materialize(annotate(keyed, whole_text(), compute, "sketch ARRAY<LONG>"))
     marks = sketched.select("key", "toxic", F.explode("sketch").alias("mark"))
     firsts = marks.groupBy("toxic", "mark").agg(F.min("key").alias("first_key"))
