@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.analytics.parsing import parse_lines
+from milepost.incremental.archive import ReportArchive
 from milepost.incremental.average_speeds import StoredAverageSpeeds
 from milepost.incremental.corrections import CorrectedReports
 from milepost.incremental.registrations import RegistrationHistory
@@ -32,6 +33,7 @@ from milepost.streaming.corridor import AverageSpeeds, LateReports
 from milepost.streaming.ingest import ReportIngest, TextIngest
 from milepost.streaming.job import StreamJob
 from milepost.streaming.reports import LastPositions, SegmentSpeeds, SilentVehicles, SpeedFines
+from milepost.streaming.tolls import CongestionTolls
 from milepost.streaming.words import FrequentWords, RunningWordCounts, WordTotals
 
 # The jobs and tables that take typed rows, each with the table whose schema those rows have.
@@ -41,6 +43,7 @@ STREAMS = {
     "average-speeds": (AverageSpeeds, "position_reports"),
     "late-reports": (LateReports, "position_reports"),
     "accident-warnings": (AccidentWarnings, "position_reports"),
+    "congestion-tolls": (CongestionTolls, "position_reports"),
     "silent-vehicles": (SilentVehicles, "position_reports"),
     "last-positions": (LastPositions, "position_reports"),
     "segment-speeds": (SegmentSpeeds, "position_reports"),
@@ -49,6 +52,7 @@ STREAMS = {
     "frequent-words": (FrequentWords, "text_lines"),
 }
 LOADED_TABLES = {
+    "report-archive": (ReportArchive, "position_reports"),
     "corrected-reports": (CorrectedReports, "position_reports"),
     "average-speeds": (StoredAverageSpeeds, "position_reports"),
     "registration-history": (RegistrationHistory, "vehicle_registrations"),
@@ -96,7 +100,7 @@ def _ingest(args: argparse.Namespace) -> None:
 
 def _ingest_stream(args: argparse.Namespace) -> None:
     """Append the new reports of arriving files to a typed table and quarantine invalid lines."""
-    _follow(TextIngest(job_session(), args.output), stream_lines, args)
+    _follow(TextIngest(job_session(), args.output), stream_lines, args, natural=False)
 
 
 def _word_count(args: argparse.Namespace) -> None:
@@ -126,6 +130,12 @@ def _load(args: argparse.Namespace) -> None:
     table_class(spark, args.output).apply(spark.read.schema(SCHEMAS[table]).parquet(args.input))
 
 
+def _purge(args: argparse.Namespace) -> None:
+    """Purge an archive of old reports that are not evidence; list the folders it no longer uses."""
+    for unused in ReportArchive(job_session(), args.archive).purge(args.cutoff):
+        print(unused)
+
+
 def _query(args: argparse.Namespace) -> None:
     """Run a named query on a folder of stored tables."""
     result = catalog()[args.name](job_session(), args.data_dir)
@@ -141,10 +151,15 @@ def _list(args: argparse.Namespace) -> None:
         print(f"{name:28}{query.__doc__}")
 
 
-def _follow(job: StreamJob, read: Callable[[Inbox], DataFrame], args: argparse.Namespace) -> None:
+def _follow(
+    job: StreamJob,
+    read: Callable[[Inbox], DataFrame],
+    args: argparse.Namespace,
+    natural: bool = True,
+) -> None:
     inbox = Inbox(job.spark, args.input)
     if args.max_files:
-        for step in inbox.backlog(args.max_files):
+        for step in inbox.backlog(args.max_files, natural):
             job.drain(read(step))
     _run(job, read(inbox), args)
 
@@ -200,6 +215,10 @@ def _parser() -> argparse.ArgumentParser:
     with_stream(command("stream", _stream, STREAMS))
     with_paths(command("load", _load, LOADED_TABLES))
 
+    purge = command("purge", _purge)
+    purge.add_argument("archive", help="folder filled by `load report-archive`")
+    purge.add_argument("cutoff", type=int, help="the first second that is kept in full")
+
     query = command("query", _query)
     query.add_argument("name", choices=catalog(), metavar="name", help="see the list command")
     query.add_argument("data_dir", help="folder with one <table>.parquet per table")

@@ -7,11 +7,12 @@ from milepost.analytics.parsing import parse_lines, rejected
 from milepost.jobs.ingest import run_ingest_job
 from milepost.jobs.strict_files import run_strict_file_job
 from milepost.jobs.traffic import TrafficStream, run_traffic_job
-from milepost.sources.archive import deliveries
+from milepost.sources.archive import deliveries, file_deliveries
 from milepost.sources.scratch import materialize, scratch_folder, scratch_path
 from milepost.sources.tables import read_table, read_text_table
 from milepost.sources.text_files import write_lines
-from milepost.streaming.replay import replay_lines
+from milepost.streaming.ingest import TextIngest
+from milepost.streaming.replay import replay_files, replay_lines
 
 
 def traffic_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +38,13 @@ def report_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_ingest_job(_parsed(spark, data_dir), scratch_path(spark, "ingest"))
 
 
+def inbox_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the archived files as they arrive, tracing every row to its file and line."""
+    job = TextIngest(spark, scratch_path(spark, "ingest"))
+    replay_files(job, file_deliveries(read_table(spark, data_dir, "report_lines")))
+    return job.trace()
+
+
 def report_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every invalid line, with the reason and the field at fault."""
     return rejected(parse_lines(read_table(spark, data_dir, "report_lines")))

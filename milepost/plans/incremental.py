@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from milepost.functions.clock import DAY_S
+from milepost.incremental.archive import ReportArchive
 from milepost.incremental.average_speeds import StoredAverageSpeeds
 from milepost.incremental.corrections import CorrectedReports
 from milepost.incremental.loads import LoadedTable
@@ -10,6 +12,8 @@ from milepost.sources.archive import deliveries
 from milepost.sources.scratch import scratch_path
 from milepost.sources.tables import read_reports, read_table
 
+RETENTION_CUTOFF_S = 21 * DAY_S
+
 
 def report_corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """One report per vehicle and second, later arrivals replacing earlier ones."""
@@ -26,6 +30,14 @@ def registration_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load(RegistrationHistory, read_table(spark, data_dir, "vehicle_registrations"))
 
 
+def report_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive once it is purged of the reports before day 21 that are not evidence."""
+    archive = ReportArchive(spark, scratch_path(spark, "archive"))
+    archive.apply(read_reports(spark, data_dir))
+    archive.purge(RETENTION_CUTOFF_S)
+    return archive.read()
+
+
 def _load(table_class: type[LoadedTable], rows: DataFrame) -> DataFrame:
     table = table_class(rows.sparkSession, scratch_path(rows.sparkSession, "table"))
     for load in deliveries(rows, table.arrival):

@@ -11,6 +11,7 @@ from milepost.streaming.ingest import ReportIngest
 from milepost.streaming.job import StreamJob
 from milepost.streaming.replay import replay_rows
 from milepost.streaming.reports import LastPositions, SegmentSpeeds, SilentVehicles, SpeedFines
+from milepost.streaming.tolls import CongestionTolls
 from milepost.streaming.words import FrequentWords, RunningWordCounts, WordTotals
 
 
@@ -45,6 +46,11 @@ def stream_accident_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replay(AccidentWarnings, read_table(spark, data_dir, "position_reports"), "time_s")
 
 
+def stream_congestion_tolls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Charges for entering a congested segment, each with its vehicle's running balance."""
+    return _replay(CongestionTolls, read_table(spark, data_dir, "position_reports"), "time_s")
+
+
 def stream_silent_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for vehicles that fall silent for five minutes without having left the road."""
     return _replay(SilentVehicles, read_table(spark, data_dir, "position_reports"), "time_s")

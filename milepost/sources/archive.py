@@ -1,5 +1,7 @@
 """Take a stored table apart into the successive deliveries that it could have arrived in."""
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,3 +18,15 @@ def deliveries(rows: DataFrame, order: str, count: int = DELIVERIES) -> list[Dat
         rows.where(F.col(order).between(start, min(start + width - 1, greatest)))
         for start in range(least, greatest + 1, width)
     ]
+
+
+def file_deliveries(lines: DataFrame, count: int = DELIVERIES) -> list[DataFrame]:
+    """All lines, in at most `count` lots of whole files that follow the byte order of the names."""
+    name = F.col("file_name")
+    lots = lines.select(name).distinct().repartitionByRange(count, name)
+    firsts = lots.groupBy(F.spark_partition_id()).agg(F.min(name).alias("name")).collect()
+    starts = sorted(first.name for first in firsts)
+    if not starts:
+        return [lines]
+    closed = [lines.where((name >= start) & (name < end)) for start, end in pairwise(starts)]
+    return [*closed, lines.where(name >= starts[-1])]

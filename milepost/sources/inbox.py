@@ -39,14 +39,15 @@ class Inbox:
             maxFileAge=_ANY_AGE,
         )
 
-    def backlog(self, max_files: int) -> Iterator["Inbox"]:
-        """The files that are there now, in the order of their names, `max_files` at a time.
+    def backlog(self, max_files: int, natural: bool = True) -> Iterator["Inbox"]:
+        """The files that are there now, `max_files` at a time, in natural or byte order of names.
 
         Spark's own limit per batch would take them by their modification times instead.
         """
         files = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
         listed = files.select(file_name(self.spark, self.path).alias("name"))
-        in_order = listed.orderBy(natural_order(F.col("name")), "name").toLocalIterator()
+        order = [natural_order(F.col("name")), "name"] if natural else ["name"]
+        in_order = listed.orderBy(*order).toLocalIterator()
         while step := tuple(row.name for row in islice(in_order, max_files)):
             yield replace(self, only=step)
 

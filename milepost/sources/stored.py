@@ -97,6 +97,7 @@ class KeyedTable:
     never applied twice. Readers take each key from its newest folder. To keep the folders few,
     every `fanout` changes of a partition are folded into one, every `fanout` of those again, and so
     on. `partition` is an integer computed from a row; without it the table is one partition.
+    Without `keys`, rows are only ever added, and reading needs no shuffle.
     """
 
     def __init__(
@@ -165,6 +166,13 @@ class KeyedTable:
         """Make the next version hold exactly `rows`."""
         self._commit(self._stamped(rows, version), version, [], [], note)
 
+    def drop_history(self) -> list[str]:
+        """Give up all versions but the latest. Returns the unused folders that others wrote."""
+        in_use = {part.folder for part in self._parts(self.ledger.latest())}
+        self._remove(self._written.keys() - in_use)
+        folders = (name for name in self._folder.names() if name.startswith("version-"))
+        return sorted(self._folder.child(name) for name in folders if name not in in_use)
+
     def _due(self, parts: list[_Part], partition: int) -> list[_Part]:
         """The newest parts of a partition that its next change is folded with."""
         own = [part for part in parts if part.partition == partition]
@@ -188,9 +196,12 @@ class KeyedTable:
 
         oldest_readable = version - self._history
         if old := {name for name, made in self._written.items() if made < oldest_readable}:
-            for unused in old.difference(part.folder for part in self._parts(oldest_readable)):
-                self._folder.remove(unused)
-                del self._written[unused]
+            self._remove(old.difference(part.folder for part in self._parts(oldest_readable)))
+
+    def _remove(self, written: set[str]) -> None:
+        for name in written:
+            del self._written[name]
+            self._folder.remove(name)
 
     def _write(self, rows: DataFrame, path: str) -> list[int]:
         """Write a subfolder per partition and return their numbers."""
@@ -221,6 +232,8 @@ class KeyedTable:
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         """A key that moves to another partition leaves its removal behind in the old one."""
+        if not self._keys:
+            return rows
         keys = self._keys if self._partition is None else [*self._keys, self._partition]
         return top_rows(rows, keys, [F.desc("_version"), "_removed"], 1)
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from milepost.operators.ranges import broadcast_if_small
@@ -11,6 +11,8 @@ from milepost.sources.scratch import materialize
 
 _SPLIT = ["file_name", "split_start"]
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+# So many bytes of a stored file name, in hexadecimal, fit the name of one folder.
+_NAME_BYTES = 120
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -75,9 +77,45 @@ def write_lines(lines: DataFrame, folder: str) -> None:
     Two kinds of invalid line cannot be kept as they are, but stay invalid. A null line becomes a
     blank one. A leading byte order mark is doubled, as readers drop one at the start of a file.
     """
+    lines.orderBy("line_no").select(_guarded_line(may_open_file=F.lit(True))).write.text(folder)
+
+
+def restore_files(lines: DataFrame, folder: str) -> None:
+    """Restore stored lines to one new text file per `file_name`. A null line becomes a blank one.
+
+    A stored name may be any text, even one that Spark would hide or no file system allows. So each
+    file lies in folders that spell its name in hexadecimal, which `stream_restored` reads back.
+    """
+    (longest,) = lines.agg(F.zeroifnull(F.max(F.octet_length("file_name")))).first()
+    name = F.col("file_name").cast("binary")
+    levels = {
+        f"name{n}": F.concat(F.lit("x"), F.hex(F.substring(name, n * _NAME_BYTES + 1, _NAME_BYTES)))
+        for n in range(longest // _NAME_BYTES + 1)
+    }
+    opens_file = F.lag("line_no").over(Window.partitionBy(*levels).orderBy("line_no")).isNull()
+    (
+        lines.withColumns(levels)
+        .withColumn("line", _guarded_line(opens_file))
+        .sortWithinPartitions(*levels, "line_no")
+        .select(*levels, "line")
+        .write.partitionBy(*levels)
+        .text(folder)
+    )
+
+
+def stream_restored(inbox: Inbox) -> DataFrame:
+    """Like `stream_lines`, for the files of `restore_files` under their stored names."""
+    digits = F.regexp_extract_all("file_name", F.lit("=x([0-9A-F]*)/"))
+    return stream_lines(inbox).withColumn(
+        "file_name", F.unhex(F.array_join(digits, "")).cast("string")
+    )
+
+
+def _guarded_line(may_open_file: Column) -> Column:
+    """The line, with a second byte order mark where a reader might drop its own."""
     line = F.col("line")
-    guarded = F.when(line.startswith(_BYTE_ORDER_MARK), F.concat(F.lit(_BYTE_ORDER_MARK), line))
-    lines.orderBy("line_no").select(guarded.otherwise(line)).write.text(folder)
+    at_risk = may_open_file & line.startswith(_BYTE_ORDER_MARK)
+    return F.when(at_risk, F.concat(F.lit(_BYTE_ORDER_MARK), line)).otherwise(line)
 
 
 def _with_origin(text: DataFrame, path: str) -> DataFrame:

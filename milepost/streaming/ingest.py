@@ -2,28 +2,24 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from milepost.analytics.parsing import REJECT_SCHEMA, accepted, parse_lines, rejected
 from milepost.functions.report_line import FIELD_TYPES, FIELDS
-from milepost.sources.folders import Folder
-from milepost.sources.inbox import Inbox
+from milepost.operators.combine import stacked
 from milepost.sources.parallel import in_parallel
 from milepost.sources.stored import AppendTable, Ledger
-from milepost.sources.tables import SCHEMAS
 from milepost.sources.text_files import number_lines
-from milepost.streaming.job import (
-    BatchwiseJob,
-    MicroBatch,
-    StreamJob,
-    parquet_writer,
-    update_writer,
-)
+from milepost.streaming.job import MicroBatch, RelayJob, StreamJob, parquet_writer, update_writer
 from milepost.streaming.state import batch_number
 
-_SCHEMA = ", ".join(["line_no BIGINT", *(f"{name} {kind}" for name, kind in FIELD_TYPES.items())])
+_FIELD_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in FIELD_TYPES.items())
+_SCHEMA = f"line_no BIGINT, {_FIELD_SCHEMA}"
+_ORIGIN = "file_name STRING, file_line BIGINT"
+_TRACED_SCHEMA = f"{_ORIGIN}, {_FIELD_SCHEMA}"
+_TRACED_REJECT_SCHEMA = f"{_ORIGIN}, line STRING, reason STRING, field_no INT"
 
 
 class LineCounter:
@@ -54,20 +50,10 @@ class ReportIngest(StreamJob):
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         parsed = parse_lines(stream)
-        # Unlike dropDuplicates, an aggregation thins copies before the shuffle and keeps the
-        # first line. A report is new if it has been in only one batch.
-        first_copies = (
-            accepted(parsed)
-            .withColumn("batch", batch_number())
-            .groupBy(*FIELDS)
-            .agg(
-                F.min("line_no").alias("line_no"),
-                (F.min("batch") == F.max("batch")).alias("is_new"),
-            )
-            .where("is_new")
-        )
+        firsts = _first_copies(accepted(parsed), F.col("line_no"))
+        numbered = firsts.withColumnRenamed("arrival", "line_no")
         return {
-            "reports": update_writer(first_copies, self._reports.append, self._reports.has),
+            "reports": update_writer(numbered, self._reports.append, self._reports.has),
             "quarantine": parquet_writer(rejected(parsed), self._quarantine),
         }
 
@@ -78,33 +64,64 @@ class ReportIngest(StreamJob):
         return self.spark.read.schema(REJECT_SCHEMA).parquet(self._quarantine)
 
 
-class TextIngest(BatchwiseJob):
-    """`ReportIngest` for raw text files, as `text_files.stream_lines` reads them.
+class TextIngest(RelayJob):
+    """Like `ReportIngest`, for raw text files as `text_files.stream_lines` reads them.
 
-    The lines are numbered and archived in `lines`, which the ingest then follows.
+    Every row of `reports` and `quarantine` names its `file_name` and its `file_line`, counted from
+    1 with empty lines. A report is traced to its first arrival. Among files that are waiting
+    together, that is the first in byte order of their names.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self._counter = LineCounter(spark, self.work_path("lines"))
-        self._lines = Folder(spark, f"{folder}/lines")
-        self._archive = AppendTable(spark, self._lines.path, SCHEMAS["report_lines"])
-        self._ingest = ReportIngest(spark, folder)
+        super().__init__(
+            spark, folder, f"delivery BIGINT, {_TRACED_SCHEMA}", _FirstArrivals(spark, folder)
+        )
+        self._quarantine = AppendTable(spark, f"{folder}/quarantine", _TRACED_REJECT_SCHEMA)
 
     def process(self, rows: DataFrame, batch: MicroBatch) -> None:
-        self._archive.append(self._counter.number(rows, batch), batch.number)
+        numbered = number_lines(parse_lines(rows), per_file=True, keep=batch.keep)
+        parsed = numbered.withColumnRenamed("line_no", "file_line")
+        reports = accepted(parsed).withColumn("delivery", F.lit(batch.number).cast("long"))
+        batch.in_parallel(
+            lambda: self.hand_over(reports, batch),
+            lambda: self._quarantine.append(rejected(parsed), batch.number),
+        )
+
+    def quarantine(self) -> DataFrame:
+        return self._quarantine.read()
+
+    def trace(self) -> DataFrame:
+        """The rows of both tables, with a `status` of 'stored' or 'rejected'."""
+        return stacked(
+            self.result().withColumn("status", F.lit("stored")),
+            self.quarantine().withColumn("status", F.lit("rejected")),
+        ).select("file_name", "file_line", "status", "line", *FIELDS)
+
+
+class _FirstArrivals(StreamJob):
+    """Appends the traced reports that are not copies of an earlier one."""
 
-    def start(self, stream: DataFrame, **trigger) -> list[StreamingQuery]:
-        archiving = super().start(stream, **trigger)
-        if trigger.get("availableNow"):
-            for query in archiving:
-                query.awaitTermination()
-        self._lines.create()
-        archived = Inbox(self.spark, self._lines.path).stream("parquet", SCHEMAS["report_lines"])
-        return archiving + self._ingest.start(archived, **trigger)
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self._reports = AppendTable(spark, f"{folder}/reports", _TRACED_SCHEMA)
+
+    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+        firsts = _first_copies(stream, F.struct("delivery", "file_name", "file_line"))
+        traced = firsts.select("arrival.*", *FIELDS)
+        return {"reports": update_writer(traced, self._reports.append, self._reports.has)}
 
     def result(self) -> DataFrame:
-        return self._ingest.result()
+        return self._reports.read()
 
-    def quarantine(self) -> DataFrame:
-        return self._ingest.quarantine()
+
+def _first_copies(reports: DataFrame, arrival: Column) -> DataFrame:
+    """For update mode: the reports that no earlier batch had, each with its least `arrival`.
+
+    Unlike dropDuplicates, an aggregation thins copies before the shuffle and keeps the first.
+    """
+    return (
+        reports.withColumn("batch", batch_number())
+        .groupBy(*FIELDS)
+        .agg(F.min(arrival).alias("arrival"), (F.min("batch") == F.max("batch")).alias("is_new"))
+        .where("is_new")
+    )

@@ -8,8 +8,10 @@ from contextlib import ExitStack, contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from milepost.sources.folders import Folder
+from milepost.sources.inbox import Inbox
 from milepost.sources.parallel import in_parallel
-from milepost.sources.stored import KeyedTable
+from milepost.sources.stored import AppendTable, KeyedTable
 
 # Used for a job's queries unless the session sets them itself.
 _STREAM_DEFAULTS = {
@@ -170,6 +172,38 @@ class StatefulBatchwiseJob(BatchwiseJob):
         self.process(rows, batch)
 
 
+class RelayJob(BatchwiseJob):
+    """Hands what it finds in each batch to a second job, whose output is the result.
+
+    Table operators cannot feed the state store of their own query. So their rows, of `schema`, are
+    appended to a table that the `follower` reads as a stream, whole batches at a time and in order.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str, follower: StreamJob):
+        super().__init__(spark, folder)
+        self._schema = schema
+        self._follower = follower
+        self._relay = Folder(spark, self.work_path("relay"))
+
+    def hand_over(self, rows: DataFrame, batch: MicroBatch) -> None:
+        AppendTable(self.spark, self._relay.path, self._schema).append(rows, batch.number)
+
+    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+        return {f"relay-{name}": writer for name, writer in super().writers(stream).items()}
+
+    def start(self, stream: DataFrame, **trigger) -> list[StreamingQuery]:
+        leading = super().start(stream, **trigger)
+        if trigger.get("availableNow"):
+            for query in leading:
+                query.awaitTermination()
+        self._relay.create()
+        handed_over = Inbox(self.spark, self._relay.path).stream("parquet", self._schema)
+        return leading + self._follower.start(handed_over, **trigger)
+
+    def result(self) -> DataFrame:
+        return self._follower.result()
+
+
 def parquet_writer(stream: DataFrame, path: str) -> DataStreamWriter:
     """Spark's file sink, whose own log makes each batch count once."""
     return stream.writeStream.format("parquet").option("path", path)

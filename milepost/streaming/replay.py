@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from milepost.sources.inbox import Inbox
 from milepost.sources.parallel import in_parallel
 from milepost.sources.scratch import scratch_folder
-from milepost.sources.text_files import stream_lines, write_lines
+from milepost.sources.text_files import restore_files, stream_lines, stream_restored, write_lines
 from milepost.streaming.job import StreamJob
 
 
@@ -24,6 +24,11 @@ def replay_lines(job: StreamJob, arrivals: Sequence[DataFrame]) -> DataFrame:
     return _replay(job, arrivals, write_lines, stream_lines)
 
 
+def replay_files(job: StreamJob, arrivals: Sequence[DataFrame]) -> DataFrame:
+    """Like `replay_lines`, but each `file_name` is one file, which the job sees under that name."""
+    return _replay(job, arrivals, restore_files, stream_restored)
+
+
 def _replay(
     job: StreamJob,
     arrivals: Sequence[DataFrame],

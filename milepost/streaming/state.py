@@ -37,8 +37,11 @@ def batch_number() -> Column:
     return number(F.lit(True))
 
 
-def running_totals(stream: DataFrame, key: str) -> DataFrame:
-    """For update mode: each arriving key's rows in this batch, `added`, and so far, `total`."""
+def running_totals(stream: DataFrame, key: str, amount: str | None = None) -> DataFrame:
+    """For update mode: each arriving key's rows in this batch, `added`, and so far, `total`.
+
+    With `amount`, a row counts as much as that integer column says.
+    """
 
     def summed(rows: pa.Table) -> pa.Table:
         totals = rows.group_by(key, use_threads=False).aggregate([("n", "sum")])
@@ -46,7 +49,8 @@ def running_totals(stream: DataFrame, key: str) -> DataFrame:
         return pa.table({key: totals[key], "n": totals["n_sum"], "batch": batch})
 
     one = F.lit(1).cast("long")
-    occurrences = stream.select(key, one.alias("n"), one.alias("batch"))
+    weight = F.col(amount).cast("long") if amount else one
+    occurrences = stream.select(key, weight.alias("n"), one.alias("batch"))
     schema = occurrences.schema
     return (
         occurrences.mapInArrow(lambda batches: _thinned(batches, summed), schema)

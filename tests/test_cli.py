@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from milepost.cli import main
+from milepost.functions.report_line import FIELDS
 from milepost.incremental.corrections import CorrectedReports
 from milepost.plans import catalog
 from milepost.sources.tables import SCHEMAS
@@ -21,6 +22,8 @@ from tests.support import (
     passage,
     report,
     reports,
+    rows_of,
+    session_settings,
     standstill,
 )
 
@@ -148,8 +151,24 @@ def test_live_ingest_reads_text_files_across_a_restart(spark, inbox, output):
         write(inbox / name, lines)
         assert run("ingest-stream", "--drain", inbox, output) == 0
     job = TextIngest(spark, output)
-    assert_same_rows(job.result(), [(n, *row) for n, row in zip((1, 2, 5), standstill(0, 2))])
-    assert_same_rows(job.quarantine(), [(4, "2.csv", "noise", "short", None)])
+    origins = [("1.csv", 1), ("1.csv", 2), ("2.csv", 3)]
+    assert_same_rows(job.result(), [(*at, *row) for at, row in zip(origins, standstill(0, 2))])
+    assert_same_rows(job.quarantine(), [("2.csv", 2, "noise", "short", None)])
+
+
+@pytest.mark.parametrize("cap", [(), ("--max-files", 1)])
+def test_live_ingest_traces_a_report_to_the_first_file_in_byte_order(spark, inbox, output, cap):
+    write(inbox / "9.csv", [FEED[0], FEED[1], ""])
+    write(inbox / "10.csv", ["", f"+0{FEED[0]}"])
+    os.utime(inbox / "9.csv", (0, 1))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "16"}):
+        assert run("ingest-stream", "--drain", *cap, inbox, output) == 0
+    assert rows_of(TextIngest(spark, output).trace().drop(*FIELDS[1:])) == [
+        ("10.csv", 1, "rejected", "", None),
+        ("10.csv", 2, "stored", None, 0),
+        ("9.csv", 2, "stored", None, 30),
+        ("9.csv", 3, "rejected", "", None),
+    ]
 
 
 def test_every_file_gets_an_outcome_under_its_true_name(spark, inbox, output):

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from milepost.rules import Corridor
+from milepost.sources.archive import file_deliveries
 from milepost.sources.stored import AppendTable, KeyedTable
 from milepost.sources.tables import SCHEMAS
 from milepost.streaming.accidents import Accidents, AccidentWarnings
@@ -16,12 +17,15 @@ from milepost.streaming.corridor import (
     OrderedAverageSpeeds,
     backfill_average_speeds,
 )
-from milepost.streaming.ingest import ReportIngest
+from milepost.streaming.ingest import ReportIngest, TextIngest
+from milepost.streaming.replay import replay_files
 from milepost.streaming.reports import LastPositions, SegmentSpeeds, SilentVehicles, SpeedFines
+from milepost.streaming.tolls import CongestionTolls
 from milepost.streaming.words import FrequentWords, RunningWordCounts
 from tests.support import (
     arrow_table,
     assert_same_rows,
+    frame,
     numbered,
     passage,
     report,
@@ -268,3 +272,53 @@ def test_a_batch_that_crashes_midway_and_at_its_end_counts_once(spark, tmp_path,
     feed.lose_commit(1)
     feed.send()
     assert feed.send(*third) == expected
+
+
+def crawl(time_s: int, *vids: int, spd: int = 39, seg: int = 7) -> list[tuple]:
+    return [report(time_s, vid, spd=spd, seg=seg) for vid in vids]
+
+
+def test_a_toll_needs_an_entry_after_three_slow_vehicles(spark, tmp_path):
+    feed = Feed(spark, tmp_path, CongestionTolls)
+    too_few, too_fast = crawl(-60, 11, 12, 12, seg=8), crawl(-60, 21, 22, 23, spd=40, seg=9)
+    assert feed.send(*crawl(-60, 1, 2, 3), *too_few, *too_fast, *crawl(-1, 4)) == []
+    assert feed.send(*crawl(0, 5, seg=8), *crawl(0, 6, seg=9), *crawl(240, 1)) == []
+    assert feed.send(*crawl(241, 2), *crawl(299, 7), *crawl(300, 8), *crawl(660, 9)) == [
+        (14, 2, 241, 0, 0, 7, 4, 39.0, 4),
+        (15, 7, 299, 0, 0, 7, 4, 39.0, 4),
+        (16, 8, 300, 0, 0, 7, 3, 39.0, 3),
+    ]
+
+
+def test_a_toll_balance_outlasts_a_long_silence_and_a_crash(spark, tmp_path):
+    feed = Feed(spark, tmp_path, CongestionTolls)
+    feed.send(*crawl(0, 1, 2, 3), *crawl(60, 9))
+    feed.send(*crawl(61, 9, seg=8), *crawl(62, 9), *crawl(62, 9, seg=8), *crawl(62, 9))
+    feed.lose_commit(1)
+    charged = feed.send(*crawl(9_000_000, 1, 2, 3, 4), *crawl(9_000_060, 9))
+    assert [row[-1] for row in charged] == [3, 6, 9, 13]
+
+
+def test_tolls_appear_while_the_job_keeps_running(spark, tmp_path):
+    feed = Feed(spark, tmp_path, CongestionTolls)
+    job = feed.job()
+    queries = job.start(feed.stream)
+    try:
+        feed.deliver([*crawl(0, 1, 2, 3), *crawl(60, 9)])
+        for query in queries:
+            query.processAllAvailable()
+        assert rows_of(job.result()) == [(4, 9, 60, 0, 0, 7, 3, 39.0, 3)]
+    finally:
+        for query in queries:
+            query.stop()
+
+
+def test_stored_files_are_replayed_under_any_name_with_their_lines_unchanged(spark, tmp_path):
+    names = ["", "_hidden", ".dot", "a/b:c=x41/", "é" * 127, "data.gz"]
+    texts = ["\N{BYTE ORDER MARK}1", None, "\N{BYTE ORDER MARK}2"]
+    stored = numbered((name, line) for line in texts for name in names)
+    job = TextIngest(spark, tmp_path)
+    replay_files(job, file_deliveries(frame(spark, "report_lines", stored), count=2))
+    assert rows_of(job.quarantine().select("file_name", "file_line", "line")) == sorted(
+        (name, n, line or "") for name in names for n, line in enumerate(texts, 1)
+    )
