@@ -7,6 +7,7 @@ own doubtful values from the sound ones around them.
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from milepost.functions.clock import HOUR_S
 from milepost.functions.numbers import distance, floor_div, wide
 from milepost.functions.road import (
     CARRIAGEWAY,
@@ -17,9 +18,10 @@ from milepost.functions.road import (
     is_on_road,
     mph,
 )
-from milepost.operators.combine import stacked
-from milepost.operators.graph import forest_roots
+from milepost.operators.graph import chain_roots
+from milepost.operators.ranges import broadcast_if_small
 from milepost.operators.ranking import top_rows
+from milepost.operators.sizing import task_rows, tasks_for
 from milepost.rules import ROAD_FT, TRIP_GAP_S
 from milepost.sources.scratch import materialize
 
@@ -37,11 +39,19 @@ _GATE_FT = 600
 # Each second off the reporting rhythm counts against a match like this many feet.
 _FT_PER_JITTER_S = 50
 
+# A sighting makes so many guesses, of which the last lies so far ahead.
+_N_GUESSES = 8 * _JITTER_S + 3
+_REACH_S = 2 * (_PERIOD_S + _JITTER_S)
+# The stretches of time in which one task matches, and follows, an id's vehicles on a carriageway.
+_MATCHED_S, _FOLLOWED_S = HOUR_S // 4, 4 * HOUR_S
+
 _FASTEST_MPH = 150
 _SPEED_TOLERANCE_MPH = 5
 
 _REPAIRED = [*CARRIAGEWAY, "pos", "spd"]
 _STATE = ["time_s", *_REPAIRED]
+_WHEREABOUTS = ["time_s", "seq", "xway", "pos"]
+_SCENE = ["vid", *CARRIAGEWAY, "block"]
 
 
 def track_repair(reports: DataFrame) -> DataFrame:
@@ -53,14 +63,13 @@ def track_repair(reports: DataFrame) -> DataFrame:
     reports. In a journey that several devices share, a track also ends where its vehicle cannot be
     followed, as after a change of road or a long freeze.
     """
-    distinct = reports.groupBy("vid", "time_s", *CARRIAGEWAY, "pos").agg(
-        F.min("seq").alias("seq"), F.max_by("spd", "seq").alias("spd")
-    )
-    sightings = materialize(_with_journeys(materialize(distinct)))
+    n_tasks = tasks_for(reports, weight=2)
+    sightings = materialize(_sightings(reports, n_tasks))
     single, shared = (
         sightings.where(F.col("is_shared") == wanted).drop("is_shared") for wanted in (False, True)
     )
-    tracks = _without_conflicts(single.unionByName(_followed_vehicles(shared.drop("track_id"))))
+    tracks = single.unionByName(_followed_vehicles(shared.drop("track_id")))
+    tracks = _without_conflicts(tracks.repartition(n_tasks, "track_id"))
 
     tracks = tracks.withColumns({f"reported_{name}": F.col(name) for name in _REPAIRED})
     changed = [
@@ -83,32 +92,75 @@ def track_repair(reports: DataFrame) -> DataFrame:
     )
 
 
+def _sightings(reports: DataFrame, n_tasks: int) -> DataFrame:
+    """The distinct reports with their journeys. An id that fits a task is shuffled just once.
+
+    A busier one is put in order only after being reduced to the first and the last sighting of
+    each period, which the clock bounds. Those between them have no bearing on a journey.
+    """
+    report = ["vid", "time_s", *CARRIAGEWAY, "pos"]
+
+    def distinct(rows: DataFrame, *spread_by: str) -> DataFrame:
+        return (
+            rows.repartition(n_tasks, *spread_by)
+            .groupBy(*dict.fromkeys([*report, *spread_by]))
+            .agg(F.min("seq").alias("seq"), F.max_by("spd", "seq").alias("spd"))
+        )
+
+    busy_ids = reports.groupBy("vid").count().where(F.col("count") > task_rows(reports) / 8)
+    busy_ids = broadcast_if_small(materialize(busy_ids.select("vid")), 8 * n_tasks)
+    ordinary = reports.dropna(subset=["vid", "time_s"]).join(busy_ids, "vid", "anti")
+    whole = _with_journeys(distinct(ordinary, "vid"))
+
+    period, place = ["vid", "period"], F.struct(*_WHEREABOUTS)
+    busy = distinct(reports.join(busy_ids, "vid", "semi").withColumn("period", _period()), *period)
+    outline = (
+        busy.groupBy(*period)
+        .agg(F.array_distinct(F.array(F.min(place), F.max(place))).alias("ends"))
+        .select("vid", F.inline("ends"))
+    )
+    periods = _with_journeys(outline).where("opens").select(*period, "track_id", "is_shared")
+    columns = [*report, "seq", "spd", "track_id", "is_shared"]
+    return whole.select(*columns).union(busy.join(periods, period).select(*columns))
+
+
+def _period() -> Column:
+    return floor_div("time_s", _SHORTEST_PERIOD_S)
+
+
 def _with_journeys(sightings: DataFrame) -> DataFrame:
     """Add the journey as `track_id`, and whether its rhythm or its jumps show that it `is_shared`.
 
-    An id is put in order only after being reduced to one row per period, which the clock bounds.
+    A `period` is judged at the sighting that `opens` it. All sightings of an id meet in one task.
     """
-    sightings = sightings.withColumn("period", floor_div("time_s", _SHORTEST_PERIOD_S))
-    place, first = F.struct("time_s", "seq", "xway", "pos"), F.col("first")
-    in_time = Window.partitionBy("vid").orderBy("period")
+    in_time = Window.partitionBy("vid").orderBy("time_s", "seq")
+    so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     journey = Window.partitionBy("vid", "track_id")
-    watched = journey.orderBy("period").rowsBetween(1 - _WATCHED_PERIODS, 0)
-    before = F.col("before")
-    continues = distance(first.time_s, before.time_s) <= TRIP_GAP_S
-    jumps = continues & ((first.xway != before.xway) | _too_fast(before, first))
-    is_mixed = (F.count_if(F.col("n") > 1).over(watched) >= _CROWDED_PERIODS) | (
-        F.count_if(jumps).over(watched) >= _JUMPING_PERIODS
+    watched = journey.orderBy("period_no").rangeBetween(1 - _WATCHED_PERIODS, 0)
+    before, here = F.col("before"), F.struct(*_WHEREABOUTS)
+    period, opens = F.col("period"), F.col("opens")
+    continues = distance(here.time_s, before.time_s) <= TRIP_GAP_S
+    neighbours = {
+        "before": F.lag(here).over(in_time),
+        "opens": ~period.eqNullSafe(F.lag(period).over(in_time)),
+        "closes": ~period.eqNullSafe(F.lead(period).over(in_time)),
+    }
+    signs = {
+        "track_id": F.last(F.when(continues, None).otherwise(here.seq), True).over(so_far),
+        "period_no": F.count_if(opens).over(so_far),
+        "is_crowded": opens & ~F.col("closes"),
+        "jumps": opens & continues & ((here.xway != before.xway) | _too_fast(before, here)),
+    }
+    is_mixed = (F.count_if("is_crowded").over(watched) >= _CROWDED_PERIODS) | (
+        F.count_if("jumps").over(watched) >= _JUMPING_PERIODS
     )
-    periods = (
-        sightings.groupBy("vid", "period")
-        .agg(F.count("*").alias("n"), F.min(place).alias("first"), F.max(place).alias("last"))
-        .withColumn("before", F.lag("last").over(in_time))
-        .withColumn("track_id", F.when(continues, None).otherwise(first.seq))
-        .withColumn("track_id", F.last("track_id", True).over(in_time))
+    return (
+        sightings.withColumn("period", _period())
+        .withColumns(neighbours)
+        .withColumns(signs)
         .withColumn("is_mixed", is_mixed)
-        .select("vid", "period", "track_id", F.max("is_mixed").over(journey).alias("is_shared"))
+        .withColumn("is_shared", F.max("is_mixed").over(journey))
     )
-    return sightings.join(periods, ["vid", "period"]).drop("period")
 
 
 def _without_conflicts(tracks: DataFrame) -> DataFrame:
@@ -134,10 +186,12 @@ def _without_conflicts(tracks: DataFrame) -> DataFrame:
 
 def _followed_vehicles(sightings: DataFrame) -> DataFrame:
     """Tracks of shared ids: chains of sightings that are each other's best match."""
-    matches = _possible_successors(sightings)
-    best_parents = top_rows(matches, ["node"], ["cost", "parent"], 1)
-    links = top_rows(best_parents, ["parent"], ["cost", "node"], 1)
-    roots = forest_roots(links).select(F.col("node").alias("seq"), "root")
+    n_tasks = tasks_for(sightings, weight=1 + _N_GUESSES)
+    matches = _possible_successors(sightings, n_tasks)
+    part = F.pmod(F.hash("vid", *CARRIAGEWAY, floor_div("time_s", _FOLLOWED_S)), F.lit(n_tasks))
+    best_parents = top_rows(matches, [*_SCENE, "node"], ["cost", "parent"], 1)
+    links = top_rows(best_parents.withColumn("part", part), ["parent"], ["cost", "node"], 1)
+    roots = chain_roots(links, "part").select(F.col("node").alias("seq"), "root")
     return sightings.join(roots, "seq", "left").select(
         *sightings.columns, F.coalesce("root", "seq").alias("track_id")
     )
@@ -146,7 +200,8 @@ def _followed_vehicles(sightings: DataFrame) -> DataFrame:
 def _guesses(sightings: DataFrame) -> DataFrame:
     """For each second in which a sighting's vehicle may report next, where it would then be.
 
-    A vehicle either keeps its speed, perhaps missing one report, or repeats its position.
+    A vehicle either keeps its speed, perhaps missing one report, or repeats its position. The
+    sighting itself is the row after no `periods`, which has its `seq` instead of a `parent`.
     """
 
     def motion(periods: int, pace: Column) -> Column:
@@ -155,31 +210,34 @@ def _guesses(sightings: DataFrame) -> DataFrame:
     speed = F.zeroifnull(ft_per_s(F.when(has_plausible_speed(), F.col("spd"))))
     periods, late_s = F.col("periods"), F.col("late_s")
     elapsed_s = periods * _PERIOD_S + late_s
+    still = F.lit(0.0)
+    motions = F.array(motion(0, still), motion(1, speed), motion(2, speed), motion(1, still))
     return (
-        sightings.select(
-            "*", F.inline(F.array(motion(1, speed), motion(2, speed), motion(1, F.lit(0.0))))
-        )
+        sightings.select("*", F.inline(motions))
         .withColumn("late_s", F.explode(F.sequence(-periods * _JITTER_S, periods * _JITTER_S)))
         .select(
-            "vid",
-            *CARRIAGEWAY,
+            *_SCENE,
             (wide("time_s") + elapsed_s).alias("time_s"),
             (along("pos") + F.col("ft_per_s") * elapsed_s).alias("along"),
-            F.col("seq").alias("parent"),
+            F.when(periods == 0, F.col("seq")).alias("seq"),
+            F.when(periods > 0, F.col("seq")).alias("parent"),
             periods,
             late_s,
         )
     )
 
 
-def _possible_successors(sightings: DataFrame) -> DataFrame:
+def _possible_successors(sightings: DataFrame, n_tasks: int) -> DataFrame:
     """Rows (parent, node, cost): for each guess, the nearest sighting if it is near enough.
 
     Guesses and sightings of one second are sorted along the road rather than paired, so the work
-    stays linear however many vehicles share the id.
+    stays linear however many vehicles share the id. Guesses are made only after the shuffle, by
+    the task that has their `block` of time, to which the sightings just before it are copied.
     """
-    moment = ["vid", *CARRIAGEWAY, "time_s"]
-    located = sightings.select(*moment, along("pos").alias("along"), "seq")
+    block = floor_div("time_s", _MATCHED_S)
+    reached = F.sequence(block, floor_div(wide("time_s") + _REACH_S, _MATCHED_S))
+    scenes = sightings.withColumn("block", F.explode(reached)).repartition(n_tasks, *_SCENE)
+    moment = [*_SCENE, "time_s"]
     sighting = F.when(F.col("seq").isNotNull(), F.struct("along", "seq"))
 
     def last_passed(direction: Column) -> Column:
@@ -193,11 +251,13 @@ def _possible_successors(sightings: DataFrame) -> DataFrame:
 
     nearest = F.least(match("behind"), match("ahead"))
     penalty = F.abs("late_s") * _FT_PER_JITTER_S + (F.col("periods") - 1) * _GATE_FT
+    cost = nearest.miss_ft + penalty
     return (
-        stacked(located, _guesses(sightings))
+        _guesses(scenes)
+        .where(F.col("block") == block)
         .withColumns({"behind": last_passed(F.asc("along")), "ahead": last_passed(F.desc("along"))})
-        .where(nearest.isNotNull())
-        .select("parent", nearest.seq.alias("node"), (nearest.miss_ft + penalty).alias("cost"))
+        .where(F.col("parent").isNotNull() & nearest.isNotNull())
+        .select(*moment, "parent", nearest.seq.alias("node"), cost.alias("cost"))
     )
 
 

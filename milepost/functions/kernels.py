@@ -1,4 +1,4 @@
-"""An iteration that Spark expressions cannot state, in NumPy, for use inside tasks."""
+"""Iterations that Spark expressions cannot state, in NumPy, for use inside tasks."""
 
 import sys
 
@@ -10,6 +10,16 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def follow_links(links: pd.DataFrame) -> pd.DataFrame:
+    """For links (node, parent) without cycles, the `root` to which they lead from each node."""
+    nodes, parents = links.node.to_numpy(), links.parent.to_numpy()
+    onward = pd.Index(nodes).get_indexer(parents)
+    last_link = np.where(onward < 0, np.arange(len(nodes)), onward)
+    while not np.array_equal(further := last_link[last_link], last_link):
+        last_link = further
+    return pd.DataFrame({"node": nodes, "root": parents[last_link]})
+
+
 def drive_through(departures: pd.DataFrame, crossings: pd.DataFrame, slot_s: int) -> pd.DataFrame:
     """Take all departures of one carriageway through its stages together.
 

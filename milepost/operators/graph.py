@@ -5,8 +5,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from milepost.functions.kernels import follow_links
 from milepost.sources.parallel import in_parallel
-from milepost.sources.scratch import ScratchTable, scratch_scope
+from milepost.sources.scratch import ScratchTable, materialize, scratch_scope
 
 
 def forest_roots(links: DataFrame) -> DataFrame:
@@ -29,6 +30,20 @@ def forest_roots(links: DataFrame) -> DataFrame:
         )
 
 
+def chain_roots(links: DataFrame, part: str) -> DataFrame:
+    """Each linked node's `root`, for links (node, parent) that mostly continue in their own `part`.
+
+    A part must fit a task, which follows its links in one go. Only the nodes at which a chain
+    enters another part go through the passes of `forest_roots`.
+    """
+    schema = links.select("node", F.col("parent").alias("root")).schema
+    parts = links.select(part, "node", "parent").groupBy(part)
+    hops = materialize(parts.applyInPandas(follow_links, schema))
+    crossings = hops.join(hops.select(F.col("root").alias("node")).distinct(), "node", "semi")
+    roots = forest_roots(crossings.withColumnRenamed("root", "parent"))
+    return _to_root(hops, "root", roots.select("node", "root"))
+
+
 def with_component(rows: DataFrame, node: str, edges: DataFrame, name: str) -> DataFrame:
     """Add `name`: the least node that a chain of `edges` (a, b) connects to the row's `node`.
 
