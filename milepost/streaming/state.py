@@ -24,7 +24,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Keys that differ only in so many last bits share a row of the store, and a call into Python.
 _PAGE_BITS = 10
+
+# A portion ends at either limit. Thinning it takes several times its size.
 _BATCHES_THINNED_AT_ONCE = 100
+_BYTES_THINNED_AT_ONCE = 2 << 20
 
 
 def batch_number() -> Column:
@@ -119,18 +122,32 @@ def _thinned(
     thin: Callable[[pa.Table], pa.Table],
     to_the_end: bool = False,
 ) -> Iterator[pa.RecordBatch]:
-    """Thin a task's rows in bounded portions. `to_the_end` thins each with the result so far."""
-    batches, carried = iter(batches), []
-    while portion := list(islice(batches, _BATCHES_THINNED_AT_ONCE)):
+    """Thin a task's rows in bounded portions, each with the result so far.
+
+    That result is passed on once it is as large as a portion, unless it is kept `to_the_end`.
+    """
+    batches, carried, carried_bytes = iter(batches), [], 0
+    while portion := _portion(batches, max(_BYTES_THINNED_AT_ONCE, carried_bytes)):
         rows = pa.Table.from_batches(carried + portion)
-        thinned = thin(rows).cast(rows.schema).to_batches()
-        if to_the_end:
-            carried = thinned
-        else:
-            yield from thinned
+        rows = thin(rows).cast(rows.schema)
+        carried, carried_bytes = rows.to_batches(), rows.nbytes
+        if carried_bytes >= _BYTES_THINNED_AT_ONCE and not to_the_end:
+            yield from carried
+            carried, carried_bytes = [], 0
     yield from carried
 
 
+def _portion(batches: Iterator[pa.RecordBatch], n_bytes: int) -> list[pa.RecordBatch]:
+    """The next batches, up to the one with which they reach `n_bytes`."""
+    portion = []
+    for batch in islice(batches, _BATCHES_THINNED_AT_ONCE):
+        portion.append(batch)
+        n_bytes -= batch.nbytes
+        if n_bytes <= 0:
+            break
+    return portion
+
+
 def _numbered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     n_rows = 0
     for batch in batches:
