@@ -25,6 +25,7 @@ from milepost.operators.ranges import join_on_grid
 from milepost.operators.ranking import top_rows
 from milepost.operators.runs import first, last, runs
 from milepost.operators.sessions import sessions
+from milepost.operators.sizing import tasks_for
 from milepost.operators.windows import join_as_of
 from milepost.rules import CORRIDOR, REPORT_GAP_S, SEGMENT_FT, SPEED_LIMIT, Corridor
 
@@ -211,21 +212,49 @@ def top_speeders(reports: DataFrame, top: int = 10) -> DataFrame:
 
 
 def speeding_rollup(reports: DataFrame) -> DataFrame:
-    """Reports, fines and exact vehicle counts per segment, direction, road and overall."""
+    """Reports, fines and exact vehicle counts per segment, direction, road and overall.
+
+    A vehicle is reduced to one row per segment, which the road network bounds, and these are put
+    in order. It counts in each group at its first row there, so the counts can simply be added up.
+    """
     grains = ["all", "road", "direction", "segment"]
-    per_vehicle = (
-        reports.groupBy(*PLACE, "vid")
+    n_tasks, is_fined, depth = tasks_for(reports), F.col("n_fines") > 0, F.col("depth")
+    earlier = Window.partitionBy("vid").orderBy(*PLACE).rowsBetween(Window.unboundedPreceding, -1)
+
+    def new_from(counts: Column) -> Column:
+        """The least depth of grouping at which no earlier row that `counts` shares the group."""
+        before = F.last(F.when(counts, F.struct(*PLACE)), True).over(earlier)
+        least = F.when(before.isNull(), 0)
+        for n, name in enumerate(PLACE, 1):
+            least = least.when(~before[name].eqNullSafe(F.col(name)), n)
+        return least
+
+    sums = [F.sum(name).alias(name) for name in ("n_reports", "n_fines")]
+    firsts = {
+        "seen_from": new_from(F.lit(True)),
+        "fined_from": F.when(is_fined, new_from(is_fined)),
+    }
+    groups = (
+        reports.repartition(n_tasks, *PLACE, "vid")
+        .groupBy(*PLACE, "vid")
         .agg(F.count("*").alias("n_reports"), F.count_if(is_speeding()).alias("n_fines"))
-        .groupingSets([[*PLACE[:depth], "vid"] for depth in range(len(grains))], *PLACE, "vid")
-        .agg(F.sum("n_reports").alias("n_reports"), F.sum("n_fines").alias("n_fines"))
+        .repartition(n_tasks, "vid")
+        .withColumns(firsts)
+        .groupBy(*PLACE, *firsts)
+        .agg(*sums, F.count("*").alias("n_vehicles"))
+        .withColumn("depth", F.explode(F.lit(list(range(len(grains))))))
+        .withColumns({name: F.when(depth > n, F.col(name)) for n, name in enumerate(PLACE)})
     )
-    depth = sum(F.col(name).isNotNull().cast("int") for name in PLACE)
-    return per_vehicle.groupBy(F.get(F.lit(grains), depth).alias("grain"), *PLACE).agg(
-        F.sum("n_reports").alias("n_reports"),
-        F.sum("n_fines").alias("n_fines"),
+
+    def vehicles(first_depth: str) -> Column:
+        return F.sum(F.when(depth >= F.col(first_depth), F.col("n_vehicles")).otherwise(0))
+
+    n_keys = sum(F.col(name).isNotNull().cast("int") for name in PLACE)
+    return groups.groupBy(F.get(F.lit(grains), n_keys).alias("grain"), *PLACE).agg(
+        *sums,
         (F.sum("n_fines") / F.sum("n_reports")).alias("fine_share"),
-        F.count("*").alias("n_vehicles"),
-        F.count_if(F.col("n_fines") > 0).alias("n_fined_vehicles"),
+        vehicles("seen_from").alias("n_vehicles"),
+        vehicles("fined_from").alias("n_fined_vehicles"),
     )
 
 
