@@ -12,7 +12,7 @@ from milepost.functions.road import CARRIAGEWAY, PLACE, heading, is_speeding
 from milepost.functions.text import label
 from milepost.operators import measures as M
 from milepost.operators.combine import stacked
-from milepost.operators.ranges import BROADCAST_ROWS, CELL, Grid, broadcast_if_small, join_on_grid
+from milepost.operators.ranges import BROADCAST_ROWS, join_on_grid, slots
 from milepost.operators.runs import first, last, runs
 from milepost.operators.tiles import join_on_tiles, totals_in_ranges
 from milepost.rules import STOP_REPORTS
@@ -107,27 +107,32 @@ def accident_slowdowns(reports: DataFrame, episodes: DataFrame, segs_behind: int
     """Other vehicles' speed in and behind each stop's segment while it lasted, and the usual.
 
     In a pile-up every report concerns every stop, so the two are not paired. All traffic is
-    totalled per stretch and period, and the stopped vehicle's own share is then taken off.
+    totalled per stretch and period, and the stopped vehicle's own share is then taken off. Time
+    is counted in slots, during which the same stops last, so a vehicle is one row per slot.
     """
-    stretch, period = [*CARRIAGEWAY, "stop_seg"], ["time1", "time2"]
+    stretch, period = [*CARRIAGEWAY, "stop_seg"], ["slot1", "slot2"]
     stops = episodes.withColumnRenamed("seg", "stop_seg")
     segments = F.explode(F.sequence(wide("stop_seg"), wide("stop_seg") - segs_behind * heading()))
     totals = [F.count("*").alias("n"), F.sum("spd").alias("spd_sum")]
 
-    grid = Grid(stops.withColumn("seg", segments), *period)
-    watched = grid.cells.select(*PLACE, CELL, "stop_seg").distinct()
-    seconds = materialize(
-        reports.withColumn(CELL, grid.cell_of("time_s"))
-        .join(broadcast_if_small(watched, grid.most_rows), [*PLACE, CELL])
-        .groupBy(*stretch, "vid", "time_s")
+    watched = materialize(slots(stops, stretch, "time1", "time2"))
+    for edge, time, slot in zip(("slot_first", "slot_last"), ("time1", "time2"), period):
+        numbers = watched.select(*stretch, F.col(edge).alias(time), F.col("slot").alias(slot))
+        stops = stops.join(numbers, [*stretch, time])
+    stops = materialize(stops.select("episode_id", "vid", *stretch, *period))
+
+    behind = watched.withColumn("seg", segments)
+    passing = materialize(
+        join_on_grid(reports, behind, PLACE, "time_s", "slot_first", "slot_last")
+        .groupBy(*stretch, "vid", "slot")
         .agg(*totals)
     )
-    everyone = totals_in_ranges(seconds, stops, stretch, "time_s", *period, ["n", "spd_sum"], "vid")
+    everyone = totals_in_ranges(passing, stops, stretch, "slot", *period, ["n", "spd_sum"], "vid")
 
     own_stop = [*stretch, "vid", *period]
     own_periods = stops.select(*own_stop).distinct()
     own = (
-        join_on_grid(seconds, own_periods, [*stretch, "vid"], "time_s", *period)
+        join_on_grid(passing, own_periods, [*stretch, "vid"], "slot", *period)
         .groupBy(*own_stop)
         .agg(F.sum("n").alias("own_n"), F.sum("spd_sum").alias("own_spd_sum"))
     )

@@ -6,7 +6,7 @@ Ranges include both their ends. For ranges that pile up on each other, see `tile
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from milepost.functions.numbers import ColumnOrName, floor_div, wide
@@ -45,6 +45,34 @@ def explode_range(
     return chunks.withColumn(name, F.explode(numbers)).drop("_chunk")
 
 
+def slots(ranges: DataFrame, keys: Sequence[str], first: str, last: str) -> DataFrame:
+    """Cut a key's ranges at each other's ends, into pieces from `slot_first` to `slot_last`.
+
+    The slots do not overlap, and each range is a run of them with consecutive numbers, `slot`.
+    There are at most two per range. Only a key's distinct ends meet in one task.
+    """
+
+    def end(at: Column, change: int) -> Column:
+        return F.struct(at.alias("slot_first"), F.lit(change).alias("change"))
+
+    in_order = Window.partitionBy(*keys).orderBy("slot_first")
+    return (
+        ranges.where(F.col(first) <= F.col(last))
+        .select(*keys, F.inline(F.array(end(wide(first), 1), end(wide(last) + 1, -1))))
+        .groupBy(*keys, "slot_first")
+        .agg(F.sum("change").alias("change"))
+        .withColumns(
+            {
+                "slot": F.row_number().over(in_order),
+                "slot_last": F.lead("slot_first").over(in_order) - 1,
+                "n_ranges": F.sum("change").over(in_order),
+            }
+        )
+        .where(F.col("n_ranges") > 0)
+        .select(*keys, "slot", "slot_first", "slot_last")
+    )
+
+
 class Grid:
     """Cells fitted to some ranges, which are measured here.
 
