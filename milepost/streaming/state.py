@@ -6,6 +6,7 @@ few per key, and only those are shuffled.
 
 import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import reduce
 from itertools import islice
 
 import numpy as np
@@ -91,9 +92,14 @@ def earlier_rows(
             is_superseded[:-depth] &= pc.equal(rows[name][:-depth], rows[name][depth:]).to_numpy()
         return rows.filter(~is_superseded)
 
+    def in_order(rows: pd.DataFrame) -> pd.DataFrame:
+        return rows.sort_values(["_file_order", *order])
+
+    def latest_of_both(some: pd.DataFrame, more: pd.DataFrame) -> pd.DataFrame:
+        return in_order(pd.concat([some, more], ignore_index=True)).groupby(key).tail(depth)
+
     def exchange(_, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        in_order = pd.concat(frames).sort_values(["_file_order", *order])
-        arrived = in_order[list(columns)].to_numpy(np.int64)
+        arrived = in_order(reduce(latest_of_both, frames))[list(columns)].to_numpy(np.int64)
         stored = np.frombuffer(state.get[0] if state.exists else b"", np.int64)
         stored, at = stored.reshape(-1, len(columns)), columns.index(key)
         rows = np.concatenate([stored, arrived])
