@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from milepost.functions.clock import day_no
 from milepost.incremental.loads import Changes, LoadedTable, partitions_of
+from milepost.operators.sizing import tasks_for
 
 
 class CorrectedReports(LoadedTable):
@@ -25,8 +26,10 @@ class CorrectedReports(LoadedTable):
         stored = self.table.read(matching=load.select(*self.keys).distinct(), partitions=days)
         arrived = load.withColumns({"first_seq": F.col("seq"), "n_received": F.lit(1)})
         values = ["spd", "xway", "lane", "dir", "seg", "pos"]
+        # One shuffle by ranges of time brings together both a report's versions and a day's rows.
         merged = (
             arrived.unionByName(stored)
+            .repartitionByRange(tasks_for(load), *self.keys)
             .groupBy(*self.keys)
             .agg(
                 F.max("seq").alias("seq"),
@@ -35,4 +38,4 @@ class CorrectedReports(LoadedTable):
                 F.sum("n_received").alias("n_received"),
             )
         )
-        return Changes(merged, days)
+        return Changes(merged, days, is_grouped=True)

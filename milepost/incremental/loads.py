@@ -13,11 +13,15 @@ from milepost.sources.stored import KeyedTable
 
 
 class Changes(NamedTuple):
-    """The table rows to upsert, the partitions that this touches, and rows to take out."""
+    """The table rows to upsert, the partitions that this touches, and rows to take out.
+
+    `is_grouped` says that each task already has the rows of only a few partitions.
+    """
 
     rows: DataFrame
     partitions: list[int]
     superseded: DataFrame | None = None
+    is_grouped: bool = False
 
 
 class LoadedTable(ABC):
@@ -62,9 +66,11 @@ class LoadedTable(ABC):
                     return
             name = uuid.uuid4().hex
             load.select(self.arrival).write.parquet(self._arrivals.child(name))
-            rows, partitions, superseded = self.changes(load)
+            rows, partitions, superseded, is_grouped = self.changes(load)
             applied = [*applied, [first, last, name]]
-            self.table.upsert(rows, version + 1, superseded, partitions, applied=applied)
+            self.table.upsert(
+                rows, version + 1, superseded, partitions, is_grouped, applied=applied
+            )
 
 
 def partitions_of(rows: DataFrame, partition: Column) -> list[int]:

@@ -147,11 +147,13 @@ class KeyedTable:
         version: int,
         removed: DataFrame | None = None,
         partitions: Collection[int] = (0,),
+        is_grouped: bool = False,
         **note,
     ) -> None:
         """Make the next version: take out the rows `removed`, then insert or replace `rows`.
 
-        `partitions` are those that change. No other is folded, or read at all.
+        `partitions` are those that change. No other is folded, or read at all. `is_grouped` says
+        that each task has the rows of only a few of them, which saves the shuffle before writing.
         """
         changes = self._stamped(rows, version)
         if removed is not None:
@@ -160,7 +162,8 @@ class KeyedTable:
         folded = [part for number in partitions for part in self._due(parts, number)]
         if folded:
             changes = self._newest(self._scan(folded).union(changes))
-        self._commit(changes, version, [part for part in parts if part not in folded], folded, note)
+        kept = [part for part in parts if part not in folded]
+        self._commit(changes, version, kept, folded, note, is_grouped and not folded)
 
     def replace(self, rows: DataFrame, version: int, **note) -> None:
         """Make the next version hold exactly `rows`."""
@@ -182,14 +185,20 @@ class KeyedTable:
         return [part for part in own if part.n_versions < n_folded]
 
     def _commit(
-        self, rows: DataFrame, version: int, kept: list[_Part], folded: list[_Part], note: dict
+        self,
+        rows: DataFrame,
+        version: int,
+        kept: list[_Part],
+        folded: list[_Part],
+        note: dict,
+        is_grouped: bool = False,
     ) -> None:
         if self.ledger.has(version):
             return
         name = f"version-{version}-{uuid.uuid4().hex[:8]}"
         added = [
             _Part(number, 1 + sum(p.n_versions for p in folded if p.partition == number), name)
-            for number in self._write(rows, self._folder.child(name))
+            for number in self._write(rows, self._folder.child(name), is_grouped)
         ]
         self.ledger.put(version, {**note, "parts": kept + added})
         self._written[name] = version
@@ -203,12 +212,17 @@ class KeyedTable:
             del self._written[name]
             self._folder.remove(name)
 
-    def _write(self, rows: DataFrame, path: str) -> list[int]:
+    def _write(self, rows: DataFrame, path: str, is_grouped: bool) -> list[int]:
         """Write a subfolder per partition and return their numbers."""
         if self._partition is None:
             rows.write.parquet(f"{path}/{_PARTITION}=0")
             return [0]
-        grouped = rows.withColumn(_PARTITION, self._partition).hint("rebalance", _PARTITION)
+        rows = rows.withColumn(_PARTITION, self._partition)
+        if is_grouped:
+            # The writer sorts by partition anyway, and rows in key order make smaller files.
+            grouped = rows.sortWithinPartitions(_PARTITION, *self._keys)
+        else:
+            grouped = rows.hint("rebalance", _PARTITION)
         grouped.write.partitionBy(_PARTITION).parquet(path)
         names = Folder(self._folder.spark, path).names()
         return [int(name.partition("=")[2]) for name in names if name.startswith(_PARTITION)]
