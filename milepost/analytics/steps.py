@@ -5,15 +5,21 @@ from pyspark.sql import functions as F
 
 from milepost.functions.numbers import wide
 from milepost.operators.ranking import latest_rows
+from milepost.operators.sizing import tasks_for
 from milepost.operators.windows import with_recent_previous
 
 # Reports of one second keep their order of arrival.
 TIME_ORDER = ["time_s", "seq"]
 
 
-def corrected(reports: DataFrame) -> DataFrame:
-    """One report per vehicle and second: the one that arrived last."""
-    return latest_rows(reports, ["vid", "time_s"], "seq")
+def corrected(reports: DataFrame, n_tasks: int | None = None) -> DataFrame:
+    """One report per vehicle and second: the one that arrived last.
+
+    Few reports are ever replaced, so a task that thinned them before the shuffle would hold all
+    that it reads. They are shuffled first, and counted for that unless `n_tasks` is given.
+    """
+    keys = ["vid", "time_s"]
+    return latest_rows(reports.repartition(n_tasks or tasks_for(reports), *keys), keys, "seq")
 
 
 def with_steps(reports: DataFrame, longest_s: int) -> DataFrame:
