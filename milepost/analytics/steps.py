@@ -28,7 +28,9 @@ def with_steps(reports: DataFrame, longest_s: int) -> DataFrame:
     `step_s`, `step_ft` and the `prev_` columns are null after a silence of over `longest_s`.
     """
     columns = ["time_s", "spd", "xway", "dir", "seg", "pos"]
-    return with_recent_previous(corrected(reports), ["vid"], columns, longest_s).withColumns(
+    n_tasks = tasks_for(reports)
+    latest = corrected(reports, n_tasks)
+    return with_recent_previous(latest, ["vid"], columns, longest_s, n_tasks).withColumns(
         {
             "step_s": wide("time_s") - F.col("prev_time_s"),
             "step_ft": wide("pos") - F.col("prev_pos"),

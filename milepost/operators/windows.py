@@ -65,25 +65,28 @@ def with_previous(
 
 
 def with_recent_previous(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], reach_s: int
+    rows: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    reach_s: int,
+    n_tasks: int | None = None,
 ) -> DataFrame:
     """Add `prev_<column>` from the key's preceding row if that is at most `reach_s` older.
 
     For rows that are unique per key and `time_s`. A few hours of such a key always fit a task, so
     the clock alone gives the blocks and the input is read only once. The result is partitioned by
-    the keys and the added `CLOCK_BLOCK`, so further windows over those need no shuffle.
+    the keys and the added `CLOCK_BLOCK`, so further windows over those need no shuffle. Without
+    `n_tasks`, Spark chooses the number of those partitions.
     """
     own_block = floor_div("time_s", _CLOCK_BLOCK_S)
     last_block = floor_div(wide("time_s") + reach_s, _CLOCK_BLOCK_S)
     window = Window.partitionBy(*keys, CLOCK_BLOCK).orderBy("time_s")
     is_recent = wide("time_s") - F.lag("time_s").over(window) <= reach_s
-    return (
-        rows.withColumn(CLOCK_BLOCK, F.explode(F.sequence(own_block, last_block)))
-        .withColumns(
-            {f"prev_{name}": F.when(is_recent, F.lag(name).over(window)) for name in columns}
-        )
-        .where(F.col(CLOCK_BLOCK) == own_block)
-    )
+    previous = {f"prev_{name}": F.when(is_recent, F.lag(name).over(window)) for name in columns}
+    blocked = rows.withColumn(CLOCK_BLOCK, F.explode(F.sequence(own_block, last_block)))
+    if n_tasks:
+        blocked = blocked.repartition(n_tasks, *keys, CLOCK_BLOCK)
+    return blocked.withColumns(previous).where(F.col(CLOCK_BLOCK) == own_block)
 
 
 def with_running(

@@ -1,6 +1,7 @@
 """Analyses of steps hold a bounded number of reports in each task."""
 
 from milepost.analytics.quality import speedometer_mismatch
+from milepost.analytics.tracks import track_resampling
 from milepost.operators.sizing import TASK_ROWS_SETTING
 from tests.plans import before_first_shuffle, explained, stated_tasks
 from tests.support import assert_same_rows, report, reports, session_settings
@@ -14,3 +15,11 @@ def test_reports_are_corrected_only_once_they_are_spread(spark):
     plan = explained(found)
     assert "Aggregate" not in before_first_shuffle(plan) and stated_tasks(plan)[-1] == 6
     assert_same_rows(found, [(1, 29, 0, 60.0, 60.0, False)])
+
+
+def test_resampling_takes_more_tasks_for_more_reports(spark):
+    for copies in (1, 2):
+        with session_settings(spark, {TASK_ROWS_SETTING: "10"}):
+            ticks = track_resampling(reports(spark, CORRECTED_DRIVE * copies))
+        assert stated_tasks(explained(ticks)) == [6 * copies] * 2
+        assert_same_rows(ticks, [(1, 60 * n, 0, 0, 5280.0 * n, 60.0) for n in range(15)])
