@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from milepost.analytics.corridor import in_corridor, is_complete, visits
 from milepost.functions.clock import FIRST_SECOND
 from milepost.functions.numbers import wide
+from milepost.operators.sessions import spread_for_sessions
+from milepost.operators.sizing import tasks_for
 from milepost.operators.windows import with_running
 from milepost.rules import CORRIDOR, Corridor
 
@@ -29,9 +31,14 @@ def lateness_sweep(
     allowances_s: Sequence[int] = (0, 31, 120, 600, 3600, 86400),
     corridor: Corridor = CORRIDOR,
 ) -> DataFrame:
-    """The reports, visits and complete visits that live control keeps at each allowed lateness."""
+    """The reports, visits and complete visits that live control keeps at each allowed lateness.
+
+    Reports are repeated for the allowances only after the shuffle, in tasks sized for the copies.
+    """
+    inside = in_corridor(reports, corridor)
+    n_tasks = tasks_for(inside, weight=len(allowances_s))
     kept = (
-        with_event_clock(in_corridor(reports, corridor))
+        spread_for_sessions(with_event_clock(inside), ["vid"], n_tasks)
         .withColumn("lateness_s", F.explode(F.lit(list(allowances_s))))
         .where(F.col("behind_s") <= F.col("lateness_s"))
     )

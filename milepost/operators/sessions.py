@@ -27,6 +27,11 @@ def sessions(rows: DataFrame, keys: Sequence[str], gap_s: int, measures: Measure
     return merge_spans(session_pieces(rows, keys, gap_s, measures), keys, gap_s, measures)
 
 
+def spread_for_sessions(rows: DataFrame, keys: Sequence[str], n_tasks: int) -> DataFrame:
+    """Shuffle rows so that `session_pieces` over these keys, and any more, need not move them."""
+    return rows.repartition(n_tasks, *keys, floor_div("time_s", _PIECE_S))
+
+
 def session_pieces(
     rows: DataFrame, keys: Sequence[str], gap_s: int, measures: Measures
 ) -> DataFrame:
