@@ -29,7 +29,7 @@ class CorrectedReports(LoadedTable):
         # One shuffle by ranges of time brings together both a report's versions and a day's rows.
         merged = (
             arrived.unionByName(stored)
-            .repartitionByRange(tasks_for(load), *self.keys)
+            .repartitionByRange(tasks_for(load, at_least=1), *self.keys)
             .groupBy(*self.keys)
             .agg(
                 F.max("seq").alias("seq"),

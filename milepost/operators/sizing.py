@@ -19,10 +19,10 @@ def task_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(TASK_ROWS_SETTING, None) or _TASK_ROWS)
 
 
-def tasks_for(rows: DataFrame, weight: int = 1) -> int:
+def tasks_for(rows: DataFrame, weight: int = 1, at_least: int | None = None) -> int:
     """Enough tasks for work in which each row takes the memory of `weight` narrow ones.
 
     `rows` is counted here, so it should be a stored table or a cheap view of one.
     """
     needed = math.ceil(rows.count() * weight / task_rows(rows))
-    return max(needed, rows.sparkSession.sparkContext.defaultParallelism)
+    return max(needed, at_least or rows.sparkSession.sparkContext.defaultParallelism)
