@@ -34,6 +34,9 @@ from milepost.llm.text_arrays import (
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 _UNKNOWN_PENALTY = 10.0
 
+# Encoding takes about 40 bytes per byte of text, on top of the vocabulary and its caches.
+_SLICE_SIZE = 512 << 10
+
 # Field numbers and values of the model file, which is a protocol buffer.
 _PIECE, _TRAINER, _NORMALIZER = 1, 2, 3
 _PIECE_TYPE, _USER_DEFINED, _UNUSED = 3, 4, 5
@@ -59,7 +62,7 @@ def encode(
         return [ids, pc.equal(codec.value.decode(ids), texts)] if verify else [ids]
 
     schema = "ids ARRAY<INT>, round_trip BOOLEAN" if verify else "ids ARRAY<INT>"
-    return annotate(docs, whole_text(), compute, schema, keep)
+    return annotate(docs, whole_text(), compute, schema, keep, _SLICE_SIZE)
 
 
 def decode(rows: DataFrame, model_path: str, keep: Sequence[str] | None = None) -> DataFrame:

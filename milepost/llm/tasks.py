@@ -15,6 +15,26 @@ from pyspark.sql.types import StructType
 # Bytes of text that a task works on at once. A longer text makes a slice of its own.
 SLICE_SIZE = 2 << 20
 
+BATCH_SETTINGS = {
+    # A batch ends with the row that passes this size, so it usually still fits one slice.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_SIZE * 15 // 16),
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+}
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark read texts, and pass them to Python, about a slice at a time.
+
+    Its usual batches have thousands of rows, which for documents is tens of megabytes. An executor
+    holds several copies of each, on and off its heap, and keeps that memory for later jobs.
+
+    The settings stay with the session, as Spark reads them only when a result is computed. One
+    that the session already has is left alone.
+    """
+    for key, value in BATCH_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
 
 def whole_text() -> Column:
     """The column `text` as valid UTF-8, with null read as empty."""
@@ -27,12 +47,14 @@ def annotate(
     compute: Callable[[pa.Array], Sequence],
     schema: str,
     keep: Sequence[str] | None = None,
+    slice_size: int = SLICE_SIZE,
 ) -> DataFrame:
     """The columns `keep`, by default all, followed by those that `compute` derives from `source`.
 
     `compute` gets a slice of the strings or lists in `source` and returns, for each field of
     `schema`, one value per row. A new column replaces any of the same name. Nothing is shuffled.
     """
+    use_small_batches(rows.sparkSession)
     added = StructType.fromDDL(schema)
     replaced = {name.lower() for name in added.names}
     kept = [n for n in (rows.columns if keep is None else keep) if n.lower() not in replaced]
@@ -41,7 +63,7 @@ def annotate(
     types = to_arrow_schema(added).types
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded_slices(batches):
+        for batch in bounded_slices(batches, slice_size):
             values = map(_as_array, compute(batch.column(0)), types)
             yield pa.record_batch([*batch.columns[1:], *values], names=result.names)
 
@@ -55,6 +77,7 @@ def summarize(
 
     `compute` gets the slice's columns and returns those of `schema`.
     """
+    use_small_batches(rows.sparkSession)
     make_table = table_maker(schema)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
