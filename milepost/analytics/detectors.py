traffic_stream_job: stop redoing work within a micro-batch

Symptom: Each micro-batch was cached twice, counted again by every step and joined to its line numbers again for every pass; two parallel writes could both compute the corridor visits.
Evidence: On 2.24 million lines the job ran 111 stages with 1,208 tasks, had 183 cache scans in its plans, read 1,165 MB from files and caches and took 91 CPU seconds.
Fix: Line numbering makes the only full copy of a batch, remembered reports included. Its counts are passed on, the corridor reports are picked out once, and the visits are computed before both writes.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1830 -> 1710 s, shuffle 1.43 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 13.93 -> 7.17 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 5417 -> 4908 s, shuffle 8.87 -> 8.86 GB, spill 0.00 -> 0.00 GB, read 88.67 -> 45.02 GB, longest task 38 -> 36 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 2192 -> 1441 s, shuffle 1.43 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 13.93 -> 7.17 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -31,18 +31,22 @@ def speed_fines(
 
 
 def accidents(
-    reports: DataFrame, size: int = STOP_REPORTS, within: Sequence[str] = ()
+    reports: DataFrame,
+    size: int = STOP_REPORTS,
+    within: Sequence[str] = (),
+    n_rows: int | None = None,
 ) -> DataFrame:
     """Every `size` consecutive arrivals of a vehicle at one position.
 
     Only `pos` is compared. The windows overlap, and each takes its place from its first report.
+    The reports are counted here, unless `n_rows` says about how many they are.
     """
 
     def summarize(values: WindowValues) -> list[Column | str]:
         place = [values(name)[0].alias(name) for name in ("xway", "seg", "dir")]
         return [*within, *_period(values), "vid", *place, "pos", _pos_span(values)]
 
-    windows = count_windows(reports, [*within, "vid"], ["seq"], _checked(size), summarize)
+    windows = count_windows(reports, [*within, "vid"], ["seq"], _checked(size), summarize, n_rows)
     return windows.where(F.col("pos_span") == 0).drop("pos_span")
 
 

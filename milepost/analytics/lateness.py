@@ -14,14 +14,17 @@ from milepost.operators.windows import with_running
 from milepost.rules import CORRIDOR, Corridor
 
 
-def with_event_clock(reports: DataFrame, since_s: int = FIRST_SECOND) -> DataFrame:
+def with_event_clock(
+    reports: DataFrame, since_s: int = FIRST_SECOND, n_rows: int | None = None
+) -> DataFrame:
     """Add `clock_s`, the newest time that has arrived so far, and how far `behind_s` a report is.
 
     The clock starts at `since_s` and advances report by report in `seq` order. Unlike a watermark,
-    it therefore gives the same verdict on a report wherever the feed is cut.
+    it therefore gives the same verdict on a report wherever the feed is cut. The reports are
+    counted here, unless `n_rows` says about how many they are.
     """
     reading = F.greatest("time_s", F.lit(since_s))
-    return with_running(reports, [], ["seq"], "clock_s", F.max, reading).withColumn(
+    return with_running(reports, [], ["seq"], "clock_s", F.max, reading, n_rows).withColumn(
         "behind_s", wide("clock_s") - F.col("time_s")
     )
 

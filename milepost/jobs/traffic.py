@@ -80,13 +80,13 @@ class TrafficStream(StatefulBatchwiseJob):
         return stacked(parsed, earlier)
 
     def process(self, rows: DataFrame, batch: MicroBatch) -> None:
-        parsed = self._counter.number(rows.where("age IS NULL").drop("age"), batch)
-        reports = as_reports(parsed).drop("file_name")
-        earlier = rows.where("age IS NOT NULL").withColumn("seq", -F.col("age"))
-        extended = reports.union(earlier.select(*reports.columns))
+        parsed = self._counter.number(rows, batch)
+        n_lines = self._counter.n_lines(batch)
+        extended = as_reports(parsed).withColumn("seq", F.coalesce("seq", -F.col("age")))
+        reports = as_reports(parsed).where("age IS NULL").drop("file_name", "age")
         batch.in_parallel(
-            lambda: self._visits.process(self._visits.narrow(reports), batch),
-            lambda: self._accidents.append(accidents(extended), batch.number),
+            lambda: self._visits.process(batch.keep(self._visits.narrow(reports)), batch),
+            lambda: self._accidents.append(accidents(extended, n_rows=n_lines), batch.number),
             lambda: self._fines.append(speed_fines(reports), batch.number),
             lambda: self._rejects.append(rejected(parsed), batch.number),
         )
@@ -96,3 +96,7 @@ class TrafficStream(StatefulBatchwiseJob):
 
     def result(self) -> DataFrame:
         return read_outputs(self.spark, self.folder)
+
+    def _begin(self, rows: DataFrame, batch: MicroBatch) -> None:
+        # Numbering computes and keeps the whole batch, which saves the state. One copy is enough.
+        self.process(rows, batch)

@@ -35,18 +35,24 @@ class Blocks(NamedTuple):
 
 
 def cut_hot_keys(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], min_rows: int = 1
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    min_rows: int = 1,
+    n_rows: int | None = None,
 ) -> Blocks:
     """Give a key that fits one task a single block, and any other consecutively numbered ones.
 
     Every block of a key but its last holds at least `min_rows` rows. The `keys` and `order`
     columns must be integers, booleans or strings, never null, and must together identify a row.
     `rows` is counted and sampled here, so it should be a stored table or a cheap view of one.
+    Giving `n_rows` saves the count. It only sizes the blocks, so it need not be exact.
     """
     if rows.isStreaming:
         raise ValueError("this needs a table; for a stream, use a job from milepost.streaming")
     uncut = Blocks(rows.withColumns({BLOCK: F.lit(0), IS_CUT: F.lit(False)}), has_seams=False)
-    n_rows = rows.count()
+    if n_rows is None:
+        n_rows = rows.count()
     block_rows = max(_block_rows(rows, n_rows), min_rows)
     if n_rows <= block_rows:
         return uncut

@@ -1,6 +1,7 @@
 """Window functions over ordered keys that never put a whole hot key into one task.
 
-Unless stated otherwise, the inputs must meet the conditions of `blocks.cut_hot_keys`.
+Unless stated otherwise, the inputs must meet the conditions of `blocks.cut_hot_keys`, which counts
+them unless it is given `n_rows`.
 """
 
 from collections.abc import Callable, Sequence
@@ -29,6 +30,7 @@ def count_windows(
     order: Sequence[str],
     size: int,
     summarize: Callable[[WindowValues], Sequence[Column | str]],
+    n_rows: int | None = None,
 ) -> DataFrame:
     """One row for every `size` consecutive rows of a key. The windows slide by one row.
 
@@ -47,7 +49,7 @@ def count_windows(
 
     # Borrowed rows come first in their block, so none of them ends a full window.
     is_full, summary = values(order[0])[0].isNotNull(), summarize(values)
-    lent = _with_lead_in(rows, keys, order, size - 1)
+    lent = _with_lead_in(rows, keys, order, size - 1, n_rows)
     return lent.withColumns(lags).where(is_full).select(*summary)
 
 
@@ -96,13 +98,14 @@ def with_running(
     name: str,
     aggregate: Callable[[str], Column],
     value: Column,
+    n_rows: int | None = None,
 ) -> DataFrame:
     """Add `name`: the aggregate of `value` over the key's rows up to and including this one.
 
     `aggregate` must be able to combine its own results, as `sum`, `min` and `max` can. Without
     `keys` the whole table is one sequence.
     """
-    blocked, has_seams = cut_hot_keys(rows.withColumn(name, value), keys, order)
+    blocked, has_seams = cut_hot_keys(rows.withColumn(name, value), keys, order, n_rows=n_rows)
     if has_seams:
         # Each block gets an extra row that stands for all earlier ones. Its null order sorts first.
         carried = (
@@ -158,10 +161,15 @@ def join_as_of(
 
 
 def _with_lead_in(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], depth: int
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    depth: int,
+    n_rows: int | None = None,
 ) -> DataFrame:
     """Cut hot keys into blocks and lend each block the last `depth` rows of the one before."""
-    blocked, has_seams = cut_hot_keys(rows.withColumn(_BORROWED, F.lit(False)), keys, order, depth)
+    own = rows.withColumn(_BORROWED, F.lit(False))
+    blocked, has_seams = cut_hot_keys(own, keys, order, depth, n_rows)
     if not has_seams:
         return blocked
     newest_first = [F.desc(name) for name in order]

@@ -46,12 +46,15 @@ def number_lines(
     after: int = 0,
     per_file: bool = False,
     keep: Callable[[DataFrame], DataFrame] = materialize,
+    on_counted: Callable[[int], None] | None = None,
 ) -> DataFrame:
     """Replace `split_start` by `line_no`, counting on from `after` through the files by name.
 
     `lines` is the result of `read_lines`, or a micro-batch of `stream_lines`, whose columns may
     have been changed but not its rows. `keep` stores it, so that the text is read only once. No
     line is shuffled: only the line counts of the splits, one row per task, are put in order.
+    `on_counted` is told their sum. Rows from no file may be stacked below the lines; they are
+    stored with them and get a null `line_no`.
     """
     # A task that is retried reads the same splits in the same order, and so gives the same ids.
     lines = keep(lines.withColumn("_row", F.monotonically_increasing_id()))
@@ -60,12 +63,16 @@ def number_lines(
     )
     lines_before = F.sum("_lines").over(so_far) - F.col("_lines") + after
     shifts = keep(
-        lines.groupBy(*_SPLIT)
+        lines.where(F.col("split_start").isNotNull())
+        .groupBy(*_SPLIT)
         .agg(F.count("*").alias("_lines"), F.min("_row").alias("_first_row"))
-        .select(*_SPLIT, (lines_before + 1 - F.col("_first_row")).alias("_shift"))
+        .select(*_SPLIT, "_lines", (lines_before + 1 - F.col("_first_row")).alias("_shift"))
     )
+    n_splits, n_lines = shifts.agg(F.count("*"), F.zeroifnull(F.sum("_lines"))).first()
+    if on_counted:
+        on_counted(n_lines)
     return (
-        lines.join(broadcast_if_small(shifts, shifts.count()), _SPLIT)
+        lines.join(broadcast_if_small(shifts.drop("_lines"), n_splits), _SPLIT, "left")
         .select((F.col("_row") + F.col("_shift")).alias("line_no"), "*")
         .drop("split_start", "_row", "_shift")
     )

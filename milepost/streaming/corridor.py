@@ -28,9 +28,10 @@ class EventClock:
     def stamp(self, reports: DataFrame, batch: MicroBatch) -> DataFrame:
         """Advance the clock, and give the reports their `clock_s` and `behind_s`."""
         before_s = self.after(batch.number - 1)
-        (after_s,) = reports.agg(F.greatest(F.max("time_s"), F.lit(before_s))).first()
+        newest_s = F.greatest(F.max("time_s"), F.lit(before_s))
+        n_rows, after_s = reports.agg(F.count("*"), newest_s).first()
         self._ledger.put(batch.number, {"clock_s": after_s})
-        return with_event_clock(reports, before_s)
+        return with_event_clock(reports, before_s, n_rows)
 
 
 class LateReports(BatchwiseJob):
@@ -95,6 +96,8 @@ class AverageSpeeds(BatchwiseJob):
         if not self._finished.has(batch.number - 1):
             pieces = pieces.unionByName(self._open.read(batch.number - 1))
         visits = batch.keep(merge_spans(pieces, ["vid"], gap_s, measures))
+        # Two writes that start together on an empty cache would both compute the visits.
+        visits.count()
 
         oldest_to_come_s = self._clock.after(batch.number) - self._lateness_s
         is_open = wide("time2") + gap_s >= oldest_to_come_s

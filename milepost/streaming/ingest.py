@@ -1,7 +1,5 @@
 """Continuous ingest of raw report lines."""
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -9,7 +7,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from milepost.analytics.parsing import REJECT_SCHEMA, accepted, parse_lines, rejected
 from milepost.functions.report_line import FIELD_TYPES, FIELDS
 from milepost.operators.combine import stacked
-from milepost.sources.parallel import in_parallel
 from milepost.sources.stored import AppendTable, Ledger
 from milepost.sources.text_files import number_lines
 from milepost.streaming.job import MicroBatch, RelayJob, StreamJob, parquet_writer, update_writer
@@ -29,11 +26,20 @@ class LineCounter:
         self._ledger = Ledger(spark, path)
 
     def number(self, lines: DataFrame, batch: MicroBatch) -> DataFrame:
-        seen = self._ledger.get(batch.number - 1).get("lines", 0)
-        numbering = partial(number_lines, lines, after=seen, keep=batch.keep)
-        numbered, n_lines = in_parallel(lines.sparkSession, numbering, lines.count)
-        self._ledger.put(batch.number, {"lines": seen + n_lines})
-        return numbered
+        """Compute and keep all the rows, and give the lines among them their `line_no`."""
+        seen = self._after(batch.number - 1)
+
+        def record(n_lines: int) -> None:
+            self._ledger.put(batch.number, {"lines": seen + n_lines})
+
+        return number_lines(lines, after=seen, keep=batch.keep, on_counted=record)
+
+    def n_lines(self, batch: MicroBatch) -> int:
+        """The lines of a batch that has been numbered."""
+        return self._after(batch.number) - self._after(batch.number - 1)
+
+    def _after(self, batch_number: int) -> int:
+        return self._ledger.get(batch_number).get("lines", 0)
 
 
 class ReportIngest(StreamJob):
