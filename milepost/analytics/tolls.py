stream_congestion_tolls: read arriving reports once

Symptom: The toll job read every column of a micro-batch from its source seven times, and made extra passes just to count its reports and charges.
Evidence: On 6.8 million reports the query read 68.5 million rows in 81 stages, 47.6 million of them from the arriving files, and took 93 CPU seconds.
Fix: The batch is read once and kept on the executors' disks until it ends. One pass finds its size and newest time, and the steps that need a row count are given it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1799 -> 1627 s, shuffle 5.97 -> 5.50 GB, spill 0.00 -> 0.00 GB, read 7.45 -> 5.71 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 604 -> 369 MB; at 6 GB of input CPU 8754 -> 6219 s, shuffle 33.82 -> 29.94 GB, spill 1.71 -> 0.90 GB, read 43.78 -> 33.41 GB, longest task 62 -> 37 s, peak JVM execution memory of a task 1074 -> 885 MB; with hot keys, at 1 GB of input CPU 2073 -> 2147 s, shuffle 6.16 -> 5.67 GB, spill 0.00 -> 0.00 GB, read 7.58 -> 5.81 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 671 -> 403 MB.

@@ -72,12 +72,17 @@ def congested_minutes(reports: DataFrame, tariff: Tariff = TARIFF) -> DataFrame:
     )
 
 
-def segment_entries(reports: DataFrame, tariff: Tariff = TARIFF) -> DataFrame:
-    """The reports with which a vehicle enters a segment, in (time_s, seq) order."""
+def segment_entries(
+    reports: DataFrame, tariff: Tariff = TARIFF, n_rows: int | None = None
+) -> DataFrame:
+    """The reports with which a vehicle enters a segment, in (time_s, seq) order.
+
+    The reports are counted here, unless `n_rows` says about how many they are.
+    """
     same_place = F.struct(*PLACE) == F.struct(*(F.col(f"prev_{n}").alias(n) for n in PLACE))
     stays = same_place & (wide("time_s") - F.col("prev_time_s") <= tariff.gap_s)
     return (
-        with_previous(reports, ["vid"], TIME_ORDER, ["time_s", *PLACE])
+        with_previous(reports, ["vid"], TIME_ORDER, ["time_s", *PLACE], n_rows)
         .where(~stays.eqNullSafe(True))
         .select(*reports.columns)
     )

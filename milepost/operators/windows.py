@@ -54,12 +54,16 @@ def count_windows(
 
 
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    columns: Sequence[str],
+    n_rows: int | None = None,
 ) -> DataFrame:
     """Add `prev_<column>` from the key's preceding row; null for its first row."""
     window = Window.partitionBy(*keys, BLOCK).orderBy(*order)
     return (
-        _with_lead_in(rows, keys, order, 1)
+        _with_lead_in(rows, keys, order, 1, n_rows)
         .withColumns({f"prev_{name}": F.lag(name).over(window) for name in columns})
         .where(~F.col(_BORROWED))
         .drop(BLOCK, IS_CUT, _BORROWED)

@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -112,10 +113,11 @@ class LiveTableJob(StreamJob):
 
 
 class MicroBatch:
-    """The batch in progress."""
+    """The batch in progress. It knows its `n_rows` if they were counted before `process`."""
 
     def __init__(self, spark: SparkSession, number: int, cleanup: ExitStack):
         self.number = number
+        self.n_rows: int | None = None
         self._spark = spark
         self._cleanup = cleanup
 
@@ -124,6 +126,11 @@ class MicroBatch:
         self._cleanup.callback(rows.unpersist)
         return rows.persist()
 
+    def keep_on_disk(self, rows: DataFrame) -> DataFrame:
+        """Like `keep`, but on the executors' disks, which takes no memory from their tasks."""
+        self._cleanup.callback(rows.unpersist)
+        return rows.persist(StorageLevel.DISK_ONLY)
+
     def in_parallel(self, *actions: Callable[[], None]) -> None:
         in_parallel(self._spark, *actions)
 
@@ -168,7 +175,7 @@ class StatefulBatchwiseJob(BatchwiseJob):
     def _begin(self, rows: DataFrame, batch: MicroBatch) -> None:
         # Computing the batch saves the state. That has to happen once, whatever `process` reads.
         rows = batch.keep(rows)
-        rows.count()
+        batch.n_rows = rows.count()
         self.process(rows, batch)
 
 

@@ -40,15 +40,18 @@ class CongestionTolls(RelayJob):
         return stream.select("seq", "vid", "time_s", "spd", *PLACE)
 
     def process(self, rows: DataFrame, batch: MicroBatch) -> None:
+        # Spark would read every column of the batch's files again for each of the passes below.
+        rows = batch.keep_on_disk(rows)
         known = stacked(rows.withColumn("is_new", F.lit(True)), self._recent.read(batch.number - 1))
+        newest = F.coalesce(F.max("time_s"), F.lit(FIRST_SECOND))
+        n_known, newest_s = known.agg(F.count("*"), newest).first()
 
         def charge() -> None:
             congested = batch.keep(congested_minutes(known, self._tariff))
-            entries = segment_entries(known, self._tariff).where("is_new")
+            entries = segment_entries(known, self._tariff, n_known).where("is_new")
             self.hand_over(charges(entries, congested), batch)
 
         def remember() -> None:
-            (newest_s,) = known.agg(F.coalesce(F.max("time_s"), F.lit(FIRST_SECOND))).first()
             recent = known.where(wide("time_s") >= self._tariff.looks_back_to(newest_s))
             self._recent.replace(recent, batch.number)
 
@@ -79,8 +82,8 @@ class TollBalances(StatefulBatchwiseJob):
         return stacked(billed, openings)
 
     def process(self, rows: DataFrame, batch: MicroBatch) -> None:
-        order = ["is_charge", *TIME_ORDER]
-        balanced = with_running(rows, ["vid"], order, "balance_cents", F.sum, F.col("cents"))
+        order, cents = ["is_charge", *TIME_ORDER], F.col("cents")
+        balanced = with_running(rows, ["vid"], order, "balance_cents", F.sum, cents, batch.n_rows)
         self._output.append(balanced.where("is_charge"), batch.number)
 
     def result(self) -> DataFrame:

@@ -3,12 +3,15 @@
 from collections.abc import Callable
 
 import pytest
+from pyspark.sql import functions as F
 
 from milepost.analytics.detectors import accidents
 from milepost.jobs.outputs import REJECTS
 from milepost.jobs.traffic import TrafficStream
-from milepost.streaming.replay import replay_lines
-from tests.support import as_line, frame, numbered, passage, reports, rows_of, standstill
+from milepost.sources.inbox import Inbox
+from milepost.streaming.replay import replay_lines, replay_rows
+from milepost.streaming.tolls import CongestionTolls
+from tests.support import as_line, frame, numbered, passage, report, reports, rows_of, standstill
 
 
 @pytest.fixture
@@ -59,3 +62,31 @@ def test_remembered_reports_are_neither_numbered_nor_fined_again(spark, tmp_path
 def test_a_stated_row_count_never_changes_the_result(spark, small_blocks, n_rows):
     found = accidents(reports(spark, standstill(0, n=30)), n_rows=n_rows)
     assert rows_of(found.select("time1")) == [(30 * n,) for n in range(27)]
+
+
+def test_tolls_read_each_arriving_report_once(spark, tmp_path, small_blocks, record):
+    n_read, counted = spark.sparkContext.accumulator(0), record("count")
+
+    @F.udf("boolean")
+    def tally(_):
+        n_read.add(1)
+        return True
+
+    arrival = reports(spark, [report(10 * n, vid=n % 2 * n, spd=5, seg=7) for n in range(30)])
+    arrival.write.parquet(f"{tmp_path}/inbox")
+    stream = Inbox(spark, f"{tmp_path}/inbox").stream("parquet", arrival.schema)
+    CongestionTolls(spark, tmp_path / "tolls").drain(stream.where(tally("seq")))
+    assert n_read.value == 30
+    assert sum("seq" in columns for columns in counted) == 1
+
+
+def test_tolls_on_copies_nulls_and_an_empty_arrival(spark, tmp_path):
+    slow = [report(0, vid, spd=spd, seg=7) for vid, spd in [(1, 45), (2, 45), (None, None)]]
+    nowhere = [report(n, vid=n, spd=0, seg=7, xway=None) for n in (57, 58, 59, 60)]
+    arrivals = [
+        reports(spark, slow * 8 + nowhere),
+        reports(spark, []),
+        frame(spark, "position_reports", [(50, *report(60, vid=9, seg=7))] * 2),
+    ]
+    charged = replay_rows(CongestionTolls(spark, tmp_path), arrivals)
+    assert rows_of(charged) == [(50, 9, 60, 0, 0, 7, 3, 30.0, 3)]
