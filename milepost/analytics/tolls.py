stream_congestion_tolls: total each minute once for all its windows

Symptom: Every vehicle's minute in a segment was copied into five windows first, and then summed and shuffled for each of them.
Evidence: On 6.8 million reports that step made the three costliest stages; they wrote 14.4 million rows and 232 of the 603 MB shuffled, with 143 MB in a task.
Fix: Vehicles are totalled per segment and minute first. Only those totals are copied into windows, after the last shuffle; a segment has at most five a minute however busy it is.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1799 -> 1627 s, shuffle 5.97 -> 5.50 GB, spill 0.00 -> 0.00 GB, read 7.45 -> 5.71 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 604 -> 369 MB; at 6 GB of input CPU 8754 -> 6219 s, shuffle 33.82 -> 29.94 GB, spill 1.71 -> 0.90 GB, read 43.78 -> 33.41 GB, longest task 62 -> 37 s, peak JVM execution memory of a task 1074 -> 885 MB; with hot keys, at 1 GB of input CPU 2073 -> 2147 s, shuffle 6.16 -> 5.67 GB, spill 0.00 -> 0.00 GB, read 7.58 -> 5.81 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 671 -> 403 MB.

@@ -51,21 +51,22 @@ def congested_minutes(reports: DataFrame, tariff: Tariff = TARIFF) -> DataFrame:
 
     A vehicle counts at its last sighting in a window. That makes the distinct count a plain sum,
     which tasks combine before the shuffle. The clock bounds a vehicle's sightings in one place.
+    It also bounds the totals of a place, a few per minute, which one task adds up into its windows.
     """
     seen = F.col("seen")
     next_seen = F.lead(seen).over(Window.partitionBy(*PLACE, "vid").orderBy(seen))
-    is_last_sighting = F.col("next_seen").isNull() | (F.col("next_seen") >= F.col("minute"))
+    is_last_sighting = F.col("minute") <= F.col("last_until")
+    totals = [F.sum(name).alias(name) for name in ("n_reports", "spd_sum")]
     return (
         reports.groupBy(*PLACE, "vid", floor_div("time_s", MINUTE_S).alias("seen"))
         .agg(F.count("*").alias("n_reports"), F.sum("spd").alias("spd_sum"))
-        .withColumn("next_seen", next_seen)
+        .withColumn("last_until", F.least(next_seen, seen + tariff.minutes))
+        .groupBy(*PLACE, "seen", "last_until")
+        .agg(F.count("*").alias("n_vehicles"), *totals)
+        .repartition(*PLACE)
         .withColumn("minute", F.explode(F.sequence(seen + 1, seen + tariff.minutes)))
         .groupBy(*PLACE, "minute")
-        .agg(
-            F.count_if(is_last_sighting).alias("n_vehicles"),
-            F.sum("n_reports").alias("n_reports"),
-            F.sum("spd_sum").alias("spd_sum"),
-        )
+        .agg(F.sum(F.when(is_last_sighting, F.col("n_vehicles"))).alias("n_vehicles"), *totals)
         .where(F.col("n_vehicles") >= tariff.min_vehicles)
         .where(F.col("spd_sum") < tariff.slow_mph * F.col("n_reports"))
         .select(*PLACE, "minute", "n_vehicles", mean_speed())

@@ -6,11 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from milepost.analytics.detectors import accidents
+from milepost.analytics.tolls import Tariff, congested_minutes
 from milepost.jobs.outputs import REJECTS
 from milepost.jobs.traffic import TrafficStream
 from milepost.sources.inbox import Inbox
 from milepost.streaming.replay import replay_lines, replay_rows
 from milepost.streaming.tolls import CongestionTolls
+from tests.plans import explained
 from tests.support import as_line, frame, numbered, passage, report, reports, rows_of, standstill
 
 
@@ -90,3 +92,23 @@ def test_tolls_on_copies_nulls_and_an_empty_arrival(spark, tmp_path):
     ]
     charged = replay_rows(CongestionTolls(spark, tmp_path), arrivals)
     assert rows_of(charged) == [(50, 9, 60, 0, 0, 7, 3, 30.0, 3)]
+
+
+def test_no_shuffle_follows_the_copies_for_each_window(spark):
+    plan = explained(congested_minutes(reports(spark, passage(0))))
+    after_last_shuffle = plan.partition("Exchange")[0]
+    assert plan.count("Generate") == after_last_shuffle.count("Generate") == 1
+
+
+@pytest.mark.parametrize("minutes", [1, 5])
+def test_a_vehicle_counts_once_in_a_window_however_often_it_returns(spark, minutes):
+    sent = [(n * n % 1500 - 700, n % 7, n % 5 * 20) for n in range(60)] * 2
+    expected = []
+    for minute in range(-20, 30):
+        window = [(vid, spd) for time_s, vid, spd in sent if 0 < minute - time_s // 60 <= minutes]
+        vids, speeds = {vid for vid, _ in window}, [spd for _, spd in window]
+        if len(vids) >= 3 and sum(speeds) < 40 * len(speeds):
+            expected.append((0, 0, 7, minute, len(vids), sum(speeds) / len(speeds)))
+    traffic = reports(spark, [report(time_s, vid, spd=spd, seg=7) for time_s, vid, spd in sent])
+    assert expected
+    assert rows_of(congested_minutes(traffic, Tariff(minutes=minutes))) == expected
