stream_accident_warnings: count each micro-batch once

Symptom: The job counted each micro-batch to save its state, then went over it again for the same count before looking for stopped vehicles.
Evidence: On 6.8 million reports it ran 54 stages with 684 tasks, had 39 cache scans in its plans and read 614 MB from files and caches.
Fix: The search for stopped vehicles is given the count that the batch already has.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2539 -> 1724 s, shuffle 4.26 -> 4.26 GB, spill 0.00 -> 0.00 GB, read 10.25 -> 9.05 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 106 -> 106 MB; at 6 GB of input CPU 8678 -> 3828 s, shuffle 27.70 -> 27.70 GB, spill 0.00 -> 0.00 GB, read 60.12 -> 53.50 GB, longest task 28 -> 16 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 2533 -> 1646 s, shuffle 4.11 -> 4.11 GB, spill 0.00 -> 0.00 GB, read 10.22 -> 9.02 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 106 -> 106 MB.

@@ -73,7 +73,7 @@ class AccidentWarnings(StatefulBatchwiseJob):
     def process(self, rows: DataFrame, batch: MicroBatch) -> None:
         arrived = rows.where(F.col("age").isNull())
         alarms = batch.keep(
-            _alarms(rows.drop("age"))
+            _alarms(rows.drop("age"), batch.n_rows)
             .unionByName(self._alarms.read(batch.number - 1))
             .groupBy(*PLACE, "time_s")
             .agg(F.min("least_vid").alias("least_vid"), F.max("greatest_vid").alias("greatest_vid"))
@@ -110,11 +110,11 @@ class AccidentWarnings(StatefulBatchwiseJob):
         )
 
 
-def _alarms(reports: DataFrame) -> DataFrame:
+def _alarms(reports: DataFrame, n_rows: int | None) -> DataFrame:
     def summarize(values: WindowValues) -> list[Column | str]:
         stands = F.least(*values("pos")) == F.greatest(*values("pos"))
         vids = [F.col("vid").alias(name) for name in ("least_vid", "greatest_vid")]
         return [*PLACE, "time_s", *vids, stands.alias("stands")]
 
-    windows = count_windows(reports, ["vid"], TIME_ORDER, STOP_REPORTS, summarize)
+    windows = count_windows(reports, ["vid"], TIME_ORDER, STOP_REPORTS, summarize, n_rows)
     return windows.where("stands").drop("stands")

@@ -10,6 +10,7 @@ from milepost.analytics.tolls import Tariff, congested_minutes
 from milepost.jobs.outputs import REJECTS
 from milepost.jobs.traffic import TrafficStream
 from milepost.sources.inbox import Inbox
+from milepost.streaming.accidents import AccidentWarnings
 from milepost.streaming.replay import replay_lines, replay_rows
 from milepost.streaming.tolls import CongestionTolls
 from tests.plans import explained
@@ -112,3 +113,22 @@ def test_a_vehicle_counts_once_in_a_window_however_often_it_returns(spark, minut
     traffic = reports(spark, [report(time_s, vid, spd=spd, seg=7) for time_s, vid, spd in sent])
     assert expected
     assert rows_of(congested_minutes(traffic, Tariff(minutes=minutes))) == expected
+
+
+def test_warnings_count_a_batch_once(spark, tmp_path, small_blocks, record):
+    counted = record("count")
+    arrival = reports(spark, [*standstill(0, n=20), report(571, vid=2, seg=0)])
+    warned = replay_rows(AccidentWarnings(spark, tmp_path), [arrival])
+    assert rows_of(warned) == [(21, 2, 571, 0, 0, 0, 1)]
+    assert len(counted) == 1
+
+
+def test_warnings_on_copies_nulls_and_an_empty_arrival(spark, tmp_path, small_blocks):
+    approaching = (9, *report(31, vid=2, seg=0, spd=None, lane=None))
+    arrivals = [
+        reports(spark, standstill(0, n=1) * 3),
+        reports(spark, []),
+        frame(spark, "position_reports", [*numbered(standstill(30, n=1), 4), *[approaching] * 8]),
+    ]
+    warned = replay_rows(AccidentWarnings(spark, tmp_path), arrivals)
+    assert rows_of(warned) == [(9, 2, 31, 0, 0, 0, 1)]
